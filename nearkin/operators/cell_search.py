@@ -1,0 +1,163 @@
+"""Cosine search with a recall guarantee that holds at any size and for any data.
+
+A hash table cuts the sphere into cells, one around each of some random directions and its opposite;
+see Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, "Practical and Optimal LSH for Angular
+Distance" (NIPS 2015). Cells get finer as the input grows, and tables are added until a pair right at
+the threshold shares a cell with the probability asked for. Closer pairs are found more often still.
+"""
+
+import math
+from dataclasses import dataclass
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from nearkin import limits
+from nearkin.functions.arrays import to_lists, to_matrix
+from nearkin.functions.vectors import is_nonzero, unit_rows
+from nearkin.operators.groups import GroupSizes
+from nearkin.operators.joins import lookup
+from nearkin.operators.pairs import copy_leaders, distinct_pairs, only_leaders
+from nearkin.operators.ranking import top_k
+from nearkin.operators.tiles import IdRule, bucket_tiling, grid_tiling
+from nearkin.operators.vector_join import best_first, nearest, shortlists
+from nearkin.workspace import materialize, spread
+
+# Shuffling a vector to one cell takes about as long as this many comparisons.
+MOVE_COST = 500
+
+DIRECTION_CHOICES = (4, 8, 16, 32, 64, 128, 256, 512)
+DEPTH_CHOICES = (1, 2, 3)
+TRIAL_PAIRS = 20_000
+
+
+@dataclass(frozen=True)
+class CellLayout:
+    """``tables`` hash tables, each crossing ``depth`` partitions of the sphere by ``directions`` directions."""
+
+    dimension: int
+    directions: int
+    depth: int
+    tables: int
+
+    def work(self, n_queries: int, n_catalog: int) -> float:
+        """Hashing, shuffling and comparing, in units of one comparison, if the cells fill evenly."""
+        per_row = MOVE_COST + self.depth * self.directions
+        n_cells = (2 * self.directions) ** self.depth
+        return self.tables * ((n_queries + n_catalog) * per_row + n_queries * n_catalog / n_cells)
+
+    def cells(self, vec: Column | str, seed: int) -> Column:
+        """The vector's cell number in each table."""
+
+        @F.arrow_udf("array<bigint>")
+        def cell_numbers(vectors: pa.Array) -> pa.Array:
+            units = unit_rows(to_matrix(vectors)).astype(np.float32)
+            generator = np.random.default_rng(seed)
+            numbers = np.zeros((self.tables, len(units)), np.int64)
+            for table in numbers:
+                for _ in range(self.depth):
+                    table *= 2 * self.directions
+                    table += _nearest_cell(units, _random_units(generator, self.directions, self.dimension))
+            return to_lists(numbers.T)
+
+        return cell_numbers(vec)
+
+
+def _random_units(generator: np.random.Generator, count: int, dimension: int) -> np.ndarray:
+    return unit_rows(generator.standard_normal((count, dimension))).astype(np.float32)
+
+
+def _nearest_cell(units: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    projections = units @ directions.T
+    closest = np.abs(projections).argmax(axis=1)
+    return 2 * closest + (projections[np.arange(len(units)), closest] < 0)
+
+
+@cache
+def collision_rate(dimension: int, directions: int, cosine: float) -> float:
+    """A cautious estimate, from random trials, of how often two vectors at ``cosine`` share a cell."""
+    generator = np.random.default_rng(0)
+    first, other = (_random_units(generator, TRIAL_PAIRS, dimension) for _ in range(2))
+    across = unit_rows(other - first * np.einsum("ij,ij->i", first, other)[:, None])
+    second = (cosine * first + math.sqrt(1 - cosine**2) * across).astype(np.float32)
+    hits = 0
+    for trial in np.array_split(np.arange(TRIAL_PAIRS), 20):
+        cuts = _random_units(generator, directions, dimension)
+        hits += np.count_nonzero(_nearest_cell(first[trial], cuts) == _nearest_cell(second[trial], cuts))
+    return max(hits - 2 * math.sqrt(hits), 1) / TRIAL_PAIRS
+
+
+def choose_layout(n_queries: int, n_catalog: int, dimension: int, threshold: float, recall: float) -> CellLayout:
+    """The layout with the least work that finds a pair at ``threshold`` with probability ``recall``."""
+    if not (0 < threshold <= 1 and 0 < recall < 1):
+        raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1.")
+    layouts = []
+    for directions in DIRECTION_CHOICES:
+        rate = collision_rate(dimension, directions, threshold)
+        for depth in DEPTH_CHOICES:
+            tables = math.ceil(math.log1p(-recall) / math.log1p(-(rate**depth)))
+            layouts.append(CellLayout(dimension, directions, depth, tables))
+    return min(layouts, key=lambda layout: layout.work(n_queries, n_catalog))
+
+
+@dataclass(frozen=True)
+class CellSearch:
+    """Finds each pair whose cosine reaches ``threshold`` with probability ``recall`` or more.
+
+    While one side is so small that hashing would cost more than it saves, all pairs are compared.
+    """
+
+    threshold: float
+    recall: float = 0.9
+    seed: int = 0
+
+    def nearest(self, queries: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
+        """The ``k`` best catalog rows ``id_b`` found for each query ``id_a``, with ``similarity`` and ``place``."""
+        return top_k(self.shortlists(queries, catalog, k), "id_a", best_first(), k)
+
+    def shortlists(self, queries: DataFrame, catalog: DataFrame, k: int | str) -> DataFrame:
+        """Distinct matches that include each query's ``k`` best found; ``k`` may name a column of the queries."""
+        layout = self._layout(queries, catalog)
+        if layout is None:
+            return shortlists(grid_tiling(queries, catalog), k, self.threshold)
+        copies = copy_leaders(queries, [name for name in queries.columns if name != "id"])
+        found = self._probe(layout, only_leaders(queries, copies).drop("n_copies"), catalog, k)
+        askers = copies.select(F.col("id").alias("id_a"), "leader")
+        return lookup(askers, found.withColumnRenamed("id_a", "leader"), "leader").drop("leader")
+
+    def nearest_later(self, vectors: DataFrame, k: int) -> DataFrame:
+        """Like ``nearest`` of a table against itself, but each row looks only at rows with a higher id."""
+        layout = self._layout(vectors, vectors)
+        if layout is None:
+            return nearest(vectors, vectors, k, self.threshold, id_rule=np.less)
+        # Nothing beats a copy, so a row that is followed by k copies of itself need not search.
+        copies = copy_leaders(vectors.where(is_nonzero(F.col("vec"))), ["vec"]).where(F.col("n_copies") > k)
+        placed = materialize(GroupSizes.count(copies, "leader").positions(copies, ["id"]))
+        settled = placed.where(F.col("position") + k < F.col("size"))
+        following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + k))
+        from_copies = settled.select(F.col("id").alias("id_a"), "leader", following.alias("position")).join(
+            placed.select(F.col("id").alias("id_b"), "leader", "position"), ["leader", "position"]
+        )
+        found = self._probe(layout, vectors.join(settled, "id", "left_anti"), vectors, k, np.less)
+        return top_k(found.union(from_copies.select("id_a", "id_b", F.lit(1.0))), "id_a", best_first(), k)
+
+    def _layout(self, queries: DataFrame, catalog: DataFrame) -> CellLayout | None:
+        n_queries, n_catalog = queries.count(), catalog.count()
+        if n_queries * n_catalog <= (n_queries + n_catalog) * limits.COMPARISONS_PER_VECTOR.of(queries):
+            return None
+        dimension = catalog.select(F.size("vec")).first()[0]
+        return choose_layout(n_queries, n_catalog, dimension, self.threshold, self.recall)
+
+    def _probe(
+        self, layout: CellLayout, queries: DataFrame, catalog: DataFrame, k: int | str, id_rule: IdRule | None = None
+    ) -> DataFrame:
+        def entries(vectors: DataFrame) -> DataFrame:
+            directed = spread(vectors.where(is_nonzero(F.col("vec"))), "id")
+            hashed = materialize(directed.withColumn("cells", layout.cells("vec", self.seed)))
+            return hashed.select(*vectors.columns, F.posexplode("cells").alias("table_no", "cell"))
+
+        tiling = bucket_tiling(entries(queries), entries(catalog), ["table_no", "cell"])
+        return distinct_pairs(shortlists(tiling, k, self.threshold, id_rule=id_rule))
