@@ -46,7 +46,7 @@ def accuracy(log: DataFrame, test: DataFrame) -> DataFrame:
 def error_histogram(log: DataFrame, test: DataFrame) -> DataFrame:
     """``n_rows`` of each model in each error ``band``, empty bands included."""
     counts = _scored(log, test).groupBy(MODEL, error_band().alias("band")).agg(F.count("*").alias("n_rows"))
-    bands = for_each(_models(log), "band", range(len(BAND_NAMES)))
+    bands = for_each(_models(log), "band", len(BAND_NAMES))
     return bands.join(counts, [MODEL, "band"], "left").fillna({"n_rows": 0})
 
 
@@ -82,7 +82,7 @@ def fill_missing(log: DataFrame, requests: DataFrame, training: DataFrame) -> Da
     keys = lookup(distinct_keys(requests), mean_ratings(training, "user_id"), "user_id", "left")
     # The models are copied to each stripe of the keys, which assumes nothing about how many there are.
     n_stripes = task_count(keys)
-    models = _models(log).withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(n_stripes - 1).cast("bigint"))))
+    models = for_each(_models(log), "stripe", n_stripes)
     slots = keys.withColumn("stripe", stripe(n_stripes, *KEY)).join(models, "stripe")
     filled = slots.join(latest_predictions(log), [MODEL, *KEY], "left").select(
         MODEL,

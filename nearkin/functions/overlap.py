@@ -1,56 +1,43 @@
 """Similarity of two sets, from their sizes and the number of members they share."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nearkin.functions.numeric import ratio_or_zero
-
 
 @dataclass(frozen=True)
 class SetMeasure:
-    """A similarity that rises with the overlap and falls with either size.
+    """A similarity that rises with the overlap ``c`` and falls with the sizes ``a`` and ``b``.
 
-    Both methods default to the columns ``n_common``, ``size_a`` and ``size_b``.
+    ``formula`` is its SQL, and ``inequality`` the SQL of "at least p / q" without a division. The
+    methods take the three quantities as SQL expressions.
     """
 
     name: str
-    formula: Callable[[Column, Column, Column], Column]
-    inequality: Callable[[Fraction, Column, Column, Column], Column]
+    formula: str
+    inequality: str
 
-    def value(self, common="n_common", size_a="size_a", size_b="size_b") -> Column:
+    def value(self, common: str = "n_common", size_a: str = "size_a", size_b: str = "size_b") -> Column:
         """The similarity, 0 if a set is empty."""
-        return self.formula(*_doubles(common, size_a, size_b))
+        return F.expr(f"coalesce({self.formula.format(**_as_doubles(common, size_a, size_b))}, 0)")
 
-    def reaches(self, threshold: float, common="n_common", size_a="size_a", size_b="size_b") -> Column:
+    def reaches(
+        self, threshold: float, common: str = "n_common", size_a: str = "size_a", size_b: str = "size_b"
+    ) -> Column:
         """Whether the similarity is at least ``threshold``, tested on whole numbers so that ties count."""
-        return self.inequality(Fraction(threshold).limit_denominator(10**6), *_doubles(common, size_a, size_b))
-
-
-def _doubles(*columns: Column | str) -> list[Column]:
-    return [(F.col(column) if isinstance(column, str) else column).cast("double") for column in columns]
-
-
-def _jaccard(common: Column, size_a: Column, size_b: Column) -> Column:
-    return ratio_or_zero(common, size_a + size_b - common)
-
-
-def _jaccard_reaches(threshold: Fraction, common: Column, size_a: Column, size_b: Column) -> Column:
-    return common * threshold.denominator >= (size_a + size_b - common) * threshold.numerator
-
-
-def _cosine(common: Column, size_a: Column, size_b: Column) -> Column:
-    return ratio_or_zero(common, F.sqrt(size_a * size_b))
+        p, q = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+        return F.expr(self.inequality.format(p=p, q=q, **_as_doubles(common, size_a, size_b)))
 
 
-def _cosine_reaches(threshold: Fraction, common: Column, size_a: Column, size_b: Column) -> Column:
-    scaled = common * threshold.denominator
-    return scaled * scaled >= (size_a * threshold.numerator) * (size_b * threshold.numerator)
+def _as_doubles(common: str, size_a: str, size_b: str) -> dict[str, str]:
+    """Products of sizes can overflow 64-bit integers. In doubles, equal products still round to equal values."""
+    return {"c": f"double({common})", "a": f"double({size_a})", "b": f"double({size_b})"}
 
 
-JACCARD = SetMeasure("jaccard", _jaccard, _jaccard_reaches)
-BINARY_COSINE = SetMeasure("cosine", _cosine, _cosine_reaches)
+JACCARD = SetMeasure("jaccard", "try_divide({c}, {a} + {b} - {c})", "{q} * {c} >= {p} * ({a} + {b} - {c})")
+BINARY_COSINE = SetMeasure(
+    "cosine", "try_divide({c}, sqrt({a} * {b}))", "({q} * {c}) * ({q} * {c}) >= ({p} * {a}) * ({p} * {b})"
+)
 SET_MEASURES = {measure.name: measure for measure in (JACCARD, BINARY_COSINE)}

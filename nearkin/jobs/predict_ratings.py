@@ -11,7 +11,6 @@ from nearkin.evaluation.predictions import compare_methods, error_report, rescal
 from nearkin.jobs.load_files import parse_rating_files
 from nearkin.jobs.output import JobOutput, job_output
 from nearkin.operators.ratings import KEY, TRIPLE, distinct_keys, without_keys
-from nearkin.operators.sets import audiences
 from nearkin.recommend.factors import FactorTrainer
 from nearkin.recommend.item_based import ItemModel
 from nearkin.recommend.user_based import UserModel
@@ -59,7 +58,7 @@ def _user_based(experiment: Experiment) -> DataFrame:
 
 def _item_model(experiment: Experiment) -> ItemModel:
     """The gate looks at who rated what in the full files, though never at a held-out rating's value."""
-    return ItemModel.fit(experiment.training, audiences(experiment.full))
+    return ItemModel.fit(experiment.training, experiment.full)
 
 
 def _item_based(experiment: Experiment) -> DataFrame:
@@ -92,9 +91,11 @@ def predict_ratings(
     the counts in five bands of absolute error.
     """
     experiment = Experiment.from_files(spark, full_path, heldout_path)
-    predictions = experiment.predict(method)
     with job_output(spark, output_folder) as output:
-        output.quarantine(experiment.rejected)
-        output.result = write_sorted(predictions, f"{output.path}/predictions")
-        output.report.update(experiment.score(method, predictions).first().asDict())
+        predictions, _ = concurrently(lambda: experiment.predict(method), lambda: output.quarantine(experiment.rejected))
+        output.result, errors = concurrently(
+            lambda: write_sorted(predictions, f"{output.path}/predictions"),
+            lambda: experiment.score(method, predictions).first(),
+        )
+        output.report.update(errors.asDict())
     return output

@@ -11,10 +11,10 @@ from nearkin.operators.minhash import HashFamily, minhash_join
 from nearkin.operators.pairs import PAIR
 from nearkin.operators.set_join import similar_sets
 from nearkin.operators.sets import Sets, audiences
-from nearkin.sources.lines import read_lines
+from nearkin.sources.lines import ParsedLines, read_lines
 from nearkin.sources.rating_files import INTERACTIONS
 from nearkin.sources.sorted_text import write_sorted
-from nearkin.workspace import materialize
+from nearkin.workspace import concurrently, materialize
 
 BANDS = 100
 BAND_ROWS = 3
@@ -38,19 +38,30 @@ def find_similar_products(
     """
     if measure not in SET_MEASURES:
         raise ValueError(f"The measure must be one of {sorted(SET_MEASURES)}, not {measure!r}.")
-    parsed = INTERACTIONS.parse(read_lines(spark, ratings_path, "full"))
-    truth = parse_truth_files(spark, truth_path) if truth_path else None
-    pairs = materialize(_join(audiences(parsed.rows), measure, threshold, hashed, seed).select(*PAIR, "similarity"))
+    parsed, truth = concurrently(
+        lambda: INTERACTIONS.parse(read_lines(spark, ratings_path, "full")),
+        lambda: parse_truth_files(spark, truth_path) if truth_path else None,
+    )
     with job_output(spark, output_folder) as output:
-        output.quarantine(parsed.rejected.union(truth.rejected) if truth else parsed.rejected)
-        output.result = write_sorted(pairs.toDF("item_a", "item_b", "similarity"), f"{output.path}/pairs")
-        output.report["n_found"] = pairs.count()
-        if truth:
-            true_pairs = truth.rows.select("item_a", "item_b").toDF(*PAIR)
-            output.report.update(precision_recall(pairs, true_pairs).first().asDict())
+        pairs, _ = concurrently(
+            lambda: materialize(_join(audiences(parsed.rows), measure, threshold, hashed, seed)),
+            lambda: output.quarantine(parsed.rejected.union(truth.rejected) if truth else parsed.rejected),
+        )
+        triples = pairs.selectExpr("id_a AS item_a", "id_b AS item_b", "similarity")
+        output.result, figures = concurrently(
+            lambda: write_sorted(triples, f"{output.path}/pairs"), lambda: _judge(pairs, truth)
+        )
+        output.report.update(figures)
     return output
 
 
+def _judge(pairs: DataFrame, truth: ParsedLines | None) -> dict:
+    if truth is None:
+        return {"n_found": pairs.count()}
+    scores = precision_recall(pairs, truth.rows.select("item_a", "item_b").toDF(*PAIR)).first()
+    return {"n_found": scores.tp + scores.fp, **scores.asDict()}
+
+
 def _join(sets: Sets, measure: str, threshold: float, hashed: bool, seed: int) -> DataFrame:
     if not hashed:
         return similar_sets(sets, SET_MEASURES[measure], threshold)

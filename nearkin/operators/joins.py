@@ -23,6 +23,12 @@ def suffixed(frame: DataFrame, suffix: str, keep: str | Sequence[str] = ()) -> D
     return frame.toDF(*[name if name in keep else name + suffix for name in frame.columns])
 
 
+def _with_key_hash(side: DataFrame, on: Sequence[str]) -> DataFrame:
+    """As first join key, this hash also settles most comparisons of a sort-merge join in one word."""
+    keys = [f"bigint({key})" if isinstance(side.schema[key].dataType, IntegralType) else key for key in on]
+    return side.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _key_hash")
+
+
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in the shape that lets adaptive execution split a hot key over many tasks.
 
@@ -31,13 +37,7 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     key's hash as well rules that out. A side that turns out to be small is still broadcast.
     """
     on = as_names(on)
-
-    def hashed(side: DataFrame) -> DataFrame:
-        schema = side.schema
-        keys = [F.col(k).cast("bigint") if isinstance(schema[k].dataType, IntegralType) else F.col(k) for k in on]
-        return side.withColumn("_key_hash", F.hash(*keys))
-
-    return hashed(facts).join(hashed(table), [*on, "_key_hash"], how).drop("_key_hash")
+    return _with_key_hash(facts, on).join(_with_key_hash(table, on), ["_key_hash", *on], how).drop("_key_hash")
 
 
 def lookup_both(pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -45,60 +45,76 @@ def lookup_both(pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataF
     return lookup(lookup(pairs, suffixed(table, "_a"), "id_a", how), suffixed(table, "_b"), "id_b", how)
 
 
-def split_crowded_keys(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Cut keys with more than about ``tile_rows`` rows on a side into a grid of tiles.
+def crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int) -> DataFrame | None:
+    """The keys with more than about ``tile_rows`` rows on a side, or None if there are none.
 
-    Returns both sides and the columns that name a tile. A row is salted into one stripe of its own
-    side and copied to each stripe of the other, so two rows of a key meet in exactly one tile.
-    Key sizes are estimated from a sample; they shape the grid and have no bearing on the result.
+    ``_n_rows`` and ``_n_columns`` say how many tiles the left and the right rows fill. The sizes are
+    estimated from a sample: they steer how work is split and have no bearing on any result.
     """
     rate = min(SIGHTINGS_PER_TILE / tile_rows, 1.0)
-    sightings = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
-    grids = materialize(
-        sightings.sample(rate, seed=0)
-        .groupBy(*on)
-        .agg(
-            F.ceil(F.count_if("_left") / (rate * tile_rows)).alias("_n_rows"),
-            F.ceil(F.count_if(~F.col("_left")) / (rate * tile_rows)).alias("_n_columns"),
-        )
-        .where(F.greatest("_n_rows", "_n_columns") > 1)
+    sightings = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false")).sample(rate, seed=0)
+    grids = sightings.groupBy(*on).agg(
+        F.expr(f"ceil(count_if(_left) / {rate * tile_rows}d) AS _n_rows"),
+        F.expr(f"ceil(count_if(NOT _left) / {rate * tile_rows}d) AS _n_columns"),
     )
-    if grids.isEmpty():
-        return left, right, list(on)
+    grids = grids.where("_n_rows > 1 OR _n_columns > 1")
+    return None if grids.isEmpty() else materialize(grids)
+
+
+def split_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], crowded: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cut the ``crowded`` keys into grids of tiles. Returns both sides and the columns that name a tile.
+
+    A row is salted into one stripe of its own side and copied to each stripe of the other, so two
+    rows of a key meet in exactly one tile.
+    """
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(f"_n{name}s", F.lit(1)) for name in (own, other))
         return (
-            lookup(side, grids, on, "left")
+            lookup(side, crowded, on, "left")
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), n_own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
             .drop("_n_rows", "_n_columns")
         )
 
-    return placed(left, "_row", "_column"), placed(right, "_column", "_row"), [*on, "_row", "_column"]
+    if crowded is not None:
+        left, right, on = placed(left, "_row", "_column"), placed(right, "_column", "_row"), [*on, "_row", "_column"]
+    if len(on) == 1:
+        return left, right, list(on)
+    return _with_key_hash(left, on), _with_key_hash(right, on), ["_key_hash", *on]
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str], crowded: DataFrame | None) -> DataFrame:
+    """``tiled_join`` for a caller who already has the result of ``crowded_keys``."""
+    left, right, tile = split_keys(left, right, on, crowded)
+    return spread(left, *tile).join(right, tile).drop("_key_hash", "_row", "_column")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], largest_key: int | None = None) -> DataFrame:
     """Inner many-to-many equi-join in which no task gets more than a tile of any key.
 
     Adaptive execution cannot balance such a join: it sees input bytes, and a key that is small on
-    both sides may still yield most of the output. Both inputs are evaluated twice.
+    both sides may still yield most of the output. The inputs are scanned once more to size their
+    keys, unless the caller knows that even the ``largest_key`` fits one tile.
     """
-    left, right, tile = split_crowded_keys(left, right, as_names(on), limits.JOIN_TILE_ROWS.of(left))
-    return spread(left, *tile).join(right, tile).drop("_row", "_column")
+    on, tile_rows = as_names(on), limits.JOIN_TILE_ROWS.of(left)
+    all_fit = largest_key is not None and largest_key <= tile_rows
+    return join_in_tiles(left, right, on, None if all_fit else crowded_keys(left, right, on, tile_rows))
 
 
-def tiled_self_join(rows: DataFrame, on: str | Sequence[str], ordered_by: str) -> DataFrame:
+def tiled_self_join(
+    rows: DataFrame, on: str | Sequence[str], ordered_by: str, largest_key: int | None = None
+) -> DataFrame:
     """Join rows that agree in ``on``, each pair once, suffixed ``_a`` and ``_b`` by ascending ``ordered_by``."""
-    joined = tiled_join(suffixed(rows, "_a", on), suffixed(rows, "_b", on), on)
-    return joined.where(F.col(f"{ordered_by}_a") < F.col(f"{ordered_by}_b"))
+    joined = tiled_join(suffixed(rows, "_a", on), suffixed(rows, "_b", on), on, largest_key)
+    return joined.where(f"{ordered_by}_a < {ordered_by}_b")
 
 
-def for_each(frame: DataFrame, name: str, values: Sequence) -> DataFrame:
-    """Repeat every row once per literal in ``values``, which goes into column ``name``."""
-    return frame.withColumn(name, F.explode(F.array(*map(F.lit, values))))
+def for_each(frame: DataFrame, name: str, count: int) -> DataFrame:
+    """Repeat every row ``count`` times, numbered from 0 in column ``name``."""
+    return frame.selectExpr("*", f"explode(sequence(0, {count - 1})) AS {name}")
 
 
 def stripe(count: int, *columns: str) -> Column:

@@ -1,6 +1,8 @@
 """MinHash signatures of sets with integer members, and the banded index over them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin import limits
-from nearkin.functions.arrays import list_bounds, to_lists
+from nearkin.functions.arrays import list_bounds, to_lists, to_matrix
 from nearkin.functions.overlap import JACCARD
-from nearkin.operators.joins import lookup_both, tiled_self_join
-from nearkin.operators.pairs import PAIR, expand_unordered, only_leaders
-from nearkin.operators.set_join import verify_pairs
+from nearkin.operators.joins import for_each, lookup_both, tiled_self_join
+from nearkin.operators.pairs import PAIR, expand_unordered
+from nearkin.operators.set_join import compare_once, verify_pairs
 from nearkin.operators.sets import Sets
 from nearkin.workspace import materialize, spread
 
@@ -60,37 +62,54 @@ def band_index(sketches: DataFrame, n_hashes: int, band_rows: int) -> DataFrame:
     """One row per ``id`` and ``band``; ``bucket`` holds the band's ``band_rows`` hashes."""
     if n_hashes % band_rows:
         raise ValueError(f"{n_hashes} hashes cannot be cut into bands of {band_rows}.")
-    bands = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_hashes // band_rows - 1))))
-    return bands.select("band", F.slice("signature", F.col("band") * band_rows + 1, band_rows).alias("bucket"), "id")
+    hashes = ", ".join(f"signature[band * {band_rows} + {row}] AS hash_{row}" for row in range(band_rows))
+    return for_each(sketches, "band", n_hashes // band_rows).selectExpr("band", f"struct({hashes}) AS bucket", "id")
 
 
 def bucket_sizes(index: DataFrame) -> DataFrame:
     """Per ``band``, the ``n_buckets`` of each ``bucket_size``."""
-    buckets = index.groupBy("band", "bucket").agg(F.count("*").alias("bucket_size"))
+    entries = index.select("band", "bucket.*")
+    buckets = entries.groupBy(*entries.columns).agg(F.count("*").alias("bucket_size"))
     return buckets.groupBy("band", "bucket_size").agg(F.count("*").alias("n_buckets"))
 
 
-def colliding_pairs(index: DataFrame) -> DataFrame:
-    """Pairs ``id_a < id_b`` that share a bucket, with the ``n_bands`` in which they do.
+def _collisions(sketches: DataFrame, n_hashes: int, band_rows: Sequence[int]) -> DataFrame:
+    """Distinct pairs that include all with a common bucket. A bucket is joined on by its 64-bit hash."""
+    index = reduce(
+        DataFrame.union,
+        [band_index(sketches, n_hashes, rows).selectExpr("xxhash64(band, bucket) AS bucket", "id") for rows in band_rows],
+    )
+    return spread(tiled_self_join(index, "bucket", "id").select(*PAIR), *PAIR).distinct()
 
-    Further columns of ``index`` tell independent indexes apart and are kept.
+
+def equal_bands(sketches: DataFrame, n_hashes: int, band_rows: Sequence[int]) -> DataFrame:
+    """The pairs of stored ``sketches`` that agree in a whole band of one of the lengths ``band_rows``.
+
+    ``n_bands`` counts their equal bands for each length, and ``n_equal`` their equal hashes.
     """
-    layout = [name for name in index.columns if name not in ("band", "bucket", "id")]
-    collisions = tiled_self_join(index, [*layout, "band", "bucket"], "id")
-    return collisions.groupBy(*layout, *PAIR).agg(F.count("*").cast("int").alias("n_bands"))
+
+    @F.arrow_udf("array<int>")
+    def count_equal(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        equal = to_matrix(lefts) == to_matrix(rights)
+        counts = [equal.reshape(len(equal), -1, rows).all(axis=2).sum(axis=1) for rows in (1, *band_rows)]
+        return to_lists(np.stack(counts, axis=1).astype(np.int32))
+
+    # A band of 2r - 1 hashes or more always covers a band of r, so it needs no index of its own.
+    indexed = [rows for rows in band_rows if rows == min(band_rows) or rows < 2 * min(band_rows) - 1]
+    pairs = lookup_both(_collisions(sketches, n_hashes, indexed), sketches.select("id", "signature"))
+    counted = pairs.select(*PAIR, count_equal.asNondeterministic()("signature_a", "signature_b").alias("counts"))
+    counted = counted.selectExpr(*PAIR, f"slice(counts, 2, {len(band_rows)}) AS n_bands", "counts[0] AS n_equal")
+    return counted.where(F.array_max("n_bands") > 0)
 
 
 def candidate_pairs(sets: Sets, family: HashFamily, band_rows: int) -> DataFrame:
     """Pairs that agree in a whole band, with their ``n_bands`` and the ``estimate`` of their Jaccard similarity."""
-    collapse = sets.has_many_copies()
-    sketches = materialize(signatures(sets.leaders() if collapse else sets, family).drop("size"))
-    agreements = F.zip_with("signature_a", "signature_b", lambda one, other: one == other)
-    pairs = lookup_both(spread(colliding_pairs(band_index(sketches, len(family), band_rows)), *PAIR), sketches)
-    pairs = pairs.select(*PAIR, "n_bands", (F.size(F.array_remove(agreements, False)) / len(family)).alias("estimate"))
-    if not collapse:
+    sketches = materialize(signatures(sets.leaders() if sets.has_many_copies else sets, family))
+    pairs = equal_bands(sketches, len(family), [band_rows])
+    pairs = pairs.selectExpr(*PAIR, "n_bands[0] AS n_bands", f"n_equal / {len(family)} AS estimate")
+    if not sets.has_many_copies:
         return pairs
-    copied = only_leaders(sets.sizes.table, sets.copies).where(F.col("n_copies") > 1)
-    with_itself = copied.select("id", "id", F.lit(len(family) // band_rows), F.lit(1.0))
+    with_itself = sets.copy_counts().where("n_copies > 1").select("id", "id", F.lit(len(family) // band_rows), F.lit(1.0))
     return expand_unordered(pairs, with_itself.toDF(*pairs.columns), sets.copies)
 
 
@@ -99,6 +118,9 @@ def minhash_join(sets: Sets, family: HashFamily, band_rows: int = 3, threshold:
 
     With b bands of r hashes, a pair of similarity s is missed with probability (1 - s^r)^b.
     """
-    sketches = materialize(signatures(sets, family))
-    candidates = spread(colliding_pairs(band_index(sketches, len(family), band_rows)), *PAIR)
-    return verify_pairs(sets, lookup_both(candidates, sets.sizes.table), JACCARD, threshold)
+
+    def join(distinct: Sets) -> DataFrame:
+        candidates = _collisions(materialize(signatures(distinct, family)), len(family), [band_rows])
+        return verify_pairs(distinct, candidates, JACCARD, threshold)
+
+    return compare_once(sets, join).withColumn("similarity", JACCARD.value())

@@ -4,6 +4,9 @@ The threshold join uses the prefix and position filters of Xiao, Wang, Lin and Y
 Similarity Joins for Near Duplicate Detection" (WWW 2008).
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from nearkin import limits
 from nearkin.functions.overlap import JACCARD, SetMeasure
 from nearkin.operators.components import connected_groups
 from nearkin.operators.joins import lookup, lookup_both, suffixed, tiled_join, tiled_self_join
-from nearkin.operators.pairs import PAIR, expand_unordered, only_leaders, symmetric
+from nearkin.operators.pairs import PAIR, expand_unordered, symmetric
 from nearkin.operators.ranking import top_k
 from nearkin.operators.sets import FINGERPRINT, SIZED_PAIR, Sets, fingerprint
 from nearkin.workspace import materialize, spread
@@ -24,20 +27,26 @@ def similar_sets(sets: Sets, measure: SetMeasure = JACCARD, threshold: float = 0
 
     Columns: ``id_a``, ``id_b``, ``n_common``, ``size_a``, ``size_b``, ``similarity``.
     """
-    if sets.has_many_copies():
-        between_leaders = _prefix_join(sets.leaders(), measure, threshold, min_common)
-        copied = only_leaders(sets.sizes.table, sets.copies).where(F.col("n_copies") > 1)
-        with_itself = copied.where(F.col("size") >= min_common).select("id", "id", "size", "size", "size")
-        pairs = expand_unordered(between_leaders, with_itself.toDF(*OVERLAP), sets.copies)
-    else:
-        pairs = _prefix_join(sets, measure, threshold, min_common)
-    return pairs.withColumn("similarity", measure.value())
+    join = partial(_prefix_join, measure=measure, threshold=threshold, min_common=min_common)
+    return compare_once(sets, join, min_common).withColumn("similarity", measure.value())
+
+
+def compare_once(sets: Sets, join: Callable[[Sets], DataFrame], min_size: int = 1) -> DataFrame:
+    """Apply a self-join that yields the ``OVERLAP`` columns. If many sets are equal, only their leaders take part.
+
+    Equal sets of ``min_size`` members or more then pair up without being compared.
+    """
+    if not sets.has_many_copies:
+        return join(sets)
+    copied = sets.copy_counts().where(f"n_copies > 1 AND size >= {min_size}")
+    with_itself = copied.select("id", "id", "size", "size", "size").toDF(*OVERLAP)
+    return expand_unordered(join(sets.leaders()), with_itself, sets.copies)
 
 
 def _prefix_join(sets: Sets, measure: SetMeasure, threshold: float, min_common: int) -> DataFrame:
     """Join the sets on their rarest members only, then count the overlap of the candidates.
 
-    With members ordered from rare to common, two sets can share no more than what is ``left`` of
+    With members ordered from rare to common, two sets can share no more than the ``rest`` of
     either from their first shared member on. A member that very many sets have comes last, so it
     takes part in the join only where sharing it alone makes a pair similar.
     """
@@ -48,14 +57,14 @@ def _prefix_join(sets: Sets, measure: SetMeasure, threshold: float, min_common:
     ordered = sets.sizes.positions(lookup(members, frequencies, "member"), ["frequency", "member"])
     as_larger = materialize(
         ordered.where(F.col("frequency") > 1)
-        .select("member", "id", "size", (F.col("size") - F.col("position")).alias("left"))
-        .where((F.col("left") >= min_common) & measure.reaches(threshold, "left", "size", "left"))
+        .select("member", "id", "size", (F.col("size") - F.col("position")).alias("rest"))
+        .where((F.col("rest") >= min_common) & measure.reaches(threshold, "rest", "size", "rest"))
     )
-    as_smaller = as_larger.where(measure.reaches(threshold, "left", "size", "size"))
+    as_smaller = as_larger.where(measure.reaches(threshold, "rest", "size", "size"))
     meetings = (
         tiled_join(suffixed(as_larger, "_b", "member"), suffixed(as_smaller, "_a", "member"), "member")
         .where(F.expr("size_a < size_b OR size_a = size_b AND id_a < id_b"))
-        .where(measure.reaches(threshold, F.least("left_a", "left_b")))
+        .where(measure.reaches(threshold, "least(rest_a, rest_b)"))
     )
     candidates = spread(meetings.select(*SIZED_PAIR), *PAIR).distinct()
     counted = sets.count_shared(candidates)
@@ -67,19 +76,19 @@ def similar_pair_counts(sets: Sets, measure: SetMeasure, threshold: float) -> Da
 
     Equal sets are compared once and counted by weight.
     """
-    if not sets.has_many_copies():
+    if not sets.has_many_copies:
         return _prefix_join(sets, measure, threshold, 1).drop(*PAIR).withColumn("n_pairs", F.lit(1))
-    counts = only_leaders(sets.sizes.table, sets.copies)
+    counts = sets.copy_counts()
     between = lookup_both(_prefix_join(sets.leaders(), measure, threshold, 1), counts.drop("size"))
     between = between.select("n_common", "size_a", "size_b", F.expr("n_copies_a * n_copies_b AS n_pairs"))
     return between.union(counts.select("size", "size", "size", F.expr("n_copies * (n_copies - 1) div 2")))
 
 
 def verify_pairs(sets: Sets, candidates: DataFrame, measure: SetMeasure, threshold: float) -> DataFrame:
-    """Keep the distinct, sized ``candidates`` that truly reach ``threshold``. Columns as in ``similar_sets``."""
-    feasible = candidates.where(measure.reaches(threshold, F.least("size_a", "size_b")))
-    counted = sets.count_shared(feasible.select(*SIZED_PAIR))
-    return counted.where(measure.reaches(threshold)).select(*OVERLAP, measure.value().alias("similarity"))
+    """The ``OVERLAP`` columns of those distinct ``candidates`` that truly reach ``threshold``."""
+    sized = lookup_both(candidates.select(*PAIR), sets.sizes.table)
+    counted = sets.count_shared(sized.where(measure.reaches(threshold, "least(size_a, size_b)")))
+    return counted.where(measure.reaches(threshold)).select(*OVERLAP)
 
 
 def most_similar_sets(sets: Sets, k: int, measure: SetMeasure = JACCARD) -> DataFrame:
@@ -110,7 +119,7 @@ def _with_hubs(ordinary: DataFrame, hub_members: DataFrame, k: int) -> DataFrame
     shared_hubs = Sets(hub_members.drop("size")).overlaps(ordinary).select(*PAIR, F.col("n_common").alias("n_hubs"))
     completed = ordinary.join(shared_hubs, PAIR).select(*SIZED_PAIR, F.expr("n_common + n_hubs AS n_common"))
 
-    hub_profiles = hub_members.groupBy("id", "size").agg(*fingerprint())
+    hub_profiles = hub_members.groupBy("id", "size").agg(*fingerprint("member"))
     smallest = top_k(hub_profiles, FINGERPRINT, ["size", "id"], k + 1).select("id")
     contenders = materialize(lookup(hub_members, smallest, "id"))
     through_hubs = (

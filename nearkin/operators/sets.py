@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from nearkin.operators.groups import GroupSizes
 from nearkin.operators.joins import lookup, lookup_both, suffixed
 from nearkin.operators.pairs import PAIR, copy_leaders, has_many_copies, only_leaders, swap_where
-from nearkin.workspace import materialize, spread
+from nearkin.workspace import materialize, materialize_all, spread
 
 FINGERPRINT = ["print_1", "print_2"]
 SIZED_PAIR = [*PAIR, "size_a", "size_b"]
 
 
-def fingerprint() -> list[Column]:
-    """Aggregates: 128 bits that identify a set of distinct ``member`` values without listing it."""
-    return [F.bit_xor(F.xxhash64(F.lit(name), "member")).alias(name) for name in FINGERPRINT]
+def fingerprint(*columns: str) -> list[Column]:
+    """Aggregates: 128 bits that identify a set of distinct values of ``columns`` without listing it."""
+    return [F.bit_xor(F.xxhash64(F.lit(name), *columns)).alias(name) for name in FINGERPRINT]
 
 
 class Sets:
@@ -28,7 +28,7 @@ class Sets:
     def __init__(self, members: DataFrame, summaries: DataFrame | None = None):
         self.members = members
         if summaries is None:
-            summaries = materialize(members.groupBy("id").agg(F.count("*").alias("size"), *fingerprint()))
+            summaries = materialize(members.groupBy("id").agg(F.count("*").alias("size"), *fingerprint("member")))
         self._summaries = summaries
         self.sizes = GroupSizes(summaries.select("id", "size"), "id")
 
@@ -44,16 +44,19 @@ class Sets:
         """Each ``id`` with the ``leader`` and the ``n_copies`` of the sets equal to it."""
         return copy_leaders(self._summaries, ["size", *FINGERPRINT])
 
+    @cached_property
     def has_many_copies(self) -> bool:
         """Whether some set recurs so often that it pays to compare one copy only."""
         return has_many_copies(self._summaries, FINGERPRINT)
 
+    def copy_counts(self) -> DataFrame:
+        """``id``, ``size`` and ``n_copies`` of each leader."""
+        return only_leaders(self.sizes.table, self.copies)
+
     def leaders(self) -> "Sets":
         """One set out of each group of equal sets."""
-        members, summaries = (
-            materialize(only_leaders(table, self.copies).drop("n_copies")) for table in (self.members, self._summaries)
-        )
-        return Sets(members, summaries)
+        tables = (only_leaders(table, self.copies).drop("n_copies") for table in (self.members, self._summaries))
+        return Sets(*materialize_all(*tables))
 
     def shared_members(self, pairs: DataFrame) -> DataFrame:
         """One row per pair and member of both its sets, for ``pairs`` that carry ``size_a`` and ``size_b``.

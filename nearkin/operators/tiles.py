@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,8 +18,8 @@ from nearkin import limits
 from nearkin.functions.arrays import to_matrix
 from nearkin.functions.numeric import NOISE
 from nearkin.functions.vectors import VectorMeasure
-from nearkin.operators.joins import split_crowded_keys, stripe
-from nearkin.workspace import spread
+from nearkin.operators.joins import crowded_keys, for_each, split_keys, stripe
+from nearkin.workspace import concurrently, spread
 
 LEFT, RIGHT, BOTH = 1, 2, 3
 
@@ -106,11 +106,11 @@ class Tiling:
 
 def grid_tiling(left: DataFrame, right: DataFrame) -> Tiling:
     """Every left row meets every right row once. Both inputs are counted first, so they should be stored."""
-    n_left, n_right = left.count(), right.count()
+    n_left, n_right = concurrently(left.count, right.count)
     side = _tile_side(left, n_left * n_right)
     height, width = max(math.ceil(n_left / side), 1), max(math.ceil(n_right / side), 1)
-    lefts = _each_stripe(left, width).withColumn("_tile", stripe(height, "id") * width + F.col("_other"))
-    rights = _each_stripe(right, height).withColumn("_tile", F.col("_other") * width + stripe(width, "id"))
+    lefts = for_each(left, "_other", width).withColumn("_tile", stripe(height, "id") * width + F.col("_other"))
+    rights = for_each(right, "_other", height).withColumn("_tile", F.expr(f"_other * {width}L") + stripe(width, "id"))
     return _deal(_two_sides(lefts, rights), height * width)
 
 
@@ -120,7 +120,7 @@ def triangle_tiling(vectors: DataFrame) -> Tiling:
     stripes = max(math.ceil(count / _tile_side(vectors, count * count // 2)), 1)
     own, other = stripe(stripes, "id"), F.col("_other")
     low, high = F.least(own, other), F.greatest(own, other)
-    placed = _each_stripe(vectors, stripes).withColumns(
+    placed = for_each(vectors, "_other", stripes).withColumns(
         {
             "_tile": F.shiftright(high * (high + 1), 1) + low,
             "_side": F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH),
@@ -131,7 +131,7 @@ def triangle_tiling(vectors: DataFrame) -> Tiling:
 
 def bucket_tiling(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
     """Left and right rows meet if they agree in ``on``. Crowded buckets are cut into several tiles."""
-    left, right, tile = split_crowded_keys(left, right, on, limits.VECTOR_TILE_ROWS.of(left))
+    left, right, tile = split_keys(left, right, on, crowded_keys(left, right, on, limits.VECTOR_TILE_ROWS.of(left)))
     return Tiling(spread(_two_sides(left, right), *tile), tile)
 
 
@@ -146,10 +146,6 @@ def _tile_side(frame: DataFrame, n_pairs: int) -> int:
     return min(max(math.isqrt(n_pairs // cores), math.isqrt(SLAB_CELLS)), limits.VECTOR_TILE_ROWS.of(frame))
 
 
-def _each_stripe(rows: DataFrame, count: int) -> DataFrame:
-    return rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint"))))
-
-
 def _two_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     lefts, rights = left.withColumn("_side", F.lit(LEFT)), right.withColumn("_side", F.lit(RIGHT))
     return lefts.unionByName(rights, allowMissingColumns=True)
@@ -158,5 +154,5 @@ def _two_sides(left: DataFrame, right: DataFrame) -> DataFrame:
 def _deal(rows: DataFrame, n_tiles: int) -> Tiling:
     """Deal the numbered tiles to tasks in turn; hashing would give some tasks several and others none."""
     n_tasks = min(n_tiles, MAX_TASKS)
-    task: Column = F.pmod("_tile", F.lit(n_tasks)).cast("int")
+    task = F.pmod("_tile", F.lit(n_tasks)).cast("int")
     return Tiling(rows.drop("_other").withColumn("_task", task).repartitionById(n_tasks, "_task"), ["_task", "_tile"])

@@ -38,22 +38,26 @@ def shortlists(
     threshold: float,
     measure: VectorMeasure = COSINE,
     id_rule: IdRule | None = None,
-    bucket: str | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """The best ``k`` matches, and perhaps a few more, of each left row in each tile.
 
-    ``k`` is a number or the name of a column of the left rows. ``bucket`` names an id column of the
-    left rows to report as well.
+    ``k`` is a number or the name of a column of the left rows. ``within`` names an id column in which
+    two rows must agree to match; it is reported as well.
     """
 
     def kernel(tile: Tile):
         wanted = tile.column(k)[0].astype(np.int64) if isinstance(k, str) else np.full(len(tile.left_ids), k)
-        labels = [tile.column(bucket)[0], tile.left_ids] if bucket else [tile.left_ids]
+        left_groups, right_groups = tile.column(within) if within else (None, None)
         for start, slab in tile.scores(measure, id_rule):
-            rows, columns = true_cells(_best(slab, wanted[start : start + len(slab)], threshold, tile.right_ids))
-            yield *(label[start + rows] for label in labels), tile.right_ids[columns], slab[rows, columns]
-
-    return tiling.run(kernel, f"{bucket} bigint, {SCORED_PAIR}" if bucket else SCORED_PAIR)
+            part = slice(start, start + len(slab))
+            if within:
+                slab = np.where(left_groups[part, None] == right_groups, slab, -np.inf)
+            rows, columns = true_cells(_best(slab, wanted[part], threshold, tile.right_ids))
+            found = [tile.left_ids[part][rows], tile.right_ids[columns], slab[rows, columns]]
+            yield [*found, right_groups[columns]] if within else found
+
+    return tiling.run(kernel, f"{SCORED_PAIR}, {within} bigint" if within else SCORED_PAIR)
 
 
 def _best(slab: np.ndarray, wanted: np.ndarray, threshold: float, ids: np.ndarray) -> np.ndarray:

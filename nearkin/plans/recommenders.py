@@ -1,12 +1,9 @@
 """Queries that build, explain, tune and apply the rating predictors."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearkin.evaluation.tuning import factor_model_grid, item_model_grid
-from nearkin.functions.numeric import denoised
 from nearkin.operators.cell_search import CellSearch
-from nearkin.operators.sets import audiences
 from nearkin.plans.common import AS_ITEM_PAIR, LIST_LENGTH, SEED, THRESHOLD, output_or_scratch
 from nearkin.recommend import content_based, item_based
 from nearkin.recommend.factors import FactorModel, FactorTrainer
@@ -28,7 +25,7 @@ def corated_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_pearson_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the correlation of all co-rated items, before and after the Jaccard gate."""
     shop = Shop(spark, data_dir)
-    weights = item_based.gated_weights(item_based.rater_sets(shop.training()), audiences(shop.valid_ratings()))
+    weights = item_based.gated_weights(shop.training(), shop.valid_ratings())
     weights = weights.withColumnsRenamed({"id_a": "item_id", "id_b": "other_id"})
     return publish_table(weights, output_or_scratch(spark, output))
 
@@ -36,7 +33,7 @@ def item_pearson_weights(spark: SparkSession, data_dir: str, output: str | None
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain item-based predictions: the five own ratings behind each held-out key."""
     shop = Shop(spark, data_dir)
-    return ItemModel.fit(shop.training(), audiences(shop.valid_ratings())).neighbours(shop.heldout())
+    return ItemModel.fit(shop.training(), shop.valid_ratings()).neighbours(shop.heldout())
 
 
 def item_cf_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +45,7 @@ def item_cf_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_cf_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the Jaccard gate and the number of neighbours change the error of item-based prediction."""
     shop = Shop(spark, data_dir)
-    return item_model_grid(shop.training(), shop.heldout(), audiences(shop.valid_ratings()), (0, 25, 50), (1, 5, 20))
+    return item_model_grid(shop.training(), shop.heldout(), shop.valid_ratings(), (0, 25, 50), (1, 5, 20))
 
 
 def item_cf_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,8 +63,7 @@ def user_pearson_weights(spark: SparkSession, data_dir: str, output: str | None
 def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain user-based predictions: every neighbour behind each held-out key, with weight and opinion."""
     shop = Shop(spark, data_dir)
-    neighbours = UserModel(shop.training()).neighbours(shop.heldout())
-    return neighbours.withColumn("deviation", denoised(F.col("deviations") / F.col("n_ratings"))).drop("deviations")
+    return UserModel(shop.training()).neighbours(shop.heldout())
 
 
 def user_cf_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -51,8 +51,8 @@ def stream_item_cf_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an item-based model, then answer rating requests from it."""
     shop = Shop(spark, data_dir)
     model_folder = scratch_path(spark, "model")
-    ItemModel.fit(shop.valid_ratings()).write(model_folder)
-    job = ItemScoring(spark, scratch_path(spark, "stream"), ItemModel.read(spark, model_folder))
+    ItemModel.fit(shop.valid_ratings()).save(model_folder)
+    job = ItemScoring(spark, scratch_path(spark, "stream"), ItemModel.load(spark, model_folder))
     return job.catch_up(replay(shop.table("heldout_ratings")))
 
 

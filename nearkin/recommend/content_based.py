@@ -8,7 +8,7 @@ from nearkin.functions.numeric import rounded
 from nearkin.functions.vectors import dot, vector_sum
 from nearkin.operators.cell_search import CellSearch
 from nearkin.operators.groups import GroupSizes
-from nearkin.operators.joins import lookup
+from nearkin.operators.joins import lookup, stripe
 from nearkin.operators.pairs import PAIR
 from nearkin.operators.ranking import top_k
 from nearkin.operators.ratings import HIGHEST_RATING, KEY, distinct_keys, has_key, mean_ratings
@@ -20,6 +20,9 @@ from nearkin.workspace import materialize
 
 LOWEST_LIKE = 4.0
 
+# Most users have too few ratings to be worth a tile of their own, so they share tiles of about this size.
+RATINGS_PER_PACK = 500
+
 
 def _with_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
     return lookup(rows, vectors.select("id", "vec").toDF("item_id", "vec"), "item_id")
@@ -35,9 +38,12 @@ def predict_from_similar_vectors(
     """
     keys = materialize(lookup(distinct_keys(requests), mean_ratings(training, "user_id"), "user_id"))
     own = materialize(lookup(own_ratings(training, k), keys.select("user_id").distinct(), "user_id", "left_semi"))
-    asked = _with_vectors(keys.select(*KEY), vectors).withColumnRenamed("item_id", "id")
-    rated = _with_vectors(own.select(*OWN_CELL).toDF(*KEY).distinct(), vectors).withColumnRenamed("item_id", "id")
-    similar = shortlists(bucket_tiling(asked, rated, ["user_id"]), k, threshold, bucket="user_id")
+    pack = stripe(own.count() // RATINGS_PER_PACK + 1, "user_id")
+    asked, rated = (
+        _with_vectors(cells, vectors).withColumnRenamed("item_id", "id").withColumn("pack", pack)
+        for cells in (keys.select(*KEY), own.select(*OWN_CELL).toDF(*KEY).distinct())
+    )
+    similar = shortlists(bucket_tiling(asked, rated, ["pack"]), k, threshold, within="user_id")
     weighted = similar.select("user_id", *PAIR, rounded(F.col("similarity"))).toDF(*KEY, "neighbour_item", "weight")
     taken = top_k(lookup(weighted, own, OWN_CELL), KEY, neighbour_order(), k)
     predicted = taken.groupBy(*KEY).agg(

@@ -19,8 +19,9 @@ from nearkin.operators.pairs import PAIR, canonical, symmetric
 from nearkin.operators.ranking import top_k
 from nearkin.operators.ratings import KEY, TRIPLE, distinct_keys
 from nearkin.operators.set_join import similar_sets
-from nearkin.operators.sets import Sets
-from nearkin.workspace import materialize, spread
+from nearkin.operators.sets import Sets, audiences
+from nearkin.sources.versions import current_version, new_version
+from nearkin.workspace import concurrently, materialize, spread
 
 GATE = 0.5
 N_NEIGHBOURS = 5
@@ -45,24 +46,19 @@ def rater_sets(training: DataFrame) -> Sets:
 
 def _moments(shared: DataFrame) -> DataFrame:
     """Summarise the common raters of each item pair. Every combination of repeated ratings counts."""
-    count = F.col("n_a") * F.col("n_b")
-
-    def summed(value: str) -> Column:
-        return F.sum(count * F.expr(value))
-
-    def scatter(side: str) -> Column:
-        varies = (F.min(f"mean{side}") < F.max(f"mean{side}")) | (F.max(f"variance{side}") > 0)
-        squares = summed(f"mean{side} * mean{side} + variance{side}")
-        return F.when(varies, F.greatest(F.sum(count) * squares - summed(f"mean{side}") ** 2, F.lit(0.0)))
-
-    covariance = F.sum(count) * summed("mean_a * mean_b") - summed("mean_a") * summed("mean_b")
-    return shared.groupBy(*PAIR).agg(
-        F.count("*").alias("n_users"),
-        F.sum(count).alias("n_observations"),
-        (summed("mean_a") / F.sum(count)).alias("mean_a"),
-        (summed("mean_b") / F.sum(count)).alias("mean_b"),
-        denoised(ratio_or_zero(covariance, F.sqrt(scatter("_a") * scatter("_b")))).alias("pearson"),
+    sums = ["count(*) AS n_users", "sum(n_a * n_b) AS n", "sum(n_a * n_b * mean_a * mean_b) AS products"]
+    for side in "ab":
+        sums += [
+            f"sum(n_a * n_b * mean_{side}) AS sum_{side}",
+            f"sum(n_a * n_b * (mean_{side} * mean_{side} + variance_{side})) AS squares_{side}",
+            f"min(mean_{side}) < max(mean_{side}) OR max(variance_{side}) > 0 AS varies_{side}",
+        ]
+    scatter = "greatest(n * squares_a - sum_a * sum_a, 0) * greatest(n * squares_b - sum_b * sum_b, 0)"
+    pearson = ratio_or_zero(
+        F.expr("n * products - sum_a * sum_b"), F.expr(f"if(varies_a AND varies_b, sqrt({scatter}), 0)")
     )
+    summed = shared.groupBy(*PAIR).agg(*map(F.expr, sums)).withColumn("pearson", denoised(pearson))
+    return summed.selectExpr(*PAIR, "n_users", "n AS n_observations", "sum_a / n AS mean_a", "sum_b / n AS mean_b", "pearson")
 
 
 def corated_pairs(raters: Sets) -> DataFrame:
@@ -80,13 +76,14 @@ def correlations(raters: Sets, pairs: DataFrame) -> DataFrame:
     return symmetric(_moments(shared).select(*PAIR, "pearson"))
 
 
-def gated_weights(raters: Sets, audiences: Sets, gate: float = GATE) -> DataFrame:
+def gated_weights(training: DataFrame, gate_ratings: DataFrame, gate: float = GATE) -> DataFrame:
     """``pearson``, ``is_similar`` and ``weight`` of all co-rated item pairs, in both directions."""
-    similar = similar_sets(audiences, JACCARD, gate).select(*PAIR, "similarity")
-    is_similar = F.col("similarity").isNotNull()
-    weight = F.when(is_similar, F.col("pearson")).otherwise(0.0)
-    joined = corated_pairs(raters).join(materialize(similar), PAIR, "left")
-    return symmetric(joined.select(*PAIR, "pearson", is_similar.alias("is_similar"), weight.alias("weight")))
+    corated, similar = concurrently(
+        lambda: corated_pairs(rater_sets(training)),
+        lambda: materialize(similar_sets(audiences(gate_ratings), JACCARD, gate).select(*PAIR, "similarity")),
+    )
+    gated = corated.join(similar, PAIR, "left").selectExpr(*PAIR, "pearson", "similarity IS NOT NULL AS is_similar")
+    return symmetric(gated.selectExpr("*", "if(is_similar, pearson, 0) AS weight"))
 
 
 def neighbour_order() -> list[Column]:
@@ -107,133 +104,156 @@ def own_ratings(training: DataFrame, k: int) -> DataFrame:
     return highest.select(*TRIPLE).withColumnRenamed("item_id", "neighbour_item")
 
 
-def corated_own_items(raters: Sets, keys: DataFrame) -> DataFrame:
-    """For each of the stored, distinct ``keys``, the user's other items that share a rater with its item.
+class CoRatings:
+    """The training ratings in the forms that neighbours are looked up in.
 
-    Columns: ``user_id``, ``item_id``, ``neighbour_item``, ``pearson``.
+    ``raters`` is the result of ``rater_sets``, and ``own`` that of ``own_ratings`` for ``k`` neighbours.
     """
-    candidates = materialize(_own_items(raters, keys).where(F.col("item_id") != F.col("neighbour_item")))
-    pearson = correlations(raters, candidates.select(*ITEM_PAIR).toDF(*PAIR))
-    return lookup(candidates, pearson.toDF(*ITEM_PAIR, "pearson"), ITEM_PAIR)
 
+    def __init__(self, raters: Sets, own: DataFrame, k: int):
+        self.raters = raters
+        self.own = own
+        self.k = k
+        self.activity = GroupSizes.count(own, "user_id")
+        self.rated = raters.members.select("member", "id").toDF(*KEY)
 
-def _own_items(raters: Sets, keys: DataFrame) -> DataFrame:
-    """Candidate neighbours of each key, reached from its user or from its item, whichever is shorter.
+    @classmethod
+    def of(cls, training: DataFrame, k: int) -> "CoRatings":
+        return cls(*concurrently(lambda: rater_sets(training), lambda: materialize(own_ratings(training, k))), k)
 
-    From the user, that is all their items. A user with very many is better served from the item: its
-    raters' other items, of which the user has rated some.
-    """
-    own = raters.members.select("member", "id").toDF(*OWN_CELL)
-    degrees = GroupSizes.count(own, "user_id")
-    limit = limits.HUB_DEGREE.of(keys)
-    if degrees.largest <= limit:
-        return lookup(spread(keys, *KEY), own, "user_id")
-
-    rated = own.toDF(*KEY)
-    reach = degrees.attach(rated).groupBy("item_id").agg(F.sum("size").alias("reach"))
-    routed = materialize(lookup(degrees.attach(keys), reach, "item_id"))
-    from_item = (F.col("size") > limit) & (F.col("reach") < F.col("size"))
-    co_raters = materialize(tiled_join(routed.where(from_item).select(*KEY), rated.toDF("rater", "item_id"), "item_id"))
-    reached = tiled_join(co_raters, own.toDF("rater", "neighbour_item"), "rater").drop("rater").distinct()
-    from_user = tiled_join(routed.where(~from_item).select(*KEY), own, "user_id")
-    return from_user.unionByName(lookup(reached, own, OWN_CELL, "left_semi"))
+    def own_items(self, keys: DataFrame) -> DataFrame:
+        """For each of the distinct ``keys``, the user's ratings of other items that share a rater with its item.
+
+        Columns: ``user_id``, ``item_id``, ``neighbour_item``, ``pearson``, ``rating``.
+        """
+        candidates = self._candidates(keys).where("item_id <> neighbour_item")
+        pearson = correlations(self.raters, candidates.select(*ITEM_PAIR).toDF(*PAIR))
+        return lookup(lookup(candidates, pearson.toDF(*ITEM_PAIR, "pearson"), ITEM_PAIR), self.own, OWN_CELL)
+
+    def _candidates(self, keys: DataFrame) -> DataFrame:
+        """Candidate neighbours of each key, reached from its user or from its item, whichever is shorter.
+
+        From the user, that is all their items. A user with very many is better served from the item: its
+        raters' other items, of which the user has rated some.
+        """
+        own = self.rated.toDF(*OWN_CELL)
+        limit = limits.HUB_DEGREE.of(keys)
+        if self.activity.largest <= limit:
+            return lookup(spread(keys, *KEY), own, "user_id")
+
+        reach = self.activity.attach(self.rated).groupBy("item_id").agg(F.sum("size").alias("reach"))
+        routed = materialize(lookup(self.activity.attach(keys), reach, "item_id"))
+        is_far = F.expr(f"size > {limit} AND reach < size")
+
+        def from_user() -> DataFrame:
+            return tiled_join(routed.where(~is_far).select(*KEY), own, "user_id")
+
+        def from_item() -> DataFrame:
+            co_raters = lookup(routed.where(is_far).select(*KEY), self.rated.toDF("rater", "item_id"), "item_id")
+            reached = tiled_join(co_raters, own.toDF("rater", "neighbour_item"), "rater").drop("rater").distinct()
+            return lookup(reached, own, OWN_CELL, "left_semi")
+
+        near, far = concurrently(from_user, from_item)
+        return materialize(near.unionByName(far))
 
 
 @dataclass(frozen=True)
 class ItemModel:
-    """The training ``ratings``, their ``raters``, and the ``weights`` other than 0 in both directions."""
+    """The training ``ratings`` and the ``weights`` other than 0, in both directions."""
 
-    ratings: DataFrame
-    raters: Sets
+    ratings: CoRatings
     weights: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame, audiences: Sets | None = None, gate: float = GATE) -> "ItemModel":
-        """Weigh the items whose ``audiences``, by default their training raters, reach Jaccard similarity ``gate``."""
-        ratings = materialize(training.select(*TRIPLE))
-        raters = rater_sets(ratings)
-        pearson = correlations(raters, similar_sets(audiences or raters, JACCARD, gate))
-        return cls(ratings, raters, materialize(pearson.where(F.col("pearson") != 0).toDF(*ITEM_PAIR, "weight")))
-
-    def write(self, folder: str) -> None:
-        """Store the model's tables in a new folder."""
-        self.ratings.write.parquet(f"{folder}/ratings")
-        self.raters.members.write.parquet(f"{folder}/raters")
-        self.weights.write.parquet(f"{folder}/weights")
+    def fit(
+        cls, training: DataFrame, gate_ratings: DataFrame | None = None, gate: float = GATE, k: int = N_NEIGHBOURS
+    ) -> "ItemModel":
+        """Fit for ``k`` neighbours. The gate looks at the audiences in ``gate_ratings``, by default in training."""
+        gate_ratings = training if gate_ratings is None else gate_ratings
+        ratings, similar = concurrently(
+            lambda: CoRatings.of(training, k), lambda: similar_sets(audiences(gate_ratings), JACCARD, gate)
+        )
+        weights = correlations(ratings.raters, similar).where("pearson <> 0")
+        return cls(ratings, materialize(weights.toDF(*ITEM_PAIR, "weight")))
+
+    def save(self, folder: str) -> None:
+        """Make this the current model in ``folder``."""
+        spark = self.weights.sparkSession
+        with new_version(spark, folder) as path:
+            self.ratings.raters.members.write.parquet(f"{path}/raters")
+            self.ratings.own.withMetadata("rating", {"k": self.ratings.k}).write.parquet(f"{path}/own")
+            self.weights.write.parquet(f"{path}/weights")
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "ItemModel":
-        ratings, raters, weights = (spark.read.parquet(f"{folder}/{name}") for name in ("ratings", "raters", "weights"))
-        return cls(ratings, Sets(raters), weights)
+    def load(cls, spark: SparkSession, folder: str) -> "ItemModel":
+        path = current_version(spark, folder)
+        raters, own, weights = (spark.read.parquet(f"{path}/{name}") for name in ("raters", "own", "weights"))
+        return cls(CoRatings(Sets(raters), own, own.schema["rating"].metadata["k"]), weights)
 
-    def neighbours(self, requests: DataFrame, k: int = N_NEIGHBOURS, per: str | list[str] = KEY) -> DataFrame:
-        """The first ``k`` own ratings with a weight, zeros included, ``per`` requested key or per user.
+    def neighbours(self, requests: DataFrame) -> DataFrame:
+        """The first own ratings with a weight, zeros included, of each requested key.
 
         Columns: ``user_id``, ``item_id``, ``place``, ``neighbour_item``, ``rating``, ``weight``.
         """
-        corated = corated_own_items(self.raters, materialize(distinct_keys(requests))).drop("pearson")
-        weighted = lookup(corated, self.weights, ITEM_PAIR, "left").fillna({"weight": 0.0})
-        first = top_k(lookup(weighted, own_ratings(self.ratings, k), OWN_CELL), per, neighbour_order(), k)
-        return first.select(*KEY, "place", "neighbour_item", "rating", "weight")
+        return self._neighbours(distinct_keys(requests), per=KEY)
 
-    def predict(
-        self, requests: DataFrame, k: int = N_NEIGHBOURS, fallback: float | None = FALLBACK_RATING
-    ) -> DataFrame:
-        """An unclipped ``prediction`` from ``k`` neighbours for each requested key of a known item.
+    def predict(self, requests: DataFrame, fallback: float | None = FALLBACK_RATING) -> DataFrame:
+        """An unclipped ``prediction`` from the neighbours of each requested key of a known item.
 
         Where they give none, ``is_fallback`` is true and it is ``fallback``, or the item's mean if that is None.
         """
         keys = self._known_items(requests)
-        weighted = lookup(lookup(keys.select(*KEY), self.weights, "item_id"), own_ratings(self.ratings, k), OWN_CELL)
-        weighted = materialize(weighted)
-        first = materialize(top_k(weighted, KEY, neighbour_order(), k))
-        contested = materialize(first.where(F.col("weight") < 0).select(*KEY).distinct())
-        # Zero weights rank ahead of negative ones and push them out of the first k.
-        ahead = F.when(F.col("weight") < 0, F.col("n_zeros")).otherwise(0)
-        taken = first.join(self._count_zeros(contested, weighted, k), KEY, "left").where(F.col("place") + ahead <= k)
+        first = materialize(top_k(self._weighted(distinct_keys(requests)), KEY, neighbour_order(), self.ratings.k))
+        zeros = self._count_zeros(materialize(first.where("weight < 0").select(*KEY).distinct()))
+        # Zero weights rank ahead of negative ones and push them out of the neighbourhood.
+        taken = first.join(zeros, KEY, "left").where(f"weight > 0 OR place + n_zeros <= {self.ratings.k}")
         return _with_fallback(keys, taken.groupBy(*KEY).agg(weighted_mean().alias("prediction")), fallback)
 
-    def predict_pooled(
-        self, requests: DataFrame, k: int = N_NEIGHBOURS, fallback: float | None = FALLBACK_RATING
-    ) -> DataFrame:
-        """Like ``predict``, but with ``k`` neighbours per user over all their requested items together.
+    def predict_pooled(self, requests: DataFrame, fallback: float | None = FALLBACK_RATING) -> DataFrame:
+        """Like ``predict``, but with one neighbourhood per user over all their requested items together.
 
         The one prediction goes to the item of the last neighbour taken. This exists to reproduce
         outputs that were made that way; ``predict`` is the one to use otherwise.
         """
-        keys = self._known_items(requests)
+        keys = distinct_keys(requests)
+        informed_users = self._weighted(keys).select("user_id").distinct()
         pooled = (
-            self.neighbours(keys, k, per="user_id")
+            self._neighbours(materialize(lookup(keys, informed_users, "user_id")), per=["user_id"])
             .groupBy("user_id")
             .agg(F.max_by("item_id", "place").alias("item_id"), weighted_mean().alias("prediction"))
         )
-        return _with_fallback(keys, pooled, fallback)
+        return _with_fallback(self._known_items(requests), pooled, fallback)
 
-    def recommend(self, k: int = 10, n_neighbours: int = N_NEIGHBOURS) -> DataFrame:
+    def recommend(self, k: int = 10) -> DataFrame:
         """Each user's ``k`` unrated items with the highest ``prediction`` from positive weights."""
-        positive = self.weights.where(F.col("weight") > NOISE)
-        reached = tiled_join(materialize(own_ratings(self.ratings, n_neighbours)), positive, "neighbour_item")
-        unrated = lookup(reached, self.raters.members.select("member", "id").toDF(*KEY), KEY, "left_anti")
-        prediction = (F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")).alias("prediction")
-        predicted = top_k(unrated, KEY, neighbour_order(), n_neighbours).groupBy(*KEY).agg(prediction)
+        reached = tiled_join(self.ratings.own, self.weights.where(F.col("weight") > NOISE), "neighbour_item")
+        unrated = lookup(reached, self.ratings.rated, KEY, "left_anti")
+        taken = top_k(unrated, KEY, neighbour_order(), self.ratings.k)
+        predicted = taken.groupBy(*KEY).agg(F.expr("sum(weight * rating) / sum(weight) AS prediction"))
         best = top_k(predicted, "user_id", [rounded(F.col("prediction"), 6).desc(), "item_id"], k)
         return best.select("user_id", "place", "item_id", "prediction")
 
     def _known_items(self, requests: DataFrame) -> DataFrame:
-        item_means = self.ratings.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
-        return materialize(lookup(distinct_keys(requests), item_means, "item_id"))
+        item_means = self.ratings.raters.members.groupBy("id").agg(F.expr("sum(n * mean) / sum(n)"))
+        return lookup(distinct_keys(requests), item_means.toDF("item_id", "item_mean"), "item_id")
+
+    def _neighbours(self, keys: DataFrame, per: list[str]) -> DataFrame:
+        weighted = lookup(self.ratings.own_items(keys), self.weights, ITEM_PAIR, "left").fillna({"weight": 0.0})
+        first = top_k(weighted, per, neighbour_order(), self.ratings.k)
+        return first.select(*KEY, "place", "neighbour_item", "rating", "weight")
+
+    def _weighted(self, keys: DataFrame) -> DataFrame:
+        """Each key with its user's own ratings whose weight to its item is not 0."""
+        return lookup(lookup(keys, self.weights, "item_id"), self.ratings.own, OWN_CELL)
 
-    def _count_zeros(self, keys: DataFrame, weighted: DataFrame, k: int) -> DataFrame:
-        """``n_zeros`` per key: its user's own ratings of co-rated items, less those in ``weighted``."""
-        own = self.raters.members.select("member", "id", F.least("n", F.lit(k))).toDF(*OWN_CELL, "n")
-        rated = own.toDF(*KEY, "n")
+    def _count_zeros(self, keys: DataFrame) -> DataFrame:
+        """``n_zeros`` per key: its user's own ratings of co-rated items, less those with another weight."""
+        of_key = keys.join(self.ratings.own.toDF(*TRIPLE), KEY).groupBy(*KEY).count()
         # A user who has rated the requested item is a common rater of it and of all their other items.
-        totals = own.groupBy("user_id").agg(F.sum("n").alias("n_own"))
-        through_self = lookup(keys.join(rated, KEY), totals, "user_id").select(*KEY, F.expr("n_own - n AS n"))
-        corated = corated_own_items(self.raters, keys.join(rated, KEY, "left_anti"))
-        through_others = lookup(corated, own, OWN_CELL).select(*KEY, "n")
-        nonzero = lookup(weighted, keys, KEY, "left_semi").select(*KEY, F.lit(-1))
-        return through_self.union(through_others).union(nonzero).groupBy(*KEY).agg(F.sum("n").alias("n_zeros"))
+        through_self = self.ratings.activity.attach(of_key).selectExpr(*KEY, "size - count AS n")
+        through_others = self.ratings.own_items(keys.join(self.ratings.rated, KEY, "left_anti")).selectExpr(*KEY, "1")
+        counts = through_self.union(through_others).union(self._weighted(keys).selectExpr(*KEY, "-1"))
+        return counts.groupBy(*KEY).agg(F.sum("n").alias("n_zeros"))
 
 
 def _with_fallback(keys: DataFrame, predictions: DataFrame, fallback: float | None) -> DataFrame:

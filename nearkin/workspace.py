@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,3 +93,8 @@ def concurrently(*steps: Callable, limit: int | None = None) -> list:
     with ThreadPoolExecutor(limit or len(steps)) as pool:
         futures = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent frames side by side."""
+    return concurrently(*[partial(materialize, frame) for frame in frames])
