@@ -39,8 +39,8 @@ def accuracy(log: DataFrame, test: DataFrame) -> DataFrame:
     errors = _scored(log, test).groupBy(MODEL).agg(F.count("*").alias("n"), F.avg(error() * error()).alias("mse"))
     n_scored = F.coalesce("n", F.lit(0))
     n_missed = test.agg(F.count("*")).scalar() - n_scored
-    joined = _models(log).join(errors, MODEL, "left")
-    return joined.select(MODEL, n_scored.alias("n_scored"), n_missed.alias("n_missed"), "mse", F.sqrt("mse").alias("rmse"))
+    report = _models(log).join(errors, MODEL, "left").select(MODEL, n_scored, n_missed, "mse", F.sqrt("mse"))
+    return report.toDF(MODEL, "n_scored", "n_missed", "mse", "rmse")
 
 
 def error_histogram(log: DataFrame, test: DataFrame) -> DataFrame:

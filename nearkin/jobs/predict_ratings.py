@@ -92,7 +92,10 @@ def predict_ratings(
     """
     experiment = Experiment.from_files(spark, full_path, heldout_path)
     with job_output(spark, output_folder) as output:
-        predictions, _ = concurrently(lambda: experiment.predict(method), lambda: output.quarantine(experiment.rejected))
+        predictions, _ = concurrently(
+            lambda: experiment.predict(method),
+            lambda: output.quarantine(experiment.rejected),
+        )
         output.result, errors = concurrently(
             lambda: write_sorted(predictions, f"{output.path}/predictions"),
             lambda: experiment.score(method, predictions).first(),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.jobs.output import JobOutput, job_output
-from nearkin.operators.cell_search import CellSearch
+from nearkin.operators.cap_search import CapSearch
 from nearkin.operators.pairs import with_names
 from nearkin.operators.ranking import in_place_order
 from nearkin.sources.embedding_files import parse_embeddings
@@ -45,7 +45,7 @@ def find_similar_words(
     the first twenty lists.
     """
     parsed = parse_embeddings(read_lines(spark, embeddings_path, numbered=True), dimension)
-    neighbours = CellSearch(threshold, recall, seed).nearest_later(word_vectors(parsed.rows), k)
+    neighbours = CapSearch(threshold, recall, seed).nearest_later(word_vectors(parsed.rows), k)
     with job_output(spark, output_folder) as output:
         output.quarantine(parsed.rejected)
         output.result = write_table(word_lists(parsed.rows, neighbours).drop("best_similarity"), f"{output.path}/words")

@@ -75,10 +75,8 @@ def bucket_sizes(index: DataFrame) -> DataFrame:
 
 def _collisions(sketches: DataFrame, n_hashes: int, band_rows: Sequence[int]) -> DataFrame:
     """Distinct pairs that include all with a common bucket. A bucket is joined on by its 64-bit hash."""
-    index = reduce(
-        DataFrame.union,
-        [band_index(sketches, n_hashes, rows).selectExpr("xxhash64(band, bucket) AS bucket", "id") for rows in band_rows],
-    )
+    indexes = [band_index(sketches, n_hashes, rows) for rows in band_rows]
+    index = reduce(DataFrame.union, [each.selectExpr("xxhash64(band, bucket) AS bucket", "id") for each in indexes])
     return spread(tiled_self_join(index, "bucket", "id").select(*PAIR), *PAIR).distinct()
 
 
@@ -109,7 +107,8 @@ def candidate_pairs(sets: Sets, family: HashFamily, band_rows: int) -> DataFrame
     pairs = pairs.selectExpr(*PAIR, "n_bands[0] AS n_bands", f"n_equal / {len(family)} AS estimate")
     if not sets.has_many_copies:
         return pairs
-    with_itself = sets.copy_counts().where("n_copies > 1").select("id", "id", F.lit(len(family) // band_rows), F.lit(1.0))
+    copied = sets.copy_counts().where("n_copies > 1")
+    with_itself = copied.select("id", "id", F.lit(len(family) // band_rows), F.lit(1.0))
     return expand_unordered(pairs, with_itself.toDF(*pairs.columns), sets.copies)
 
 

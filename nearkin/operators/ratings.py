@@ -64,7 +64,7 @@ def by_side(ratings: DataFrame) -> DataFrame:
 
 
 def cold_starts(training: DataFrame, requests: DataFrame) -> DataFrame:
-    """Requested keys whose user, item or both are ``unseen`` in training, with the other side's mean as ``fallback``."""
+    """Requested keys whose user, item or both are ``unseen`` in training, with the other's mean as ``fallback``."""
     keys = distinct_keys(requests)
     for side in ("user", "item"):
         means = training.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean"))

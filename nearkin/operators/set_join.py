@@ -92,7 +92,7 @@ def verify_pairs(sets: Sets, candidates: DataFrame, measure: SetMeasure, thresho
 
 
 def most_similar_sets(sets: Sets, k: int, measure: SetMeasure = JACCARD) -> DataFrame:
-    """For each set ``id_a``, the ``k`` most similar sets ``id_b`` that it overlaps, with ``place`` and ``similarity``."""
+    """For each set ``id_a``, its ``k`` most similar overlapping ``id_b``, with ``place`` and ``similarity``."""
     members = sets.sizes.attach(sets.members.select("id", "member"))
     frequencies = sets.members.groupBy("member").count()
     hubs = materialize(frequencies.where(F.col("count") > limits.HUB_DEGREE.of(members)).select("member"))

@@ -87,7 +87,7 @@ class SignedVectors:
         self.signatures = materialize(vector_signatures(vectors, planes))
 
     def nearest_by_hamming(self, queries: DataFrame, k: int, min_estimate: float = -1.0) -> DataFrame:
-        """The ``k`` rows ``id_b`` closest to each query ``id_a``, with ``place``, ``hamming`` and cosine ``estimate``."""
+        """The ``k`` rows ``id_b`` closest to each query ``id_a``, with ``place``, ``hamming`` and ``estimate``."""
         found = nearest(
             SignedVectors(queries, self.planes).signatures.toDF("id", "vec"),
             self.signatures.toDF("id", "vec"),

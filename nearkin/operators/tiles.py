@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nearkin import limits
@@ -93,13 +94,13 @@ class Tiling:
 
     def run(self, kernel: Kernel, schema: str) -> DataFrame:
         """Apply ``kernel``, which yields one array per column of ``schema``, to every tile with two sides."""
-        names = StructType.fromDDL(schema).names
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = Tile(pa.Table.from_batches(list(batches)))
             if len(tile.left_ids) and len(tile.right_ids):
                 for columns in kernel(tile):
-                    yield pa.record_batch(list(columns), names=names)
+                    yield pa.record_batch(list(columns), schema=arrow_schema)
 
         return self.rows.groupBy(*self.tile).applyInArrow(compare_tile, schema)
 

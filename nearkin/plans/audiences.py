@@ -80,7 +80,8 @@ def minhash_bucket_sizes(spark: SparkSession, data_dir: str, output: str | None
     shop = Shop(spark, data_dir)
     family = shop.hash_family()
     index = minhash.band_index(minhash.signatures(shop.audiences(), family), len(family), BAND_ROWS)
-    return minhash.bucket_sizes(publish_table(index.withColumnRenamed("id", "item_id"), output_or_scratch(spark, output)))
+    stored = publish_table(index.withColumnRenamed("id", "item_id"), output_or_scratch(spark, output))
+    return minhash.bucket_sizes(stored)
 
 
 def minhash_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ FROM earlier FULL JOIN later USING (item_a, item_b) WHERE old_similarity IS DIST
 
 _HASHES = f"{_OVERLAPS}, {common.MIN_HASHES}"
 
-_BANDS = "bands AS (SELECT item_id, hash_no // 3 AS band, list(hash ORDER BY hash_no) AS bucket FROM hashes GROUP BY ALL)"
+_BANDS = """
+bands AS (SELECT item_id, hash_no // 3 AS band, list(hash ORDER BY hash_no) AS bucket FROM hashes GROUP BY ALL)"""
 
 _COLLISIONS = """
 collisions AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nearkin.evaluation.tuning import factor_model_grid, item_model_grid
-from nearkin.operators.cell_search import CellSearch
+from nearkin.operators.cap_search import CapSearch
 from nearkin.plans.common import AS_ITEM_PAIR, LIST_LENGTH, SEED, THRESHOLD, output_or_scratch
 from nearkin.recommend import content_based, item_based
 from nearkin.recommend.factors import FactorModel, FactorTrainer
@@ -87,7 +87,7 @@ def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def taste_profile_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items per user that lie near the embeddings of what they liked."""
     shop = Shop(spark, data_dir)
-    search = CellSearch(THRESHOLD, recall=0.85, seed=SEED)
+    search = CapSearch(THRESHOLD, recall=0.85, seed=SEED)
     best = content_based.recommend_from_profiles(shop.table("ratings"), shop.catalog(), search, LIST_LENGTH)
     return best.selectExpr("id_a AS user_id", "id_b AS item_id", "place", "similarity")
 

@@ -13,7 +13,7 @@ from nearkin.jobs.similar_words import word_lists, word_vectors
 from nearkin.operators import signatures, vector_join
 from nearkin.operators.block_join import block_join, block_nearest, vector_blocks
 from nearkin.operators.bucket_join import bucket_join
-from nearkin.operators.cell_search import CellSearch
+from nearkin.operators.cap_search import CapSearch
 from nearkin.operators.pairs import PAIR
 from nearkin.operators.signatures import SignedVectors
 from nearkin.plans.common import AS_ITEM_PAIR, AS_QUERY_MATCH, LIST_LENGTH, SEED, THRESHOLD, output_or_scratch
@@ -51,7 +51,8 @@ def sampled_query_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches between a random half of the queries and a random half of the catalog."""
     shop = Shop(spark, data_dir)
     halves = {"query_fraction": 0.5, "catalog_fraction": 0.5, "seed": SEED}
-    return vector_join.query_join(shop.queries(), shop.catalog(), THRESHOLD, **halves).withColumnsRenamed(AS_QUERY_MATCH)
+    found = vector_join.query_join(shop.queries(), shop.catalog(), THRESHOLD, **halves)
+    return found.withColumnsRenamed(AS_QUERY_MATCH)
 
 
 def custom_similarity_join(
@@ -72,7 +73,7 @@ def dot_product_search(spark: SparkSession, data_dir: str, measure: VectorMeasur
 def approximate_query_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's ten nearest catalog items, each found with a probability of 90% or more."""
     shop = Shop(spark, data_dir)
-    best = CellSearch(THRESHOLD, recall=0.9, seed=SEED).nearest(shop.queries(), shop.catalog(), LIST_LENGTH)
+    best = CapSearch(THRESHOLD, recall=0.9, seed=SEED).nearest(shop.queries(), shop.catalog(), LIST_LENGTH)
     return best.select(*PAIR, "place", "similarity").withColumnsRenamed(AS_QUERY_MATCH)
 
 

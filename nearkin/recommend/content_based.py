@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nearkin import limits
 from nearkin.functions.numeric import rounded
 from nearkin.functions.vectors import dot, vector_sum
-from nearkin.operators.cell_search import CellSearch
+from nearkin.operators.cap_search import CapSearch
 from nearkin.operators.groups import GroupSizes
 from nearkin.operators.joins import lookup, stripe
 from nearkin.operators.pairs import PAIR
@@ -70,13 +70,14 @@ def predict_from_taste(training: DataFrame, requests: DataFrame, vectors: DataFr
     return scored.select(*KEY, (F.col("mean_rating") + F.coalesce(dot("taste", "vec"), F.lit(0.0))).alias("prediction"))
 
 
-def recommend_from_profiles(ratings: DataFrame, vectors: DataFrame, search: CellSearch, k: int = 10) -> DataFrame:
+def recommend_from_profiles(ratings: DataFrame, vectors: DataFrame, search: CapSearch, k: int = 10) -> DataFrame:
     """For each user ``id_a``, the ``k`` unrated items ``id_b`` nearest to the mean vector of the items they liked."""
     liked = F.bool_or(F.col("rating").between(LOWEST_LIKE, HIGHEST_RATING)).alias("liked")
     cells = materialize(ratings.where(has_key()).groupBy(*KEY).agg(liked))
     likes = _with_vectors(cells.where("liked").select(*KEY), vectors)
     # The sum of the vectors has the direction of their mean, which is all that a cosine sees.
-    sums = GroupSizes.count(likes, "user_id").fold(likes, F.col("vec"), limits.GROUP_VECTORS.of(likes), vector_sum, F.sum)
+    sizes = GroupSizes.count(likes, "user_id")
+    sums = sizes.fold(likes, F.col("vec"), limits.GROUP_VECTORS.of(likes), vector_sum, F.sum)
     profiles = with_room_for_rated(sums.select("user_id", F.col("result").alias("vec")), cells, k)
     return best_unrated(search.shortlists(profiles, vectors, "wanted"), cells, k)
 

@@ -58,7 +58,9 @@ def _moments(shared: DataFrame) -> DataFrame:
         F.expr("n * products - sum_a * sum_b"), F.expr(f"if(varies_a AND varies_b, sqrt({scatter}), 0)")
     )
     summed = shared.groupBy(*PAIR).agg(*map(F.expr, sums)).withColumn("pearson", denoised(pearson))
-    return summed.selectExpr(*PAIR, "n_users", "n AS n_observations", "sum_a / n AS mean_a", "sum_b / n AS mean_b", "pearson")
+    return summed.selectExpr(
+        *PAIR, "n_users", "n AS n_observations", "sum_a / n AS mean_a", "sum_b / n AS mean_b", "pearson"
+    )
 
 
 def corated_pairs(raters: Sets) -> DataFrame:

@@ -33,5 +33,5 @@ def parse_embeddings(lines: DataFrame, dimension: int) -> ParsedLines:
         .withColumns({"word": F.col("fields")[0], "line_text": F.when(F.isnotnull("reason"), F.col("line_text"))})
         .drop("fields")
     )
-    usable = F.isnull("reason")
-    return ParsedLines(parsed.where(usable).select("line_id", "word", "vec"), parsed.where(~usable).select(*REJECTED_LINE))
+    usable, rejected = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
+    return ParsedLines(usable.select("line_id", "word", "vec"), rejected.select(*REJECTED_LINE))

@@ -59,7 +59,8 @@ class CsvLayout:
 
         rejected = parsed.where(F.isnull("fields"))
         first_lines = parsed.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
-        headers = rejected.join(first_lines, ["file_name", "line_id"]).groupBy("file_name").agg(F.min(text).alias("header"))
+        headers = rejected.join(first_lines, ["file_name", "line_id"])
+        headers = headers.groupBy("file_name").agg(F.min(text).alias("header"))
         reason = F.when(text == F.col("header"), "header").otherwise(self.fault(text))
         rejected = lookup(rejected, headers, "file_name", "left").withColumn("reason", reason)
         return ParsedLines(rows, rejected.select(*REJECTED_LINE))

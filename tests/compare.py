@@ -1,14 +1,27 @@
-"""Comparison of Spark results with DuckDB results, in any row order."""
+"""Building small tables, and comparing Spark results with DuckDB results in any row order."""
 
 import math
+from collections.abc import Iterable
 from functools import cache
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nearkin.sources.shop import SCHEMAS
 
+ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<double>": pa.list_(pa.float64()),
+    "array<float>": pa.list_(pa.float32()),
+    "array<int>": pa.list_(pa.int32()),
+}
+
 
 @cache
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -18,6 +31,22 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows as tuples, of the given columns only if any are named."""
+    table = table.toArrow() if isinstance(table, DataFrame) else table
+    return list(zip(*(table[name].to_pylist() for name in columns or table.column_names), strict=True))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
 def _plain_type(kind: pa.DataType):
     if pa.types.is_list(kind):
         return ("list", kind.value_type)
@@ -30,7 +59,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     table = pa.table(columns, names=table.column_names)
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
     order = [(field.name, "ascending") for field in sorted(sortable, key=lambda f: pa.types.is_floating(f.type))]
-    return list(zip(*(column.to_pylist() for column in table.sort_by(order).columns), strict=True))
+    return rows_of(table.sort_by(order))
 
 
 def _agree(left, right) -> bool:
