@@ -1,5 +1,6 @@
 """Dense vectors: validation, and similarity measures for single pairs and for whole tiles."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nearkin.functions.arrays import list_bounds, to_lists, to_matrix
-from nearkin.functions.numeric import is_finite
 
 
 def is_usable(vec: Column, dimension: int) -> Column:
     """True for exactly ``dimension`` finite numbers; never null."""
-    return F.coalesce((F.size(vec) == dimension) & F.forall(vec, is_finite), F.lit(False))
+    # NaN counts as the highest value, and array_contains is null for an array that holds a null.
+    all_finite = (F.array_max(vec) < math.inf) & ~F.array_contains(vec, -math.inf)
+    return F.coalesce((F.size(vec) == dimension) & all_finite, F.lit(False))
 
 
 def is_nonzero(vec: Column) -> Column:

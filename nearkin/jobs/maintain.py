@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.functions.overlap import JACCARD
-from nearkin.operators.joins import lookup
+from nearkin.operators.joins import matching_rows, unseen_rows
 from nearkin.operators.pairs import symmetric
 from nearkin.operators.ratings import KEY, distinct_keys, is_valid, latest_ratings
 from nearkin.operators.set_join import similar_sets
@@ -30,7 +30,7 @@ class LatestRatings:
         """Insert new keys and update those with a newer rating. A late row changes nothing."""
         self.rejected.append(batch.where(~is_valid()), batch_no)
         recency = F.struct("rated_at", "rating")
-        stored = self.table.read().select(*KEY, recency.alias("stored"))
+        stored = self.table.read(keys_of=batch).select(*KEY, recency.alias("stored"))
         offered = latest_ratings(batch.where(is_valid())).join(stored, KEY, "left")
         self.table.merge(offered.where(F.isnull("stored") | (recency > F.col("stored"))))
 
@@ -49,17 +49,17 @@ class SimilarProducts:
 
         Columns: ``item_a``, ``item_b``, ``change_kind``, ``old_similarity``, ``new_similarity``.
         """
-        self.cells.append(distinct_keys(batch).join(self.cells.read(), KEY, "left_anti"), batch_no)
+        self.cells.append(unseen_rows(distinct_keys(batch), self.cells.read(), KEY), batch_no)
         cells, stored = self.cells.read(), self.pairs.read()
         if self.pairs.exists():
             affected = self._affected_items(self.cells.read(batch_no), cells, stored)
-            cells = materialize(lookup(cells, affected, "item_id", "left_semi"))
+            cells = materialize(matching_rows(cells, affected, ["item_id"]))
             for end in ITEM_PAIR:
-                stored = lookup(stored, affected.toDF(end), end, "left_semi")
+                stored = matching_rows(stored, affected.toDF(end), [end])
 
         fresh = similar_sets(Sets(cells.select("item_id", "user_id").toDF("id", "member")), JACCARD, self.threshold)
         fresh = fresh.select("id_a", "id_b", "n_common", "similarity").toDF(*self.pairs.columns)
-        before = stored.select(*self.pairs.columns).toDF(*ITEM_PAIR, "old_common", "old_similarity")
+        before = stored.toDF(*ITEM_PAIR, "old_common", "old_similarity")
         old, new = F.col("old_similarity"), F.col("similarity")
         differs = ~old.eqNullSafe(new) | (F.col("old_common") != F.col("n_common"))
         changes = materialize(before.join(fresh, ITEM_PAIR, "full").where(differs))
@@ -76,8 +76,7 @@ class SimilarProducts:
         A pair can enter only by gaining a common user, who then has a new cell. It can leave or
         change only if one of its audiences grew.
         """
-        active_users = new_cells.select("user_id").distinct()
-        grown_items = new_cells.select(F.col("item_id").alias("item_a")).distinct()
-        of_active_users = lookup(cells, active_users, "user_id", "left_semi").select("item_id")
-        partners = lookup(symmetric(stored.select(*ITEM_PAIR)), grown_items, "item_a", "left_semi").select("item_b")
+        of_active_users = matching_rows(cells, new_cells, ["user_id"]).select("item_id")
+        grown_items = new_cells.selectExpr("item_id AS item_a")
+        partners = matching_rows(symmetric(stored.select(*ITEM_PAIR)), grown_items, ["item_a"]).select("item_b")
         return materialize(of_active_users.union(partners).distinct())

@@ -12,6 +12,8 @@ from nearkin.workspace import materialize, spread
 # Rows that the size estimate sees of a key that just fills one tile.
 SIGHTINGS_PER_TILE = 50
 
+STRIPES = ["_left_stripe", "_right_stripe"]
+
 
 def as_names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
@@ -45,20 +47,37 @@ def lookup_both(pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataF
     return lookup(lookup(pairs, suffixed(table, "_a"), "id_a", how), suffixed(table, "_b"), "id_b", how)
 
 
-def crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int) -> DataFrame | None:
-    """The keys with more than about ``tile_rows`` rows on a side, or None if there are none.
+def matching_rows(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose key is in ``batch``. While a stored batch is small, the table is only scanned."""
+    return lookup(table, batch.select(*on).distinct(), on, "left_semi").select(*table.columns)
+
+
+def unseen_rows(batch: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key is not in ``table``. A plain anti-join would shuffle the whole table."""
+    return lookup(batch, matching_rows(table.select(*on), batch, on), on, "left_anti")
+
 
-    ``_n_rows`` and ``_n_columns`` say how many tiles the left and the right rows fill. The sizes are
-    estimated from a sample: they steer how work is split and have no bearing on any result.
+def oversized_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int, condition: str
+) -> DataFrame | None:
+    """The keys that meet ``condition`` on ``_left_fill`` and ``_right_fill``, or None if there are none.
+
+    A fill is a side's number of rows in units of ``tile_rows``. It is estimated from a sample: it
+    steers how work is split and has no bearing on any result.
     """
     rate = min(SIGHTINGS_PER_TILE / tile_rows, 1.0)
     sightings = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false")).sample(rate, seed=0)
-    grids = sightings.groupBy(*on).agg(
-        F.expr(f"ceil(count_if(_left) / {rate * tile_rows}d) AS _n_rows"),
-        F.expr(f"ceil(count_if(NOT _left) / {rate * tile_rows}d) AS _n_columns"),
+    fills = sightings.groupBy(*on).agg(
+        F.expr(f"greatest(count_if(_left), 1) / {rate * tile_rows}d AS _left_fill"),
+        F.expr(f"greatest(count_if(NOT _left), 1) / {rate * tile_rows}d AS _right_fill"),
     )
-    grids = grids.where("_n_rows > 1 OR _n_columns > 1")
-    return None if grids.isEmpty() else materialize(grids)
+    oversized = fills.where(condition)
+    return None if oversized.isEmpty() else materialize(oversized)
+
+
+def crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The ``oversized_keys`` whose join would give more rows than one tile."""
+    return oversized_keys(left, right, on, limits.JOIN_TILE_ROWS.of(left), "_left_fill * _right_fill > 1")
 
 
 def split_keys(
@@ -71,16 +90,16 @@ def split_keys(
     """
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.greatest(f"_n{name}s", F.lit(1)) for name in (own, other))
+        n_own, n_other = (F.expr(f"coalesce(ceil({name}_fill), 1)") for name in (own, other))
         return (
             lookup(side, crowded, on, "left")
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), n_own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-            .drop("_n_rows", "_n_columns")
+            .withColumn(f"{own}_stripe", F.pmod(F.xxhash64(*side.columns), n_own))
+            .withColumn(f"{other}_stripe", F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .drop("_left_fill", "_right_fill")
         )
 
     if crowded is not None:
-        left, right, on = placed(left, "_row", "_column"), placed(right, "_column", "_row"), [*on, "_row", "_column"]
+        left, right, on = placed(left, "_left", "_right"), placed(right, "_right", "_left"), [*on, *STRIPES]
     if len(on) == 1:
         return left, right, list(on)
     return _with_key_hash(left, on), _with_key_hash(right, on), ["_key_hash", *on]
@@ -89,7 +108,7 @@ def split_keys(
 def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str], crowded: DataFrame | None) -> DataFrame:
     """``tiled_join`` for a caller who already has the result of ``crowded_keys``."""
     left, right, tile = split_keys(left, right, on, crowded)
-    return spread(left, *tile).join(right, tile).drop("_key_hash", "_row", "_column")
+    return spread(left, *tile).join(right, tile).drop("_key_hash", *STRIPES)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], largest_key: int | None = None) -> DataFrame:
@@ -99,9 +118,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], large
     both sides may still yield most of the output. The inputs are scanned once more to size their
     keys, unless the caller knows that even the ``largest_key`` fits one tile.
     """
-    on, tile_rows = as_names(on), limits.JOIN_TILE_ROWS.of(left)
-    all_fit = largest_key is not None and largest_key <= tile_rows
-    return join_in_tiles(left, right, on, None if all_fit else crowded_keys(left, right, on, tile_rows))
+    on = as_names(on)
+    all_fit = largest_key is not None and largest_key <= limits.JOIN_TILE_ROWS.of(left)
+    return join_in_tiles(left, right, on, None if all_fit else crowded_keys(left, right, on))
 
 
 def tiled_self_join(

@@ -74,10 +74,10 @@ def bucket_sizes(index: DataFrame) -> DataFrame:
 
 
 def _collisions(sketches: DataFrame, n_hashes: int, band_rows: Sequence[int]) -> DataFrame:
-    """Distinct pairs that include all with a common bucket. A bucket is joined on by its 64-bit hash."""
+    """One row per pair and common bucket. Buckets are joined on by a 64-bit hash, so callers verify the pairs."""
     indexes = [band_index(sketches, n_hashes, rows) for rows in band_rows]
     index = reduce(DataFrame.union, [each.selectExpr("xxhash64(band, bucket) AS bucket", "id") for each in indexes])
-    return spread(tiled_self_join(index, "bucket", "id").select(*PAIR), *PAIR).distinct()
+    return tiled_self_join(index, "bucket", "id").select(*PAIR)
 
 
 def equal_bands(sketches: DataFrame, n_hashes: int, band_rows: Sequence[int]) -> DataFrame:
@@ -94,7 +94,8 @@ def equal_bands(sketches: DataFrame, n_hashes: int, band_rows: Sequence[int]) ->
 
     # A band of 2r - 1 hashes or more always covers a band of r, so it needs no index of its own.
     indexed = [rows for rows in band_rows if rows == min(band_rows) or rows < 2 * min(band_rows) - 1]
-    pairs = lookup_both(_collisions(sketches, n_hashes, indexed), sketches.select("id", "signature"))
+    colliding = spread(_collisions(sketches, n_hashes, indexed), *PAIR).distinct()
+    pairs = lookup_both(colliding, sketches.select("id", "signature"))
     counted = pairs.select(*PAIR, count_equal.asNondeterministic()("signature_a", "signature_b").alias("counts"))
     counted = counted.selectExpr(*PAIR, f"slice(counts, 2, {len(band_rows)}) AS n_bands", "counts[0] AS n_equal")
     return counted.where(F.array_max("n_bands") > 0)

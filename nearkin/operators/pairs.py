@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin import limits
-from nearkin.operators.joins import lookup, lookup_both, suffixed, tiled_join
+from nearkin.operators.joins import for_each, lookup, lookup_both, suffixed, tiled_join
 from nearkin.workspace import materialize
 
 PAIR = ["id_a", "id_b"]
@@ -17,23 +17,19 @@ def _counterpart(name: str) -> str:
     return name[:-2] + swapped if swapped else name
 
 
-def swap_where(pairs: DataFrame, condition: Column) -> DataFrame:
+def swap_where(pairs: DataFrame, condition: str) -> DataFrame:
     """Exchange every ``_a`` column with its ``_b`` column in the rows that meet ``condition``."""
-    return pairs.select(
-        *[F.when(condition, F.col(_counterpart(name))).otherwise(F.col(name)).alias(name) for name in pairs.columns]
-    )
+    return pairs.selectExpr(*[f"if({condition}, {_counterpart(name)}, {name}) AS {name}" for name in pairs.columns])
 
 
 def canonical(pairs: DataFrame) -> DataFrame:
     """Put the smaller id first."""
-    return swap_where(pairs, F.col("id_a") > F.col("id_b"))
+    return swap_where(pairs, "id_a > id_b")
 
 
 def symmetric(pairs: DataFrame) -> DataFrame:
     """Every pair in both directions, in one pass over the input."""
-    forward = F.struct(*pairs.columns)
-    backward = F.struct(*[F.col(_counterpart(name)).alias(name) for name in pairs.columns])
-    return pairs.select(F.inline(F.array(forward, backward)))
+    return swap_where(for_each(pairs, "_turn", 2), "_turn = 1").drop("_turn")
 
 
 def clean_pairs(pairs: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from nearkin.operators.components import connected_groups
 from nearkin.operators.joins import lookup, lookup_both, suffixed, tiled_join, tiled_self_join
 from nearkin.operators.pairs import PAIR, expand_unordered, symmetric
 from nearkin.operators.ranking import top_k
-from nearkin.operators.sets import FINGERPRINT, SIZED_PAIR, Sets, fingerprint
-from nearkin.workspace import materialize, spread
+from nearkin.operators.sets import FINGERPRINT, MOST_IN_COMMON, SIZED_PAIR, Sets, fingerprint
+from nearkin.workspace import materialize
 
 OVERLAP = [*PAIR, "n_common", "size_a", "size_b"]
 
@@ -66,9 +66,7 @@ def _prefix_join(sets: Sets, measure: SetMeasure, threshold: float, min_common:
         .where(F.expr("size_a < size_b OR size_a = size_b AND id_a < id_b"))
         .where(measure.reaches(threshold, "least(rest_a, rest_b)"))
     )
-    candidates = spread(meetings.select(*SIZED_PAIR), *PAIR).distinct()
-    counted = sets.count_shared(candidates)
-    return counted.where((F.col("n_common") >= min_common) & measure.reaches(threshold)).select(*OVERLAP)
+    return verify_pairs(sets, meetings, measure, threshold).where(F.col("n_common") >= min_common)
 
 
 def similar_pair_counts(sets: Sets, measure: SetMeasure, threshold: float) -> DataFrame:
@@ -85,9 +83,8 @@ def similar_pair_counts(sets: Sets, measure: SetMeasure, threshold: float) -> Da
 
 
 def verify_pairs(sets: Sets, candidates: DataFrame, measure: SetMeasure, threshold: float) -> DataFrame:
-    """The ``OVERLAP`` columns of those distinct ``candidates`` that truly reach ``threshold``."""
-    sized = lookup_both(candidates.select(*PAIR), sets.sizes.table)
-    counted = sets.count_shared(sized.where(measure.reaches(threshold, "least(size_a, size_b)")))
+    """The ``OVERLAP`` columns of those ``candidates`` that truly reach ``threshold``, each pair once."""
+    counted = sets.count_shared(candidates, worthwhile=measure.reaches(threshold, MOST_IN_COMMON))
     return counted.where(measure.reaches(threshold)).select(*OVERLAP)
 
 
@@ -106,7 +103,9 @@ def most_similar_sets(sets: Sets, k: int, measure: SetMeasure = JACCARD) -> Data
 
 
 def _co_occurrences(members: DataFrame) -> DataFrame:
-    return tiled_self_join(members, "member", "id").groupBy(*SIZED_PAIR).agg(F.count("*").alias("n_common"))
+    """The overlaps through ``members`` that are no hubs, so that each row meets a bounded number of others."""
+    meetings = tiled_self_join(members, "member", "id", largest_key=limits.HUB_DEGREE.of(members))
+    return meetings.groupBy(*SIZED_PAIR).agg(F.count("*").alias("n_common"))
 
 
 def _with_hubs(ordinary: DataFrame, hub_members: DataFrame, k: int) -> DataFrame:
@@ -116,8 +115,9 @@ def _with_hubs(ordinary: DataFrame, hub_members: DataFrame, k: int) -> DataFrame
     outrank the others. Those others matter only where they also share an ordinary member.
     """
     ordinary = materialize(ordinary)
-    shared_hubs = Sets(hub_members.drop("size")).overlaps(ordinary).select(*PAIR, F.col("n_common").alias("n_hubs"))
-    completed = ordinary.join(shared_hubs, PAIR).select(*SIZED_PAIR, F.expr("n_common + n_hubs AS n_common"))
+    shared_hubs = Sets(hub_members.drop("size")).count_shared(ordinary).selectExpr(*PAIR, "n_common AS n_hubs")
+    completed = ordinary.join(shared_hubs, PAIR, "left")
+    completed = completed.selectExpr(*SIZED_PAIR, "n_common + coalesce(n_hubs, 0) AS n_common")
 
     hub_profiles = hub_members.groupBy("id", "size").agg(*fingerprint("member"))
     smallest = top_k(hub_profiles, FINGERPRINT, ["size", "id"], k + 1).select("id")

@@ -7,18 +7,33 @@ from pyspark.sql import functions as F
 
 from nearkin.operators.groups import GroupSizes
 from nearkin.operators.joins import lookup, lookup_both, suffixed
-from nearkin.operators.pairs import PAIR, copy_leaders, has_many_copies, only_leaders, swap_where
+from nearkin.operators.pairs import PAIR, canonical, copy_leaders, has_many_copies, only_leaders, swap_where
 from nearkin.workspace import materialize, materialize_all, spread
 
 FINGERPRINT = ["print_1", "print_2"]
 SIZED_PAIR = [*PAIR, "size_a", "size_b"]
 
+# Every member sets one bit of its set's bitmap, so an unset bit proves that a member is absent.
+BITMAP_WORDS = 4
+_WORD = f"pmod(shiftright(hash(member), 6), {BITMAP_WORDS})"
+_BIT = "shiftleft(1L, hash(member) & 63)"
+
+# An upper bound of a pair's overlap: each bit in which the bitmaps differ stands for a member that is not shared.
+_DIFFERING_BITS = " + ".join(f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])" for word in range(BITMAP_WORDS))
+MOST_IN_COMMON = f"least(size_a, size_b, (size_a + size_b - ({_DIFFERING_BITS})) div 2)"
+
 
 def fingerprint(*columns: str) -> list[Column]:
     """Aggregates: 128 bits that identify a set of distinct values of ``columns`` without listing it."""
     return [F.bit_xor(F.xxhash64(F.lit(name), *columns)).alias(name) for name in FINGERPRINT]
 
 
+def _summarise(members: DataFrame) -> DataFrame:
+    words = ", ".join(f"bit_or(if({_WORD} = {word}, {_BIT}, 0))" for word in range(BITMAP_WORDS))
+    bitmap = F.expr(f"array({words}) AS bitmap")
+    return materialize(members.groupBy("id").agg(F.count("*").alias("size"), bitmap, *fingerprint("member")))
+
+
 class Sets:
     """Sets held as a stored table ``members`` of distinct (``id``, ``member``) rows.
 
@@ -27,16 +42,13 @@ class Sets:
 
     def __init__(self, members: DataFrame, summaries: DataFrame | None = None):
         self.members = members
-        if summaries is None:
-            summaries = materialize(members.groupBy("id").agg(F.count("*").alias("size"), *fingerprint("member")))
-        self._summaries = summaries
-        self.sizes = GroupSizes(summaries.select("id", "size"), "id")
+        self._summaries = _summarise(members) if summaries is None else summaries
+        self.sizes = GroupSizes(self._summaries.select("id", "size"), "id")
 
     @classmethod
     def of(cls, rows: DataFrame, owner: str, member: str) -> "Sets":
         """The distinct ``member`` values of each ``owner``. Rows that lack either are ignored."""
-        cells = rows.select(F.col(owner).alias("id"), F.col(member).alias("member"))
-        cells = cells.where(F.col("id").isNotNull() & F.col("member").isNotNull())
+        cells = rows.select(owner, member).toDF("id", "member").where("id IS NOT NULL AND member IS NOT NULL")
         return cls(materialize(cells.distinct()))
 
     @cached_property
@@ -58,25 +70,29 @@ class Sets:
         tables = (only_leaders(table, self.copies).drop("n_copies") for table in (self.members, self._summaries))
         return Sets(*materialize_all(*tables))
 
-    def shared_members(self, pairs: DataFrame) -> DataFrame:
-        """One row per pair and member of both its sets, for ``pairs`` that carry ``size_a`` and ``size_b``.
+    def shared_members(self, pairs: DataFrame, worthwhile: Column | str = "true") -> DataFrame:
+        """One row per distinct unordered pair of ``pairs`` and member of both its sets, the smaller set as ``id_a``.
 
-        Only the smaller set of a pair is walked and the larger is probed, so that a pair with the
-        best seller costs no more than its other end. Rows come back with the smaller set as ``id_a``.
+        Only the smaller set is walked, so that a pair with the best seller costs no more than its
+        other end, and only members that pass the larger set's bitmap are shuffled to be looked up.
+        ``worthwhile`` may rule pairs out beforehand by ``size_a``, ``size_b`` and ``MOST_IN_COMMON``.
         """
-        small_first = swap_where(pairs, F.col("size_a") > F.col("size_b"))
+        distinct = spread(canonical(pairs.select(*PAIR)), *PAIR).distinct()
+        described = lookup_both(distinct, self._summaries.select("id", "size", "bitmap")).where(worthwhile)
+        small_first = swap_where(described, "size_a > size_b").drop("bitmap_a")
         walked = lookup(small_first, suffixed(self.members, "_a", "member"), "id_a")
-        return lookup(walked, suffixed(self.members, "_b", "member"), ["id_b", "member"])
+        plausible = walked.where(f"(bitmap_b[{_WORD}] & {_BIT}) <> 0").drop("bitmap_b")
+        return lookup(plausible, suffixed(self.members, "_b", "member"), ["id_b", "member"])
 
-    def count_shared(self, pairs: DataFrame) -> DataFrame:
-        """``n_common`` for those distinct, sized ``pairs`` that share a member, the smaller id first."""
-        counts = self.shared_members(pairs).groupBy(*SIZED_PAIR).agg(F.count("*").alias("n_common"))
-        return swap_where(counts, F.col("id_a") > F.col("id_b"))
+    def count_shared(self, pairs: DataFrame, worthwhile: Column | str = "true") -> DataFrame:
+        """``size_a``, ``size_b`` and ``n_common`` of those ``pairs`` that share a member, the smaller id first."""
+        shared = self.shared_members(pairs, worthwhile)
+        return canonical(shared.groupBy(*SIZED_PAIR).agg(F.count("*").alias("n_common")))
 
     def overlaps(self, pairs: DataFrame) -> DataFrame:
         """``size_a``, ``size_b`` and ``n_common`` of distinct pairs with ``id_a < id_b``; 0 for unknown sets."""
-        sized = materialize(lookup_both(spread(pairs.select(*PAIR), *PAIR), self.sizes.table, "left"))
-        counts = self.count_shared(sized).select(*PAIR, "n_common")
+        sized = lookup_both(pairs.select(*PAIR), self.sizes.table, "left")
+        counts = self.count_shared(pairs).select(*PAIR, "n_common")
         return sized.join(counts, PAIR, "left").fillna(0, ["size_a", "size_b", "n_common"])
 
     def chunks(self, length: int) -> DataFrame:

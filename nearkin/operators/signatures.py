@@ -78,7 +78,7 @@ def signature_buckets(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
 
 
 class SignedVectors:
-    """Stored ``vectors`` together with their signatures under ``planes``, for repeated use."""
+    """``vectors`` together with their stored signatures under ``planes``, for repeated use."""
 
     def __init__(self, vectors: DataFrame, planes: np.ndarray):
         self.vectors = vectors

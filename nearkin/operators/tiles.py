@@ -19,7 +19,7 @@ from nearkin import limits
 from nearkin.functions.arrays import to_matrix
 from nearkin.functions.numeric import NOISE
 from nearkin.functions.vectors import VectorMeasure
-from nearkin.operators.joins import crowded_keys, for_each, split_keys, stripe
+from nearkin.operators.joins import for_each, oversized_keys, split_keys, stripe
 from nearkin.workspace import concurrently, spread
 
 LEFT, RIGHT, BOTH = 1, 2, 3
@@ -106,7 +106,7 @@ class Tiling:
 
 
 def grid_tiling(left: DataFrame, right: DataFrame) -> Tiling:
-    """Every left row meets every right row once. Both inputs are counted first, so they should be stored."""
+    """Every left row meets every right row once. Both inputs are counted first."""
     n_left, n_right = concurrently(left.count, right.count)
     side = _tile_side(left, n_left * n_right)
     height, width = max(math.ceil(n_left / side), 1), max(math.ceil(n_right / side), 1)
@@ -116,7 +116,7 @@ def grid_tiling(left: DataFrame, right: DataFrame) -> Tiling:
 
 
 def triangle_tiling(vectors: DataFrame) -> Tiling:
-    """Every two rows meet once, in either order. The input is counted first, so it should be stored."""
+    """Every two rows meet once, in either order. The input is counted first."""
     count = vectors.count()
     stripes = max(math.ceil(count / _tile_side(vectors, count * count // 2)), 1)
     own, other = stripe(stripes, "id"), F.col("_other")
@@ -132,7 +132,8 @@ def triangle_tiling(vectors: DataFrame) -> Tiling:
 
 def bucket_tiling(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
     """Left and right rows meet if they agree in ``on``. Crowded buckets are cut into several tiles."""
-    left, right, tile = split_keys(left, right, on, crowded_keys(left, right, on, limits.VECTOR_TILE_ROWS.of(left)))
+    crowded = oversized_keys(left, right, on, limits.VECTOR_TILE_ROWS.of(left), "_left_fill > 1 OR _right_fill > 1")
+    left, right, tile = split_keys(left, right, on, crowded)
     return Tiling(spread(_two_sides(left, right), *tile), tile)
 
 

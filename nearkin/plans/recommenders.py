@@ -13,7 +13,7 @@ from nearkin.sources.shop import Shop
 from nearkin.sources.versions import publish_table
 
 # The default of 0.8 shrinks the factors to a single direction, which gives every user the same list.
-RANKING_REGULARISATION = 0.1
+RANKING_REGULARISATION = 0.2
 
 
 def corated_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from nearkin import limits
 from nearkin.functions.numeric import NOISE, denoised, ratio_or_zero, rounded
 from nearkin.functions.overlap import JACCARD
 from nearkin.operators.groups import GroupSizes
-from nearkin.operators.joins import lookup, lookup_both, tiled_join, tiled_self_join
-from nearkin.operators.pairs import PAIR, canonical, symmetric
+from nearkin.operators.joins import lookup, tiled_join, tiled_self_join
+from nearkin.operators.pairs import PAIR, symmetric
 from nearkin.operators.ranking import top_k
 from nearkin.operators.ratings import KEY, TRIPLE, distinct_keys
 from nearkin.operators.set_join import similar_sets
@@ -73,9 +73,7 @@ def corated_pairs(raters: Sets) -> DataFrame:
 
 def correlations(raters: Sets, pairs: DataFrame) -> DataFrame:
     """``pearson`` of those ``pairs`` that have a common rater, in both directions."""
-    distinct = spread(canonical(pairs.select(*PAIR)), *PAIR).distinct()
-    shared = raters.shared_members(lookup_both(distinct, raters.sizes.table))
-    return symmetric(_moments(shared).select(*PAIR, "pearson"))
+    return symmetric(_moments(raters.shared_members(pairs)).select(*PAIR, "pearson"))
 
 
 def gated_weights(training: DataFrame, gate_ratings: DataFrame, gate: float = GATE) -> DataFrame:

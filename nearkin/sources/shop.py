@@ -71,7 +71,7 @@ class Shop:
 
     def catalog(self) -> DataFrame:
         """``id`` and ``vec`` of the items with a usable vector."""
-        return materialize(self._usable("item_vectors", "item_id"))
+        return self._usable("item_vectors", "item_id")
 
     def queries(self) -> DataFrame:
         """``id`` and ``vec`` of the distinct search requests with a usable vector."""

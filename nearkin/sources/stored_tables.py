@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nearkin.operators.joins import matching_rows
 from nearkin.sources.versions import CHANGES, FULL, Version, committed_versions, live_versions, new_version
 
 IS_DELETED = "is_deleted"
@@ -59,8 +60,12 @@ class KeyedTable(_StoredTable):
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        return self._overlay(live_versions(self.spark, self.folder))
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose key occurs in ``keys_of``."""
+        layers = self._layers(live_versions(self.spark, self.folder))
+        if keys_of is not None:
+            layers = [matching_rows(layer, keys_of, self.keys) for layer in layers]
+        return self._overlay(*layers)
 
     def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Insert or replace one row per key, or remove it where a column ``is_deleted`` says so.
@@ -74,11 +79,13 @@ class KeyedTable(_StoredTable):
         live = live_versions(self.spark, self.folder)
         kind = CHANGES if 0 < len(live) <= self.compact_after else FULL
         with new_version(self.spark, self.folder, batch_no, kind) as path:
-            (changes if kind == CHANGES else self._overlay(live, changes)).write.parquet(path)
+            (changes if kind == CHANGES else self._overlay(*self._layers(live), changes)).write.parquet(path)
 
-    def _overlay(self, live: Sequence[Version], *pending: DataFrame) -> DataFrame:
-        base = self._load(live[:1])
-        layers = [self._load([version], f"{self.schema}, {IS_DELETED} boolean") for version in live[1:]] + list(pending)
+    def _layers(self, live: Sequence[Version]) -> list[DataFrame]:
+        changes = [self._load([version], f"{self.schema}, {IS_DELETED} boolean") for version in live[1:]]
+        return [self._load(live[:1]), *changes]
+
+    def _overlay(self, base: DataFrame, *layers: DataFrame) -> DataFrame:
         if not layers:
             return base
         newest = layers[0]

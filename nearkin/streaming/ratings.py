@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nearkin.functions.numeric import total
 from nearkin.jobs.maintain import SimilarProducts
 from nearkin.operators import minhash
+from nearkin.operators.joins import unseen_rows
 from nearkin.operators.ratings import KEY, TRIPLE, by_side, distinct_keys, is_valid
 from nearkin.operators.sets import audiences
 from nearkin.sources.rating_files import RATINGS
@@ -54,10 +55,10 @@ class TrainingFeed(StreamJob):
         self.table = AppendTable(spark, f"{folder}/training", TRIPLE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_valid()).select(*TRIPLE).distinct().join(self.heldout_keys, KEY, "left_anti")
+        return stream.where(is_valid()).select(*TRIPLE).distinct()
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.append(batch, batch_no)
+        self.table.append(unseen_rows(batch, self.heldout_keys, KEY), batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -97,7 +98,7 @@ class MinHashSignatures(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         arrived = minhash.signatures(audiences(batch), self.family).select("id", "signature").toDF("item_id", "arrived")
-        both = arrived.join(self.table.read().toDF("item_id", "stored"), "item_id", "left")
+        both = arrived.join(self.table.read(keys_of=batch).toDF("item_id", "stored"), "item_id", "left")
         lowest = F.coalesce(F.zip_with("arrived", "stored", lambda new, old: F.least(new, old)), "arrived")
         changed = both.withColumn("signature", lowest).where(~F.col("signature").eqNullSafe(F.col("stored")))
         self.table.merge(changed, batch_no)

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -35,14 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which goes when the application ends."""
-    application = spark.sparkContext.applicationId
+    root = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, root)
     with _lock:
-        if application not in _run_folders:
-            files, folder = hadoop_path(spark, f"{shared_folder(spark)}/nearkin-{uuid.uuid4().hex}")
+        if run not in _run_folders:
+            files, folder = hadoop_path(spark, f"{root}/nearkin-{uuid.uuid4().hex}")
             files.mkdirs(folder)
             files.deleteOnExit(folder)
-            _run_folders[application] = folder.toString()
-    return f"{_scope_folder.get() or _run_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+            _run_folders[run] = folder.toString()
+    return f"{_scope_folder.get() or _run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager

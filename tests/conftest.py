@@ -26,7 +26,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("nearkin-tests", settings)

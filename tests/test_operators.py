@@ -53,8 +53,8 @@ def test_tiled_join_equals_the_plain_join_and_bounds_its_tiles(tight_spark):
     left = tight_spark.range(300).selectExpr("if(id % 3 = 0, 0, id % 40) AS key", "id % 250 AS a")
     right = tight_spark.range(200).selectExpr("if(id % 2 = 0, 0, nullif(id % 50, 7)) AS key", "id AS b")
     assert Counter(rows_of(tiled_join(left, right, "key"))) == Counter(rows_of(left.join(right, "key")))
-    *sides, tile = split_keys(left, right, ["key"], crowded_keys(left, right, ["key"], 20))
-    assert all(side.groupBy(*tile).count().agg(F.max("count")).first()[0] <= 40 for side in sides)
+    *sides, tile = split_keys(left, right, ["key"], crowded_keys(left, right, ["key"]))
+    assert all(side.groupBy(*tile).count().agg(F.max("count")).first()[0] <= 20 for side in sides)
 
 
 def test_numbering_is_gap_free_with_ties_and_large_groups(spark):
@@ -136,7 +136,8 @@ def test_narrow_ids_and_floats_are_accepted(spark):
 
 def test_equal_vectors_are_exactly_as_close_as_can_be(spark):
     vector = (np.random.default_rng(0).standard_normal(100) * 1e4).tolist()
-    assert rows_of(vector_join.self_join(frame(spark, VECTORS, [(1, vector), (2, vector)]), 1, CLOSENESS)) == [(1, 2, 1)]
+    copies = frame(spark, VECTORS, [(1, vector), (2, vector)])
+    assert rows_of(vector_join.self_join(copies, 1, CLOSENESS)) == [(1, 2, 1)]
 
 
 def test_callers_can_supply_their_own_measure(tight_spark):
