@@ -1,4 +1,4 @@
-"""The command line: one subcommand per file job, one for arriving files and one for the ready-made queries."""
+"""The command line: one subcommand per file job, two for arriving files and one for the ready-made queries."""
 
 import argparse
 import inspect
@@ -15,9 +15,10 @@ from nearkin.jobs.similar_products import find_similar_products
 from nearkin.jobs.similar_words import find_similar_words
 from nearkin.plans import audiences, files, preparation, recommenders, scores, streams, vectors
 from nearkin.session import build_session
+from nearkin.sources.shop import RATING_SCHEMA
 from nearkin.sources.versions import write_table
-from nearkin.streaming.landing import line_stream
-from nearkin.streaming.ratings import RatingIngest
+from nearkin.streaming.landing import line_stream, table_stream
+from nearkin.streaming.ratings import RatingIngest, RatingMeans, SimilarProductFeed
 
 QUERIES: dict[str, Callable] = {
     name: function
@@ -25,6 +26,7 @@ QUERIES: dict[str, Callable] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+RATING_FEEDS = {"means": RatingMeans, "similar-products": SimilarProductFeed}
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_folder: str) -> JobOutput:
@@ -46,6 +48,13 @@ def ingest_ratings(spark: SparkSession, full_path: str, heldout_path: str, outpu
     return JobOutput(output_folder, report=totals)
 
 
+def follow_ratings(spark: SparkSession, table: str, landing_path: str, output_folder: str, interval: str | None):
+    """Keep a table current as Parquet files of ratings land in a folder."""
+    job = RATING_FEEDS[table](spark, output_folder)
+    job.start(table_stream(spark, landing_path, RATING_SCHEMA), interval).awaitTermination()
+    return JobOutput(output_folder, report={"n_rows": job.result().count()})
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
@@ -86,7 +95,10 @@ def build_parser() -> argparse.ArgumentParser:
     embeddings.add_argument("--dimension", type=int, default=100)
 
     ingest = command("ingest-ratings", ingest_ratings, *rating_files)
-    ingest.add_argument("--interval", help="keep running with a batch every so often, such as '1 minute'")
+    follow = command("follow-ratings", follow_ratings, "landing_path", "output_folder")
+    follow.add_argument("--table", choices=RATING_FEEDS, required=True)
+    for stream in (ingest, follow):
+        stream.add_argument("--interval", help="keep running with a batch every so often, such as '1 minute'")
 
     listing = "queries:\n" + "\n".join(f"  {name:27}{_summary(function)}" for name, function in QUERIES.items())
     query = command("query", run_query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)

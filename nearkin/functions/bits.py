@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from nearkin.functions.arrays import to_lists, to_matrix
 from nearkin.functions.vectors import VectorMeasure, unit_rows
 
-WORD_BITS = 50
-MAX_WORD_BITS = 63
+WORD_BITS = 63
 
 
 def random_hyperplanes(n_bits: int, dimension: int, seed: int) -> np.ndarray:
@@ -25,8 +24,8 @@ def random_permutations(count: int, n_bits: int, seed: int) -> np.ndarray:
 
 
 def _place_values(word_bits: int) -> np.ndarray:
-    if not 1 <= word_bits <= MAX_WORD_BITS:
-        raise ValueError(f"A word holds 1 to {MAX_WORD_BITS} bits, not {word_bits}.")
+    if not 1 <= word_bits <= WORD_BITS:
+        raise ValueError(f"A word holds 1 to {WORD_BITS} bits, not {word_bits}.")
     return 1 << np.arange(word_bits - 1, -1, -1, dtype=np.int64)
 
 

@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nearkin.functions.arrays import list_bounds, to_lists, to_matrix
+from nearkin.functions.numeric import NOISE
+
+# More than single precision can err by, per dimension, in the dot product of two unit vectors.
+SINGLE_PRECISION_ERROR = 2**-22
 
 
 def is_usable(vec: Column, dimension: int) -> Column:
@@ -62,16 +66,22 @@ def cosine(left: Column | str, right: Column | str) -> Column:
     return row_cosines.asNondeterministic()(left, right)
 
 
+Screen = Callable[[np.ndarray, np.ndarray, float], tuple[np.ndarray, np.ndarray, float]]
+
+
 @dataclass(frozen=True)
 class VectorMeasure:
     """A similarity of vectors, higher meaning more alike. Callers may define their own.
 
     ``score`` maps an m-row and an n-row matrix to the m-by-n matrix of their similarities.
-    ``prepare`` is applied once to each side of a tile beforehand.
+    ``prepare`` is applied once to each side of a tile beforehand. The optional ``screen`` speeds up
+    threshold joins: it maps both prepared sides and the threshold to two single-precision matrices
+    and a floor that the dot product of their rows reaches for every pair that could pass.
     """
 
     score: Callable[[np.ndarray, np.ndarray], np.ndarray]
     prepare: Callable[[np.ndarray], np.ndarray] = as_doubles
+    screen: Screen | None = None
 
 
 def _dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -93,8 +103,23 @@ def _closeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.reciprocal(distances, out=distances)
 
 
-COSINE = VectorMeasure(_dot_products, unit_rows)
+def _screen_cosine(left: np.ndarray, right: np.ndarray, threshold: float):
+    return left.astype(np.float32), right.astype(np.float32), threshold - left.shape[1] * SINGLE_PRECISION_ERROR
+
+
+def _screen_closeness(left: np.ndarray, right: np.ndarray, threshold: float):
+    """Minus the squared distance as one dot product, on a scale that cannot overflow and erring on the near side."""
+    scale = float(max(np.abs(left).max(), np.abs(right).max(), 1))
+    left, right = left / scale, right / scale
+    shrink = 1 - (left.shape[1] + 2) * SINGLE_PRECISION_ERROR
+    lifted_left = np.column_stack([2 * left, -shrink * np.einsum("ij,ij->i", left, left), np.ones(len(left))])
+    lifted_right = np.column_stack([right, np.ones(len(right)), -shrink * np.einsum("ij,ij->i", right, right)])
+    radius = (1 / (threshold - NOISE) - 1) / scale if threshold > NOISE else math.inf
+    return lifted_left.astype(np.float32), lifted_right.astype(np.float32), -(radius**2) - NOISE**2
+
+
+COSINE = VectorMeasure(_dot_products, unit_rows, _screen_cosine)
 DOT_PRODUCT = VectorMeasure(_dot_products)
 
 # 1 / (1 + Euclidean distance).
-CLOSENESS = VectorMeasure(_closeness)
+CLOSENESS = VectorMeasure(_closeness, screen=_screen_closeness)

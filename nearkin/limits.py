@@ -40,4 +40,4 @@ COPIES = Limit("spark.nearkin.copies", 100)
 FACTOR_SHARD_ROWS = Limit("spark.nearkin.factorShardRows", 1_000_000)
 
 # Comparisons per vector up to which an approximate search compares all pairs instead of hashing.
-COMPARISONS_PER_VECTOR = Limit("spark.nearkin.comparisonsPerVector", 20_000)
+COMPARISONS_PER_VECTOR = Limit("spark.nearkin.comparisonsPerVector", 50_000)

@@ -7,6 +7,7 @@ task, never the pairs that were compared. Rows have an ``id``, a ``vec`` and wha
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,31 @@ from nearkin.workspace import concurrently, spread
 
 LEFT, RIGHT, BOTH = 1, 2, 3
 
-# Scores that a task holds in memory at once.
+# Scores that a task holds in memory at once, and the rows below which a matrix product gets slow.
 SLAB_CELLS = 2**21
+MIN_SLAB_ROWS = 128
 
 # Beyond this many tasks, a task works through several tiles in turn.
 MAX_TASKS = 100_000
 
+FEW_STRIPES = 16
+
 IdRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+class Slab(NamedTuple):
+    """Part of a tile's score matrix: the positions of its left ``rows`` and right ``columns``, and their ``scores``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    scores: np.ndarray
+
+    def cells(self, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Left positions, right positions and scores where ``mask`` is true."""
+        rows, columns = true_cells(mask)
+        return self.rows[rows], self.columns[columns], self.scores[rows, columns]
+
+
 class Tile:
     """The rows that meet in one task. In a ``diagonal`` tile the two sides are the same rows."""
 
@@ -46,30 +63,34 @@ class Tile:
     def column(self, name: str) -> tuple[np.ndarray, np.ndarray]:
         """The left and the right values of a column; matrices for a column of arrays."""
         values = self._table[name]
-        values = to_matrix(values) if pa.types.is_list(values.type) else values.to_numpy()
+        values = values.to_numpy() if pa.types.is_primitive(values.type) else to_matrix(values)
         return values[self._left], values[self._right]
 
-    def scores(self, measure: VectorMeasure, id_rule: IdRule | None = None) -> Iterator[tuple[int, np.ndarray]]:
-        """The score matrix in slabs of rows, each with its first row number.
-
-        Pairs whose ids ``id_rule`` rejects score minus infinity.
-        """
+    def slabs(self, measure: VectorMeasure, threshold: float) -> Iterator[Slab]:
+        """The score matrix, a few rows at a time. Columns in which no score reaches ``threshold`` may be left out."""
         left, right = map(measure.prepare, self.column("vec"))
-        height = max(SLAB_CELLS // len(right), 1)
+        screening = measure.screen is not None and len(left) > MIN_SLAB_ROWS
+        if screening:
+            rough_left, rough_right, floor = measure.screen(left, right, threshold)
+        height = MIN_SLAB_ROWS if screening else max(SLAB_CELLS // len(right), MIN_SLAB_ROWS)
         for start in range(0, len(left), height):
-            slab = measure.score(left[start : start + height], right)
-            if id_rule is not None:
-                slab = np.where(id_rule(self.left_ids[start : start + height, None], self.right_ids), slab, -np.inf)
-            yield start, slab
+            rows = np.arange(start, min(start + height, len(left)))
+            if not screening:
+                yield Slab(rows, np.arange(len(right)), measure.score(left[rows], right))
+                continue
+            peaks = (rough_left[rows] @ rough_right.T).max(axis=0)
+            columns = np.flatnonzero(peaks.astype(np.float64) >= floor)
+            # Screening costs half as much as scoring, so it stops once it lets most columns through.
+            screening = 2 * len(columns) < len(right)
+            if len(columns):
+                yield Slab(rows, columns, measure.score(left[rows], right[columns]))
 
     def matches(self, measure: VectorMeasure, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Left positions, right positions and scores of the pairs that reach ``threshold``, each pair once."""
-        for start, slab in self.scores(measure):
-            rows, columns = true_cells(slab >= lowest_passing(threshold))
-            if self.diagonal:
-                once = self.left_ids[start + rows] < self.right_ids[columns]
-                rows, columns = rows[once], columns[once]
-            yield start + rows, columns, slab[rows, columns]
+        for slab in self.slabs(measure, threshold):
+            rows, columns, scores = slab.cells(slab.scores >= lowest_passing(threshold))
+            once = self.left_ids[rows] < self.right_ids[columns] if self.diagonal else slice(None)
+            yield rows[once], columns[once], scores[once]
 
 
 Kernel = Callable[[Tile], Iterable[Sequence[np.ndarray]]]
@@ -110,8 +131,8 @@ def grid_tiling(left: DataFrame, right: DataFrame) -> Tiling:
     n_left, n_right = concurrently(left.count, right.count)
     side = _tile_side(left, n_left * n_right)
     height, width = max(math.ceil(n_left / side), 1), max(math.ceil(n_right / side), 1)
-    lefts = for_each(left, "_other", width).withColumn("_tile", stripe(height, "id") * width + F.col("_other"))
-    rights = for_each(right, "_other", height).withColumn("_tile", F.expr(f"_other * {width}L") + stripe(width, "id"))
+    lefts = _copied(left, width).withColumn("_tile", stripe(height, "id") * width + F.col("_other"))
+    rights = _copied(right, height).withColumn("_tile", F.expr(f"_other * {width}L") + stripe(width, "id"))
     return _deal(_two_sides(lefts, rights), height * width)
 
 
@@ -121,7 +142,7 @@ def triangle_tiling(vectors: DataFrame) -> Tiling:
     stripes = max(math.ceil(count / _tile_side(vectors, count * count // 2)), 1)
     own, other = stripe(stripes, "id"), F.col("_other")
     low, high = F.least(own, other), F.greatest(own, other)
-    placed = for_each(vectors, "_other", stripes).withColumns(
+    placed = _copied(vectors, stripes).withColumns(
         {
             "_tile": F.shiftright(high * (high + 1), 1) + low,
             "_side": F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH),
@@ -148,6 +169,11 @@ def _tile_side(frame: DataFrame, n_pairs: int) -> int:
     return min(max(math.isqrt(n_pairs // cores), math.isqrt(SLAB_CELLS)), limits.VECTOR_TILE_ROWS.of(frame))
 
 
+def _copied(rows: DataFrame, n_stripes: int) -> DataFrame:
+    """Each row once per ``_other`` stripe. Many copies are made by all tasks, not by the few that read the input."""
+    return for_each(spread(rows, "id") if n_stripes > FEW_STRIPES else rows, "_other", n_stripes)
+
+
 def _two_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     lefts, rights = left.withColumn("_side", F.lit(LEFT)), right.withColumn("_side", F.lit(RIGHT))
     return lefts.unionByName(rights, allowMissingColumns=True)

@@ -16,7 +16,7 @@ from nearkin.operators.joins import lookup, suffixed
 from nearkin.operators.pairs import canonical
 from nearkin.operators.ranking import top_k
 from nearkin.operators.sampling import is_drawn
-from nearkin.operators.tiles import IdRule, Tile, Tiling, grid_tiling, lowest_passing, triangle_tiling, true_cells
+from nearkin.operators.tiles import IdRule, Tile, Tiling, grid_tiling, lowest_passing, triangle_tiling
 
 SCORED_PAIR = "id_a bigint, id_b bigint, similarity double"
 NO_THRESHOLD = -sys.float_info.max
@@ -49,12 +49,14 @@ def shortlists(
     def kernel(tile: Tile):
         wanted = tile.column(k)[0].astype(np.int64) if isinstance(k, str) else np.full(len(tile.left_ids), k)
         left_groups, right_groups = tile.column(within) if within else (None, None)
-        for start, slab in tile.scores(measure, id_rule):
-            part = slice(start, start + len(slab))
+        for slab in tile.slabs(measure, threshold):
+            scores, right_ids = slab.scores, tile.right_ids[slab.columns]
+            if id_rule:
+                scores = np.where(id_rule(tile.left_ids[slab.rows, None], right_ids), scores, -np.inf)
             if within:
-                slab = np.where(left_groups[part, None] == right_groups, slab, -np.inf)
-            rows, columns = true_cells(_best(slab, wanted[part], threshold, tile.right_ids))
-            found = [tile.left_ids[part][rows], tile.right_ids[columns], slab[rows, columns]]
+                scores = np.where(left_groups[slab.rows, None] == right_groups[slab.columns], scores, -np.inf)
+            rows, columns, best = slab.cells(_best(scores, wanted[slab.rows], threshold, right_ids))
+            found = [tile.left_ids[rows], tile.right_ids[columns], best]
             yield [*found, right_groups[columns]] if within else found
 
     return tiling.run(kernel, f"{SCORED_PAIR}, {within} bigint" if within else SCORED_PAIR)
@@ -150,16 +152,17 @@ def similar_vector_groups(vectors: DataFrame, threshold: float, measure: VectorM
 
     def kernel(tile: Tile):
         tree = np.arange(len(tile.right_ids))
-        for start, slab in tile.scores(measure):
-            linked = slab >= lowest_passing(threshold)
+        for slab in tile.slabs(measure, threshold):
+            linked = slab.scores >= lowest_passing(threshold)
             rows = np.flatnonzero(linked.any(axis=1))
             roots = []
             for row in rows:
-                roots.append(np.unique(tree[linked[row]]))
-                if len(roots[-1]) > 1:
-                    tree[np.isin(tree, roots[-1])] = roots[-1][0]
+                met = np.unique(tree[slab.columns[linked[row]]])
+                if len(met) > 1:
+                    tree[np.isin(tree, met)] = met[0]
+                roots.append(met)
             if roots:
-                sources = np.repeat(tile.left_ids[start + rows], [len(met) for met in roots])
+                sources = np.repeat(tile.left_ids[slab.rows[rows]], [len(met) for met in roots])
                 yield sources, tile.right_ids[np.concatenate(roots)]
 
     return connected_groups(vectors.select("id"), triangle_tiling(vectors).run(kernel, "id_a bigint, id_b bigint"))

@@ -93,16 +93,15 @@ def taste_profile_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit the factor model and store it under the original ids, for ``FactorModel.from_table`` to load."""
-    model = FactorTrainer(Shop(spark, data_dir).training()).fit()
-    return publish_table(model.table(), output_or_scratch(spark, output))
+    """Fit the factor model and store it under the original ids."""
+    return FactorTrainer(Shop(spark, data_dir).training()).fit().save(output_or_scratch(spark, output))
 
 
 def als_tuning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the factor model's rank and regularisation by held-out error, and store the best model."""
     shop = Shop(spark, data_dir)
     report, best = factor_model_grid(shop.training(), shop.heldout(), (2, 5, 10), (0.1, 0.3, 0.8))
-    publish_table(best.table(), output_or_scratch(spark, output))
+    best.save(output_or_scratch(spark, output))
     return report
 
 

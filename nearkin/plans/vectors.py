@@ -104,7 +104,7 @@ def word_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def hyperplane_signatures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every catalog vector's sign bits under the saved hyperplanes, and set unusable vectors aside."""
     shop = Shop(spark, data_dir)
-    signed = signatures.vector_signatures(shop.catalog(), shop.hyperplanes())
+    signed = signatures.vector_signatures(shop.catalog(), shop.hyperplanes(), word_bits=50)
     with job_output(spark, output_or_scratch(spark, output)) as job:
         _set_aside_unusable(shop, job)
         return write_table(signed.withColumnRenamed("id", "item_id"), f"{job.path}/signatures")

@@ -27,12 +27,9 @@ class _StoredTable:
         return bool(committed_versions(self.spark, self.folder, batch_no))
 
     def _load(self, versions: Sequence[Version], schema: str | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema or self.schema)
-        return reader.parquet(*[version.path for version in versions]) if versions else self._empty()
-
-    def _empty(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.schema)]
-        return self.spark.range(0).select(*nulls).limit(0)
+        if not versions:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(schema or self.schema).parquet(*[version.path for version in versions])
 
 
 class AppendTable(_StoredTable):

@@ -8,7 +8,8 @@ import pytest
 
 from nearkin.cli import QUERIES, main
 from nearkin.plans import files_sql
-from tests.compare import rows_of, run_sql
+from nearkin.sources.shop import RATING_SCHEMA
+from tests.compare import frame, rows_of, run_sql
 from tests.statements import STATEMENTS
 
 
@@ -105,3 +106,11 @@ def test_query_keeps_its_result_and_what_it_stores(run, spark, small_shop, tmp_p
     report = run("query", "dense_index", small_shop, tmp_path)
     assert spark.read.parquet(f"{report['output']}/result").count() == report["n_rows"] > 0
     assert list(Path(report["output"]).glob("stored/*/users/*.parquet"))
+
+
+def test_follow_keeps_a_table_current(run, spark, tmp_path):
+    def land(user: int) -> int:
+        frame(spark, RATING_SCHEMA, [(user, 9, 4.0, None)]).write.parquet(str(tmp_path / "landing"), mode="append")
+        return run("follow-ratings", tmp_path / "landing", tmp_path / "means", "--table", "means")["n_rows"]
+
+    assert [land(1), land(2), land(2)] == [2, 3, 3]

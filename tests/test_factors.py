@@ -9,7 +9,6 @@ from nearkin.functions.vectors import unit_rows
 from nearkin.plans import common_sql, files, files_sql, preparation_sql, recommenders
 from nearkin.recommend.factors import REGULARISATION, FactorModel
 from nearkin.sources.shop import Shop
-from nearkin.sources.versions import current_version
 from tests.compare import assert_same_rows, frame, rows_of, run_sql
 
 SESSIONS = ["spark", "tight_spark"]
@@ -31,10 +30,6 @@ def by_user(triples: list[tuple]) -> dict[int, list[tuple]]:
     return dict(grouped)
 
 
-def load_model(spark, folder) -> FactorModel:
-    return FactorModel.from_table(spark.read.parquet(current_version(spark, str(folder))))
-
-
 @pytest.mark.parametrize("session", SESSIONS)
 def test_user_factors_minimise_the_loss_and_survive_a_reload(request, session, odd_shop, tmp_path):
     spark = request.getfixturevalue(session)
@@ -52,7 +47,7 @@ def test_user_factors_minimise_the_loss_and_survive_a_reload(request, session, o
     best_constant_loss = ratings.var() + 2 * REGULARISATION * ratings.mean() - REGULARISATION**2
     assert loss < best_constant_loss
 
-    scores = rows_of(load_model(spark, tmp_path).score(Shop(spark, odd_shop).heldout()))
+    scores = rows_of(FactorModel.load(spark, str(tmp_path)).score(Shop(spark, odd_shop).heldout()))
     products = [factors["user", user] @ factors["item", item] for user, item, _, _ in scores]
     assert [row[3] for row in scores] == pytest.approx(products)
 
@@ -91,7 +86,7 @@ def test_tuning_marks_and_stores_the_best_model(spark, medium_shop, tmp_path):
     assert len(report) == 9 and best.rmse == min(row.rmse for row in report) < best.baseline_rmse
     for rank in (5, 10):
         assert np.all(np.diff([row.train_rmse for row in report if row.n_factors == rank]) > 0)
-    scored = rows_of(load_model(spark, tmp_path).score(Shop(spark, medium_shop).heldout().distinct()))
+    scored = rows_of(FactorModel.load(spark, str(tmp_path)).score(Shop(spark, medium_shop).heldout().distinct()))
     assert (len(scored), rmse([row[2] - row[3] for row in scored])) == pytest.approx((best.n_scored, best.rmse))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nearkin.functions import bits
 from nearkin.functions.overlap import BINARY_COSINE, JACCARD
-from nearkin.functions.vectors import CLOSENESS, VectorMeasure
+from nearkin.functions.vectors import CLOSENESS, VectorMeasure, unit_rows
 from nearkin.operators import vector_join
 from nearkin.operators.components import connected_groups
 from nearkin.operators.joins import crowded_keys, lookup, split_keys, tiled_join
@@ -171,3 +171,17 @@ def test_bit_functions_on_a_worked_example(spark):
     ).first()
     assert tuple(row) == ([0b1001, 0b1000], "98", [0, 3], [0b1001, 0b1100], 2)
     assert [bits.max_hamming(0.5, 500), bits.max_hamming(0.5, 300), bits.max_hamming(-1, 64)] == [166, 100, 64]
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e30])
+def test_screening_keeps_the_pairs_right_at_the_threshold(spark, scale):
+    generator = np.random.default_rng(4)
+    first, other = (unit_rows(generator.standard_normal((600, 100))) for _ in range(2))
+    across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
+    queries, catalog = (
+        frame(spark, VECTORS, enumerate((scale * matrix).tolist())) for matrix in (first, 0.8 * first + 0.6 * across)
+    )
+    planted = {(at, at) for at in range(600)}
+    assert set(rows_of(vector_join.query_join(queries, catalog, 0.8), *PAIR)) == planted
+    closeness = 1 / (1 + scale * math.sqrt(0.4))
+    assert set(rows_of(vector_join.query_join(queries, catalog, closeness, CLOSENESS), *PAIR)) >= planted
