@@ -76,6 +76,11 @@ def correlations(raters: Sets, pairs: DataFrame) -> DataFrame:
     return symmetric(_moments(raters.shared_members(pairs)).select(*PAIR, "pearson"))
 
 
+def passing_pairs(gate_ratings: DataFrame, gate: float) -> DataFrame:
+    """The pairs that pass the gate and can have a weight other than 0, which takes two common raters."""
+    return similar_sets(audiences(gate_ratings), JACCARD, gate, min_common=2)
+
+
 def gated_weights(training: DataFrame, gate_ratings: DataFrame, gate: float = GATE) -> DataFrame:
     """``pearson``, ``is_similar`` and ``weight`` of all co-rated item pairs, in both directions."""
     corated, similar = concurrently(
@@ -168,11 +173,9 @@ class ItemModel:
     def fit(
         cls, training: DataFrame, gate_ratings: DataFrame | None = None, gate: float = GATE, k: int = N_NEIGHBOURS
     ) -> "ItemModel":
-        """Fit for ``k`` neighbours. The gate looks at the audiences in ``gate_ratings``, by default in training."""
+        """Fit for ``k`` neighbours. The gate looks at training, or at its superset ``gate_ratings``."""
         gate_ratings = training if gate_ratings is None else gate_ratings
-        ratings, similar = concurrently(
-            lambda: CoRatings.of(training, k), lambda: similar_sets(audiences(gate_ratings), JACCARD, gate)
-        )
+        ratings, similar = concurrently(lambda: CoRatings.of(training, k), lambda: passing_pairs(gate_ratings, gate))
         weights = correlations(ratings.raters, similar).where("pearson <> 0")
         return cls(ratings, materialize(weights.toDF(*ITEM_PAIR, "weight")))
 

@@ -68,6 +68,6 @@ def empty_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def pool():
     """Threads to run queries ahead of their tests; on small data a single query leaves most cores idle."""
-    executor = ThreadPoolExecutor(4)
+    executor = ThreadPoolExecutor(6)
     yield executor
     executor.shutdown(cancel_futures=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nearkin.recommend.item_based import ItemModel
 from nearkin.recommend.user_based import UserModel
-from tests.compare import frame, rows_of
+from tests.compare import assert_same_rows, frame, rows_of
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 KEYS = "user_id bigint, item_id bigint"
@@ -44,6 +44,22 @@ def test_two_best_sellers_do_not_make_user_based_prediction_quadratic(spark):
     assert rows_of(predicted.groupBy(F.round("prediction", 9)).count()) == [(2.5 - 1, 100_000)]
 
 
+def test_a_crowd_of_copies_does_not_make_recommendations_quadratic(spark):
+    """100,000 users agree on three items and have one more each, which their neighbours are offered."""
+    copies = spark.range(100_000).selectExpr("id", "stack(4, 1L, 5d, 2L, 1d, 3L, 3d, 10 + id, 3d)")
+    best = UserModel(copies.toDF("user_id", "item_id", "rating")).recommend(k=2, n_neighbours=3)
+    found = rows_of(best.where("user_id IN (1, 77777)"))
+    assert sorted(found) == [(1, 1, 10, 3.0), (1, 2, 12, 3.0), (77777, 1, 10, 3.0), (77777, 2, 11, 3.0)]
+
+
+def test_closest_users_are_found_behind_many_who_only_look_alike_in_the_crowd(spark, tight_spark):
+    table = {user: {1: 5, 2: 1, 100 + user // 3: 5, 200 + user: 1} for user in range(30)}
+    table[99] = {1: 5, 2: 1, 100: 1, 101: 1, 102: 1, 300: 5, 301: 5, 302: 5}
+    plain, pooled = (UserModel(ratings_of(session, table)).closest(2) for session in (spark, tight_spark))
+    assert sorted(rows_of(plain.where("user_id = 99"), "neighbour_id")) == [(9,), (10,)]
+    assert_same_rows(pooled, plain)
+
+
 @pytest.fixture(scope="module")
 def item_model(spark):
     """Items 1 and 2 rise together and item 3 against them; item 4 is co-rated with all three but fails the gate."""
@@ -71,10 +87,10 @@ def test_a_saved_item_model_keeps_its_neighbourhood_size(spark, item_model, tmp_
     assert rows_of(loaded.neighbours(frame(spark, KEYS, [(11, 1)]))) == [(11, 1, 1, 4, 5.0, 0.0)]
 
 
-def test_a_user_who_rated_half_the_catalog_does_not_make_item_neighbours_quadratic(spark):
-    """The user has 60,000 ratings and asks about 60,000 other items."""
+def test_a_user_who_rated_most_items_does_not_make_item_neighbours_quadratic(spark):
+    """The user asks about 60,000 items and has rated 120,000 others, half of which nobody else has."""
     others = spark.range(120_000).selectExpr("id div 2 AS user_id", "id AS item_id", "3d AS rating")
-    busy = spark.range(60_000).selectExpr("-1L", "2 * id", "5d")
+    busy = spark.range(120_000).selectExpr("-1L", "2 * id", "5d")
     requests = spark.range(60_000).selectExpr("-1L AS user_id", "2 * id + 1 AS item_id")
     found = ItemModel.fit(others.union(busy)).neighbours(requests)
     assert rows_of(found.groupBy(F.expr("item_id - neighbour_item")).count()) == [(1, 60_000)]
