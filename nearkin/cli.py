@@ -30,7 +30,7 @@ RATING_FEEDS = {"means": RatingMeans, "similar-products": SimilarProductFeed}
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_folder: str) -> JobOutput:
-    """Run a ready-made query on a shop's data folder and write its rows to ``result``."""
+    """Run a ready-made query on a shop's data folder and write its rows to the table ``result/``."""
     query = QUERIES[name]
     with job_output(spark, output_folder) as output:
         stores = {"output": f"{output.path}/stored"} if "output" in inspect.signature(query).parameters else {}

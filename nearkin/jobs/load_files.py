@@ -29,7 +29,7 @@ def parse_truth_files(spark: SparkSession, path: str) -> ParsedLines:
 
 
 def load_ratings(spark: SparkSession, full_path: str, heldout_path: str, output_folder: str) -> JobOutput:
-    """Write the usable ratings to ``ratings``, partitioned by ``file_kind``."""
+    """Load rating files into the table ``ratings/``, partitioned into full and held-out."""
     parsed = parse_rating_files(spark, full_path, heldout_path)
     with job_output(spark, output_folder) as output:
         output.quarantine(parsed.rejected)
@@ -39,7 +39,7 @@ def load_ratings(spark: SparkSession, full_path: str, heldout_path: str, output_
 
 
 def validate_ratings(spark: SparkSession, full_path: str, heldout_path: str, output_folder: str) -> JobOutput:
-    """Quarantine the unusable lines without loading the rest, and count them per file and reason in ``counts``."""
+    """Quarantine the unusable lines of rating files, and count them per file and reason in ``counts/``."""
     with job_output(spark, output_folder) as output:
         output.quarantine(parse_rating_files(spark, full_path, heldout_path).rejected)
         counts = output.rejected.groupBy("file_name", "reason").agg(F.count("*").alias("n_lines"))
@@ -48,7 +48,7 @@ def validate_ratings(spark: SparkSession, full_path: str, heldout_path: str, out
 
 
 def load_truth_pairs(spark: SparkSession, truth_path: str, output_folder: str) -> JobOutput:
-    """Write the set of known similar pairs to ``pairs``."""
+    """Load files of known similar pairs, as a set, into the table ``pairs/``."""
     parsed = parse_truth_files(spark, truth_path)
     with job_output(spark, output_folder) as output:
         output.quarantine(parsed.rejected)
@@ -57,7 +57,7 @@ def load_truth_pairs(spark: SparkSession, truth_path: str, output_folder: str) -
 
 
 def load_embeddings(spark: SparkSession, embeddings_path: str, output_folder: str, dimension: int = 100) -> JobOutput:
-    """Write the words and their vectors to ``vectors``, with a gap-free ``word_index`` in file order."""
+    """Load word embeddings into the table ``vectors/``, with a gap-free index in file order."""
     parsed = parse_embeddings(read_lines(spark, embeddings_path, numbered=True), dimension)
     with job_output(spark, output_folder) as output:
         output.quarantine(parsed.rejected)

@@ -85,10 +85,10 @@ METHODS: dict[str, Callable[[Experiment], DataFrame]] = {
 def predict_ratings(
     spark: SparkSession, full_path: str, heldout_path: str, output_folder: str, method: str = "user_cf"
 ) -> JobOutput:
-    """Train on the full ratings without the held-out keys and write ``user,item,prediction`` to ``predictions``.
+    """Predict held-out ratings from the rest of the full ratings, and score the predictions.
 
-    ``method`` is 'user_cf', 'item_cf', 'item_cf_user_scope' or 'als_cf'. The report has the RMSE and
-    the counts in five bands of absolute error.
+    Writes ``user,item,prediction`` to ``predictions``. ``method`` is one of the ``METHODS``. The
+    report has the RMSE and the counts in five bands of absolute error.
     """
     experiment = Experiment.from_files(spark, full_path, heldout_path)
     with job_output(spark, output_folder) as output:

@@ -30,11 +30,12 @@ def find_similar_products(
     hashed: bool = False,
     seed: int = 0,
 ) -> JobOutput:
-    """Write ``item_a,item_b,similarity`` to ``pairs`` for the products that reach ``threshold``.
+    """Find the product pairs with similar audiences in rating files.
 
-    ``measure`` is 'jaccard' or 'cosine'. The join is exact unless ``hashed``, which takes candidates
-    from MinHash bands or sorted signature blocks: cheaper when audiences are large and users equally
-    active, but it may miss pairs. With ``truth_path``, the report has precision and recall.
+    Writes ``item_a,item_b,similarity`` to ``pairs`` for those whose ``measure``, 'jaccard' or 'cosine',
+    reaches ``threshold``. The join is exact unless ``hashed``, which takes candidates from MinHash bands
+    or sorted signature blocks: fewer of them when all users are very active, but it may miss pairs.
+    With ``truth_path``, the report has precision and recall.
     """
     if measure not in SET_MEASURES:
         raise ValueError(f"The measure must be one of {sorted(SET_MEASURES)}, not {measure!r}.")

@@ -39,10 +39,10 @@ def find_similar_words(
     recall: float = 0.8,
     seed: int = 0,
 ) -> JobOutput:
-    """Write to ``words``, for each word, the ``k`` later words of the file with the highest cosine.
+    """List each word's most similar later words in a file of embeddings.
 
-    A pair that reaches ``threshold`` is found with probability ``recall`` or more. The report shows
-    the first twenty lists.
+    Writes to ``words`` the ``k`` with the highest cosine. A pair that reaches ``threshold`` is found
+    with probability ``recall`` or more. The report shows the first twenty lists.
     """
     parsed = parse_embeddings(read_lines(spark, embeddings_path, numbered=True), dimension)
     neighbours = CapSearch(threshold, recall, seed).nearest_later(word_vectors(parsed.rows), k)

@@ -23,12 +23,16 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if _is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
@@ -75,9 +79,10 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 
 
 def task_count(frame: DataFrame) -> int:
-    """The number of shuffle partitions that the session is tuned for."""
-    spark = frame.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of shuffle partitions that the session is tuned for; on an untuned local session, its cores."""
+    spark, setting = frame.sparkSession, "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, "1") if _is_local(spark) else spark.conf.get(setting)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
