@@ -23,6 +23,7 @@ from nearkin.functions.vectors import VectorMeasure
 from nearkin.operators.joins import for_each, oversized_keys, split_keys, stripe
 from nearkin.workspace import concurrently, spread
 
+# The side of its tile that a row is on, as bits.
 LEFT, RIGHT, BOTH = 1, 2, 3
 
 # Scores that a task holds in memory at once, and the rows below which a matrix product gets slow.
@@ -32,6 +33,7 @@ MIN_SLAB_ROWS = 128
 # Beyond this many tasks, a task works through several tiles in turn.
 MAX_TASKS = 100_000
 
+# Copies of a row up to which the tasks that read it also make them.
 FEW_STRIPES = 16
 
 IdRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -170,7 +172,7 @@ def _tile_side(frame: DataFrame, n_pairs: int) -> int:
 
 
 def _copied(rows: DataFrame, n_stripes: int) -> DataFrame:
-    """Each row once per ``_other`` stripe. Many copies are made by all tasks, not by the few that read the input."""
+    """Each row once per ``_other`` stripe."""
     return for_each(spread(rows, "id") if n_stripes > FEW_STRIPES else rows, "_other", n_stripes)
 
 

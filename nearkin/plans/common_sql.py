@@ -3,7 +3,8 @@
 The statements favour the plain definition over speed; they exist to test the Spark plans on small data.
 """
 
-IS_VALID = "user_id IS NOT NULL AND item_id IS NOT NULL AND rating BETWEEN 1 AND 5"
+# Parquet statistics ignore NaN, and DuckDB skips a range test that they seem to settle.
+IS_VALID = "user_id IS NOT NULL AND item_id IS NOT NULL AND rating BETWEEN 1 AND 5 AND NOT isnan(rating)"
 
 VALID_RATINGS = f"valid AS (SELECT user_id, item_id, rating FROM ratings WHERE {IS_VALID})"
 

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes only, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 

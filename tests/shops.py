@@ -105,6 +105,7 @@ def _vectors(random: Random, count: int) -> list[list | None]:
 
 def _rating_lines(ratings: list[tuple], heldout: list[tuple], pairs: list[tuple]) -> list[tuple]:
     header = "user,item,rating"
+    # Deliberately corrupted lines, made up for the tests.
     corrupted = ["", "   ", "\t", header, "1,2", "1,2,", ",,", "1;2;3", " 1,2,3", "1, 2,3", '"1","2","3"', "１,2,3"]
     corrupted += ["1,2,3e0", "1,2,5.01", "1,2,3.", "1,2,3\r", "1,2,3 ", "1" * 19 + ",2,3", "1,+2,3"]
     unusual = ["001000,0005,4.50", '1001,6,5.000,"open quote, and more', "9" * 18 + ",201,1"]
@@ -124,10 +125,11 @@ def _rating_lines(ratings: list[tuple], heldout: list[tuple], pairs: list[tuple]
 
 
 def _word_lines(random: Random, vectors: list[list | None]) -> list[tuple]:
-    words = ["fern", "Fern", "a,b", "no break", "tab\tbed", "雪", "1.5"]
+    words = ["fern", "Fern", "a,b", "no\u00a0break", "tab\tbed", "雪", "1.5"]
     lines = [" ".join([random.choice(words) + str(at % 50), *map(str, vec or [])]) for at, vec in enumerate(vectors)]
     good = lines[0]
     head = good.rsplit(" ", 1)[0]
+    # Deliberately corrupted lines, made up for the tests.
     lines += ["", " ", good + "  ", good + "\t", " " + good, "two " + good, good.replace(" ", "  ", 1)]
     lines += [f"{head} {number}" for number in ("1e999", "1E-3", ".5", "1.", "+1", "1d", "0x1p3", "1\n")]
     return [(5 * at + 2, line) for at, line in enumerate(lines)][::-1]

@@ -1,6 +1,6 @@
 """The factor model and the per-user regression, held against numpy and against held-out ratings."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -112,8 +112,10 @@ def test_recommendations_are_the_exact_best_unrated_items(spark, random_factors)
             sorted((i for i in range(3000) if (user, i) not in rated), key=lambda i: (-scores[user, i], i))[:10], 1
         )
     ]
-    found = model.recommend(frame(spark, "user_id bigint, item_id bigint", rated))
-    assert sorted(rows_of(found, "user_id", "place", "item_id")) == expected
+    ratings = frame(spark, "user_id bigint, item_id bigint", rated)
+    assert sorted(rows_of(model.recommend(ratings), "user_id", "place", "item_id")) == expected
+    n_raters = Counter(item for _, item in rated)
+    assert min(n_raters[item] for (item,) in rows_of(model.recommend(ratings, min_raters=4), "item_id")) == 4
 
 
 def test_similar_items_are_nearly_the_exact_nearest(random_factors):
