@@ -1 +1 @@
-"""Measures by which predictions, found pairs and hash settings are judged."""
+"""Measures of the quality of predictions, found pairs and hash settings."""

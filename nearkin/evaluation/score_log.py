@@ -1,4 +1,4 @@
-"""Judging recommenders by the log of the scores that they served."""
+"""Evaluating recommenders by the log of the scores that they served."""
 
 from collections.abc import Sequence
 

@@ -15,7 +15,8 @@ def is_finite(value: Column) -> Column:
 def rounded(value: Column, decimals: int = DECIMALS) -> Column:
     """Round for comparing and ranking, so that floating-point noise does not break ties."""
     scale = 10.0**decimals
-    return F.rint(value * scale) / scale
+    # Adding zero turns a negative zero into a plain one.
+    return F.rint(value * scale) / scale + 0.0
 
 
 def denoised(value: Column, noise: float = NOISE) -> Column:

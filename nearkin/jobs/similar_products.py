@@ -50,13 +50,13 @@ def find_similar_products(
         )
         triples = pairs.selectExpr("id_a AS item_a", "id_b AS item_b", "similarity")
         output.result, figures = concurrently(
-            lambda: write_sorted(triples, f"{output.path}/pairs"), lambda: _judge(pairs, truth)
+            lambda: write_sorted(triples, f"{output.path}/pairs"), lambda: _figures(pairs, truth)
         )
         output.report.update(figures)
     return output
 
 
-def _judge(pairs: DataFrame, truth: ParsedLines | None) -> dict:
+def _figures(pairs: DataFrame, truth: ParsedLines | None) -> dict:
     if truth is None:
         return {"n_found": pairs.count()}
     scores = precision_recall(pairs, truth.rows.select("item_a", "item_b").toDF(*PAIR)).first()

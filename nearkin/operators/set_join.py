@@ -63,7 +63,7 @@ def _prefix_join(sets: Sets, measure: SetMeasure, threshold: float, min_common:
     as_smaller = as_larger.where(measure.reaches(threshold, "rest", "size", "size"))
     meetings = (
         tiled_join(suffixed(as_larger, "_b", "member"), suffixed(as_smaller, "_a", "member"), "member")
-        .where(F.expr("size_a < size_b OR size_a = size_b AND id_a < id_b"))
+        .where("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
         .where(measure.reaches(threshold, "least(rest_a, rest_b)"))
     )
     return verify_pairs(sets, meetings, measure, threshold).where(F.col("n_common") >= min_common)

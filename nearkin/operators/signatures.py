@@ -89,7 +89,7 @@ class SignedVectors:
     def nearest_by_hamming(self, queries: DataFrame, k: int, min_estimate: float = -1.0) -> DataFrame:
         """The ``k`` rows ``id_b`` closest to each query ``id_a``, with ``place``, ``hamming`` and ``estimate``."""
         found = nearest(
-            SignedVectors(queries, self.planes).signatures.toDF("id", "vec"),
+            materialize(vector_signatures(queries, self.planes)).toDF("id", "vec"),
             self.signatures.toDF("id", "vec"),
             k,
             -bits.max_hamming(min_estimate, self.n_bits),

@@ -45,7 +45,7 @@ def similar_products_jaccard(spark: SparkSession, data_dir: str, output: str | N
 
 
 def similar_products_cosine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the product pairs whose audiences have cosine of 0.5 or more, and judge them by the truth files."""
+    """Write the product pairs whose audiences have cosine of 0.5 or more, and score them by the truth files."""
     archive = Shop(spark, data_dir).path("rating_lines")
     return find_similar_products(spark, archive, output_or_scratch(spark, output), "cosine", truth_path=archive).result
 

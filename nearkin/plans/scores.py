@@ -1,4 +1,4 @@
-"""Queries that judge and repair the scores served by outside recommenders."""
+"""Queries that evaluate and repair the scores served by outside recommenders."""
 
 from pyspark.sql import DataFrame, SparkSession
 

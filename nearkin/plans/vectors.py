@@ -66,7 +66,7 @@ def dot_product_search(spark: SparkSession, data_dir: str, measure: VectorMeasur
     """Each query's ten best catalog items under the caller's measure, by default the dot product."""
     shop = Shop(spark, data_dir)
     best = vector_join.nearest(shop.queries(), shop.catalog(), LIST_LENGTH, measure=measure)
-    similarity = denoised(rounded(F.col("similarity")), 1e-10).alias("similarity")
+    similarity = rounded(F.col("similarity")).alias("similarity")
     return best.select("id_a", "place", "id_b", similarity).withColumnsRenamed(AS_QUERY_MATCH)
 
 

@@ -205,12 +205,12 @@ class ItemModel:
 
         Where they give none, ``is_fallback`` is true and it is ``fallback``, or the item's mean if that is None.
         """
-        keys = self._known_items(requests)
-        first = materialize(top_k(self._weighted(distinct_keys(requests)), KEY, neighbour_order(), self.ratings.k))
+        keys = distinct_keys(requests)
+        first = materialize(top_k(self._weighted(keys), KEY, neighbour_order(), self.ratings.k))
         zeros = self._count_zeros(materialize(first.where("weight < 0").select(*KEY).distinct()))
         # Zero weights rank ahead of negative ones and push them out of the neighbourhood.
         taken = first.join(zeros, KEY, "left").where(f"weight > 0 OR place + n_zeros <= {self.ratings.k}")
-        return _with_fallback(keys, taken.groupBy(*KEY).agg(weighted_mean().alias("prediction")), fallback)
+        return self._with_fallback(keys, taken.groupBy(*KEY).agg(weighted_mean().alias("prediction")), fallback)
 
     def predict_pooled(self, requests: DataFrame, fallback: float | None = FALLBACK_RATING) -> DataFrame:
         """Like ``predict``, but with one neighbourhood per user over all their requested items together.
@@ -225,7 +225,7 @@ class ItemModel:
             .groupBy("user_id")
             .agg(F.max_by("item_id", "place").alias("item_id"), weighted_mean().alias("prediction"))
         )
-        return _with_fallback(self._known_items(requests), pooled, fallback)
+        return self._with_fallback(keys, pooled, fallback)
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each user's ``k`` unrated items with the highest ``prediction`` from positive weights."""
@@ -236,9 +236,16 @@ class ItemModel:
         best = top_k(predicted, "user_id", [rounded(F.col("prediction"), 6).desc(), "item_id"], k)
         return best.select("user_id", "place", "item_id", "prediction")
 
-    def _known_items(self, requests: DataFrame) -> DataFrame:
-        item_means = self.ratings.raters.members.groupBy("id").agg(F.expr("sum(n * mean) / sum(n)"))
-        return lookup(distinct_keys(requests), item_means.toDF("item_id", "item_mean"), "item_id")
+    def _with_fallback(self, keys: DataFrame, predictions: DataFrame, fallback: float | None) -> DataFrame:
+        """The ``keys`` of known items, each with its prediction or else the substitute for it."""
+        if fallback is None:
+            substitutes = self.ratings.raters.members.groupBy("id").agg(F.expr("sum(n * mean) / sum(n)"))
+        else:
+            substitutes = self.ratings.raters.sizes.table.select("id", F.lit(fallback))
+        known = lookup(keys, substitutes.toDF("item_id", "substitute"), "item_id")
+        return known.join(predictions, KEY, "left").selectExpr(
+            *KEY, "coalesce(prediction, substitute) AS prediction", "prediction IS NULL AS is_fallback"
+        )
 
     def _neighbours(self, keys: DataFrame, per: list[str]) -> DataFrame:
         weighted = lookup(self.ratings.own_items(keys), self.weights, ITEM_PAIR, "left").fillna({"weight": 0.0})
@@ -257,10 +264,3 @@ class ItemModel:
         through_others = self.ratings.own_items(keys.join(self.ratings.rated, KEY, "left_anti")).selectExpr(*KEY, "1")
         counts = through_self.union(through_others).union(self._weighted(keys).selectExpr(*KEY, "-1"))
         return counts.groupBy(*KEY).agg(F.sum("n").alias("n_zeros"))
-
-
-def _with_fallback(keys: DataFrame, predictions: DataFrame, fallback: float | None) -> DataFrame:
-    substitute = F.col("item_mean") if fallback is None else F.lit(fallback)
-    return keys.join(predictions, KEY, "left").select(
-        *KEY, F.coalesce("prediction", substitute).alias("prediction"), F.isnull("prediction").alias("is_fallback")
-    )

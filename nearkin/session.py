@@ -7,14 +7,15 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A job has more stages than the 100 whose generated code Spark keeps, and streams repeat them each batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Skew. Beyond 2,000 partitions Spark would report average block sizes only, which hides a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Beyond 2,000 partitions Spark reports average block sizes only, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Fixed costs. The jobs have many stages, and a stream repeats them with every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
