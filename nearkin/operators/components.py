@@ -12,14 +12,20 @@ from nearkin.operators.joins import lookup
 from nearkin.workspace import materialize
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``group_id``, the lowest id reachable over ``links``, and ``group_size`` to the distinct ``nodes``."""
+def lowest_reachable(links: DataFrame) -> DataFrame:
+    """A stored table of each ``id`` that reaches a lower one over ``links``, with the lowest as ``group_id``."""
     edges = links.select(F.greatest("id_a", "id_b").alias("high"), F.least("id_a", "id_b").alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")))
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    rooted = nodes.join(edges.toDF("id", "group_id"), "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
-    sizes = edges.groupBy(F.col("low").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    return edges.toDF("id", "group_id")
+
+
+def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``group_id``, the lowest id reachable over ``links``, and ``group_size`` to the distinct ``nodes``."""
+    followers = lowest_reachable(links)
+    rooted = nodes.join(followers, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
+    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     return lookup(rooted, sizes, "group_id", "left").select(
         *nodes.columns, "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
