@@ -1,5 +1,6 @@
 """A corpus folder, the identity of its documents, and scratch tables for operators that take several passes."""
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,3 +64,8 @@ def store(frame: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, previous)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
