@@ -3,12 +3,78 @@
 Bulky outputs such as texts and token ids appear as SHA-256 digests, so that two runs are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearkin.llm.corpus import Corpus
+from nearkin.llm import bpe, max_score
+from nearkin.llm.corpus import Corpus, tokenizer_file
+from nearkin.llm.decontamination import find_contamination
 from nearkin.llm.jaccard_join import near_duplicate_groups
+from nearkin.llm.licenses import license_scan
+from nearkin.llm.quality import KEEP_SCORE, fit_quality_model, is_held_out, quality_score
 from nearkin.llm.substring_dedup import find_repeats
+from nearkin.llm.token_counts import UnigramModel, token_count
+from nearkin.llm.url_filter import judge_urls
+
+BPE_TOKENIZER = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+# The crawl's policy: host and path patterns with their verdicts.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+EMBEDDING_SCALE = 1024
+QUERY_STRIDE = 100
+N_NEIGHBOURS = 10
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, with the longest rule that fits and its verdict; allow where none does."""
+    rules = spark.range(1).select(F.stack(F.lit(len(URL_RULES)), *[F.lit(part) for rule in URL_RULES.items() for part in rule]))
+    return judge_urls(Corpus(spark, data_dir).table("pages").select("page_id", "url"), rules.toDF("pattern", "verdict")).drop("url")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    embeddings = Corpus(spark, data_dir).table("embeddings")
+    rows = embeddings.select(F.col("vec_id").alias("id"), max_score.quantised("embedding", EMBEDDING_SCALE).alias("weights"))
+    found = max_score.search(rows.where(F.col("id") % QUERY_STRIDE == 0), rows, N_NEIGHBOURS, skip_own_id=True)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens under a unigram model of 32,000 pieces."""
+    model = UnigramModel.load(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    return Corpus(spark, data_dir).table("documents").select("doc_id", token_count("text", model).alias("n_tokens"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, from a model that has not seen the held-out fifth's labels."""
+    corpus = Corpus(spark, data_dir)
+    docs = corpus.table("documents")
+    model = fit_quality_model(docs, corpus.table("labels").where(~is_held_out()))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where it mentions the MIT, Apache or General Public License."""
+    scanned = Corpus(spark, data_dir).table("documents").select("doc_id", F.inline(F.array(license_scan("text"))))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        _count("base").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +82,40 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(Corpus(spark, data_dir).table("documents"))
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 13-word windows of benchmark items, and whether that contaminates it."""
+    corpus = Corpus(spark, data_dir)
+    return find_contamination(corpus.table("documents"), corpus.table("benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("item_ids").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
+    docs = Corpus(spark, data_dir).table("documents")
+    return bpe.encode(docs, tokenizer_file(BPE_TOKENIZER, tokenizer_dir), with_decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeats of 100 bytes or more are removed."""
     return find_repeats(Corpus(spark, data_dir).table("documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("spans").cast("bigint").alias("n_spans"),
+        _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _count(array: str) -> Column:
+    return F.size(array).cast("bigint")
