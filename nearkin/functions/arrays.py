@@ -1,4 +1,4 @@
-"""Conversions between Arrow list arrays and numpy."""
+"""Conversions between Arrow list arrays and numpy, and runs of different lengths laid end to end."""
 
 import numpy as np
 import pyarrow as pa
@@ -21,3 +21,16 @@ def list_bounds(lists: pa.Array) -> np.ndarray:
     """Where each list starts in ``lists.flatten()``, followed by where the last one ends."""
     offsets = lists.offsets.to_numpy()
     return offsets - offsets[0]
+
+
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of several runs starts when they are laid end to end, followed by where the last one ends."""
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=bounds[1:])
+    return bounds
+
+
+def expand_ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the given ranges, one range after the other."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])

@@ -16,7 +16,7 @@ from nearkin.functions.numeric import NOISE
 SINGLE_PRECISION_ERROR = 2**-22
 
 
-def is_usable(vec: Column, dimension: int) -> Column:
+def is_usable(vec: Column, dimension: int | Column) -> Column:
     """True for exactly ``dimension`` finite numbers; never null."""
     # NaN counts as the highest value, and array_contains is null for an array that holds a null.
     all_finite = (F.array_max(vec) < math.inf) & ~F.array_contains(vec, -math.inf)

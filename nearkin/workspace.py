@@ -24,16 +24,17 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of Spark runs in one process, so that any folder is shared."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without it uses Spark's own scratch folder."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if _is_local(spark):
-        return tempfile.gettempdir()
+        return spark.conf.get("spark.local.dir", tempfile.gettempdir()).split(",")[0]
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
