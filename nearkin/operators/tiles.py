@@ -62,6 +62,10 @@ class Tile:
         self.diagonal = bool(sides[0] == BOTH)
         self.left_ids, self.right_ids = self.column("id")
 
+    def by_id(self) -> "Tile":
+        """The same tile with each side in ascending order of ids."""
+        return Tile(self._table.sort_by("id"))
+
     def column(self, name: str) -> tuple[np.ndarray, np.ndarray]:
         """The left and the right values of a column; matrices for a column of arrays."""
         values = self._table[name]

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.numeric import DECIMALS, NOISE, rounded
-from nearkin.functions.vectors import COSINE, VectorMeasure, cosine
+from nearkin.functions.vectors import COSINE, VectorMeasure, cosine, is_nonzero
 from nearkin.operators.components import connected_groups
 from nearkin.operators.joins import lookup, suffixed
-from nearkin.operators.pairs import canonical
+from nearkin.operators.pairs import PAIR, canonical, copy_leaders, only_leaders
 from nearkin.operators.ranking import top_k
 from nearkin.operators.sampling import is_drawn
 from nearkin.operators.tiles import IdRule, Tile, Tiling, grid_tiling, lowest_passing, triangle_tiling
+from nearkin.workspace import materialize
 
 SCORED_PAIR = "id_a bigint, id_b bigint, similarity double"
 NO_THRESHOLD = -sys.float_info.max
@@ -128,44 +129,85 @@ def nearest(
     return top_k(shortlists(grid_tiling(queries, catalog), k, threshold, measure, id_rule), "id_a", best_first(), k)
 
 
-def neighbour_counts(vectors: DataFrame, threshold: float, measure: VectorMeasure = COSINE) -> DataFrame:
-    """``n_neighbours`` of each ``id`` that has any: the other rows that reach ``threshold`` with it."""
+class _RunningLists:
+    """The best matches so far of one side of a tile, and the number of all. Offers come in ascending order of ids."""
 
-    def kernel(tile: Tile):
-        left, right = np.zeros(len(tile.left_ids), np.int64), np.zeros(len(tile.right_ids), np.int64)
-        for rows, columns, _ in tile.matches(measure, threshold):
-            left += np.bincount(rows, minlength=len(left))
-            right += np.bincount(columns, minlength=len(right))
-        yield tile.left_ids[left > 0], left[left > 0]
-        yield tile.right_ids[right > 0], right[right > 0]
+    def __init__(self, ids: np.ndarray, k: int):
+        self.ids, self.counts = ids, np.zeros(len(ids), np.int64)
+        self.scores, self.others = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
+
+    def offer(self, rows: np.ndarray, other_ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in a matrix of ``scores`` in which pairs that do not match are minus infinity."""
+        self.counts[rows] += np.count_nonzero(scores > -np.inf, axis=1)
+        better = scores > self.scores[rows, -1:]
+        improved, offered = better.any(axis=1), better.any(axis=0)
+        rows, scores = rows[improved], scores[np.ix_(improved, offered)]
+        others = np.hstack([self.others[rows], np.broadcast_to(other_ids[offered], scores.shape)])
+        scores = np.hstack([self.scores[rows], scores])
+        order = np.argsort(-scores.round(DECIMALS), kind="stable")[:, : self.scores.shape[1]]
+        self.scores[rows], self.others[rows] = (np.take_along_axis(values, order, 1) for values in (scores, others))
 
-    counts = triangle_tiling(vectors).run(kernel, "id bigint, n_neighbours bigint")
-    return counts.groupBy("id").agg(F.sum("n_neighbours").alias("n_neighbours"))
+    def report(self) -> list[np.ndarray]:
+        """The lists as pairs, the first of each with the count."""
+        rows, places = np.nonzero(self.scores > -np.inf)
+        return [self.ids[rows], self.others[rows, places], self.scores[rows, places], self.counts[rows] * (places == 0)]
 
 
-def similar_vector_groups(vectors: DataFrame, threshold: float, measure: VectorMeasure = COSINE) -> DataFrame:
-    """Group rows by chains of similar pairs: ``id``, ``group_id`` (its lowest id) and ``group_size``.
+def neighbourhoods(
+    vectors: DataFrame, k: int, threshold: float, measure: VectorMeasure = COSINE
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``k`` best other rows, as from ``nearest``, and each ``id`` with all its ``n_neighbours``.
 
-    A tile reports only a spanning forest of its pairs, so a crowd of near copies gives about one
-    link per row and tile.
+    The measure is symmetric, so one comparison serves both rows of a pair and both results.
     """
 
     def kernel(tile: Tile):
-        tree = np.arange(len(tile.right_ids))
+        tile = tile.by_id()
+        left, right = _RunningLists(tile.left_ids, k), _RunningLists(tile.right_ids, k)
         for slab in tile.slabs(measure, threshold):
-            linked = slab.scores >= lowest_passing(threshold)
-            rows = np.flatnonzero(linked.any(axis=1))
-            roots = []
-            for row in rows:
-                met = np.unique(tree[slab.columns[linked[row]]])
-                if len(met) > 1:
-                    tree[np.isin(tree, met)] = met[0]
-                roots.append(met)
-            if roots:
-                sources = np.repeat(tile.left_ids[slab.rows[rows]], [len(met) for met in roots])
-                yield sources, tile.right_ids[np.concatenate(roots)]
-
-    return connected_groups(vectors.select("id"), triangle_tiling(vectors).run(kernel, "id_a bigint, id_b bigint"))
+            left_ids, right_ids = tile.left_ids[slab.rows], tile.right_ids[slab.columns]
+            passing = (slab.scores >= lowest_passing(threshold)) & (left_ids[:, None] != right_ids)
+            scores = np.where(passing, slab.scores, -np.inf)
+            left.offer(slab.rows, right_ids, scores)
+            if not tile.diagonal:
+                right.offer(slab.columns, left_ids, scores.T)
+        return left.report(), right.report()
+
+    found = materialize(triangle_tiling(vectors).run(kernel, f"{SCORED_PAIR}, n_neighbours bigint"))
+    counts = found.groupBy(F.col("id_a").alias("id")).agg(F.sum("n_neighbours").alias("n_neighbours"))
+    return top_k(found.drop("n_neighbours"), "id_a", best_first(), k), counts
+
+
+def similar_vector_groups(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Group rows by chains of cosines from ``threshold`` up: ``id``, ``group_id`` (the lowest) and ``group_size``.
+
+    Copies are linked to their leader without being compared. A tile reports only a spanning forest of
+    its pairs, so a crowd of near copies gives about one link per row and tile.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
+
+    def kernel(tile: Tile):
+        ids = np.concatenate([tile.left_ids, tile.right_ids])
+        roots = np.arange(len(ids))
+        for rows, columns, _ in tile.matches(COSINE, threshold):
+            roots = _united(roots, rows, columns if tile.diagonal else columns + len(tile.left_ids))
+        moved = np.flatnonzero(roots != np.arange(len(ids)))
+        yield ids[moved], ids[roots[moved]]
+
+    copies = copy_leaders(vectors.where(is_nonzero(F.col("vec"))), ["vec"])
+    links = triangle_tiling(only_leaders(vectors, copies).select("id", "vec")).run(kernel, "id_a bigint, id_b bigint")
+    return connected_groups(vectors.select("id"), links.union(copies.select("id", "leader").toDF(*PAIR)))
+
+
+def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Each position's lowest connected position, once ``ones`` and ``others`` are linked pair by pair."""
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
 
 
 def with_cosine(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
