@@ -69,6 +69,32 @@ def permuted_words(word: Column | str, permutations: np.ndarray) -> Column:
     return permute(word)
 
 
+def permuted_bytes(signature: Column | str, permutations: np.ndarray) -> Column:
+    """A signature of any length under each of the permutations, as binary values that sort like their bits."""
+    sources, place_values = np.argsort(permutations), _place_values(WORD_BITS)
+
+    @F.arrow_udf("array<binary>")
+    def permute(signatures: pa.Array) -> pa.Array:
+        unpacked = (to_matrix(signatures)[:, :, None] & place_values != 0).reshape(len(signatures), -1)
+        keys = np.stack([np.packbits(unpacked[:, order], axis=1) for order in sources], axis=1)
+        values = pa.Array.from_buffers(
+            pa.binary(keys.shape[2]), len(keys) * len(sources), [None, pa.py_buffer(keys.tobytes())]
+        )
+        return pa.ListArray.from_arrays(
+            np.arange(len(keys) + 1, dtype=np.int32) * len(sources), values.cast(pa.binary())
+        )
+
+    return permute(signature)
+
+
+def in_runs(permutations: np.ndarray, n_bits: int) -> np.ndarray:
+    """Permutations of ``n_bits`` bits that move equal runs of bits as the given ones move single bits."""
+    run, spare = divmod(n_bits, permutations.shape[1])
+    if spare:
+        raise ValueError(f"{n_bits} bits cannot be cut into {permutations.shape[1]} equal runs.")
+    return (permutations[:, :, None] * run + np.arange(run)).reshape(len(permutations), n_bits)
+
+
 def set_bit_numbers(word: Column, word_bits: int) -> Column:
     """The numbers of the set bits of one word, ascending."""
     numbers = F.sequence(F.lit(0), F.lit(word_bits - 1))

@@ -32,40 +32,51 @@ def similar_sets(sets: Sets, measure: SetMeasure = JACCARD, threshold: float = 0
 
 
 def compare_once(sets: Sets, join: Callable[[Sets], DataFrame], min_size: int = 1) -> DataFrame:
-    """Apply a self-join that yields the ``OVERLAP`` columns. If many sets are equal, only their leaders take part.
+    """Apply a self-join that judges each pair on its own; ``among_leaders`` if that saves much work."""
+    return among_leaders(sets, join, min_size) if sets.has_many_copies else join(sets)
 
-    Equal sets of ``min_size`` members or more then pair up without being compared.
+
+def among_leaders(sets: Sets, join: Callable[[Sets], DataFrame], min_size: int = 1) -> DataFrame:
+    """Apply a self-join that yields the ``OVERLAP`` columns to one of each kind of set, and expand its pairs.
+
+    Equal sets of ``min_size`` members or more pair up without being compared.
     """
-    if not sets.has_many_copies:
-        return join(sets)
     copied = sets.copy_counts().where(f"n_copies > 1 AND size >= {min_size}")
     with_itself = copied.select("id", "id", "size", "size", "size").toDF(*OVERLAP)
     return expand_unordered(join(sets.leaders()), with_itself, sets.copies)
 
 
-def _prefix_join(sets: Sets, measure: SetMeasure, threshold: float, min_common: int) -> DataFrame:
-    """Join the sets on their rarest members only, then count the overlap of the candidates.
+def prefixes(sets: Sets, measure: SetMeasure, threshold: float, min_common: int = 1) -> DataFrame:
+    """A stored index of ``member``, ``id``, ``size`` and ``rest`` in which any two similar sets share a member.
 
     With members ordered from rare to common, two sets can share no more than the ``rest`` of
     either from their first shared member on. A member that very many sets have comes last, so it
-    takes part in the join only where sharing it alone makes a pair similar.
+    is indexed only where sharing it alone makes a pair similar.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     members = sets.members.select("id", "member")
     frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
     ordered = sets.sizes.positions(lookup(members, frequencies, "member"), ["frequency", "member"])
-    as_larger = materialize(
+    return materialize(
         ordered.where(F.col("frequency") > 1)
         .select("member", "id", "size", (F.col("size") - F.col("position")).alias("rest"))
         .where((F.col("rest") >= min_common) & measure.reaches(threshold, "rest", "size", "rest"))
     )
+
+
+def prefix_meetings(left: DataFrame, right: DataFrame, measure: SetMeasure, threshold: float) -> DataFrame:
+    """The candidates ``id_a`` and ``id_b``, with repeats, between two parts of the ``prefixes``."""
+    met = tiled_join(suffixed(right, "_b", "member"), suffixed(left, "_a", "member"), "member")
+    return met.where(measure.reaches(threshold, "least(rest_a, rest_b)"))
+
+
+def _prefix_join(sets: Sets, measure: SetMeasure, threshold: float, min_common: int) -> DataFrame:
+    """Join the sets on their rarest members only, then count the overlap of the candidates."""
+    as_larger = prefixes(sets, measure, threshold, min_common)
     as_smaller = as_larger.where(measure.reaches(threshold, "rest", "size", "size"))
-    meetings = (
-        tiled_join(suffixed(as_larger, "_b", "member"), suffixed(as_smaller, "_a", "member"), "member")
-        .where("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
-        .where(measure.reaches(threshold, "least(rest_a, rest_b)"))
-    )
+    meetings = prefix_meetings(as_smaller, as_larger, measure, threshold)
+    meetings = meetings.where("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
     return verify_pairs(sets, meetings, measure, threshold).where(F.col("n_common") >= min_common)
 
 

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearkin import limits
 from nearkin.operators.groups import GroupSizes
 from nearkin.operators.joins import lookup, lookup_both, suffixed
 from nearkin.operators.pairs import PAIR, canonical, copy_leaders, has_many_copies, only_leaders, swap_where
@@ -28,22 +29,27 @@ def fingerprint(*columns: str) -> list[Column]:
     return [F.bit_xor(F.xxhash64(F.lit(name), *columns)).alias(name) for name in FINGERPRINT]
 
 
-def _summarise(members: DataFrame) -> DataFrame:
+def bitmap() -> Column:
+    """Aggregate: the bitmap of a set's members."""
     words = ", ".join(f"bit_or(if({_WORD} = {word}, {_BIT}, 0))" for word in range(BITMAP_WORDS))
-    bitmap = F.expr(f"array({words}) AS bitmap")
-    return materialize(members.groupBy("id").agg(F.count("*").alias("size"), bitmap, *fingerprint("member")))
+    return F.expr(f"array({words}) AS bitmap")
+
+
+def _summarise(members: DataFrame) -> DataFrame:
+    return materialize(members.groupBy("id").agg(F.count("*").alias("size"), bitmap(), *fingerprint("member")))
 
 
 class Sets:
     """Sets held as a stored table ``members`` of distinct (``id``, ``member``) rows.
 
     Further columns of that table describe the membership and are carried along by ``shared_members``.
+    The stored ``summaries`` have each set's ``size``, ``bitmap`` and fingerprint.
     """
 
     def __init__(self, members: DataFrame, summaries: DataFrame | None = None):
         self.members = members
-        self._summaries = _summarise(members) if summaries is None else summaries
-        self.sizes = GroupSizes(self._summaries.select("id", "size"), "id")
+        self.summaries = _summarise(members) if summaries is None else summaries
+        self.sizes = GroupSizes(self.summaries.select("id", "size"), "id")
 
     @classmethod
     def of(cls, rows: DataFrame, owner: str, member: str) -> "Sets":
@@ -54,12 +60,12 @@ class Sets:
     @cached_property
     def copies(self) -> DataFrame:
         """Each ``id`` with the ``leader`` and the ``n_copies`` of the sets equal to it."""
-        return copy_leaders(self._summaries, ["size", *FINGERPRINT])
+        return copy_leaders(self.summaries, ["size", *FINGERPRINT])
 
     @cached_property
     def has_many_copies(self) -> bool:
         """Whether some set recurs so often that it pays to compare one copy only."""
-        return has_many_copies(self._summaries, FINGERPRINT)
+        return has_many_copies(self.summaries, FINGERPRINT)
 
     def copy_counts(self) -> DataFrame:
         """``id``, ``size`` and ``n_copies`` of each leader."""
@@ -67,7 +73,7 @@ class Sets:
 
     def leaders(self) -> "Sets":
         """One set out of each group of equal sets."""
-        tables = (only_leaders(table, self.copies).drop("n_copies") for table in (self.members, self._summaries))
+        tables = (only_leaders(table, self.copies).drop("n_copies") for table in (self.members, self.summaries))
         return Sets(*materialize_all(*tables))
 
     def shared_members(self, pairs: DataFrame, worthwhile: Column | str = "true") -> DataFrame:
@@ -78,12 +84,24 @@ class Sets:
         ``worthwhile`` may rule pairs out beforehand by ``size_a``, ``size_b`` and ``MOST_IN_COMMON``.
         """
         distinct = spread(canonical(pairs.select(*PAIR)), *PAIR).distinct()
-        described = lookup_both(distinct, self._summaries.select("id", "size", "bitmap")).where(worthwhile)
+        described = lookup_both(distinct, self.summaries.select("id", "size", "bitmap")).where(worthwhile)
         small_first = swap_where(described, "size_a > size_b").drop("bitmap_a")
-        walked = lookup(small_first, suffixed(self.members, "_a", "member"), "id_a")
-        plausible = walked.where(f"(bitmap_b[{_WORD}] & {_BIT}) <> 0").drop("bitmap_b")
+        plausible = self._walk(small_first).where(f"(bitmap_b[{_WORD}] & {_BIT}) <> 0").drop("bitmap_b")
         return lookup(plausible, suffixed(self.members, "_b", "member"), ["id_b", "member"])
 
+    def _walk(self, pairs: DataFrame) -> DataFrame:
+        """Each pair with every member of its set ``id_a``.
+
+        Large sets are cut into stripes. A row then meets a bounded number of members, so the bytes
+        of a partition show its work, and adaptive execution can split those that have too much.
+        """
+        n_stripes = F.ceil(F.col("size_a") / limits.HUB_DEGREE.of(pairs))
+        large = suffixed(self.sizes.table, "_a").where(n_stripes > 1)
+        members = lookup(suffixed(self.members, "_a", "member"), large, "id_a", "left")
+        members = members.withColumn("stripe", F.coalesce(F.pmod(F.xxhash64("member"), n_stripes), F.lit(0)))
+        visits = pairs.withColumn("stripe", F.explode(F.sequence(F.lit(0), n_stripes - 1)))
+        return lookup(visits, members.drop("size_a"), ["id_a", "stripe"]).drop("stripe")
+
     def count_shared(self, pairs: DataFrame, worthwhile: Column | str = "true") -> DataFrame:
         """``size_a``, ``size_b`` and ``n_common`` of those ``pairs`` that share a member, the smaller id first."""
         shared = self.shared_members(pairs, worthwhile)

@@ -1,16 +1,19 @@
 """Sampled and approximate queries, held against the exact answers."""
 
+import itertools
 import math
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from nearkin import limits
 from nearkin.functions.vectors import unit_rows
-from nearkin.operators.cap_search import CapSearch, choose_layout
+from nearkin.operators.block_join import BlockSettings, set_block_join, set_blocks
+from nearkin.operators.cap_search import CapLayout, CapSearch, choose_layout, file_under_caps, share_of_caps
 from nearkin.plans import (
     audiences,
     audiences_sql,
+    common_sql,
     files,
     files_sql,
     preparation,
@@ -20,55 +23,83 @@ from nearkin.plans import (
     vectors,
     vectors_sql,
 )
+from nearkin.sources.shop import Shop
 from nearkin.sources.versions import current_version
 from tests.compare import assert_same_rows, frame, rows_of, run_sql
+from tests.shops import BEST_SELLERS
 
-SEARCHES = [
-    (vectors.approximate_query_search, vectors_sql.EXACT_NEAREST_ITEMS),
-    (recommenders.taste_profile_search, recommenders_sql.EXACT_PROFILE_MATCHES),
-    (files.similar_words, files_sql.EXACT_LATER_WORDS),
-]
-SEARCH_NAMES = [query.__name__ for query, _ in SEARCHES]
+WORD_MATCHES = f"WITH {common_sql.WORD_VECTORS}, {common_sql.cosine_matches('words', 'words')} SELECT * FROM matches"
 
-
-@pytest.fixture(scope="module")
-def hashing_spark(spark):
-    """A session in which the searches hash however small the input is."""
-    session = spark.newSession()
-    session.conf.set(limits.COMPARISONS_PER_VECTOR.setting, 0)
-    session.conf.set(limits.VECTOR_TILE_ROWS.setting, 60)
-    return session
+# Each search with its exact lists, and the share of their members that it must find: of all, and of those from 0.9 up.
+SEARCHES = {
+    vectors.approximate_query_search: (vectors_sql.EXACT_NEAREST_ITEMS, 0.9, 0.98),
+    recommenders.taste_profile_search: (recommenders_sql.EXACT_PROFILE_MATCHES, 0.9, 0.98),
+    files.similar_words: (files_sql.EXACT_LATER_WORDS, 0.9, 0.98),
+}
 
 
 def scores_of(table) -> dict[tuple, float]:
     return {row[:2]: row[-1] for row in rows_of(table)}
 
 
-def members_of(table) -> set[tuple]:
+def lists_of(table, data_dir: str) -> dict[int, list[tuple]]:
+    """Each owner's members with their cosines, in order of place."""
     if "neighbour_ids" in table.column_names:
-        return {(line, other) for line, others in rows_of(table, "line_id", "neighbour_ids") for other in others}
-    return set(scores_of(table))
+        cosines = scores_of(run_sql(WORD_MATCHES, data_dir))
+        return {line: [(other, cosines[line, other]) for other in others] for line, _, others, _ in rows_of(table)}
+    lists = defaultdict(list)
+    for owner, member, place, cosine in rows_of(table.sort_by("place")):
+        lists[owner].append((member, cosine))
+        assert place == len(lists[owner])
+    return lists
 
 
-@pytest.mark.parametrize(("query", "statement"), SEARCHES, ids=SEARCH_NAMES)
-def test_search_is_exact_on_small_input(tight_spark, odd_shop, query, statement):
-    assert_same_rows(query(tight_spark, odd_shop), run_sql(statement, odd_shop))
+@pytest.mark.parametrize("shop", ["odd_shop", "medium_shop"])
+@pytest.mark.parametrize("query", SEARCHES, ids=lambda query: query.__name__)
+def test_search_keeps_its_recall_with_true_cosines_in_order(request, spark, tight_spark, pool, shop, query):
+    data_dir, (statement, overall, of_close) = request.getfixturevalue(shop), SEARCHES[query]
+    sessions = [spark, tight_spark] if shop == "odd_shop" else [spark]
+    results = list(pool.map(lambda session: query(session, data_dir).toArrow(), sessions))
+    assert_same_rows(results[0], results[-1])
+
+    lists, exact_lists = lists_of(results[0], data_dir), lists_of(run_sql(statement, data_dir), data_dir)
+    for members in lists.values():
+        assert members == sorted(set(members), key=lambda member: (-round(member[1], 9), member[0]))[:10]
+        assert round(members[-1][1], 9) >= 0.5
+    found, exact = (
+        {(owner, member): cosine for owner in each for member, cosine in each[owner]} for each in (lists, exact_lists)
+    )
+    assert all(found[pair] == pytest.approx(exact[pair], abs=1e-9) for pair in found.keys() & exact.keys())
+    assert np.mean([pair in found for pair in exact]) >= overall
+    assert np.mean([pair in found for pair, cosine in exact.items() if cosine >= 0.9]) >= of_close
 
 
-@pytest.mark.parametrize("shop", ["odd_shop", "medium_shop"])
-@pytest.mark.parametrize(("query", "statement"), SEARCHES, ids=SEARCH_NAMES)
-def test_hashed_search_finds_most_of_the_exact_lists(request, hashing_spark, shop, query, statement):
-    data_dir = request.getfixturevalue(shop)
-    exact = members_of(run_sql(statement, data_dir))
-    assert len(members_of(query(hashing_spark, data_dir).toArrow()) & exact) >= 0.9 * len(exact)
+def test_rounding_does_not_blur_a_crowd_of_near_copies(spark):
+    generator = np.random.default_rng(6)
+    crowd = unit_rows(generator.standard_normal(50) + 1e-3 * generator.standard_normal((400, 50)))
+    catalog = frame(spark, "id bigint, vec array<double>", enumerate(crowd.tolist()))
+    best = np.argsort(-(crowd[:20] @ crowd.T).round(9), kind="stable")[:, :3]
+    found = CapSearch(0.5).nearest(catalog.where("id < 20"), catalog, 3)
+    assert sorted(rows_of(found, "id_a", "place", "id_b")) == [
+        (row, at + 1, best[row, at]) for row, at in np.ndindex(20, 3)
+    ]
 
 
-def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(hashing_spark):
+def test_a_deep_layout_lists_only_combinations_within_one_table(spark):
+    layout = CapLayout(dimension=20, cut=0.3, n_directions=10, depth=3, n_tables=64)
+    units = unit_rows(np.random.default_rng(7).standard_normal((200, 20)))
+    filed = file_under_caps(layout, frame(spark, "id bigint, vec array<double>", enumerate(units.tolist())), seed=0)
+    expected = 200 * layout.n_tables * (20 * share_of_caps(20, 0.3, 1)) ** 3
+    assert filed.select("id", "cap").distinct().count() == filed.count() == pytest.approx(expected, rel=0.25)
+    assert filed._jdf.queryExecution().optimizedPlan().toString().count("Generate") == 1
+
+
+def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):
     generator = np.random.default_rng(5)
     first, other = (unit_rows(generator.standard_normal((1500, 100))) for _ in range(2))
     across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
     queries, catalog = (
-        frame(hashing_spark, "id bigint, vec array<double>", enumerate(matrix.tolist()))
+        frame(spark, "id bigint, vec array<double>", enumerate(matrix.tolist()))
         for matrix in (first, 0.5 * first + math.sqrt(0.75) * across)
     )
     found = rows_of(CapSearch(0.5, recall=0.8).nearest(queries, catalog, 3), "id_a", "id_b", "similarity")
@@ -104,6 +135,8 @@ def test_holdout_is_a_repeatable_sixth_of_the_keys(spark, tight_spark, odd_shop,
     counts = run_sql(per_key, odd_shop)
     drawn = preparation.sample_holdout(spark, odd_shop, str(tmp_path)).toArrow()
     assert abs(len(drawn) - len(counts) / 6) <= 2 * math.sqrt(len(counts)) + 3
+    n_drawn, n_keys = (table["item_id"].to_pylist().count(BEST_SELLERS[0]) for table in (drawn, counts))
+    assert 0 < n_drawn and abs(n_drawn - n_keys / 6) <= 2 * math.sqrt(n_keys) + 3
     assert_same_rows(drawn, preparation.sample_holdout(tight_spark, odd_shop))
     training = spark.read.parquet(f"{current_version(spark, str(tmp_path))}/training")
     assert sorted(rows_of(drawn) + rows_of(training.groupBy("user_id", "item_id").count())) == sorted(rows_of(counts))
@@ -133,10 +166,24 @@ def test_signature_blocks_find_most_cosine_pairs_and_no_others(request, session,
     assert len(found) >= 0.95 * len(exact)
 
 
+@pytest.mark.parametrize(("session", "n_bits"), [("spark", 12), ("tight_spark", 12), ("spark", 130)])
+def test_set_block_join_equals_brute_force_over_its_blocks(request, spark, odd_shop, session, n_bits):
+    settings = BlockSettings(n_bits, block_size=6, n_permutations=2)
+    sets = Shop(spark, odd_shop).audiences()
+    leader, blocks = dict(rows_of(sets.copies, "id", "leader")), defaultdict(list)
+    for *block, item in rows_of(set_blocks(sets.leaders(), 1, settings), "perm_no", "block_no", "id"):
+        blocks[tuple(block)].append(item)
+    mates = {pair for items in blocks.values() for pair in itertools.product(items, items)}
+    exact = scores_of(run_sql(audiences_sql.COSINE_PAIRS, odd_shop))
+    expected = {(a, b): cosine for (a, b), cosine in exact.items() if (leader[a], leader[b]) in mates}
+    found = set_block_join(Shop(request.getfixturevalue(session), odd_shop).audiences(), 0.5, 1, settings)
+    assert scores_of(found) == expected != exact
+
+
 @pytest.mark.parametrize(
     "query",
     [
-        *(query for query, _ in SEARCHES),
+        *SEARCHES,
         vectors.sampled_cosine_join,
         vectors.sampled_query_catalog,
         preparation.sample_holdout,
