@@ -35,9 +35,3 @@ HUB_DEGREE = Limit("spark.nearkin.hubDegree", 500)
 
 # Equal sets up to which each is compared on its own instead of through one representative.
 COPIES = Limit("spark.nearkin.copies", 100)
-
-# Ratings of one user or item that one block of the factor model may hold.
-FACTOR_SHARD_ROWS = Limit("spark.nearkin.factorShardRows", 1_000_000)
-
-# Comparisons per vector up to which an approximate search compares all pairs instead of hashing.
-COMPARISONS_PER_VECTOR = Limit("spark.nearkin.comparisonsPerVector", 50_000)

@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearkin.evaluation.lists import judge_lists
 from nearkin.evaluation.tuning import factor_model_grid, item_model_grid
 from nearkin.operators.cap_search import CapSearch
 from nearkin.plans.common import AS_ITEM_PAIR, LIST_LENGTH, SEED, THRESHOLD, output_or_scratch
 from nearkin.recommend import content_based, item_based
-from nearkin.recommend.factors import FactorModel, FactorTrainer
+from nearkin.recommend.factors import RANKING_REGULARISATION, FactorTrainer, recommend_by_factors
 from nearkin.recommend.item_based import ItemModel
+from nearkin.recommend.popular import recommend_popular
 from nearkin.recommend.user_based import UserModel
 from nearkin.sources.shop import Shop
 from nearkin.sources.versions import publish_table
-
-# The default of 0.8 shrinks the factors to a single direction, which gives every user the same list.
-RANKING_REGULARISATION = 0.2
+from nearkin.workspace import concurrently, materialize
 
 
 def corated_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +106,27 @@ def als_tuning(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unrated products per user, ranked by the factor model's score."""
+    """Ten unrated products per user, ranked by the factor model's score with thinly rated items shrunk."""
     shop = Shop(spark, data_dir)
-    return _ranking_model(shop).recommend(shop.table("ratings"), LIST_LENGTH)
+    return recommend_by_factors(shop.valid_ratings(), shop.table("ratings"), LIST_LENGTH)
 
 
 def als_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ten most similar products by the cosine of their factors."""
-    return _ranking_model(Shop(spark, data_dir)).similar_items(LIST_LENGTH, THRESHOLD)
+    model = FactorTrainer(Shop(spark, data_dir).valid_ratings()).fit(regularisation=RANKING_REGULARISATION)
+    return model.similar_items(LIST_LENGTH, THRESHOLD)
 
 
-def _ranking_model(shop: Shop) -> FactorModel:
-    return FactorTrainer(shop.valid_ratings()).fit(regularisation=RANKING_REGULARISATION)
+def evaluate_top_ten_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the three recommenders' lists by held-out likes and coverage, against listing the best sellers."""
+    shop = Shop(spark, data_dir)
+    training = materialize(shop.training())
+    methods = {
+        "user_cf": lambda: materialize(UserModel(training).recommend(LIST_LENGTH)),
+        "item_cf": lambda: materialize(ItemModel.fit(training).recommend(LIST_LENGTH)),
+        "als": lambda: materialize(recommend_by_factors(training, training, LIST_LENGTH)),
+        "popular": lambda: materialize(recommend_popular(training, LIST_LENGTH)),
+    }
+    lists = dict(zip(methods, concurrently(*methods.values()), strict=True))
+    report = judge_lists(lists, training, shop.heldout(), LIST_LENGTH)
+    return report.withColumnsRenamed({name: f"{name}_at_{LIST_LENGTH}" for name in ("precision", "recall", "ndcg")})

@@ -16,7 +16,6 @@ TIGHT_LIMITS = {
     limits.VECTOR_TILE_ROWS: 60,
     limits.HUB_DEGREE: 10,
     limits.COPIES: 1,
-    limits.FACTOR_SHARD_ROWS: 60,
 }
 
 
@@ -45,14 +44,20 @@ def tight_spark(spark) -> SparkSession:
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

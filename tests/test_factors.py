@@ -1,13 +1,16 @@
 """The factor model and the per-user regression, held against numpy and against held-out ratings."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from nearkin import limits
+from nearkin.evaluation.lists import judge_lists
 from nearkin.functions.vectors import unit_rows
 from nearkin.plans import common_sql, files, files_sql, preparation_sql, recommenders
 from nearkin.recommend.factors import REGULARISATION, FactorModel
+from nearkin.recommend.popular import recommend_popular
 from nearkin.sources.shop import Shop
 from tests.compare import assert_same_rows, frame, rows_of, run_sql
 
@@ -30,16 +33,17 @@ def by_user(triples: list[tuple]) -> dict[int, list[tuple]]:
     return dict(grouped)
 
 
-@pytest.mark.parametrize("session", SESSIONS)
-def test_user_factors_minimise_the_loss_and_survive_a_reload(request, session, odd_shop, tmp_path):
-    spark = request.getfixturevalue(session)
+def test_factors_minimise_the_loss_under_any_limits_and_survive_a_reload(spark, tight_spark, pool, odd_shop, tmp_path):
+    under_tight_limits = pool.submit(recommenders.als_factors, tight_spark, odd_shop)
     table = recommenders.als_factors(spark, odd_shop, str(tmp_path))
     factors = {(side, entity): np.array(vector) for side, entity, vector in rows_of(table)}
     triples = sorted(set(rows_of(run_sql(preparation_sql.TRAINING_ROWS, odd_shop))))
     assert set(factors) == {("user", user) for user, _, _ in triples} | {("item", item) for _, item, _ in triples}
-    for user, rated in by_user(triples).items():
-        best = ridge([factors["item", item] for item, _ in rated], [rating for _, rating in rated], REGULARISATION)
-        assert factors["user", user] == pytest.approx(best, abs=1e-4)
+    for side, entity, vector in rows_of(under_tight_limits.result()):
+        assert vector == pytest.approx(factors[side, entity], abs=1e-9)
+    for item, raters in by_user([(item, user, rating) for user, item, rating in triples]).items():
+        best = ridge([factors["user", user] for user, _ in raters], [rating for _, rating in raters], REGULARISATION)
+        assert factors["item", item] == pytest.approx(best, abs=1e-9)
 
     users, items = (np.array([factors[side, row[at]] for row in triples]) for at, side in enumerate(["user", "item"]))
     ratings = np.array([rating for _, _, rating in triples])
@@ -77,6 +81,7 @@ def test_comparison_scores_every_method_on_the_common_keys(spark, odd_shop):
         expected_rmse = rmse([rating - predictions[user, item] for user, item, rating, _ in common])
         assert report[method][1:] == pytest.approx((len(predictions), len(common), expected_rmse))
     assert report["blend"].n_predicted == report["als_cf"].n_predicted == len({row[:2] for row in common})
+    assert report["als_cf"].rmse <= 1.4 * np.std([rating for _, _, rating, _ in common])
     assert report.pop("blend").rmse <= np.mean([row.rmse for row in report.values()])
 
 
@@ -84,6 +89,7 @@ def test_tuning_marks_and_stores_the_best_model(spark, medium_shop, tmp_path):
     report = sorted(recommenders.als_tuning(spark, medium_shop, str(tmp_path)).collect())
     [best] = [row for row in report if row.is_best]
     assert len(report) == 9 and best.rmse == min(row.rmse for row in report) < best.baseline_rmse
+    assert min(row.rmse for row in report if row.n_factors == 2) < best.baseline_rmse
     for rank in (5, 10):
         assert np.all(np.diff([row.train_rmse for row in report if row.n_factors == rank]) > 0)
     scored = rows_of(FactorModel.load(spark, str(tmp_path)).score(Shop(spark, medium_shop).heldout().distinct()))
@@ -114,18 +120,50 @@ def test_recommendations_are_the_exact_best_unrated_items(spark, random_factors)
     ]
     ratings = frame(spark, "user_id bigint, item_id bigint", rated)
     assert sorted(rows_of(model.recommend(ratings), "user_id", "place", "item_id")) == expected
-    n_raters = Counter(item for _, item in rated)
-    assert min(n_raters[item] for (item,) in rows_of(model.recommend(ratings, min_raters=4), "item_id")) == 4
 
 
-def test_similar_items_are_nearly_the_exact_nearest(random_factors):
-    _, items, model = random_factors
-    cosines = unit_rows(items) @ unit_rows(items).T
+def test_a_single_top_rating_does_not_put_an_item_first(spark):
+    sides = [[(1, [1.0])], [(10, [5.0]), (11, [4.5]), (12, [2.5]), (13, [2.0])]]
+    model = FactorModel(*[frame(spark, "id bigint, vec array<double>", side) for side in sides])
+    ratings = frame(spark, "user_id bigint, item_id bigint", [(2, 10), *((user, 11) for user in range(2, 32))])
+    best = sorted(rows_of(model.shrunk(ratings, prior_raters=10).recommend(ratings, k=2), "place", "item_id", "score"))
+    assert best == [(1, 11, pytest.approx(3.5 + 30 / 40)), (2, 10, pytest.approx(3.5 + 1.5 / 11))]
+
+
+def test_similar_items_are_the_exact_nearest(spark, random_factors):
+    items = np.vstack([random_factors[1], np.zeros(5), 2 * random_factors[1][:99]])
+    session = spark.newSession()
+    session.conf.set(limits.GROUP_VECTORS.setting, 50)
+    table = frame(session, "id bigint, vec array<double>", enumerate(items.tolist()))
+    cosines = (unit_rows(items) @ unit_rows(items).T).round(9)
     np.fill_diagonal(cosines, -1)
-    tenth_best = np.sort(cosines)[:, -10]
-    found = rows_of(model.similar_items(), "item_id", "neighbour_id", "similarity")
-    assert [similarity for _, _, similarity in found] == pytest.approx([cosines[a, b] for a, b, _ in found])
-    assert sum(similarity >= tenth_best[a] - 1e-9 for a, _, similarity in found) >= 0.95 * 10 * len(items)
+    best = np.argsort(-cosines, kind="stable")[:, :10]
+    expected = [(row, at + 1, other) for (row, at), other in np.ndenumerate(best) if cosines[row, other] >= 0.95]
+    found = FactorModel(table, table).similar_items(threshold=0.95)
+    assert sorted(rows_of(found, "item_id", "place", "neighbour_id")) == expected
+
+
+def test_list_measures_and_the_popular_baseline_on_a_worked_example(spark):
+    schema = "user_id bigint, item_id bigint, rating double"
+    training = frame(
+        spark, schema, [(1, 10, 3), (1, 10, 3), (2, 10, 3), (2, 12, 3), (3, 11, 3), (4, 10, 3), (4, 12, 3)]
+    )
+    test = frame(spark, schema, [(1, 11, 4), (1, 11, 1), (1, 98, 5), (1, 99, 5), (2, 99, 5), (3, 10, 3.5), (9, 10, 5)])
+    popular = recommend_popular(training, k=2)
+    assert sorted(rows_of(popular)) == [(1, 1, 12), (1, 2, 11), (2, 1, 11), (3, 1, 10), (3, 2, 12), (4, 1, 11)]
+    second = 1 / np.log2(3)
+    assert rows_of(judge_lists({"popular": popular, "silent": popular.limit(0)}, training, test, k=2)) == [
+        pytest.approx(("popular", 4, 3, 2, 1, 1 / 2 / 2, 1 / 3 / 2, second / (1 + second) / 2)),
+        ("silent", 0, 0, 2, 0, 0, 0, 0),
+    ]
+
+
+def test_all_recommenders_are_judged_on_the_same_users(spark, odd_shop):
+    report = {row.method: row for row in recommenders.evaluate_top_ten_lists(spark, odd_shop).collect()}
+    assert len({row.n_judged for row in report.values()}) == 1
+    assert report["als"].n_served == report["popular"].n_served >= report["user_cf"].n_served > 0
+    assert all(row.precision_at_10 == pytest.approx(row.n_hits / 10 / row.n_judged) for row in report.values())
+    assert report["item_cf"].n_hits > 0 and 0 < report["popular"].ndcg_at_10 < 1
 
 
 def test_factor_queries_on_odd_rows_give_ranked_lists(spark, odd_shop):
@@ -167,6 +205,7 @@ def test_folding_in_users_matches_plain_ridge_regression(request, session, odd_s
         (recommenders.als_recommendations, 0),
         (recommenders.als_similar_items, 0),
         (recommenders.fold_in_users, 0),
+        (recommenders.evaluate_top_ten_lists, 4),
     ],
 )
 def test_no_ratings_give_empty_models(spark, empty_shop, query, n_rows):
