@@ -1,8 +1,12 @@
 """Item-based collaborative filtering: a weighted mean of the user's own ratings of similar items.
 
 Two items with a common rater have a weight: the Pearson correlation of their ratings if their
-audiences pass a Jaccard gate, and 0 otherwise. Only the few weights that are not 0 are kept. Zero
-weights add nothing, but take places ahead of negative ones; they are looked up where that matters.
+audiences pass a Jaccard gate, and 0 otherwise. No table of all weights is kept: those that are not 0
+are found through an index, for the requested items only. Zero weights add nothing, but take places ahead
+of negative ones; they are looked up where that matters.
+
+Items that the same users rated in the same way, such as those of a bundle, are *twins*: they have the
+same weight to any item. Ties go to the lower id, so only the first few twins can be anybody's neighbours.
 """
 
 from dataclasses import dataclass
@@ -17,9 +21,9 @@ from nearkin.operators.groups import GroupSizes
 from nearkin.operators.joins import lookup, tiled_join, tiled_self_join
 from nearkin.operators.pairs import PAIR, symmetric
 from nearkin.operators.ranking import top_k
-from nearkin.operators.ratings import KEY, TRIPLE, distinct_keys
-from nearkin.operators.set_join import similar_sets
-from nearkin.operators.sets import Sets, audiences
+from nearkin.operators.ratings import KEY, TRIPLE, distinct_keys, has_key
+from nearkin.operators.set_join import prefix_meetings, prefixes, similar_sets
+from nearkin.operators.sets import FINGERPRINT, MOST_IN_COMMON, SIZED_PAIR, Sets, audiences, bitmap, fingerprint
 from nearkin.sources.versions import current_version, new_version
 from nearkin.workspace import concurrently, materialize, spread
 
@@ -34,32 +38,48 @@ ITEM_PAIR = ["item_id", "neighbour_item"]
 OWN_CELL = ["user_id", "neighbour_item"]
 
 
-def rater_sets(training: DataFrame) -> Sets:
-    """The raters of each item, each with the count ``n``, ``mean`` and ``variance`` of their ratings of it."""
-    cells = training.groupBy(F.col("item_id").alias("id"), F.col("user_id").alias("member")).agg(
-        F.count("*").alias("n"),
+def rater_sets(training: DataFrame, gate_ratings: DataFrame | None = None) -> Sets:
+    """The raters of each item, each with the count ``n``, ``mean`` and ``variance`` of their training ratings of it.
+
+    Raters who occur only in ``gate_ratings`` are members too, with no ratings.
+    """
+    rows = training.select(*TRIPLE)
+    if gate_ratings is not None:
+        rows = rows.union(gate_ratings.where(has_key()).select(*KEY, F.lit(None)))
+    cells = rows.groupBy(F.col("item_id").alias("id"), F.col("user_id").alias("member")).agg(
+        F.count("rating").alias("n"),
         F.when(F.min("rating") == F.max("rating"), F.min("rating")).otherwise(F.avg("rating")).alias("mean"),
         F.var_pop("rating").alias("variance"),
     )
-    return Sets(materialize(cells))
+    return _described(materialize(cells))
+
+
+def _described(cells: DataFrame) -> Sets:
+    """Sets whose summaries have the ``mean_rating``, if any, and a fingerprint that is equal for twins."""
+    mean_rating = F.expr("try_divide(sum(n * mean), sum(n)) AS mean_rating")
+    summaries = cells.groupBy("id").agg(
+        F.count("*").alias("size"), bitmap(), *fingerprint("member", "n", "mean", "variance"), mean_rating
+    )
+    return Sets(cells, materialize(summaries))
 
 
-def _moments(shared: DataFrame) -> DataFrame:
-    """Summarise the common raters of each item pair. Every combination of repeated ratings counts."""
-    sums = ["count(*) AS n_users", "sum(n_a * n_b) AS n", "sum(n_a * n_b * mean_a * mean_b) AS products"]
+def _moments(shared: DataFrame, pair: list[str]) -> DataFrame:
+    """Summarise the common raters of each co-rated item pair. Every combination of repeated ratings counts."""
+    sums = ["count(*) AS n_common", "sum(n_a * n_b) AS n", "sum(n_a * n_b * mean_a * mean_b) AS products"]
     for side in "ab":
+        mean, variance = (f"if(n_a * n_b > 0, {name}_{side}, NULL)" for name in ("mean", "variance"))
         sums += [
             f"sum(n_a * n_b * mean_{side}) AS sum_{side}",
             f"sum(n_a * n_b * (mean_{side} * mean_{side} + variance_{side})) AS squares_{side}",
-            f"min(mean_{side}) < max(mean_{side}) OR max(variance_{side}) > 0 AS varies_{side}",
+            f"min({mean}) < max({mean}) OR max({variance}) > 0 AS varies_{side}",
         ]
     scatter = "greatest(n * squares_a - sum_a * sum_a, 0) * greatest(n * squares_b - sum_b * sum_b, 0)"
     pearson = ratio_or_zero(
         F.expr("n * products - sum_a * sum_b"), F.expr(f"if(varies_a AND varies_b, sqrt({scatter}), 0)")
     )
-    summed = shared.groupBy(*PAIR).agg(*map(F.expr, sums)).withColumn("pearson", denoised(pearson))
+    summed = shared.groupBy(*pair).agg(*map(F.expr, sums)).where("n > 0").withColumn("pearson", denoised(pearson))
     return summed.selectExpr(
-        *PAIR, "n_users", "n AS n_observations", "sum_a / n AS mean_a", "sum_b / n AS mean_b", "pearson"
+        *pair, "n_common", "n AS n_observations", "sum_a / n AS mean_a", "sum_b / n AS mean_b", "pearson"
     )
 
 
@@ -68,17 +88,23 @@ def corated_pairs(raters: Sets) -> DataFrame:
 
     The result itself grows with the square of the busiest user's items; predictions do not need it.
     """
-    return _moments(tiled_self_join(raters.members, "member", "id"))
+    return _moments(tiled_self_join(raters.members, "member", "id"), PAIR).withColumnRenamed("n_common", "n_users")
+
+
+def correlations(raters: Sets, pairs: DataFrame, worthwhile: Column | str = "true") -> DataFrame:
+    """``pearson``, ``n_common`` and both sizes of the co-rated ``pairs``, in both directions, as ``ITEM_PAIR``."""
+    moments = _moments(raters.shared_members(pairs, worthwhile), SIZED_PAIR).select(*SIZED_PAIR, "n_common", "pearson")
+    return symmetric(moments).withColumnsRenamed(dict(zip(PAIR, ITEM_PAIR, strict=True)))
 
 
-def correlations(raters: Sets, pairs: DataFrame) -> DataFrame:
-    """``pearson`` of those ``pairs`` that have a common rater, in both directions."""
-    return symmetric(_moments(raters.shared_members(pairs)).select(*PAIR, "pearson"))
+def gated(gate: float) -> Column:
+    """The weight of a row of ``correlations``."""
+    return F.when(JACCARD.reaches(gate), F.col("pearson")).otherwise(0.0).alias("weight")
 
 
-def passing_pairs(gate_ratings: DataFrame, gate: float) -> DataFrame:
-    """The pairs that pass the gate and can have a weight other than 0, which takes two common raters."""
-    return similar_sets(audiences(gate_ratings), JACCARD, gate, min_common=2)
+def first_twins(raters: Sets, count: int) -> DataFrame:
+    """The ``id`` of every item that has fewer than ``count`` twins with a lower id."""
+    return top_k(raters.summaries, FINGERPRINT, ["id"], count).select("id")
 
 
 def gated_weights(training: DataFrame, gate_ratings: DataFrame, gate: float = GATE) -> DataFrame:
@@ -112,7 +138,8 @@ def own_ratings(training: DataFrame, k: int) -> DataFrame:
 class CoRatings:
     """The training ratings in the forms that neighbours are looked up in.
 
-    ``raters`` is the result of ``rater_sets``, and ``own`` that of ``own_ratings`` for ``k`` neighbours.
+    ``raters`` is the result of ``rater_sets``. ``own`` has the ``own_ratings`` for ``k`` neighbours, less
+    those of twins that come too late to be taken.
     """
 
     def __init__(self, raters: Sets, own: DataFrame, k: int):
@@ -120,43 +147,45 @@ class CoRatings:
         self.own = own
         self.k = k
         self.activity = GroupSizes.count(own, "user_id")
-        self.rated = raters.members.select("member", "id").toDF(*KEY)
+        self.rated = raters.members.where("n > 0").select("member", "id").toDF(*KEY)
 
     @classmethod
-    def of(cls, training: DataFrame, k: int) -> "CoRatings":
-        return cls(*concurrently(lambda: rater_sets(training), lambda: materialize(own_ratings(training, k))), k)
+    def of(cls, training: DataFrame, raters: Sets, k: int) -> "CoRatings":
+        # One of the first twins may be the requested item itself.
+        takeable = lookup(training, first_twins(raters, k + 1).toDF("item_id"), "item_id", "left_semi")
+        return cls(raters, materialize(own_ratings(takeable, k)), k)
 
     def own_items(self, keys: DataFrame) -> DataFrame:
-        """For each of the distinct ``keys``, the user's ratings of other items that share a rater with its item.
+        """For each distinct key, the user's ``own`` ratings of other items that share a rater with its item.
 
-        Columns: ``user_id``, ``item_id``, ``neighbour_item``, ``pearson``, ``rating``.
+        Columns: ``user_id``, ``rating`` and those of ``correlations``.
         """
         candidates = self._candidates(keys).where("item_id <> neighbour_item")
-        pearson = correlations(self.raters, candidates.select(*ITEM_PAIR).toDF(*PAIR))
-        return lookup(lookup(candidates, pearson.toDF(*ITEM_PAIR, "pearson"), ITEM_PAIR), self.own, OWN_CELL)
+        return lookup(candidates, correlations(self.raters, candidates.select(*ITEM_PAIR).toDF(*PAIR)), ITEM_PAIR)
 
     def _candidates(self, keys: DataFrame) -> DataFrame:
-        """Candidate neighbours of each key, reached from its user or from its item, whichever is shorter.
+        """Each key with candidate ``own`` ratings, reached from its user or from its item, whichever is shorter.
 
         From the user, that is all their items. A user with very many is better served from the item: its
         raters' other items, of which the user has rated some.
         """
-        own = self.rated.toDF(*OWN_CELL)
         limit = limits.HUB_DEGREE.of(keys)
         if self.activity.largest <= limit:
-            return lookup(spread(keys, *KEY), own, "user_id")
+            return lookup(spread(keys, *KEY), self.own, "user_id")
 
         reach = self.activity.attach(self.rated).groupBy("item_id").agg(F.sum("size").alias("reach"))
         routed = materialize(lookup(self.activity.attach(keys), reach, "item_id"))
         is_far = F.expr(f"size > {limit} AND reach < size")
 
         def from_user() -> DataFrame:
-            return tiled_join(routed.where(~is_far).select(*KEY), own, "user_id")
+            return tiled_join(routed.where(~is_far).select(*KEY), self.own, "user_id")
 
         def from_item() -> DataFrame:
-            co_raters = lookup(routed.where(is_far).select(*KEY), self.rated.toDF("rater", "item_id"), "item_id")
-            reached = tiled_join(co_raters, own.toDF("rater", "neighbour_item"), "rater").drop("rater").distinct()
-            return lookup(reached, own, OWN_CELL, "left_semi")
+            co_raters = tiled_join(routed.where(is_far).select(*KEY), self.rated.toDF("rater", "item_id"), "item_id")
+            reached = tiled_join(
+                materialize(co_raters), self.own.selectExpr("user_id AS rater", "neighbour_item"), "rater"
+            )
+            return lookup(reached.drop("rater").distinct(), self.own, OWN_CELL)
 
         near, far = concurrently(from_user, from_item)
         return materialize(near.unionByName(far))
@@ -164,34 +193,39 @@ class CoRatings:
 
 @dataclass(frozen=True)
 class ItemModel:
-    """The training ``ratings`` and the ``weights`` other than 0, in both directions."""
+    """The training ``ratings``, and an ``index`` of the audiences that finds the pairs that pass the ``gate``."""
 
     ratings: CoRatings
-    weights: DataFrame
+    index: DataFrame
+    gate: float
 
     @classmethod
     def fit(
         cls, training: DataFrame, gate_ratings: DataFrame | None = None, gate: float = GATE, k: int = N_NEIGHBOURS
     ) -> "ItemModel":
         """Fit for ``k`` neighbours. The gate looks at training, or at its superset ``gate_ratings``."""
-        gate_ratings = training if gate_ratings is None else gate_ratings
-        ratings, similar = concurrently(lambda: CoRatings.of(training, k), lambda: passing_pairs(gate_ratings, gate))
-        weights = correlations(ratings.raters, similar).where("pearson <> 0")
-        return cls(ratings, materialize(weights.toDF(*ITEM_PAIR, "weight")))
+        raters = rater_sets(training, gate_ratings)
+        # A weight other than 0 takes two common raters.
+        ratings, index = concurrently(
+            lambda: CoRatings.of(training, raters, k), lambda: prefixes(raters, JACCARD, gate, 2)
+        )
+        return cls(ratings, index, gate)
 
     def save(self, folder: str) -> None:
         """Make this the current model in ``folder``."""
-        spark = self.weights.sparkSession
-        with new_version(spark, folder) as path:
+        with new_version(self.index.sparkSession, folder) as path:
             self.ratings.raters.members.write.parquet(f"{path}/raters")
-            self.ratings.own.withMetadata("rating", {"k": self.ratings.k}).write.parquet(f"{path}/own")
-            self.weights.write.parquet(f"{path}/weights")
+            self.ratings.own.withMetadata(
+                "rating", {"k": self.ratings.k, "gate": self.gate}
+            ).write.parquet(f"{path}/own")
+            self.index.write.parquet(f"{path}/index")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ItemModel":
         path = current_version(spark, folder)
-        raters, own, weights = (spark.read.parquet(f"{path}/{name}") for name in ("raters", "own", "weights"))
-        return cls(CoRatings(Sets(raters), own, own.schema["rating"].metadata["k"]), weights)
+        raters, own, index = (spark.read.parquet(f"{path}/{name}") for name in ("raters", "own", "index"))
+        settings = own.schema["rating"].metadata
+        return cls(CoRatings(_described(raters), own, settings["k"]), index, settings["gate"])
 
     def neighbours(self, requests: DataFrame) -> DataFrame:
         """The first own ratings with a weight, zeros included, of each requested key.
@@ -205,9 +239,10 @@ class ItemModel:
 
         Where they give none, ``is_fallback`` is true and it is ``fallback``, or the item's mean if that is None.
         """
-        keys = distinct_keys(requests)
-        first = materialize(top_k(self._weighted(keys), KEY, neighbour_order(), self.ratings.k))
-        zeros = self._count_zeros(materialize(first.where("weight < 0").select(*KEY).distinct()))
+        keys = materialize(distinct_keys(requests))
+        weighted = materialize(self._weighted(keys))
+        first = top_k(weighted, KEY, neighbour_order(), self.ratings.k)
+        zeros = self._count_zeros(materialize(first.where("weight < 0").select(*KEY).distinct()), weighted)
         # Zero weights rank ahead of negative ones and push them out of the neighbourhood.
         taken = first.join(zeros, KEY, "left").where(f"weight > 0 OR place + n_zeros <= {self.ratings.k}")
         return self._with_fallback(keys, taken.groupBy(*KEY).agg(weighted_mean().alias("prediction")), fallback)
@@ -218,7 +253,7 @@ class ItemModel:
         The one prediction goes to the item of the last neighbour taken. This exists to reproduce
         outputs that were made that way; ``predict`` is the one to use otherwise.
         """
-        keys = distinct_keys(requests)
+        keys = materialize(distinct_keys(requests))
         informed_users = self._weighted(keys).select("user_id").distinct()
         pooled = (
             self._neighbours(materialize(lookup(keys, informed_users, "user_id")), per=["user_id"])
@@ -229,7 +264,9 @@ class ItemModel:
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each user's ``k`` unrated items with the highest ``prediction`` from positive weights."""
-        reached = tiled_join(self.ratings.own, self.weights.where(F.col("weight") > NOISE), "neighbour_item")
+        # Twins get equal predictions, so only the first of them can enter a list.
+        weights = self._weights(first_twins(self.ratings.raters, k)).where(F.col("weight") > NOISE)
+        reached = tiled_join(self.ratings.own, weights, "neighbour_item")
         unrated = lookup(reached, self.ratings.rated, KEY, "left_anti")
         taken = top_k(unrated, KEY, neighbour_order(), self.ratings.k)
         predicted = taken.groupBy(*KEY).agg(F.expr("sum(weight * rating) / sum(weight) AS prediction"))
@@ -238,29 +275,38 @@ class ItemModel:
 
     def _with_fallback(self, keys: DataFrame, predictions: DataFrame, fallback: float | None) -> DataFrame:
         """The ``keys`` of known items, each with its prediction or else the substitute for it."""
-        if fallback is None:
-            substitutes = self.ratings.raters.members.groupBy("id").agg(F.expr("sum(n * mean) / sum(n)"))
-        else:
-            substitutes = self.ratings.raters.sizes.table.select("id", F.lit(fallback))
+        items = self.ratings.raters.summaries.where("mean_rating IS NOT NULL")
+        substitutes = items.select("id", "mean_rating" if fallback is None else F.lit(fallback))
         known = lookup(keys, substitutes.toDF("item_id", "substitute"), "item_id")
         return known.join(predictions, KEY, "left").selectExpr(
             *KEY, "coalesce(prediction, substitute) AS prediction", "prediction IS NULL AS is_fallback"
         )
 
     def _neighbours(self, keys: DataFrame, per: list[str]) -> DataFrame:
-        weighted = lookup(self.ratings.own_items(keys), self.weights, ITEM_PAIR, "left").fillna({"weight": 0.0})
+        weighted = self.ratings.own_items(keys).select("*", gated(self.gate))
         first = top_k(weighted, per, neighbour_order(), self.ratings.k)
         return first.select(*KEY, "place", "neighbour_item", "rating", "weight")
 
+    def _weights(self, items: DataFrame) -> DataFrame:
+        """A stored table of weights other than 0: all between ``items`` and possible neighbours, and maybe more."""
+        roles = items.selectExpr("id", "true AS is_asked").union(self.ratings.own.selectExpr("neighbour_item", "false"))
+        entries = materialize(lookup(self.index, roles.distinct(), "id"))
+        sides = entries.where("is_asked"), entries.where("NOT is_asked")
+        meetings = prefix_meetings(*sides, JACCARD, self.gate).where("id_a <> id_b")
+        found = correlations(self.ratings.raters, meetings, JACCARD.reaches(self.gate, MOST_IN_COMMON))
+        return materialize(found.select(*ITEM_PAIR, gated(self.gate)).where("weight <> 0"))
+
     def _weighted(self, keys: DataFrame) -> DataFrame:
-        """Each key with its user's own ratings whose weight to its item is not 0."""
-        return lookup(lookup(keys, self.weights, "item_id"), self.ratings.own, OWN_CELL)
+        """Each of the stored ``keys`` with its user's own ratings whose weight to its item is not 0."""
+        weights = self._weights(keys.selectExpr("item_id AS id"))
+        return lookup(tiled_join(keys, weights, "item_id"), self.ratings.own, OWN_CELL)
 
-    def _count_zeros(self, keys: DataFrame) -> DataFrame:
-        """``n_zeros`` per key: its user's own ratings of co-rated items, less those with another weight."""
-        of_key = keys.join(self.ratings.own.toDF(*TRIPLE), KEY).groupBy(*KEY).count()
+    def _count_zeros(self, keys: DataFrame, weighted: DataFrame) -> DataFrame:
+        """``n_zeros`` of the ``keys``: their user's own ratings of co-rated items, less the ``weighted`` ones."""
+        ratings = self.ratings
         # A user who has rated the requested item is a common rater of it and of all their other items.
-        through_self = self.ratings.activity.attach(of_key).selectExpr(*KEY, "size - count AS n")
-        through_others = self.ratings.own_items(keys.join(self.ratings.rated, KEY, "left_anti")).selectExpr(*KEY, "1")
-        counts = through_self.union(through_others).union(self._weighted(keys).selectExpr(*KEY, "-1"))
+        through_self = ratings.activity.attach(keys.join(ratings.rated, KEY)).selectExpr(*KEY, "size AS n")
+        of_the_item = keys.join(ratings.own.toDF(*TRIPLE), KEY).selectExpr(*KEY, "-1")
+        through_others = ratings.own_items(keys.join(ratings.rated, KEY, "left_anti")).selectExpr(*KEY, "1")
+        counts = through_self.union(of_the_item).union(through_others).union(weighted.selectExpr(*KEY, "-1"))
         return counts.groupBy(*KEY).agg(F.sum("n").alias("n_zeros"))

@@ -94,3 +94,25 @@ def test_a_user_who_rated_most_items_does_not_make_item_neighbours_quadratic(spa
     requests = spark.range(60_000).selectExpr("-1L AS user_id", "2 * id + 1 AS item_id")
     found = ItemModel.fit(others.union(busy)).neighbours(requests)
     assert rows_of(found.groupBy(F.expr("item_id - neighbour_item")).count()) == [(1, 60_000)]
+
+
+@pytest.mark.parametrize("with_own_raters", [False, True])
+def test_two_users_who_rate_everything_do_not_make_item_prediction_quadratic(spark, with_own_raters):
+    """All 100,000 items pass the gate with each other, and half of them agree fully with any given one."""
+    raters = "stack(3, -1L, 3d, -2L, 2d + 2 * (id % 2), id, 3d) AS (user_id, rating)"
+    ratings = spark.range(100_000).selectExpr("id AS item_id", raters).where(f"user_id < 0 OR {with_own_raters}")
+    training = ratings.unionByName(ratings_of(spark, {-3: {77_776: 5, 77_777: 1}}))
+    found = ItemModel.fit(training, gate=0.4).predict(frame(spark, KEYS, [(-3, 10), (-3, 99_999), (-2, 50_000)]))
+    assert predictions_of(found) == pytest.approx({(-3, 10): 2, (-3, 99_999): -2, (-2, 50_000): 2})
+
+
+def test_a_bundle_of_twins_is_ranked_like_separate_items(spark):
+    table = {user: {item: stars for item in range(100, 130)} for user, stars in enumerate([1, 3, 5])}
+    table = {user: row | {7: 6 - row[100], 8: row[100]} for user, row in table.items()}
+    table |= {3: {item: 2 for item in range(100, 130)}, 4: {8: 4}}
+    model = ItemModel.fit(ratings_of(spark, table), k=3)
+    requests = frame(spark, KEYS, [(3, 7), (3, 101), (3, 129)])
+    neighbours = sorted(rows_of(model.neighbours(requests), "item_id", "neighbour_item"))
+    assert [item for _, item in neighbours] == [100, 101, 102, 100, 102, 103, 100, 101, 102]
+    assert predictions_of(model.predict(requests)) == pytest.approx({(3, 7): -2, (3, 101): 2, (3, 129): 2})
+    assert sorted(rows_of(model.recommend(2), "user_id", "item_id")) == [(3, 8), (4, 100), (4, 101)]
