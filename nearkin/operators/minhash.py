@@ -1,4 +1,4 @@
-"""MinHash signatures of sets with integer members, and the banded index over them."""
+"""MinHash signatures of sets, and the banded index over them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from nearkin import limits
 from nearkin.functions.arrays import list_bounds, to_lists, to_matrix
@@ -15,7 +16,7 @@ from nearkin.functions.overlap import JACCARD
 from nearkin.operators.joins import for_each, lookup_both, tiled_self_join
 from nearkin.operators.pairs import PAIR, expand_unordered
 from nearkin.operators.set_join import compare_once, verify_pairs
-from nearkin.operators.sets import Sets
+from nearkin.operators.sets import FINGERPRINT, Sets
 from nearkin.workspace import materialize, spread
 
 PRIME = 2**31 - 1
@@ -53,8 +54,11 @@ class HashFamily:
 
 
 def signatures(sets: Sets, family: HashFamily) -> DataFrame:
-    """``id``, ``size`` and ``signature`` of every set."""
-    folded = sets.sizes.fold(sets.members, F.col("member"), limits.GROUP_ROWS.of(sets.members), family.minima, F.min)
+    """``id``, ``size`` and ``signature`` of every set. Members that are no integers are hashed to integers first."""
+    member = F.col("member") if isinstance(
+        sets.members.schema["member"].dataType, IntegralType
+    ) else F.xxhash64("member")
+    folded = sets.sizes.fold(sets.members, member, limits.GROUP_ROWS.of(sets.members), family.minima, F.min)
     return folded.withColumnRenamed("result", "signature")
 
 
@@ -73,39 +77,45 @@ def bucket_sizes(index: DataFrame) -> DataFrame:
     return buckets.groupBy("band", "bucket_size").agg(F.count("*").alias("n_buckets"))
 
 
-def _collisions(sketches: DataFrame, n_hashes: int, band_rows: Sequence[int]) -> DataFrame:
+def _collisions(sketches: DataFrame, n_hashes: int, band_rows: int) -> DataFrame:
     """One row per pair and common bucket. Buckets are joined on by a 64-bit hash, so callers verify the pairs."""
-    indexes = [band_index(sketches, n_hashes, rows) for rows in band_rows]
-    index = reduce(DataFrame.union, [each.selectExpr("xxhash64(band, bucket) AS bucket", "id") for each in indexes])
+    index = band_index(sketches, n_hashes, band_rows).selectExpr("xxhash64(band, bucket) AS bucket", "id")
     return tiled_self_join(index, "bucket", "id").select(*PAIR)
 
 
-def equal_bands(sketches: DataFrame, n_hashes: int, band_rows: Sequence[int]) -> DataFrame:
-    """The pairs of stored ``sketches`` that agree in a whole band of one of the lengths ``band_rows``.
+def colliding_layouts(sketches: DataFrame, n_hashes: int, band_rows: Sequence[int]) -> DataFrame:
+    """The pairs that agree in a whole band of any of the lengths ``band_rows``, a bit of ``layouts`` for each.
 
-    ``n_bands`` counts their equal bands for each length, and ``n_equal`` their equal hashes.
+    Buckets are joined on by 128-bit fingerprints, so that no signature has to follow the pairs.
     """
+    prints = [F.xxhash64(F.lit(name), "band", "bucket").alias(name) for name in FINGERPRINT]
+    indexes = [
+        band_index(sketches, n_hashes, rows).select(F.lit(1 << slot).alias("layout"), *prints, "id")
+        for slot, rows in enumerate(band_rows)
+    ]
+    met = tiled_self_join(reduce(DataFrame.union, indexes), ["layout", *FINGERPRINT], "id")
+    return met.groupBy(*PAIR).agg(F.bit_or("layout").alias("layouts"))
+
+
+def _equal_bands(sketches: DataFrame, n_hashes: int, band_rows: int) -> DataFrame:
+    """The pairs that agree in ``n_bands`` whole bands, with their share of equal hashes as ``estimate``."""
 
     @F.arrow_udf("array<int>")
     def count_equal(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         equal = to_matrix(lefts) == to_matrix(rights)
-        counts = [equal.reshape(len(equal), -1, rows).all(axis=2).sum(axis=1) for rows in (1, *band_rows)]
+        counts = [equal.reshape(len(equal), -1, rows).all(axis=2).sum(axis=1) for rows in (band_rows, 1)]
         return to_lists(np.stack(counts, axis=1).astype(np.int32))
 
-    # A band of 2r - 1 hashes or more always covers a band of r, so it needs no index of its own.
-    indexed = [rows for rows in band_rows if rows == min(band_rows) or rows < 2 * min(band_rows) - 1]
-    colliding = spread(_collisions(sketches, n_hashes, indexed), *PAIR).distinct()
+    colliding = spread(_collisions(sketches, n_hashes, band_rows), *PAIR).distinct()
     pairs = lookup_both(colliding, sketches.select("id", "signature"))
     counted = pairs.select(*PAIR, count_equal.asNondeterministic()("signature_a", "signature_b").alias("counts"))
-    counted = counted.selectExpr(*PAIR, f"slice(counts, 2, {len(band_rows)}) AS n_bands", "counts[0] AS n_equal")
-    return counted.where(F.array_max("n_bands") > 0)
+    return counted.selectExpr(*PAIR, "counts[0] AS n_bands", f"counts[1] / {n_hashes} AS estimate").where("n_bands > 0")
 
 
 def candidate_pairs(sets: Sets, family: HashFamily, band_rows: int) -> DataFrame:
     """Pairs that agree in a whole band, with their ``n_bands`` and the ``estimate`` of their Jaccard similarity."""
     sketches = materialize(signatures(sets.leaders() if sets.has_many_copies else sets, family))
-    pairs = equal_bands(sketches, len(family), [band_rows])
-    pairs = pairs.selectExpr(*PAIR, "n_bands[0] AS n_bands", f"n_equal / {len(family)} AS estimate")
+    pairs = _equal_bands(sketches, len(family), band_rows)
     if not sets.has_many_copies:
         return pairs
     copied = sets.copy_counts().where("n_copies > 1")
@@ -120,7 +130,7 @@ def minhash_join(sets: Sets, family: HashFamily, band_rows: int = 3, threshold:
     """
 
     def join(distinct: Sets) -> DataFrame:
-        candidates = _collisions(materialize(signatures(distinct, family)), len(family), [band_rows])
+        candidates = _collisions(materialize(signatures(distinct, family)), len(family), band_rows)
         return verify_pairs(distinct, candidates, JACCARD, threshold)
 
     return compare_once(sets, join).withColumn("similarity", JACCARD.value())

@@ -14,6 +14,7 @@ from nearkin.operators import signatures, vector_join
 from nearkin.operators.block_join import block_join, block_nearest, vector_blocks
 from nearkin.operators.bucket_join import bucket_join
 from nearkin.operators.cap_search import CapSearch
+from nearkin.operators.dot_search import largest_dot_products
 from nearkin.operators.pairs import PAIR
 from nearkin.operators.signatures import SignedVectors
 from nearkin.plans.common import AS_ITEM_PAIR, AS_QUERY_MATCH, LIST_LENGTH, SEED, THRESHOLD, output_or_scratch
@@ -65,7 +66,10 @@ def custom_similarity_join(
 def dot_product_search(spark: SparkSession, data_dir: str, measure: VectorMeasure = DOT_PRODUCT) -> DataFrame:
     """Each query's ten best catalog items under the caller's measure, by default the dot product."""
     shop = Shop(spark, data_dir)
-    best = vector_join.nearest(shop.queries(), shop.catalog(), LIST_LENGTH, measure=measure)
+    if measure is DOT_PRODUCT:
+        best = largest_dot_products(shop.queries(), shop.catalog(), LIST_LENGTH)
+    else:
+        best = vector_join.nearest(shop.queries(), shop.catalog(), LIST_LENGTH, measure=measure)
     similarity = rounded(F.col("similarity")).alias("similarity")
     return best.select("id_a", "place", "id_b", similarity).withColumnsRenamed(AS_QUERY_MATCH)
 
@@ -80,10 +84,9 @@ def approximate_query_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's ten most similar words, earlier or later, and the number of all its neighbours."""
     entries = _word_entries(spark, data_dir)
-    vectors = word_vectors(entries)
-    lists = word_lists(entries, vector_join.nearest(vectors, vectors, LIST_LENGTH, THRESHOLD, id_rule=np.not_equal))
-    counts = vector_join.neighbour_counts(vectors, THRESHOLD).withColumnRenamed("id", "line_id")
-    return lists.join(counts, "line_id").select("line_id", "word", "n_neighbours", "similar_words", "best_similarity")
+    best, counts = vector_join.neighbourhoods(word_vectors(entries), LIST_LENGTH, THRESHOLD)
+    counted = word_lists(entries, best).join(counts.withColumnRenamed("id", "line_id"), "line_id")
+    return counted.select("line_id", "word", "n_neighbours", "similar_words", "best_similarity")
 
 
 def block_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +97,13 @@ def block_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_lists(entries, best).drop("best_similarity")
 
 
+def tune_block_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work and pairs found of the words' block join by signature length, block size and permutations."""
+    shop, vectors = Shop(spark, data_dir), word_vectors(_word_entries(spark, data_dir))
+    settings = {"bit_counts": (20, 100, 500), "block_sizes": (50, 200, 800), "counts": (10, 20), "threshold": THRESHOLD}
+    return hashing.block_grid(vectors, shop.hyperplanes(), shop.bit_permutations(), **settings)
+
+
 def word_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster words along chains of embeddings with cosine of 0.7 or more."""
     entries = _word_entries(spark, data_dir)

@@ -98,6 +98,33 @@ counts AS (
     GROUP BY n_permutations)
 SELECT *, n_hits / nullif(n_true, 0) AS pair_recall FROM counts"""
 
+BLOCK_SETTINGS = f"""
+WITH {common.WORD_VECTORS}, {common.sign_bits('words')}, {common.cosine_matches('words', 'words')},
+settings AS (
+    SELECT * FROM unnest([20, 100, 500]) a(n_bits), unnest([50, 200, 800]) b(block_size),
+                  unnest([10, 20]) c(n_permutations)),
+ranked AS (
+    SELECT n_bits, perm_no, id, row_number() OVER (PARTITION BY n_bits, perm_no ORDER BY list_transform(
+        range(20), lambda p: substr(bits, (list_position(targets, p) - 1) * (n_bits // 20) + 1, n_bits // 20)), id
+    ) - 1 AS place
+    FROM words_bits, bit_permutations, unnest([20, 100, 500]) lengths(n_bits)),
+blocks AS (
+    SELECT settings.*, perm_no, id, place // block_size AS block_no
+    FROM settings JOIN ranked USING (n_bits) WHERE perm_no < n_permutations),
+work AS (
+    SELECT n_bits, block_size, n_permutations, sum(n * (n - 1) // 2) AS n_comparisons
+    FROM (SELECT * EXCLUDE (id), count(*) AS n FROM blocks GROUP BY ALL) GROUP BY ALL),
+ranked_pairs AS MATERIALIZED (
+    SELECT a.n_bits, a.perm_no, id_a, id_b, a.place AS place_a, b.place AS place_b
+    FROM matches JOIN ranked a ON a.id = id_a
+    JOIN ranked b ON b.id = id_b AND b.n_bits = a.n_bits AND b.perm_no = a.perm_no WHERE id_a < id_b),
+found AS (
+    SELECT settings.*, count(DISTINCT (id_a, id_b)) AS n_found FROM settings JOIN ranked_pairs USING (n_bits)
+    WHERE perm_no < n_permutations AND place_a // block_size = place_b // block_size GROUP BY ALL)
+SELECT n_bits, block_size, n_permutations, (SELECT count(DISTINCT bits[:n_bits]) FROM words_bits) AS n_signatures,
+       coalesce(n_comparisons, 0)::BIGINT AS n_comparisons, coalesce(n_found, 0) AS n_found
+FROM settings NATURAL LEFT JOIN work NATURAL LEFT JOIN found"""
+
 _COLLISIONS = """
 slices AS (SELECT * FROM unnest([12, 16, 20]) lengths(n_bits), range(25) numbers(table_no)),
 query_keys AS (SELECT id AS id_a, slices.*, substr(bits, 20 * table_no + 1, n_bits) AS word FROM queries_bits, slices),
