@@ -6,15 +6,16 @@ Batches carry ascending numbers. After a stop, hand in the unfinished batch agai
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearkin import limits
 from nearkin.functions.overlap import JACCARD
-from nearkin.operators.joins import matching_rows, unseen_rows
-from nearkin.operators.pairs import symmetric
+from nearkin.operators.joins import lookup, lookup_both, matching_rows, unseen_rows
+from nearkin.operators.pairs import PAIR, symmetric
 from nearkin.operators.ratings import KEY, distinct_keys, is_valid, latest_ratings
 from nearkin.operators.set_join import similar_sets
-from nearkin.operators.sets import Sets
+from nearkin.operators.sets import MOST_IN_COMMON, Sets, bitmap
 from nearkin.sources.shop import RATING_SCHEMA
 from nearkin.sources.stored_tables import IS_DELETED, AppendTable, KeyedTable
-from nearkin.workspace import materialize
+from nearkin.workspace import concurrently, materialize
 
 ITEM_PAIR = ["item_a", "item_b"]
 
@@ -36,11 +37,17 @@ class LatestRatings:
 
 
 class SimilarProducts:
-    """The item ``pairs`` whose audiences reach a Jaccard threshold, and the ``cells`` they are computed from."""
+    """The item ``pairs`` whose audiences reach a Jaccard threshold.
+
+    The cells that they come from are stored twice, to be looked up by user (``histories``) and by item
+    (``audiences``). An ``index`` of each audience's size and bitmap keeps most items out of a refresh.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.5):
         self.threshold = threshold
-        self.cells = AppendTable(spark, f"{folder}/cells", "user_id bigint, item_id bigint")
+        self.histories = AppendTable(spark, f"{folder}/histories", "member bigint, id bigint", ["member"])
+        self.audiences = AppendTable(spark, f"{folder}/audiences", "id bigint, member bigint", ["id"])
+        self.index = KeyedTable(spark, f"{folder}/index", "id bigint, size bigint, bitmap array<bigint>", ["id"])
         pair_schema = "item_a bigint, item_b bigint, n_common bigint, similarity double"
         self.pairs = KeyedTable(spark, f"{folder}/pairs", pair_schema, ITEM_PAIR)
 
@@ -49,15 +56,17 @@ class SimilarProducts:
 
         Columns: ``item_a``, ``item_b``, ``change_kind``, ``old_similarity``, ``new_similarity``.
         """
-        self.cells.append(unseen_rows(distinct_keys(batch), self.cells.read(), KEY), batch_no)
-        cells, stored = self.cells.read(), self.pairs.read()
+        arrived = materialize(distinct_keys(batch).toDF("member", "id"))
+        self.histories.append(unseen_rows(arrived, self.histories.read(keys_of=arrived), arrived.columns), batch_no)
+        cells, stored = self.histories.read_batch(batch_no), self.pairs.read()
+        concurrently(lambda: self.audiences.append(cells, batch_no), lambda: self._update_index(cells, batch_no))
         if self.pairs.exists():
-            affected = self._affected_items(self.cells.read(batch_no), cells, stored)
-            cells = materialize(matching_rows(cells, affected, ["item_id"]))
+            affected = self._affected_items(cells, stored)
+            cells = materialize(self.audiences.read(keys_of=affected))
             for end in ITEM_PAIR:
                 stored = matching_rows(stored, affected.toDF(end), [end])
 
-        fresh = similar_sets(Sets(cells.select("item_id", "user_id").toDF("id", "member")), JACCARD, self.threshold)
+        fresh = similar_sets(Sets(cells), JACCARD, self.threshold)
         fresh = fresh.select("id_a", "id_b", "n_common", "similarity").toDF(*self.pairs.columns)
         before = stored.toDF(*ITEM_PAIR, "old_common", "old_similarity")
         old, new = F.col("old_similarity"), F.col("similarity")
@@ -69,14 +78,31 @@ class SimilarProducts:
         visible = changes.where(~old.eqNullSafe(new))
         return visible.select(*ITEM_PAIR, kind.alias("change_kind"), old, new.alias("new_similarity"))
 
-    @staticmethod
-    def _affected_items(new_cells: DataFrame, cells: DataFrame, stored: DataFrame) -> DataFrame:
+    def _update_index(self, new_cells: DataFrame, batch_no: int) -> None:
+        gains = new_cells.groupBy("id").agg(F.count("*").alias("size"), bitmap())
+        both = gains.join(self.index.read(keys_of=new_cells).toDF("id", "old_size", "old_bitmap"), "id", "left")
+        merged = F.coalesce(F.zip_with("bitmap", "old_bitmap", lambda new, old: new.bitwiseOR(old)), "bitmap")
+        self.index.merge(
+            both.select("id", F.expr("size + coalesce(old_size, 0) AS size"), merged.alias("bitmap")), batch_no
+        )
+
+    def _affected_items(self, new_cells: DataFrame, stored: DataFrame) -> DataFrame:
         """Items that hold both ends of every pair that can change.
 
-        A pair can enter only by gaining a common user, who then has a new cell. It can leave or
-        change only if one of its audiences grew.
+        A stored pair can change only if one of its audiences grew. A pair can enter only by gaining a
+        common user, who then has a new cell, and only if the index leaves room for it. A user with too
+        many items to pair up brings in all of them.
         """
-        of_active_users = matching_rows(cells, new_cells, ["user_id"]).select("item_id")
-        grown_items = new_cells.selectExpr("item_id AS item_a")
-        partners = matching_rows(symmetric(stored.select(*ITEM_PAIR)), grown_items, ["item_a"]).select("item_b")
-        return materialize(of_active_users.union(partners).distinct())
+        histories = materialize(self.histories.read(keys_of=new_cells))
+        busy = histories.groupBy("member").count().where(F.col("count") > limits.HUB_DEGREE.of(histories))
+        ordinary = lookup(histories, busy, "member", "left_anti")
+        gaining = lookup(
+            new_cells.toDF("member", "id_a"), ordinary.toDF("member", "id_b"), "member"
+        ).where("id_a != id_b")
+        entering = lookup_both(gaining.select(*PAIR), materialize(self.index.read(keys_of=histories)))
+        entering = entering.where(JACCARD.reaches(self.threshold, MOST_IN_COMMON)).select(*PAIR)
+        changing = matching_rows(
+            symmetric(stored.select(*ITEM_PAIR).toDF(*PAIR)), new_cells.selectExpr("id AS id_a"), ["id_a"]
+        )
+        ends = entering.union(changing).select(F.explode(F.array(*PAIR)).alias("id"))
+        return materialize(ends.union(lookup(histories, busy, "member", "left_semi").select("id")).distinct())

@@ -17,7 +17,6 @@ from nearkin.operators.signatures import set_signatures
 from nearkin.plans.common import AS_ITEM_PAIR, LIST_LENGTH, SEED, THRESHOLD, output_or_scratch
 from nearkin.sources.shop import Shop
 from nearkin.sources.versions import new_version, publish_table
-from nearkin.workspace import scratch_path
 
 BAND_ROWS = 3
 LAST_REFRESH = "2024-12-01T00:00:00Z"
@@ -59,11 +58,13 @@ def similar_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_set_groups(Shop(spark, data_dir).audiences(), JACCARD, THRESHOLD).withColumnRenamed("id", "item_id")
 
 
-def refresh_jaccard_pairs(spark: SparkSession, data_dir: str, since: str = LAST_REFRESH) -> DataFrame:
+def refresh_jaccard_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None, since: str = LAST_REFRESH
+) -> DataFrame:
     """Store the similar products as they were before ``since``, merge in the later ratings and list what changed."""
     ratings = Shop(spark, data_dir).table("ratings")
     is_new = F.coalesce(F.col("rated_at") >= F.lit(since).cast("timestamp_ltz"), F.lit(False))
-    products = SimilarProducts(spark, scratch_path(spark, "products"), THRESHOLD)
+    products = SimilarProducts(spark, output_or_scratch(spark, output), THRESHOLD)
     products.refresh(ratings.where(~is_new), batch_no=0)
     return products.refresh(ratings.where(is_new), batch_no=1)
 
@@ -110,7 +111,10 @@ def sparse_item_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signature_cosine_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product pairs that share a block of sorted audience signatures and prove to have cosine of 0.5 or more."""
+    """The product pairs that share a block of sorted audience signatures and have cosine of 0.5 or more.
+
+    Products with equal audiences take one place in the order together.
+    """
     pairs = set_block_join(Shop(spark, data_dir).audiences(), THRESHOLD, SEED)
     return pairs.select(*PAIR, "similarity").withColumnsRenamed(AS_ITEM_PAIR)
 

@@ -1,62 +1,65 @@
-"""Backfills: each streaming job run from a fresh start over the replay of a whole table."""
+"""Backfills: each streaming job run from a fresh start over the replay of a whole table.
+
+``output``, if given, is a new folder in which the job leaves its tables and its checkpoint.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearkin.plans.common import output_or_scratch
 from nearkin.recommend.item_based import ItemModel
 from nearkin.sources.shop import Shop
 from nearkin.streaming.landing import replay
 from nearkin.streaming.ratings import MinHashSignatures, RatingIngest, RatingMeans, SimilarProductFeed, TrainingFeed
 from nearkin.streaming.serving import DailyError, ItemScoring, QuerySearch
-from nearkin.workspace import scratch_path
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load rating lines as they land into a typed table and a quarantine, and count both per file."""
-    job = RatingIngest(spark, scratch_path(spark, "stream"))
+    job = RatingIngest(spark, output_or_scratch(spark, output))
     return job.catch_up(replay(Shop(spark, data_dir).table("rating_lines")))
 
 
-def stream_training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_training_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feed a training table from the live ratings, without repeated triples and held-out keys."""
     shop = Shop(spark, data_dir)
-    return TrainingFeed(spark, scratch_path(spark, "stream"), shop.heldout()).catch_up(replay(shop.table("ratings")))
+    return TrainingFeed(spark, output_or_scratch(spark, output), shop.heldout()).catch_up(replay(shop.table("ratings")))
 
 
-def stream_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the mean rating of every user and item current."""
-    return RatingMeans(spark, scratch_path(spark, "stream")).catch_up(replay(Shop(spark, data_dir).table("ratings")))
+    return RatingMeans(spark, output_or_scratch(spark, output)).catch_up(replay(Shop(spark, data_dir).table("ratings")))
 
 
-def stream_minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minhash_signatures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every product's MinHash signature current."""
     shop = Shop(spark, data_dir)
-    job = MinHashSignatures(spark, scratch_path(spark, "stream"), shop.hash_family())
+    job = MinHashSignatures(spark, output_or_scratch(spark, output), shop.hash_family())
     return job.catch_up(replay(shop.table("ratings")))
 
 
-def stream_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_similar_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the table of Jaccard-similar products current."""
-    job = SimilarProductFeed(spark, scratch_path(spark, "stream"))
+    job = SimilarProductFeed(spark, output_or_scratch(spark, output))
     return job.catch_up(replay(Shop(spark, data_dir).table("ratings")))
 
 
-def stream_query_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_query_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer query vectors from the catalog: shortlist by signature distance, then rank by true cosine."""
     shop = Shop(spark, data_dir)
-    job = QuerySearch(spark, scratch_path(spark, "stream"), shop.catalog(), shop.hyperplanes())
+    job = QuerySearch(spark, output_or_scratch(spark, output), shop.catalog(), shop.hyperplanes())
     return job.catch_up(replay(shop.table("query_vectors")))
 
 
-def stream_item_cf_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_cf_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store an item-based model, then answer rating requests from it."""
     shop = Shop(spark, data_dir)
-    model_folder = scratch_path(spark, "model")
-    ItemModel.fit(shop.valid_ratings()).save(model_folder)
-    job = ItemScoring(spark, scratch_path(spark, "stream"), ItemModel.load(spark, model_folder))
+    folder = output_or_scratch(spark, output)
+    ItemModel.fit(shop.valid_ratings()).save(f"{folder}/model")
+    job = ItemScoring(spark, folder, ItemModel.load(spark, f"{folder}/model"))
     return job.catch_up(replay(shop.table("heldout_ratings")))
 
 
-def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch each recommender's RMSE per day as its scores are served."""
     shop = Shop(spark, data_dir)
-    return DailyError(spark, scratch_path(spark, "stream"), shop.heldout()).catch_up(replay(shop.table("score_log")))
+    return DailyError(spark, output_or_scratch(spark, output), shop.heldout()).catch_up(replay(shop.table("score_log")))

@@ -1,24 +1,36 @@
-"""Parquet tables that grow batch by batch. Storing a numbered batch twice stores it once."""
+"""Parquet tables that grow batch by batch. Storing a numbered batch twice stores it once.
+
+Every batch becomes a layer. Once ``fan_in`` layers of one tier have gathered, they are written as one
+layer of the next tier. So a row is rewritten a logarithmic number of times, and as few layers are live.
+
+Rows are sorted by a hash of the columns that they are looked up by. A lookup names its hashes in the
+scan's filter, so that Parquet skips the pages that hold none of them.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearkin.operators.joins import matching_rows
-from nearkin.sources.versions import CHANGES, FULL, Version, committed_versions, live_versions, new_version
+from nearkin.sources.versions import Version, committed_versions, live_versions, new_version, next_number
 
 IS_DELETED = "is_deleted"
 
+N_PARTS = 4096
+FAN_IN = 8
+
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = (), fan_in: int = FAN_IN):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
+        self.keys = list(keys)
+        self.fan_in = fan_in
         self.columns = StructType.fromDDL(schema).names
+        self._layout = StructType.fromDDL(f"{schema}, {IS_DELETED} boolean, _batch bigint, _part int")
 
     def exists(self) -> bool:
         return bool(committed_versions(self.spark, self.folder))
@@ -26,69 +38,81 @@ class _StoredTable:
     def has_batch(self, batch_no: int) -> bool:
         return bool(committed_versions(self.spark, self.folder, batch_no))
 
-    def _load(self, versions: Sequence[Version], schema: str | None = None) -> DataFrame:
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(schema or self.schema).parquet(*[version.path for version in versions])
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        """Several layers, oldest first, as one."""
+        return reduce(DataFrame.unionByName, layers)
+
+    def _part(self) -> Column:
+        keys = [F.col(name).cast(self._layout[name].dataType) for name in self.keys]
+        return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(N_PARTS)).cast("int")
+
+    def _load(self, version: Version) -> DataFrame:
+        return self.spark.read.schema(self._layout).parquet(version.path)
+
+    def _current(self, keys_of: DataFrame | None) -> DataFrame:
+        layers = [self._load(version) for version in live_versions(self.spark, self.folder)]
+        if not layers:
+            return self.spark.createDataFrame([], self._layout).limit(0)
+        if keys_of is not None:
+            parts = [str(part) for (part,) in keys_of.select(self._part()).distinct().collect()]
+            wanted = f"_part IN ({', '.join(parts) or 'NULL'})" if 2 * len(parts) < N_PARTS else "true"
+            layers = [matching_rows(layer.where(wanted), keys_of, self.keys) for layer in layers]
+        return self._combine(layers).where(~F.col(IS_DELETED))
+
+    def _add(self, rows: DataFrame, batch_no: int) -> None:
+        if self.has_batch(batch_no):
+            return
+        is_deleted = F.col(IS_DELETED) if IS_DELETED in rows.columns else F.lit(False)
+        layers = [
+            rows.select(
+                *self.columns, is_deleted, F.lit(batch_no).cast("bigint"), self._part()
+            ).toDF(*self._layout.names)
+        ]
+        live, tier = live_versions(self.spark, self.folder), 0
+        if any(version.number > batch_no and version.tier for version in live):
+            raise ValueError(f"Batch {batch_no} comes after later batches have been compacted.")
+        is_newest = not live or live[-1].number < batch_no
+        while is_newest and len(alike := [version for version in live if version.tier == tier]) >= self.fan_in - 1:
+            layers, tier = [*map(self._load, alike), *layers], tier + 1
+        layer = self._combine(layers)
+        if len(layers) > len(live):
+            layer = layer.where(~F.col(IS_DELETED))
+        with new_version(self.spark, self.folder, batch_no, tier) as path:
+            (layer.sortWithinPartitions("_part") if self.keys else layer).write.parquet(path)
 
 
 class AppendTable(_StoredTable):
-    """A table that only gains rows."""
+    """A table that only gains rows, and may be looked up by ``keys``. Batch numbers must ascend."""
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        if not self.has_batch(batch_no):
-            with new_version(self.spark, self.folder, batch_no, CHANGES) as path:
-                rows.select(*self.columns).write.parquet(path)
+        self._add(rows.select(*self.columns), batch_no)
 
-    def read(self, batch_no: int | None = None) -> DataFrame:
-        """All rows, or those of one batch."""
-        return self._load(committed_versions(self.spark, self.folder, batch_no))
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """All rows, or those whose key occurs in ``keys_of``."""
+        return self._current(keys_of).select(*self.columns)
 
+    def read_batch(self, batch_no: int) -> DataFrame:
+        return self._current(None).where(F.col("_batch") == batch_no).select(*self.columns)
 
-class KeyedTable(_StoredTable):
-    """A table with one current row per key.
 
-    A merge writes only its changes, and reading lays them over the last full copy. Once
-    ``compact_after`` sets of changes have gathered, the next merge writes a full copy again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = 10):
-        super().__init__(spark, folder, schema)
-        self.keys = list(keys)
-        self.compact_after = compact_after
+class KeyedTable(_StoredTable):
+    """A table with one current row for each value of ``keys``. Batch numbers, if given, must ascend."""
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``keys_of``."""
-        layers = self._layers(live_versions(self.spark, self.folder))
-        if keys_of is not None:
-            layers = [matching_rows(layer, keys_of, self.keys) for layer in layers]
-        return self._overlay(*layers)
+        return self._current(keys_of).select(*self.columns)
 
     def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
-        """Insert or replace one row per key, or remove it where a column ``is_deleted`` says so.
-
-        Batch numbers, if given, must ascend.
-        """
-        if batch_no is not None and self.has_batch(batch_no):
-            return
-        is_deleted = F.col(IS_DELETED) if IS_DELETED in changes.columns else F.lit(False)
-        changes = changes.select(*self.columns, is_deleted.alias(IS_DELETED))
-        live = live_versions(self.spark, self.folder)
-        kind = CHANGES if 0 < len(live) <= self.compact_after else FULL
-        with new_version(self.spark, self.folder, batch_no, kind) as path:
-            (changes if kind == CHANGES else self._overlay(*self._layers(live), changes)).write.parquet(path)
-
-    def _layers(self, live: Sequence[Version]) -> list[DataFrame]:
-        changes = [self._load([version], f"{self.schema}, {IS_DELETED} boolean") for version in live[1:]]
-        return [self._load(live[:1]), *changes]
-
-    def _overlay(self, base: DataFrame, *layers: DataFrame) -> DataFrame:
-        if not layers:
-            return base
-        newest = layers[0]
-        if len(layers) > 1:
-            stacked = reduce(DataFrame.union, [layer.withColumn("_age", F.lit(-at)) for at, layer in enumerate(layers)])
+        """Insert or replace one row per key, or remove it where a column ``is_deleted`` says so."""
+        self._add(changes, next_number(self.spark, self.folder) if batch_no is None else batch_no)
+
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        """The newest row of each key. The oldest layer, mostly by far the largest, is only filtered."""
+        oldest, *later = layers
+        if not later:
+            return oldest
+        newest = super()._combine(later)
+        if len(later) > 1:
             values = F.struct(*[name for name in newest.columns if name not in self.keys])
-            newest = stacked.groupBy(*self.keys).agg(F.min_by(values, "_age").alias("row")).select(*self.keys, "row.*")
-        untouched = base.join(newest, self.keys, "left_anti")
-        return untouched.unionByName(newest.where(~F.col(IS_DELETED)).drop(IS_DELETED)).select(*self.columns)
+            newest = newest.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("row")).select(*self.keys, "row.*")
+        return oldest.join(newest, self.keys, "left_anti").unionByName(newest)

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from nearkin.workspace import hadoop_path
 
 MARK = "_COMMITTED"
-FULL, CHANGES = "full", "changes"
 
 
 class Version(NamedTuple):
+    """A whole output, whose ``tier`` is None, or a layer of a table, which replaces earlier ones of lower tiers."""
+
     number: int
-    kind: str
+    tier: int | None
     path: str
 
 
@@ -34,7 +35,9 @@ def committed_versions(spark: SparkSession, folder: str, number: int | None = No
     for status in files.globStatus(pattern) or []:
         path = status.getPath().getParent().toString()
         digits, kind, _ = path.rsplit("/v", 1)[1].split("-")
-        found.setdefault(int(digits), Version(int(digits), kind, path))
+        found.setdefault(
+            int(digits), Version(int(digits), None if kind == "full" else int(kind.removeprefix("tier")), path)
+        )
     return sorted(found.values())
 
 
@@ -47,16 +50,22 @@ def current_version(spark: SparkSession, folder: str) -> str:
 
 
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The newest full version and the changes after it. Any other subfolder may be removed."""
-    versions = committed_versions(spark, folder)
-    return versions[max((at for at, version in enumerate(versions) if version.kind == FULL), default=0) :]
+    """The versions that no later one has replaced. The data files of any other may be removed."""
+    live = []
+    for version in committed_versions(spark, folder):
+        live = [*(earlier for earlier in live if version.tier is not None and earlier.tier >= version.tier), version]
+    return live
+
+
+def next_number(spark: SparkSession, folder: str) -> int:
+    return max((version.number for version in committed_versions(spark, folder)), default=-1) + 1
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, number: int | None = None, kind: str = FULL) -> Iterator[str]:
+def new_version(spark: SparkSession, folder: str, number: int | None = None, tier: int | None = None) -> Iterator[str]:
     """Yield an unused path to write to, and commit it if the block ends without an error."""
-    if number is None:
-        number = max((version.number for version in committed_versions(spark, folder)), default=-1) + 1
+    number = next_number(spark, folder) if number is None else number
+    kind = "full" if tier is None else f"tier{tier}"
     path = f"{folder}/v{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
     yield path
     _write_small_file(spark, f"{path}/{MARK}", "")

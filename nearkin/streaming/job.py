@@ -7,13 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nearkin.workspace import materialize, scratch_scope
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live under one ``folder``.
 
     After a stop, Spark hands the unfinished batch over again under the same number, and the stored
     tables take each number once, so no row is lost or doubled. No job sets a watermark: late rows
-    always count, and state is kept for good. At scale, configure the RocksDB state store for it.
+    always count, and state is kept for good. It lies on disk, in RocksDB, unless the session names another store.
     """
 
     output_mode = "append"
@@ -36,6 +39,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: with a batch every ``interval``, or without one until the input at hand is done."""
+        self.spark.conf.set(STATE_STORE, self.spark.conf.get(STATE_STORE, ROCKSDB))
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._hand_over)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

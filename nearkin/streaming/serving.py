@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from nearkin.evaluation.score_log import MODEL, usable_scores
 from nearkin.functions.vectors import is_usable
+from nearkin.operators.joins import lookup, matching_rows
 from nearkin.operators.ratings import KEY, distinct_keys
 from nearkin.operators.signatures import SignedVectors
 from nearkin.recommend.item_based import ItemModel
@@ -69,28 +70,29 @@ class ItemScoring(StreamJob):
 
 
 class DailyError(StreamJob):
-    """Keeps each recommender's RMSE per UTC day, over every served score and fixed test rating of one key."""
+    """Keeps each recommender's RMSE per UTC day, over every served score and fixed test rating of one key.
 
-    output_mode = "update"
+    The stream keeps no state. Each batch is joined where hot keys can be split, and added to the stored sums.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, test: DataFrame):
         super().__init__(spark, folder)
         # With count, mean and variance per key, a score needs one lookup however often its key was rated.
         moments = test.groupBy(*KEY).agg(F.count("*"), F.avg("rating"), F.var_pop("rating"))
         self.truth = materialize(moments.toDF(*KEY, "n", "mean", "variance"))
-        schema = f"{MODEL} string, score_date date, n_scored bigint, rmse double"
+        schema = f"{MODEL} string, score_date date, n_scored bigint, squares double"
         self.table = KeyedTable(spark, f"{folder}/daily_error", schema, [MODEL, "score_date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        scores = usable_scores(stream).where(F.col("scored_at").isNotNull()).join(self.truth, KEY)
         utc_date = F.date_from_unix_date(F.floor(F.unix_micros("scored_at") / MICROSECONDS_PER_DAY).cast("int"))
-        return scores.groupBy(MODEL, utc_date.alias("score_date")).agg(
-            F.sum("n").alias("n_scored"),
-            F.expr("sqrt(sum(n * ((score - mean) * (score - mean) + variance)) / sum(n)) AS rmse"),
-        )
+        dated = usable_scores(stream).where(F.col("scored_at").isNotNull())
+        return dated.select(*KEY, MODEL, "score", utc_date.alias("score_date"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.merge(batch, batch_no)
+        scored = lookup(batch, matching_rows(self.truth, batch, KEY), KEY)
+        errors = scored.selectExpr(*self.table.keys, "n", "n * ((score - mean) * (score - mean) + variance)")
+        sums = self.table.read(keys_of=batch).union(errors).groupBy(*self.table.keys).sum("n_scored", "squares")
+        self.table.merge(sums.toDF(*self.table.columns), batch_no)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().selectExpr(*self.table.keys, "n_scored", "sqrt(squares / n_scored) AS rmse")

@@ -1,17 +1,24 @@
 """Streams and maintained tables end up the same after a stop at the worst moment, or after a repeated batch."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nearkin.jobs import maintain
 from nearkin.jobs.maintain import LatestRatings, SimilarProducts
 from nearkin.operators.ratings import is_valid
-from nearkin.plans import preparation_sql, streams_sql
+from nearkin.operators.set_join import similar_sets
+from nearkin.operators.sets import audiences
+from nearkin.plans import common_sql, preparation_sql, streams, streams_sql, vectors
 from nearkin.recommend.item_based import ItemModel
 from nearkin.sources.shop import Shop
+from nearkin.sources.versions import current_version
 from nearkin.streaming.landing import in_batches, replay
 from nearkin.streaming.ratings import MinHashSignatures, RatingIngest, RatingMeans, SimilarProductFeed, TrainingFeed
 from nearkin.streaming.serving import DailyError, ItemScoring, QuerySearch
 from tests.compare import assert_same_rows, frame, rows_of, run_sql
+from tests.shops import BEST_SELLERS
 
 # Each job with its further arguments, the table that it streams and the statement of its result.
 JOBS = {
@@ -84,3 +91,40 @@ def test_a_refresh_survives_a_stop_between_its_tables_and_applies_once(spark, tm
     assert sorted(rows_of(products.refresh(later, 1))) == [(10, 11, "removed", 1, None), (40, 41, "added", None, 1)]
     assert rows_of(products.refresh(later, 2)) == []
     assert sorted(rows_of(products.pairs.read())) == [(20, 21, 2, 1), (30, 31, 1, 1), (40, 41, 1, 1)]
+
+
+def test_a_small_batch_that_touches_the_best_seller_rejoins_few_cells(spark, medium_shop, tmp_path, monkeypatch):
+    ratings = Shop(spark, medium_shop).valid_ratings()
+    is_new = "pmod(xxhash64(user_id, item_id), 500) = 0"
+    assert not ratings.where(is_new).where(f"item_id = {BEST_SELLERS[0]}").isEmpty()
+    products, n_joined = SimilarProducts(spark, str(tmp_path)), []
+
+    def counting_join(sets, *settings):
+        n_joined.append(sets.members.count())
+        return similar_sets(sets, *settings)
+
+    monkeypatch.setattr(maintain, "similar_sets", counting_join)
+    products.refresh(ratings.where(f"NOT {is_new}"), 0)
+    assert not products.refresh(ratings.where(is_new), 1).isEmpty()
+    assert n_joined[1] < 0.1 * n_joined[0]
+    rebuilt = similar_sets(audiences(ratings)).select("id_a", "id_b", "n_common", "similarity")
+    assert_same_rows(products.pairs.read(), rebuilt.toDF(*products.pairs.columns))
+
+
+@pytest.mark.parametrize("query", [vectors.exact_cosine_join, vectors.hyperplane_signatures])
+def test_unusable_catalog_vectors_are_counted_and_set_aside(spark, odd_shop, tmp_path, query):
+    unusable = f"WITH {common_sql.ITEM_VECTORS} SELECT item_id FROM item_vectors EXCEPT SELECT id FROM items"
+    expected = run_sql(unusable, odd_shop)
+    query(spark, odd_shop, str(tmp_path))
+    assert_same_rows(
+        spark.read.parquet(f"{current_version(spark, str(tmp_path))}/unusable").select("item_id"), expected
+    )
+    assert json.loads(next(tmp_path.glob("*/report.json")).read_text())["unusable_vectors"] == len(expected) > 0
+
+
+def test_unusable_queries_are_set_aside_in_the_given_output(spark, odd_shop, tmp_path):
+    unusable = f"WITH {common_sql.QUERY_VECTORS} SELECT query_id FROM query_vectors EXCEPT SELECT id FROM queries"
+    streams.stream_query_search(spark, odd_shop, str(tmp_path))
+    assert len(run_sql(unusable, odd_shop)) > 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/unusable/*").select("query_id"), run_sql(unusable, odd_shop))
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
