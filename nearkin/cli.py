@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 
 from nearkin.functions.overlap import SET_MEASURES
 from nearkin.jobs import load_files
+from nearkin.jobs.number_users import number_users
 from nearkin.jobs.output import JobOutput, job_output
 from nearkin.jobs.predict_ratings import METHODS, predict_ratings
 from nearkin.jobs.similar_products import find_similar_products
 from nearkin.jobs.similar_words import find_similar_words
+from nearkin.operators.block_join import BlockSettings
 from nearkin.plans import audiences, files, preparation, recommenders, scores, streams, vectors
 from nearkin.session import build_session
 from nearkin.sources.shop import RATING_SCHEMA
@@ -59,6 +61,10 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
+def block_settings(text: str) -> BlockSettings:
+    return BlockSettings(*map(int, text.split(",")))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nearkin", description="Similarity joins and rating prediction on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -77,22 +83,27 @@ def build_parser() -> argparse.ArgumentParser:
     products.add_argument("--threshold", type=float, default=0.5)
     products.add_argument("--truth", dest="truth_path", help="CSV files of known pairs, for precision and recall")
     products.add_argument("--hashed", action="store_true", help="take candidates from signatures; may miss pairs")
+    products.add_argument("--text-users", action="store_true", help="accept any text without a comma as a user id")
     products.add_argument("--seed", type=int, default=0)
 
     words = command("similar-words", find_similar_words, "embeddings_path", "output_folder")
-    words.add_argument("--dimension", type=int, default=100)
     words.add_argument("-k", type=int, default=10, help="words per list")
     words.add_argument("--threshold", type=float, default=0.5)
     words.add_argument("--recall", type=float, default=0.8, help="chance of finding a pair right at the threshold")
     words.add_argument("--seed", type=int, default=0)
+    for job in (products, words):
+        job.add_argument("--blocks", type=block_settings, metavar="BITS,SIZE,PERMUTATIONS", help="use the block join")
 
     command("predict-ratings", predict_ratings, *rating_files).add_argument("--method", choices=METHODS, required=True)
     command("load-ratings", load_files.load_ratings, *rating_files)
     command("validate-ratings", load_files.validate_ratings, *rating_files)
     command("load-truth", load_files.load_truth_pairs, "truth_path", "output_folder")
+    command("number-users", number_users, "full_path", "output_folder").add_argument("--heldout", dest="heldout_path")
 
     embeddings = command("load-embeddings", load_files.load_embeddings, "embeddings_path", "output_folder")
-    embeddings.add_argument("--dimension", type=int, default=100)
+    command("validate-embeddings", load_files.validate_embeddings, "embeddings_path", "output_folder")
+    for job in (words, embeddings):
+        job.add_argument("--dimension", type=int, help="numbers per word; by default as many as most lines have")
 
     ingest = command("ingest-ratings", ingest_ratings, *rating_files)
     follow = command("follow-ratings", follow_ratings, "landing_path", "output_folder")

@@ -1,24 +1,32 @@
 """Jobs that turn text files into typed tables and quarantine the lines they cannot use."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.jobs.output import JobOutput, job_output
 from nearkin.operators.ranking import row_index
 from nearkin.operators.ratings import TRIPLE
-from nearkin.sources.embedding_files import parse_embeddings
+from nearkin.sources.embedding_files import judge_embeddings, parse_embeddings, split_by_verdict
 from nearkin.sources.lines import ParsedLines, read_lines
 from nearkin.sources.rating_files import ITEM_PAIRS, RATINGS
 from nearkin.sources.versions import write_table
 
 
+def rating_lines(
+    spark: SparkSession, full_path: str, heldout_path: str | None, numbered: str | None = None
+) -> DataFrame:
+    """``read_lines`` of one or both sets of files, told apart by ``file_kind`` 'full' and 'heldout'."""
+
+    def lines(path: str, kind: str) -> DataFrame:
+        return read_lines(spark, path, kind, numbered).withColumn("file_kind", F.lit(kind))
+
+    full = lines(full_path, "full")
+    return full.union(lines(heldout_path, "heldout")) if heldout_path else full
+
+
 def parse_rating_files(spark: SparkSession, full_path: str, heldout_path: str) -> ParsedLines:
-    """The ratings of both sets of files, told apart by ``file_kind`` 'full' and 'heldout'."""
-    full, heldout = (
-        read_lines(spark, path, kind).withColumn("file_kind", F.lit(kind))
-        for kind, path in (("full", full_path), ("heldout", heldout_path))
-    )
-    return RATINGS.parse(full.union(heldout))
+    """The ratings of both sets of files, with their ``file_kind``."""
+    return RATINGS.parse(rating_lines(spark, full_path, heldout_path))
 
 
 def parse_truth_files(spark: SparkSession, path: str) -> ParsedLines:
@@ -39,9 +47,12 @@ def load_ratings(spark: SparkSession, full_path: str, heldout_path: str, output_
 
 
 def validate_ratings(spark: SparkSession, full_path: str, heldout_path: str, output_folder: str) -> JobOutput:
-    """Quarantine the unusable lines of rating files, and count them per file and reason in ``counts/``."""
+    """Quarantine the unusable lines of rating files, and count them per file and reason in ``counts/``.
+
+    Here the ``line_id`` of a line from a text file is its line number.
+    """
     with job_output(spark, output_folder) as output:
-        output.quarantine(parse_rating_files(spark, full_path, heldout_path).rejected)
+        output.quarantine(RATINGS.parse(rating_lines(spark, full_path, heldout_path, "per_file")).rejected)
         counts = output.rejected.groupBy("file_name", "reason").agg(F.count("*").alias("n_lines"))
         output.result = write_table(counts, f"{output.path}/counts")
     return output
@@ -56,11 +67,26 @@ def load_truth_pairs(spark: SparkSession, truth_path: str, output_folder: str) -
     return output
 
 
-def load_embeddings(spark: SparkSession, embeddings_path: str, output_folder: str, dimension: int = 100) -> JobOutput:
+def load_embeddings(
+    spark: SparkSession, embeddings_path: str, output_folder: str, dimension: int | None = None
+) -> JobOutput:
     """Load word embeddings into the table ``vectors/``, with a gap-free index in file order."""
-    parsed = parse_embeddings(read_lines(spark, embeddings_path, numbered=True), dimension)
+    parsed = parse_embeddings(read_lines(spark, embeddings_path, numbered="overall"), dimension)
     with job_output(spark, output_folder) as output:
         output.quarantine(parsed.rejected)
         indexed = row_index(parsed.rows, ["line_id"], "word_index").select("line_id", "word_index", "word", "vec")
         output.result = write_table(indexed, f"{output.path}/vectors")
     return output
+
+
+def validate_embeddings(spark: SparkSession, embeddings_path: str, output_folder: str) -> JobOutput:
+    """Find the vector length of an embedding file, load its usable lines into ``vectors/`` and quarantine the rest."""
+    judged = judge_embeddings(read_lines(spark, embeddings_path, numbered="overall"))
+    parsed = split_by_verdict(judged)
+    with job_output(spark, output_folder) as output:
+        output.quarantine(parsed.rejected)
+        write_table(parsed.rows, f"{output.path}/vectors")
+        verdicts = judged.select("line_id", "word", "n_values", "vector_length", "verdict")
+        output.result = write_table(verdicts, f"{output.path}/verdicts")
+        output.report["vector_length"] = output.result.agg(F.max("vector_length")).first()[0]
+    return output

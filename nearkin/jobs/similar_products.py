@@ -6,13 +6,13 @@ from nearkin.evaluation.pairs import precision_recall
 from nearkin.functions.overlap import SET_MEASURES
 from nearkin.jobs.load_files import parse_truth_files
 from nearkin.jobs.output import JobOutput, job_output
-from nearkin.operators.block_join import set_block_join
+from nearkin.operators.block_join import BlockSettings, set_block_join
 from nearkin.operators.minhash import HashFamily, minhash_join
 from nearkin.operators.pairs import PAIR
 from nearkin.operators.set_join import similar_sets
 from nearkin.operators.sets import Sets, audiences
 from nearkin.sources.lines import ParsedLines, read_lines
-from nearkin.sources.rating_files import INTERACTIONS
+from nearkin.sources.rating_files import INTERACTIONS, NAMED_INTERACTIONS
 from nearkin.sources.sorted_text import write_sorted
 from nearkin.workspace import concurrently, materialize
 
@@ -29,23 +29,29 @@ def find_similar_products(
     truth_path: str | None = None,
     hashed: bool = False,
     seed: int = 0,
+    blocks: BlockSettings | None = None,
+    text_users: bool = False,
 ) -> JobOutput:
     """Find the product pairs with similar audiences in rating files.
 
     Writes ``item_a,item_b,similarity`` to ``pairs`` for those whose ``measure``, 'jaccard' or 'cosine',
     reaches ``threshold``. The join is exact unless ``hashed``, which takes candidates from MinHash bands
     or sorted signature blocks: fewer of them when all users are very active, but it may miss pairs.
-    With ``truth_path``, the report has precision and recall.
+    ``blocks`` asks for the latter with other settings. With ``text_users``, a user id may be any text
+    without a comma. With ``truth_path``, the report has precision and recall.
     """
     if measure not in SET_MEASURES:
         raise ValueError(f"The measure must be one of {sorted(SET_MEASURES)}, not {measure!r}.")
+    if blocks and measure != "cosine":
+        raise ValueError("Signature blocks serve the cosine measure only.")
+    layout = NAMED_INTERACTIONS if text_users else INTERACTIONS
     parsed, truth = concurrently(
-        lambda: INTERACTIONS.parse(read_lines(spark, ratings_path, "full")),
+        lambda: layout.parse(read_lines(spark, ratings_path, "full")),
         lambda: parse_truth_files(spark, truth_path) if truth_path else None,
     )
     with job_output(spark, output_folder) as output:
         pairs, _ = concurrently(
-            lambda: materialize(_join(audiences(parsed.rows), measure, threshold, hashed, seed)),
+            lambda: materialize(_join(audiences(parsed.rows), measure, threshold, hashed, seed, blocks)),
             lambda: output.quarantine(parsed.rejected.union(truth.rejected) if truth else parsed.rejected),
         )
         triples = pairs.selectExpr("id_a AS item_a", "id_b AS item_b", "similarity")
@@ -63,9 +69,11 @@ def _figures(pairs: DataFrame, truth: ParsedLines | None) -> dict:
     return {"n_found": scores.tp + scores.fp, **scores.asDict()}
 
 
-def _join(sets: Sets, measure: str, threshold: float, hashed: bool, seed: int) -> DataFrame:
-    if not hashed:
+def _join(
+    sets: Sets, measure: str, threshold: float, hashed: bool, seed: int, blocks: BlockSettings | None
+) -> DataFrame:
+    if not (hashed or blocks):
         return similar_sets(sets, SET_MEASURES[measure], threshold)
     if measure == "jaccard":
         return minhash_join(sets, HashFamily.seeded(BANDS * BAND_ROWS, seed), BAND_ROWS, threshold)
-    return set_block_join(sets, threshold, seed)
+    return set_block_join(sets, threshold, seed, blocks or BlockSettings())

@@ -1,9 +1,12 @@
 """From a file of word embeddings to each word's most similar words."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearkin.functions.bits import random_hyperplanes
 from nearkin.jobs.output import JobOutput, job_output
+from nearkin.operators.block_join import BlockSettings, block_nearest, vector_blocks
 from nearkin.operators.cap_search import CapSearch
 from nearkin.operators.pairs import with_names
 from nearkin.operators.ranking import in_place_order
@@ -33,19 +36,29 @@ def find_similar_words(
     spark: SparkSession,
     embeddings_path: str,
     output_folder: str,
-    dimension: int = 100,
+    dimension: int | None = None,
     k: int = 10,
     threshold: float = 0.5,
     recall: float = 0.8,
     seed: int = 0,
+    blocks: BlockSettings | None = None,
 ) -> JobOutput:
     """List each word's most similar later words in a file of embeddings.
 
     Writes to ``words`` the ``k`` with the highest cosine. A pair that reaches ``threshold`` is found
-    with probability ``recall`` or more. The report shows the first twenty lists.
+    with probability ``recall`` or more. With ``blocks``, the block join searches instead: its work is linear,
+    but it promises no recall. The vector length is that of most lines, unless given as ``dimension``.
+    The report shows the first twenty lists.
     """
-    parsed = parse_embeddings(read_lines(spark, embeddings_path, numbered=True), dimension)
-    neighbours = CapSearch(threshold, recall, seed).nearest_later(word_vectors(parsed.rows), k)
+    parsed = parse_embeddings(read_lines(spark, embeddings_path, numbered="overall"), dimension)
+    vectors = word_vectors(parsed.rows)
+    if blocks is None:
+        neighbours = CapSearch(threshold, recall, seed).nearest_later(vectors, k)
+    else:
+        (length,) = vectors.select(F.size("vec")).first() or (1,)
+        planes = random_hyperplanes(blocks.n_bits, length, seed)
+        ranked = vector_blocks(vectors, planes, blocks.permutations(seed), blocks.block_size)
+        neighbours = block_nearest(vectors, ranked, k, threshold, np.less)
     with job_output(spark, output_folder) as output:
         output.quarantine(parsed.rejected)
         output.result = write_table(word_lists(parsed.rows, neighbours).drop("best_similarity"), f"{output.path}/words")

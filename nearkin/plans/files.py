@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from nearkin.jobs import load_files
+from nearkin.jobs.number_users import number_users
 from nearkin.jobs.predict_ratings import Experiment, predict_ratings
 from nearkin.jobs.similar_products import find_similar_products
 from nearkin.jobs.similar_words import find_similar_words
@@ -38,6 +39,18 @@ def read_embeddings(spark: SparkSession, data_dir: str, output: str | None = Non
     return load_files.load_embeddings(spark, archive, output_or_scratch(spark, output), DIMENSION).result
 
 
+def validate_embedding_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find the vector length of the embedding file, and give every line a verdict."""
+    archive = Shop(spark, data_dir).path("word_lines")
+    return load_files.validate_embeddings(spark, archive, output_or_scratch(spark, output)).result
+
+
+def number_text_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the rating files with a gap-free number in place of each user's free-text id."""
+    archive = Shop(spark, data_dir).path("rating_lines")
+    return number_users(spark, archive, output_or_scratch(spark, output), archive).result
+
+
 def similar_products_jaccard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the product pairs whose audiences have Jaccard similarity of 0.5 or more."""
     archive = Shop(spark, data_dir).path("rating_lines")

@@ -31,6 +31,30 @@ INDEXED_EMBEDDINGS = f"""
 WITH {common.WORD_VECTORS}
 SELECT id AS line_id, row_number() OVER (ORDER BY id) - 1 AS word_index, word, vec FROM words"""
 
+EMBEDDING_VERDICTS = r"""
+WITH split AS (SELECT line_id, string_split(rtrim(line_text, ' '), ' ') AS fields FROM word_lines),
+checked AS (
+    SELECT line_id, fields[1] AS word, (len(fields) - 1)::INT AS n_values,
+           len(list_filter(fields[2:], lambda x:
+               regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?') AND isfinite(try_cast(x AS DOUBLE)))) AS n,
+           CASE WHEN fields = [''] THEN 'blank' WHEN word = '' THEN 'no_word' WHEN n_values = 0 THEN 'no_values'
+                WHEN n < n_values THEN 'bad_number' END AS fault
+    FROM split),
+usual AS (SELECT n_values FROM checked WHERE fault IS NULL GROUP BY ALL ORDER BY count(*) DESC, n_values DESC LIMIT 1),
+measured AS (SELECT *, (SELECT * FROM usual) AS vector_length FROM checked)
+SELECT line_id, word, n_values, vector_length,
+       coalesce(fault, if(n_values = vector_length, 'ok', 'wrong_length')) AS verdict
+FROM measured"""
+
+NUMBERED_LINES = """
+WITH named AS (
+    SELECT *, split_part(line_text, ',', 1) AS user_name FROM rating_lines
+    WHERE file_kind IN ('full', 'heldout') AND regexp_matches(line_text, '^[^,]+,[0-9]{1,18}(,|$)'))
+SELECT line_id, file_kind, user_name, dense_rank() OVER (ORDER BY user_name) - 1 AS user_id,
+       try_cast(split_part(line_text, ',', 2) AS BIGINT) AS item_id,
+       user_id || substr(line_text, length(user_name) + 1) AS numbered_line
+FROM named"""
+
 _FILE_OVERLAPS = f"""
 cells AS (
     SELECT DISTINCT {_FIRST} AS user_id, {_SECOND} AS item_id

@@ -1,37 +1,56 @@
-"""Text files of word embeddings: no header, and on each line a word and its numbers, separated by spaces."""
+"""Text files of word embeddings: no header, and on each line a word and its numbers, separated by spaces.
+
+Only U+0020 separates, singly except at the end of the line. Words are kept exactly as written.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.vectors import is_usable
-from nearkin.sources.lines import REJECTED_LINE, ParsedLines
+from nearkin.sources.lines import LINE, REJECTED_LINE, ParsedLines
 from nearkin.workspace import materialize
 
 # A decimal number with an optional exponent.
 NUMBER_PATTERN = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 
 
-def parse_embeddings(lines: DataFrame, dimension: int) -> ParsedLines:
-    """``line_id``, ``word`` and ``vec`` of each line with a word and ``dimension`` finite numbers.
+def judge_embeddings(lines: DataFrame, dimension: int | None = None) -> DataFrame:
+    """Every line with its ``word``, ``vec``, ``n_values``, the file's ``vector_length`` and a ``verdict``.
 
-    Only U+0020 separates, singly except at the end of the line. Words are kept exactly as written.
+    Without a ``dimension``, the length is the most frequent among the well-formed lines, the larger on a
+    tie. The verdict is 'blank', 'no_word', 'no_values', 'bad_number', 'wrong_length' or 'ok'.
     """
     text = F.rtrim("line_text")
-    has_bad_number = text.rlike(rf" (?!{NUMBER_PATTERN}( |\z))")
     fault = (
         F.when(text == "", "blank")
         .when(text.startswith(" "), "no_word")
-        .when(F.size("fields") != dimension + 1, "wrong_length")
-        .when(has_bad_number, "bad_number")
+        .when(F.size("fields") == 1, "no_values")
+        .when(text.rlike(rf" (?!{NUMBER_PATTERN}( |\z))"), "bad_number")
+    )
+    checked = lines.withColumn("fields", F.split(text, " ")).withColumns(
+        {"fault": fault, "n_values": F.size("fields") - 1}
     )
-    checked = lines.withColumn("fields", F.split(text, " ")).withColumn("reason", fault)
-    numbers = F.when(F.isnull("reason"), F.slice("fields", 2, dimension).cast("array<double>"))
-    reason = F.coalesce("reason", F.when(~is_usable(F.col("vec"), dimension), "bad_number"))
+    numbers = F.when(F.isnull("fault"), F.slice("fields", 2, F.col("n_values")).cast("array<double>"))
+    overflows = F.when(~is_usable(F.col("vec"), F.col("n_values")), "bad_number")
     parsed = materialize(
-        checked.withColumn("vec", numbers)
-        .withColumn("reason", reason)
-        .withColumns({"word": F.col("fields")[0], "line_text": F.when(F.isnotnull("reason"), F.col("line_text"))})
-        .drop("fields")
+        checked.withColumn("vec", numbers).select(
+            *LINE, F.col("fields")[0].alias("word"), "vec", "n_values", F.coalesce("fault", overflows).alias("fault")
+        )
     )
-    usable, rejected = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
-    return ParsedLines(usable.select("line_id", "word", "vec"), rejected.select(*REJECTED_LINE))
+    if dimension is None:
+        lengths = parsed.where("fault IS NULL").groupBy("n_values").count()
+        dimension = lengths.agg(F.max(F.struct("count", "n_values"))["n_values"]).first()[0]
+    length = F.lit(dimension).cast("int")
+    verdict = F.coalesce("fault", F.when(F.col("n_values") == length, "ok").otherwise("wrong_length"))
+    return parsed.withColumns({"vector_length": length, "verdict": verdict}).drop("fault")
+
+
+def split_by_verdict(judged: DataFrame) -> ParsedLines:
+    """``line_id``, ``word`` and ``vec`` of the lines that are 'ok', and the others with their verdict as reason."""
+    rejected = judged.where("verdict != 'ok'").withColumnRenamed("verdict", "reason")
+    return ParsedLines(judged.where("verdict = 'ok'").select("line_id", "word", "vec"), rejected.select(*REJECTED_LINE))
+
+
+def parse_embeddings(lines: DataFrame, dimension: int | None = None) -> ParsedLines:
+    """The lines with a word and ``dimension`` finite numbers, by default as many as most lines have."""
+    return split_by_verdict(judge_embeddings(lines, dimension))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearkin.workspace import materialize
@@ -21,10 +21,11 @@ class ParsedLines:
     rejected: DataFrame
 
 
-def read_lines(spark: SparkSession, path: str, kind: str | None = None, numbered: bool = False) -> DataFrame:
-    """The lines of the text files under ``path``. ``line_id`` is unique and rises within a file.
+def read_lines(spark: SparkSession, path: str, kind: str | None = None, numbered: str | None = None) -> DataFrame:
+    """The lines of the text files under ``path``. ``line_id`` rises within a file.
 
-    ``numbered`` makes it the line's position from 0 over the files in name order, for one more pass.
+    For one more pass, ``numbered`` makes it the line's number from 1 in its file ('per_file') or its position
+    from 0 over the files in name order ('overall').
 
     A path that ends in ``.parquet`` is an archive of such files, with one row per line and its own
     ids. If it holds several sorts of file, ``kind`` picks one ``file_kind``.
@@ -33,11 +34,22 @@ def read_lines(spark: SparkSession, path: str, kind: str | None = None, numbered
         archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(path).fillna({"file_name": path})
         return (archive if kind is None else archive.where(F.col("file_kind") == kind)).select(*LINE)
     lines = spark.read.text(path).withColumns({"line_text": F.col("value"), "file_name": F.col("_metadata.file_path")})
-    if numbered:
+    if numbered == "per_file":
+        return _number_in_each_file(lines).select(*LINE)
+    if numbered == "overall":
         return number_in_file_order(lines.drop("value"), "line_id").select(*LINE)
     return lines.withColumn("line_id", F.monotonically_increasing_id()).select(*LINE)
 
 
+def _number_in_each_file(lines: DataFrame) -> DataFrame:
+    """Each split is numbered where it is read, and then moved up by the lines of the file's earlier splits."""
+    offset, tick = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    ticked = materialize(lines.select("file_name", "line_text", offset.alias("offset"), tick.alias("tick")))
+    splits = ticked.groupBy("file_name", "offset").agg(F.max("tick").alias("last_tick"), F.count("*").alias("n_lines"))
+    splits = splits.withColumn("last_line", F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("offset")))
+    return ticked.join(splits, ["file_name", "offset"]).withColumn("line_id", F.expr("last_line - last_tick + tick"))
+
+
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 0, by file name and then by position in the file.
 

@@ -39,8 +39,12 @@ class CsvLayout:
 
     def values(self, text: Column) -> Column:
         """The typed fields of a line as a struct; null for a line that is not accepted."""
-        schema = ", ".join(f"{field.name} {field.type}" for field in self.fields)
-        return F.from_csv(F.when(self.accepts(text), F.substring_index(text, ",", len(self.fields))), schema)
+        leading = F.when(self.accepts(text), F.substring_index(text, ",", len(self.fields)))
+        if all(field.type != "string" for field in self.fields):
+            return F.from_csv(leading, ", ".join(f"{field.name} {field.type}" for field in self.fields))
+        # The CSV parser would interpret quotes in a name.
+        parts = [F.split(leading, ",")[at].cast(field.type).alias(field.name) for at, field in enumerate(self.fields)]
+        return F.when(self.accepts(text), F.struct(*parts))
 
     def fault(self, text: Column) -> Column:
         """What is wrong with a line that is not accepted."""
@@ -71,4 +75,5 @@ _ITEM = Field("item_id", "bigint", ID_PATTERN, "bad_item")
 
 RATINGS = CsvLayout((_USER, _ITEM, Field("rating", "double", RATING_PATTERN, "bad_rating")))
 INTERACTIONS = CsvLayout((_USER, _ITEM))
+NAMED_INTERACTIONS = CsvLayout((Field("user_id", "string", "[^,]+", "bad_user"), _ITEM))
 ITEM_PAIRS = CsvLayout(tuple(Field(name, "bigint", ID_PATTERN, "bad_item") for name in ("item_a", "item_b")))

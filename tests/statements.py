@@ -22,6 +22,8 @@ STATEMENTS = {
     files.rejected_rating_lines: files_sql.REJECTED_LINES,
     files.read_truth_pairs: files_sql.TRUTH_PAIRS,
     files.read_embeddings: files_sql.INDEXED_EMBEDDINGS,
+    files.validate_embedding_file: files_sql.EMBEDDING_VERDICTS,
+    files.number_text_users: files_sql.NUMBERED_LINES,
     files.similar_products_jaccard: files_sql.JACCARD_PRODUCT_PAIRS,
     files.similar_products_cosine: files_sql.COSINE_PRODUCT_PAIRS,
     files.user_cf: files_sql.USER_BASED_PREDICTIONS,
@@ -60,6 +62,7 @@ STATEMENTS = {
     vectors.dot_product_search: vectors_sql.LARGEST_DOT_PRODUCTS,
     vectors.exact_similar_words: vectors_sql.WORD_NEIGHBOURS,
     vectors.block_similar_words: vectors_sql.BLOCK_WORD_NEIGHBOURS,
+    vectors.tune_block_join: vectors_sql.BLOCK_SETTINGS,
     vectors.word_clusters: vectors_sql.WORD_CLUSTERS,
     vectors.hyperplane_signatures: vectors_sql.PACKED_SIGNATURES,
     vectors.signature_buckets: vectors_sql.SIGNATURE_BUCKETS,

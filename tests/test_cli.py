@@ -8,6 +8,7 @@ import pytest
 
 from nearkin.cli import QUERIES, main
 from nearkin.plans import files_sql
+from nearkin.plans.common import SEED
 from nearkin.sources.shop import RATING_SCHEMA
 from tests.compare import frame, rows_of, run_sql
 from tests.statements import STATEMENTS
@@ -46,8 +47,12 @@ def sorted_values(statement: str, data_dir: str) -> list[float]:
 
 @pytest.mark.parametrize(
     ("options", "statement"),
-    [(["--hashed"], files_sql.JACCARD_PRODUCT_PAIRS), (["--measure", "cosine"], files_sql.COSINE_PRODUCT_PAIRS)],
-    ids=["hashed_jaccard", "exact_cosine"],
+    [
+        (["--hashed"], files_sql.JACCARD_PRODUCT_PAIRS),
+        (["--measure", "cosine"], files_sql.COSINE_PRODUCT_PAIRS),
+        (["--measure", "cosine", "--blocks", "80,5000,1"], files_sql.COSINE_PRODUCT_PAIRS),
+    ],
+    ids=["hashed_jaccard", "exact_cosine", "cosine_in_one_block"],
 )
 def test_similar_products(run, inputs, small_shop, tmp_path, options, statement):
     report = run("similar-products", inputs / "full", tmp_path, "--truth", inputs / "truth", *options)
@@ -69,12 +74,44 @@ def test_predict_ratings(run, inputs, small_shop, tmp_path):
     assert report == pytest.approx(run_sql(files_sql.USER_BASED_ERRORS, small_shop).to_pylist()[0])
 
 
-def test_similar_words(run, inputs, small_shop, tmp_path):
+def test_similar_words_previews_the_first_lists(run, spark, inputs, small_shop, tmp_path):
+    first_lists = sorted(rows_of(QUERIES["similar_words"](spark, small_shop)))[:20]
+    report = run("similar-words", inputs / "words.txt", tmp_path, "--seed", SEED)
+    assert report["preview"] == [f"{word} --> {similar}" for _, word, _, similar in first_lists]
+
+
+def test_one_block_for_all_words_gives_the_exact_lists(run, inputs, small_shop, tmp_path):
     first_lists = sorted(rows_of(run_sql(files_sql.EXACT_LATER_WORDS, small_shop)))[:20]
-    report = run("similar-words", inputs / "words.txt", tmp_path)
+    report = run("similar-words", inputs / "words.txt", tmp_path, "--blocks", "100,5000,1")
     assert report["preview"] == [f"{word} --> {similar}" for _, word, _, similar in first_lists]
 
 
+def test_the_vector_length_comes_from_the_file(run, tmp_path):
+    # Deliberately corrupted lines among the good ones, made up for the test.
+    lines = ["sun" + " 1" * 50, "short 1 2", "bare", "moon" + " -1" * 50, "star" + " 2" * 50, "bad" + " x" * 50]
+    (tmp_path / "words.txt").write_text("\n".join(lines))
+    assert run("similar-words", tmp_path / "words.txt", tmp_path / "out")["preview"] == ["sun --> star"]
+    report = run("validate-embeddings", tmp_path / "words.txt", tmp_path / "out")
+    assert (report["vector_length"], report["rejected_lines"]) == (
+        50, {"bad_number": 1, "no_values": 1, "wrong_length": 1}
+    )
+
+
+def test_free_text_users_work_directly_and_through_numbered_files(run, spark, tmp_path):
+    # Made-up names.
+    lines = ["7,1,5", "007,1,4", "007,2", '"Zoë ,1,3,"a, b"', '"Zoë ,2,x', "NULL,2,1", ",1,1", "Zoë,x,1"]
+    (tmp_path / "named.csv").write_text("\n".join(["who,what,stars", *lines]), encoding="utf-8")
+    report = run("number-users", tmp_path / "named.csv", tmp_path / "numbered")
+    assert report["rejected_lines"] == {"bad_item": 1, "bad_user": 1, "header": 1}
+    numbers = dict(rows_of(spark.read.parquet(f"{report['output']}/users")))
+    assert numbers == {'"Zoë ': 0, "007": 1, "7": 2, "NULL": 3}
+    files = [path.read_text().splitlines() for path in Path(report["output"]).glob("full/part-*")]
+    assert {file[0] for file in files} == {"user,item,rating"} and any('0,1,3,"a, b"' in file for file in files)
+    for source in ([tmp_path / "named.csv", "--text-users", "--hashed"], [f"{report['output']}/full"]):
+        pairs = Path(run("similar-products", source[0], tmp_path / "pairs", *source[1:])["output"]) / "pairs"
+        assert text_values(pairs) == [1, 2, 0.5]
+
+
 def test_loaders_account_for_every_line(run, spark, inputs, tmp_path):
     def n_lines(*patterns: str) -> int:
         return sum(path.read_bytes().count(b"\n") for pattern in patterns for path in inputs.glob(pattern))

@@ -39,16 +39,28 @@ def test_a_rerun_replaces_the_output_and_a_failed_run_leaves_it(spark, tmp_path)
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
-def test_append_table_takes_each_batch_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), ENTRY)
+def test_append_table_takes_each_batch_once_and_rewrites_it_rarely(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), ENTRY, fan_in=3)
     assert rows_of(table.read()) == []
-    for batch_no in (0, 1, 1):
+    for batch_no in (0, 1, 1, *range(2, 14), 2):
         table.append(frame(spark, ENTRY, [(batch_no, "x")]), batch_no)
-    assert sorted(rows_of(table.read())) == [(0, "x"), (1, "x")]
+    assert sorted(rows_of(table.read())) == [(batch_no, "x") for batch_no in range(14)]
+    assert rows_of(table.read_batch(4)) == [(4, "x")]
+    assert [
+        version[:2] for version in versions.live_versions(spark, str(tmp_path))
+    ] == [(8, 2), (11, 1), (12, 0), (13, 0)]
+
+
+def test_a_lookup_is_pushed_into_the_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"])
+    table.merge(frame(spark, ENTRY, [(key, "x") for key in range(1000)]))
+    found = table.read(keys_of=frame(spark, "key bigint", [(7,), (7,), (5000,)]))
+    assert rows_of(found) == [(7, "x")]
+    assert "In(_part" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], compact_after=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], fan_in=2), {}
     for step in range(8):
         changes = [(key, None if key == 2 else f"v{step}", (key + step) % 3 == 0) for key in range(step % 4, step + 2)]
         table.merge(frame(spark, f"{ENTRY}, is_deleted boolean", changes), step)
@@ -74,11 +86,15 @@ def test_line_ids_follow_the_files_across_splits(small_splits, tmp_path):
     content = {"a.txt": [f"a{n}" for n in range(40)], "b.txt": ["", *(f"b{n}" for n in range(900))], "c.txt": ["c"]}
     for name, lines in content.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    numbered = rows_of(read_lines(small_splits, str(tmp_path), numbered=True), "line_id", "line_text")
+    numbered = rows_of(read_lines(small_splits, str(tmp_path), numbered="overall"), "line_id", "line_text")
     in_order = [line for lines in content.values() for line in lines]
     assert sorted(numbered) == list(enumerate(in_order))
     rising = rows_of(read_lines(small_splits, str(tmp_path)), "file_name", "line_id", "line_text")
     assert [text for _, _, text in sorted(rising)] == in_order
+    per_file = rows_of(
+        read_lines(small_splits, str(tmp_path), numbered="per_file"), "file_name", "line_id", "line_text"
+    )
+    assert [row[1:] for row in sorted(per_file)] == [row for lines in content.values() for row in enumerate(lines, 1)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
