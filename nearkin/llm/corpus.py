@@ -1,12 +1,13 @@
 """A corpus folder, the identity of its documents, and scratch tables for operators that take several passes."""
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearkin.workspace import scratch_path
+from nearkin.workspace import scratch_path, scratch_scope
 
 # These two columns name a document and put documents in order, even where ids are null or used twice.
 IDENTITY = ["rank_id", "variant"]
@@ -55,8 +56,18 @@ def store(frame: DataFrame) -> DataFrame:
     Nothing reads the shuffle files of a finished pass again, so Spark is told to free them at once. An
     operator then needs the disk of its largest pass, not of all passes together.
     """
-    spark = frame.sparkSession
+    return _write(frame, scratch_path(frame.sparkSession, "table"))
+
+
+def store_outcome(spark: SparkSession, passes: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``passes`` returns, and remove the scratch tables that it made on the way."""
     path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _write(passes(), path)
+
+
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
     previous = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, True)
     try:
