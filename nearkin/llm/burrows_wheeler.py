@@ -6,7 +6,8 @@ array based on the Burrows-Wheeler transform" (2013), with one array operation p
 
 import numpy as np
 
-from nearkin.llm.texts import eight_byte_words, expand_ranges, run_starts
+from nearkin.functions.arrays import expand_ranges
+from nearkin.llm.texts import eight_byte_words, run_starts
 
 # Two ranks and a position share one 64-bit sort key.
 FIELD_BITS = 21

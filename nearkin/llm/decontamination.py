@@ -79,7 +79,8 @@ def _is_contaminated(percent: int) -> Column:
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, max_automaton_words: int) -> DataFrame:
     """Each document as ``row``, with its ``hits``. Between automata, only the hits so far are stored."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    items = items.where(F.col("text").rlike(WORD)).distinct()
     n_words = items.agg(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 1
     n_parts = ceil(n_words / max_automaton_words)
     *earlier_parts, last_part = (items.where(stripe(n_parts, "item_id", "text") == part) for part in range(n_parts))

@@ -55,9 +55,13 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def widen(totals: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda total, place: combine(total, F.coalesce(F.get(totals, place - reach), F.lit(0))))
+        return F.transform(
+            totals, lambda total, place: combine(total, F.coalesce(F.get(totals, place - reach), F.lit(0)))
+        )
 
-    return _let(values, lambda known: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(known) + 1))), known, widen))
+    return _let(
+        values, lambda known: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(known) + 1))), known, widen)
+    )
 
 
 def _spaces(text: Column) -> Column:

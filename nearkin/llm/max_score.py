@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from nearkin.functions.arrays import list_bounds
+from nearkin.functions.arrays import expand_ranges, list_bounds
 from nearkin.llm.corpus import store
-from nearkin.llm.texts import expand_ranges
 from nearkin.operators.joins import for_each, stripe
 from nearkin.operators.ranking import top_k
 from nearkin.workspace import spread
@@ -35,7 +34,9 @@ def quantised(vector: Column | str, scale: int) -> Column:
     return F.transform(vector, lambda x: F.when(F.abs(x) < SCORE_LIMIT / scale, F.floor(x.cast("double") * scale)))
 
 
-def search(queries: DataFrame, corpus: DataFrame, k: int, skip_own_id: bool = False, shard_postings: int = SHARD_POSTINGS):
+def search(
+    queries: DataFrame, corpus: DataFrame, k: int, skip_own_id: bool = False, shard_postings: int = SHARD_POSTINGS
+) -> DataFrame:
     """Each query's ``k`` best rows as (``query_id``, ``rank`` from 1, ``id``, ``score``); ties go to the smaller id.
 
     Both tables have an ``id`` and integer ``weights``: an array, or a map from integer terms. An absent
@@ -102,7 +103,9 @@ class InvertedIndex:
         self.lowest, self.highest = np.minimum.reduceat(self.weights, starts), np.maximum.reduceat(self.weights, starts)
         self.postings_read = 0
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def best(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, eligible: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best of the ``eligible`` rows, with their scores.
 
         Lists are traversed in order of the most they can add. Now and then the leading rows are scored in

@@ -13,9 +13,10 @@ from fractions import Fraction
 
 import numpy as np
 
-from nearkin.llm.texts import bounds_of, expand_ranges, scramble
+from nearkin.functions.arrays import bounds_of, expand_ranges
+from nearkin.llm.texts import scramble
 
-# A block key keeps its size band in the lowest bits. Band b serves pairs whose larger set has 2^b to 2^(b+1) - 1 members.
+# Band b serves the pairs whose larger set has 2^b to 2^(b+1) - 1 members. A block key keeps it in its lowest bits.
 N_BANDS = 32
 
 # One block in so many is sent beyond those that the pigeonhole principle needs.

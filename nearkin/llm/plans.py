@@ -14,7 +14,7 @@ from nearkin.llm.licenses import license_scan
 from nearkin.llm.quality import KEEP_SCORE, fit_quality_model, is_held_out, quality_score
 from nearkin.llm.substring_dedup import find_repeats
 from nearkin.llm.token_counts import UnigramModel, token_count
-from nearkin.llm.url_filter import judge_urls
+from nearkin.llm.url_filter import judge_urls, rule_table
 
 BPE_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -35,14 +35,14 @@ N_NEIGHBOURS = 10
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, with the longest rule that fits and its verdict; allow where none does."""
-    rules = spark.range(1).select(F.stack(F.lit(len(URL_RULES)), *[F.lit(part) for rule in URL_RULES.items() for part in rule]))
-    return judge_urls(Corpus(spark, data_dir).table("pages").select("page_id", "url"), rules.toDF("pattern", "verdict")).drop("url")
+    rules = rule_table(spark, URL_RULES)
+    return judge_urls(Corpus(spark, data_dir).table("pages").select("page_id", "url"), rules).drop("url")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest integer inner product."""
-    embeddings = Corpus(spark, data_dir).table("embeddings")
-    rows = embeddings.select(F.col("vec_id").alias("id"), max_score.quantised("embedding", EMBEDDING_SCALE).alias("weights"))
+    weights = max_score.quantised("embedding", EMBEDDING_SCALE)
+    rows = Corpus(spark, data_dir).table("embeddings").select("vec_id", weights).toDF("id", "weights")
     found = max_score.search(rows.where(F.col("id") % QUERY_STRIDE == 0), rows, N_NEIGHBOURS, skip_own_id=True)
     return found.withColumnRenamed("id", "vec_id")
 

@@ -19,7 +19,7 @@ from nearkin.llm.corpus import text_bytes
 
 MAX_TRAINING_ROWS = 30_000
 
-# Documents that score below this are rejected. It leans towards keeping, since a lost document cannot be filtered later.
+# Documents that score below this are rejected. It leans towards keeping: what is kept can still be dropped later.
 KEEP_SCORE = 0.3
 
 N_FOLDS = 5

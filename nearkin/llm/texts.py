@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from nearkin.functions.arrays import bounds_of, expand_ranges
+
 # Text per slice. The arrays made from one slice then stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
@@ -21,19 +23,6 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of several runs starts when they are laid end to end, followed by where the last one ends."""
-    bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=bounds[1:])
-    return bounds
-
-
-def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of the given ranges, one range after the other."""
-    bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
-
-
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open ranges, as sorted ranges that neither overlap nor touch."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -17,6 +17,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nearkin.functions.arrays import bounds_of, expand_ranges
 from nearkin.llm import texts
 from nearkin.llm.corpus import text_bytes
 
@@ -76,7 +77,7 @@ class UnigramModel:
     def count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of pieces in the most probable segmentation of each pre-token; none may be empty."""
         characters = np.frombuffer(texts.concatenated(pre_tokens)[0].tobytes().decode().encode("utf-32-le"), "<i4")
-        bounds = texts.bounds_of(pc.utf8_length(pre_tokens.cast(pa.large_string())).to_numpy())
+        bounds = bounds_of(pc.utf8_length(pre_tokens.cast(pa.large_string())).to_numpy())
         counts, unfinished = np.zeros(len(pre_tokens), np.int64), np.arange(len(pre_tokens))
         node, position = np.zeros(len(pre_tokens), np.int64), bounds[:-1]
         pieces = OpenPieces(np.arange(2), np.zeros(1, np.int64), np.zeros(1), np.zeros(1, np.int64))
@@ -93,7 +94,7 @@ class UnigramModel:
         """One step of the recurrence for all nodes of a level: their counts, and the pieces that stay open."""
         parent, character = edges >> CHARACTER_BITS, edges & (1 << CHARACTER_BITS) - 1
         n_open = above.bounds[parent + 1] - above.bounds[parent]
-        inherited, bounds = texts.expand_ranges(above.bounds[parent], n_open), texts.bounds_of(n_open)
+        inherited, bounds = expand_ranges(above.bounds[parent], n_open), bounds_of(n_open)
         wanted = above.state[inherited] << CHARACTER_BITS | np.repeat(character, n_open)
         place = np.searchsorted(self.edges[:-1], wanted)
         state = np.where(self.edges[place] == wanted, self.targets[place], -1)
@@ -144,6 +145,8 @@ def token_count(text: Column | str, model: UnigramModel) -> Column:
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(np.concatenate([model.count_texts(batch[rows]) for rows in texts.text_slices(batch, TRIE_BYTES)]))
+            yield pa.array(
+                np.concatenate([model.count_texts(batch[rows]) for rows in texts.text_slices(batch, TRIE_BYTES)])
+            )
 
     return count(text_bytes(F.make_valid_utf8(text)))

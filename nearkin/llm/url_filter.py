@@ -6,8 +6,9 @@ regular expressions are run.
 """
 
 import string
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.llm.corpus import store
@@ -60,6 +61,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     return lookup(rows, winners, "target", "left").select(judged.alias("row")).select("row.*")
 
 
+def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
+    """A few patterns with their verdicts, as a table of rules. Long lists are better read from files."""
+    listed = F.map_from_arrays(F.lit(list(verdicts)), F.lit(list(verdicts.values())))
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("pattern", "verdict"))
+
+
 def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """A stored table of the rules, each with its ``regex`` and the ``token`` that is rarest in ``url_tokens``."""
     host = _lower_ascii(F.substring_index("pattern", "/", 1))

@@ -27,26 +27,40 @@ def brute_force(doc_id, text, items):
         for start in (start for start in range(len(words)) if words[start : start + size] in windows):
             hit.update(range(start, start + size))
             found.add(item_id)
-    return doc_id, len(words), len(hit), tuple(sorted(map(str, found - {None}))), bool(hit) and 20 * len(hit) >= len(words)
+    return doc_id, len(words), len(hit), tuple(
+        sorted(map(str, found - {None}))
+    ), bool(hit) and 20 * len(hit) >= len(words)
 
 
 @pytest.mark.parametrize("max_automaton_words", [100_000, 120])
 def test_equals_brute_force(spark, max_automaton_words):
     rng = random.Random(10)
     items = [(item_id, prose(rng, rng.randint(10, 40))) for item_id in range(12)]
-    items += [(12, "Ka!"), (13, "lo, MI"), (14, None), (15, "?!"), (None, prose(rng, 14)), (3, prose(rng, 15)), (16, items[0][1])]
+    items += [
+        (12, "Ka!"),
+        (13, "lo, MI"),
+        (14, None),
+        (15, "?!"),
+        (None, prose(rng, 14)),
+        (3, prose(rng, 15)),
+        (16, items[0][1]),
+    ]
     quotes = [edited(rng, text, edits) for _, text in items if text for edits in (0, 1, 2)]
     texts = [f"{prose(rng, rng.randint(0, 500))} {quote} {rng.choice(['', *quotes])}" for quote in quotes]
     texts += [items[1][1].replace(" ", " -\n").replace("k", "K"), "ends in lo", "mi starts", prose(rng, 45_000)]
     rows = [*enumerate(texts), *ODD_ROWS]
-    found = find_contamination(documents(spark, rows), benchmark(spark, items * 2), max_automaton_words=max_automaton_words)
+    found = find_contamination(
+        documents(spark, rows), benchmark(spark, items * 2), max_automaton_words=max_automaton_words
+    )
     plain = Counter((*row[:3], tuple(row[3]), row[4]) for row in rows_of(found, *COLUMNS))
     assert plain == Counter(brute_force(*row, items) for row in rows)
 
 
 def test_spans_point_into_the_original_text(spark):
     text = "Größe 🙂: WHAT is,\n two+two?! four… what is two two"
-    [(spans,)] = rows_of(find_contamination(documents(spark, [(1, text)]), benchmark(spark, [(1, "What is two + two")])), "spans")
+    [(spans,)] = rows_of(
+        find_contamination(documents(spark, [(1, text)]), benchmark(spark, [(1, "What is two + two")])), "spans"
+    )
     assert [text[span["start"] : span["end"]] for span in spans] == ["WHAT is,\n two+two", "what is two two"]
     assert [(span["first_word"], span["end_word"]) for span in spans] == [(2, 6), (7, 11)]
 

@@ -16,7 +16,9 @@ def sample(rng, nodes):
         "IN": lambda members: sample(rng, [rng.choice(members)]),
         "CATEGORY": lambda _: rng.choice("123"),
         "BRANCH": lambda branch: sample(rng, rng.choice(branch[1])),
-        "MAX_REPEAT": lambda repeat: "".join(sample(rng, repeat[2]) for _ in range(rng.randint(repeat[0], min(repeat[1], 8)))),
+        "MAX_REPEAT": lambda repeat: "".join(
+            sample(rng, repeat[2]) for _ in range(rng.randint(repeat[0], min(repeat[1], 8)))
+        ),
     }
     return "".join(makers[kind.name](value) for kind, value in nodes)
 
@@ -40,7 +42,9 @@ def brute_force(text):
     outermost = [match for match in matches if not any(contains(other, match) for other in matches)]
     kept = [a for a in outermost if not any(b[2] < a[2] and b[0] < a[1] and a[0] < b[1] for b in outermost)]
     base = [match for match in matches if SIGNATURES[match[2]].is_base]
-    return len(words), *(sorted((start, end, SIGNATURES[number].label) for start, end, number in found) for found in (kept, base))
+    return len(words), *(
+        sorted((start, end, SIGNATURES[number].label) for start, end, number in found) for found in (kept, base)
+    )
 
 
 def places(found):

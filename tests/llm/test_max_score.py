@@ -14,7 +14,9 @@ def brute_force(queries, corpus, k, skip_own_id):
     found = Counter()
     for query_id, query in queries:
         others = [(row_id, row) for row_id, row in corpus if not (skip_own_id and row_id == query_id)]
-        scored = sorted((-sum(weight * row.get(term, 0) for term, weight in query.items()), row_id) for row_id, row in others)
+        scored = sorted(
+            (-sum(weight * row.get(term, 0) for term, weight in query.items()), row_id) for row_id, row in others
+        )
         found.update((query_id, rank, row_id, -loss) for rank, (loss, row_id) in enumerate(scored[:k], 1))
     return found
 
@@ -38,7 +40,10 @@ def test_sparse_vectors_with_ties_and_negative_weights(spark):
     rng = random.Random(12)
 
     def vectors(count):
-        return [(row_id, {int(rng.paretovariate(0.5)) % 2**40: rng.randint(-2, 4) for _ in range(rng.randint(0, 7))}) for row_id in range(count)]
+        return [
+            (row_id, {int(rng.paretovariate(0.5)) % 2**40: rng.randint(-2, 4) for _ in range(rng.randint(0, 7))})
+            for row_id in range(count)
+        ]
 
     queries, corpus = [*vectors(60), (0, {1: -3})], vectors(500)
     tables = [spark.createDataFrame(rows, "id bigint, weights map<bigint, int>") for rows in (queries * 2, corpus)]

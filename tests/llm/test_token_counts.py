@@ -51,7 +51,9 @@ def test_shared_prefixes_give_the_counts_of_separate_runs(texts):
 
 def test_counts_equal_those_of_the_library_in_unigram_mode():
     # These bytes override the model type in the file's trainer settings with "unigram".
-    library = sentencepiece.SentencePieceProcessor(model_proto=Path(tokenizer_file(VOCABULARY)).read_bytes() + b"\x12\x02\x18\x01")
+    library = sentencepiece.SentencePieceProcessor(
+        model_proto=Path(tokenizer_file(VOCABULARY)).read_bytes() + b"\x12\x02\x18\x01"
+    )
     model = UnigramModel({piece: library.get_score(library.piece_to_id(piece)) for piece in scores_and_model()[0]})
     rng = random.Random(6)
     texts = [prose(rng, 1) for _ in range(500)] + ["Internationalisation", "🙂\U00010348中", "a\nb"]

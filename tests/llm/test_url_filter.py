@@ -60,7 +60,9 @@ def test_index_loses_no_rule(tight_spark):
     rules = [(address("*", "a*"), rng.choice(["allow", "block"])) for _ in range(300)] + [("*/xy/x", "allow")]
     urls = [f"http://{address()}" for _ in range(600)] + ["http://a.b/" + "x/" * 50_000]
     unusable = [(None, "block"), ("", "allow"), ("*", None), ("*", "maybe")]
-    judged = judge_urls(pages(tight_spark, urls), frame(tight_spark, RULE_SCHEMA, rules * 2 + unusable), default="block")
+    judged = judge_urls(
+        pages(tight_spark, urls), frame(tight_spark, RULE_SCHEMA, rules * 2 + unusable), default="block"
+    )
     assert Counter(rows_of(judged, *COLUMNS)) == Counter(brute_force(url, rules) for url in urls)
 
 
