@@ -25,9 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearkin.functions.arrays import list_bounds
+from nearkin.functions.arrays import bounds_of, expand_ranges, list_bounds
 from nearkin.llm import burrows_wheeler, texts
-from nearkin.llm.corpus import IDENTITY, IDENTITY_SCHEMA, identity, store, text_bytes
+from nearkin.llm.corpus import IDENTITY, IDENTITY_SCHEMA, identity, store, store_outcome, text_bytes
+from nearkin.llm.sparse_join import split_by_keys
 from nearkin.operators.joins import lookup
 from nearkin.workspace import spread
 
@@ -78,11 +79,13 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
     rows = docs.select(F.struct("*").alias("row"), *identity())
     content = text_bytes("row.text")
     spans = _removed_spans(rows.select(*IDENTITY, content.alias("bytes")), min_length, shard_bytes)
+    doubtful, whole = split_by_keys(rows, spans, IDENTITY)
     touched = F.col("spans").isNotNull()
     emptied = touched & (F.col("spans")[0]["end"] - F.col("spans")[0]["start"] == F.length(content))
     shortened = F.arrow_udf(_without_characters, "binary")(F.when(touched, content), "spans").cast("string")
-    remaining = lookup(rows, spans, IDENTITY, "left").where(~emptied)
-    return remaining.select(F.col("row").withField("text", F.coalesce(shortened, "row.text")).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", F.coalesce(shortened, "row.text"))
+    remaining = lookup(doubtful, spans, IDENTITY, "left").where(~emptied)
+    return whole.select("row").union(remaining.select(cleaned)).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -140,20 +143,26 @@ def _removed_spans(rows: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """A stored table of the documents that lose anything, with their ``spans``."""
     if length < 20 or not 2 * length <= shard_bytes <= burrows_wheeler.MAX_BYTES // 3:
         raise ValueError("min_length must be at least 20, and shard_bytes between two windows and 690,000.")
+    return store_outcome(rows.sparkSession, lambda: _search(rows.select(*IDENTITY, "bytes"), length, shard_bytes))
+
+
+def _search(rows: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     cutter = Cutter.coarsest(length)
-    rows = rows.select(*IDENTITY, "bytes")
     ranges = F.collect_set(F.struct("start", "end"))
 
-    cores = rows.mapInArrow(partial(_list_cores, cutter), f"{RANGE_SCHEMA}, core bigint, repeated boolean")
+    # What a batch lists depends on its rows, so a retried task must see the same batches.
+    in_order = rows.sortWithinPartitions(*IDENTITY)
+    cores = in_order.mapInArrow(partial(_list_cores, cutter), f"{RANGE_SCHEMA}, core bigint, repeated boolean")
     seen_twice = F.col("repeated") | (F.count("*").over(Window.partitionBy("core")) > 1)
-    suspects = store(cores.withColumn("repeated", seen_twice).where("repeated").groupBy(*IDENTITY).agg(ranges.alias("suspects")))
+    repeated = cores.withColumn("repeated", seen_twice).where("repeated")
+    suspects = store(repeated.groupBy(*IDENTITY).agg(ranges.alias("suspects")))
 
     pieces = lookup(rows, suspects, IDENTITY).mapInArrow(partial(_cut_suspects, cutter), PIECE_SCHEMA)
     by_core = spread(_without_crowds(store(pieces), cutter, shard_bytes), "core").sortWithinPartitions("core")
     firsts = by_core.mapInArrow(partial(_clear_first_occurrences, length, shard_bytes), RANGE_SCHEMA)
 
     judged = suspects.join(firsts.groupBy(*IDENTITY).agg(ranges.alias("cleared")), IDENTITY, "left")
-    return store(judged.mapInArrow(partial(_covered_bytes, length), f"{IDENTITY_SCHEMA}, spans {SPANS_TYPE}"))
+    return judged.mapInArrow(partial(_covered_bytes, length), f"{IDENTITY_SCHEMA}, spans {SPANS_TYPE}")
 
 
 def _without_crowds(pieces: DataFrame, cutter: Cutter, shard_bytes: int) -> DataFrame:
@@ -233,7 +242,7 @@ def _cut_suspects(cutter: Cutter, batches: Batches) -> Batches:
         data, bounds = texts.concatenated(batch["bytes"])
         starts, ends = _listed_ranges(batch["suspects"], bounds[:-1])
         n_sections = (ends - starts - 1) // SECTION_WINDOWS + 1
-        starts = np.repeat(starts, n_sections) + SECTION_WINDOWS * texts.expand_ranges(0, n_sections)
+        starts = np.repeat(starts, n_sections) + SECTION_WINDOWS * expand_ranges(0, n_sections)
         ends = np.minimum(np.repeat(ends, n_sections), starts + SECTION_WINDOWS)
         content = {"bytes": texts.substrings(data, starts, ends + cutter.length - 1)}
         yield from _cut_again(cutter, [pa.record_batch(_located(batch, bounds, starts, ends) | content)])
@@ -286,7 +295,7 @@ def _cut_out(contents: pa.Array, spans: pa.ListArray, whole_characters: bool) ->
         ends -= (ends < len(data)) & (data.take(ends, mode="clip") >> 6 == 0b10)
     stretches = texts.between_bounds(data, np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]]))
     kept, _ = texts.concatenated(stretches.take(np.arange(0, len(stretches), 2)))
-    shortened = texts.between_bounds(kept, bounds - texts.bounds_of(ends - starts)[span_bounds]).cast(contents.type)
+    shortened = texts.between_bounds(kept, bounds - bounds_of(ends - starts)[span_bounds]).cast(contents.type)
     return pc.if_else(contents.is_valid(), shortened, contents) if contents.null_count else shortened
 
 
