@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.arrays import list_bounds
 from nearkin.llm import texts
-from nearkin.llm.corpus import IDENTITY, IDENTITY_SCHEMA, identity, store, text_bytes
+from nearkin.llm.corpus import IDENTITY, IDENTITY_SCHEMA, identity, store, store_outcome, text_bytes
 from nearkin.llm.parity_sketch import N_BANDS, Threshold, block_keys, folded_sketches, hamming_distances
+from nearkin.llm.sparse_join import split_by_keys
 from nearkin.operators.components import lowest_reachable
 from nearkin.operators.joins import lookup, lookup_both
 from nearkin.workspace import spread
@@ -58,19 +59,22 @@ def near_duplicate_groups(
     rows that share an id included. A null id links like any other but names no component, so a component
     without any id has a null one. Other columns are ignored, and an empty table gives an empty result.
     """
-    grouped = _with_first_of_group(docs, Threshold.of(similarity), width, tile_shingles)
+    grouped = store_outcome(docs.sparkSession, lambda: _grouped(docs, Threshold.of(similarity), width, tile_shingles))
     return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, that of the smallest id, with all its columns."""
-    grouped = _with_first_of_group(docs, Threshold.of(similarity), width, TILE_SHINGLES)
-    followers = store(grouped.where("rank_id != first.rank_id OR variant != first.variant").select(*IDENTITY).distinct())
-    rows = docs.select(F.struct("*").alias("row"), *identity()).dropDuplicates(IDENTITY)
-    return rows.join(followers, IDENTITY, "left_anti").select("row.*")
+    grouped = store_outcome(docs.sparkSession, lambda: _grouped(docs, Threshold.of(similarity), width, TILE_SHINGLES))
+    leads = F.expr("bool_and(rank_id = first.rank_id AND variant = first.variant) AS leads")
+    counted = grouped.groupBy(*IDENTITY).agg(leads, F.count("*").alias("n_rows"))
+    surplus = store(counted.where("n_rows > 1 OR NOT leads"))
+    doubtful, single = split_by_keys(docs.select(F.struct("*").alias("row"), *identity()), surplus, IDENTITY)
+    leading = doubtful.dropDuplicates(IDENTITY).join(surplus.where("NOT leads"), IDENTITY, "left_anti")
+    return single.unionByName(leading).select("row.*")
 
 
-def _with_first_of_group(docs: DataFrame, threshold: Threshold, width: int, tile_shingles: int) -> DataFrame:
+def _grouped(docs: DataFrame, threshold: Threshold, width: int, tile_shingles: int) -> DataFrame:
     """Each row's ``doc_id``, identity and ``n_shingles``, and as ``first`` the id and identity that lead its group."""
     rows = docs.select(F.col("doc_id").cast("bigint"), *identity(), text_bytes().alias("bytes"))
     sketched = rows.mapInArrow(partial(_sketch, threshold, width), SKETCH_SCHEMA)
@@ -79,9 +83,14 @@ def _with_first_of_group(docs: DataFrame, threshold: Threshold, width: int, tile
     nodes = sketches.where("n_shingles > 0").groupBy("fingerprint")
     nodes = store(nodes.agg(F.min("id").alias("id"), F.min(itself).alias("first")))
 
-    stars = _pivot_pairs(sketches.select("id", "keys").join(nodes, "id", "left_semi"), threshold)
+    copies = lookup(sketches, nodes.selectExpr("fingerprint", "id AS node"), "fingerprint").where("id != node")
+    copies = store(copies.select("id"))
+    doubtful, distinct = split_by_keys(sketches.select("id", "keys"), copies, ["id"])
+    stars = _pivot_pairs(distinct.union(doubtful.join(copies, "id", "left_anti")), threshold)
+
     paired = sketches.join(stars.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct(), "id")
-    contents = lookup(rows, paired.select("id", "n_shingles", *IDENTITY), IDENTITY)
+    paired = store(paired.select("id", "n_shingles", *IDENTITY))
+    contents = lookup(split_by_keys(rows, paired, IDENTITY)[0], paired, IDENTITY)
     contents = store(contents.select("id", "n_shingles", "bytes").dropDuplicates(["id"]))
 
     links = lookup_both(stars, contents.drop("n_shingles")).mapInArrow(partial(_verify, threshold, width), LINK_SCHEMA)
