@@ -6,7 +6,7 @@ of either sign, so scores are exact and do not depend on the order of summation.
 """
 
 from itertools import accumulate, pairwise
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,16 @@ from nearkin.workspace import spread
 # Postings of one shard, and terms of one block of queries.
 SHARD_POSTINGS = 1 << 20
 
-# No inner product of usable vectors reaches this, nor does any part of one.
-SCORE_LIMIT = 1 << 62
+# A query whose scores could reach this is scored in Python's unbounded integers.
+WORD_LIMIT = 2.0**61
+LARGEST_SCORE = 2**63 - 1
 
 MATCH_SCHEMA = "query_id bigint, query_key bigint, id bigint, score bigint"
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
     """Each component x as floor(``scale`` * x); one that is not finite becomes null."""
-    return F.transform(vector, lambda x: F.when(F.abs(x) < SCORE_LIMIT / scale, F.floor(x.cast("double") * scale)))
+    return F.transform(vector, lambda x: F.when(F.abs(x) < inf, F.floor(x.cast("double") * scale)))
 
 
 def search(
@@ -43,8 +44,8 @@ def search(
     term weighs 0, so rows that share no term with a query still compete, with score 0. With ``skip_own_id``
     a query ignores the rows of its own id. ``shard_postings`` has no bearing on the result.
 
-    A row takes no part if its id, its weights or one of them is null, or if its squared length reaches
-    2^62, beyond which scores could overflow. Repeated corpus rows each take a rank. A repeated query is
+    A row takes no part if its id, its weights or one of them is null. A score beyond the range of a bigint
+    counts as the nearest one within it. Repeated corpus rows each take a rank. A repeated query is
     answered once, and different queries under one id each get a list. Other columns are ignored, and
     either table may be empty.
     """
@@ -71,8 +72,7 @@ def _usable(rows: DataFrame) -> DataFrame:
         terms.cast("array<bigint>").alias("terms"),
         weights.cast("array<bigint>").alias("weights"),
     )
-    squared_length = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight.cast("double") * weight)
-    return listed.where(F.col("id").isNotNull() & (squared_length < SCORE_LIMIT))
+    return listed.where(F.col("id").isNotNull() & F.forall("weights", lambda weight: weight.isNotNull()))
 
 
 def _striped(rows: DataFrame, name: str, postings: int) -> tuple[DataFrame, int]:
@@ -101,6 +101,7 @@ class InvertedIndex:
         self.rows, self.weights = np.repeat(np.arange(self.n_rows), np.diff(bounds))[order], weights[order]
         self.keys = np.repeat(np.arange(len(starts)) * self.n_rows, lengths) + self.rows
         self.lowest, self.highest = np.minimum.reduceat(self.weights, starts), np.maximum.reduceat(self.weights, starts)
+        self.magnitudes = np.maximum(self.highest, -self.lowest.astype(float))
         self.postings_read = 0
 
     def best(
@@ -113,22 +114,23 @@ class InvertedIndex:
         essential: they are only probed, for those rows that can still reach it.
         """
         lists, factors, ceilings = self._by_bound(terms, weights)
-        partial, threshold, n_essential = np.zeros(self.n_rows, np.int64), -SCORE_LIMIT, 0
+        partial, threshold, n_essential = np.zeros(self.n_rows, factors.dtype), -inf, 0
         while n_essential < len(lists) and ceilings[n_essential] >= threshold:
             postings = slice(*self.bounds[lists[n_essential] : lists[n_essential] + 2])
-            partial[self.rows[postings]] += self.weights[postings] * factors[n_essential]
+            partial[self.rows[postings]] += self.weights[postings] * factors[[n_essential]]
             self.postings_read += postings.stop - postings.start
             n_essential += 1
             if n_essential.bit_count() == 1 and len(eligible) >= k:
                 leaders = eligible[np.argpartition(partial[eligible], -k)[-k:]]
                 scores = partial[leaders] + self._probe(lists[n_essential:], factors[n_essential:], leaders)
-                threshold = max(threshold, int(scores.min()))
+                threshold = max(threshold, min(int(scores.min()), LARGEST_SCORE))
 
         rows, scores = eligible, partial[eligible]
         for place in range(n_essential, len(lists) + 1):
             competitive = scores >= threshold - ceilings[place]
             rows = rows[competitive]
             scores = scores[competitive] + self._probe(lists[place : place + 1], factors[place : place + 1], rows)
+        scores = scores.clip(-LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
         ranking = np.argsort(-scores, kind="stable")[:k]
         return rows[ranking], scores[ranking]
 
@@ -137,9 +139,11 @@ class InvertedIndex:
         lists = np.searchsorted(self.terms, terms)
         known = np.searchsorted(self.terms, terms, "right") > lists
         lists, factors = lists[known], weights[known]
+        if np.abs(factors.astype(float)) @ self.magnitudes[lists] >= WORD_LIMIT:
+            factors = factors.astype(object)
         most = np.maximum(np.maximum(factors * self.lowest[lists], factors * self.highest[lists]), 0)
         ascending = np.argsort(most)
-        ceilings = [min(total, SCORE_LIMIT) for total in accumulate(most[ascending].tolist(), initial=0)]
+        ceilings = list(accumulate(most[ascending].tolist(), initial=0))
         return lists[ascending[::-1]], factors[ascending[::-1]], ceilings[::-1]
 
     def _probe(self, lists: np.ndarray, factors: np.ndarray, rows: np.ndarray) -> np.ndarray:

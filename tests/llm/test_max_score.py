@@ -10,13 +10,15 @@ from tests.compare import frame, rows_of
 from tests.llm.prose import with_clashing_columns
 
 
+def score(query, row):
+    return min(sum(weight * row.get(term, 0) for term, weight in query.items()), 2**63 - 1)
+
+
 def brute_force(queries, corpus, k, skip_own_id):
     found = Counter()
     for query_id, query in queries:
         others = [(row_id, row) for row_id, row in corpus if not (skip_own_id and row_id == query_id)]
-        scored = sorted(
-            (-sum(weight * row.get(term, 0) for term, weight in query.items()), row_id) for row_id, row in others
-        )
+        scored = sorted((-score(query, row), row_id) for row_id, row in others)
         found.update((query_id, rank, row_id, -loss) for rank, (loss, row_id) in enumerate(scored[:k], 1))
     return found
 
@@ -29,7 +31,8 @@ def embeddings(spark, rows):
 def test_dense_vectors_with_copies_and_odd_rows(tight_spark):
     vectors = np.random.default_rng(1).normal(size=(400, 12)).astype(np.float32).tolist()
     rows = [*enumerate(vectors + [vectors[0]] * 200), (600, []), (601, [0.0] * 12), (602, [-1.5]), (7, vectors[7])]
-    unusable = [(620, None), (640, [nan]), (660, [1.0, None]), (680, [-inf]), (700, [1e30]), (None, vectors[1])]
+    rows += [(700, [2.0**40, 1.0]), (701, [2.0**40, 2.0]), (702, [2.0**41]), (703, [-(2.0**30)])]
+    unusable = [(620, None), (640, [nan]), (660, [1.0, None]), (680, [-inf]), (None, vectors[1])]
     table = embeddings(tight_spark, rows + unusable)
     found = search(table.where(F.col("id") % 20 == 0), table, 10, skip_own_id=True, shard_postings=300)
     usable = [(row_id, {term: floor(1024 * x) for term, x in enumerate(vector)}) for row_id, vector in rows]
