@@ -7,7 +7,9 @@ pre-token's count is that of its last node. The trie grows one level at a time,
 
 import re
 from collections.abc import Iterator, Mapping
+from itertools import count
 from math import log
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +30,10 @@ UNKNOWN_PENALTY = 10.0
 # Text whose pre-tokens share one trie.
 TRIE_BYTES = 1 << 23
 
+# Below this depth, and with so few pre-tokens left, the trie is a handful of chains that are followed one by one.
+CHAIN_DEPTH = 64
+FEW_CHAINS = 32
+
 # An edge of a trie is its parent's number followed by this many bits for its character.
 CHARACTER_BITS = 21
 
@@ -57,6 +63,7 @@ class UnigramModel:
         self.edges, self.targets = np.sort(edges), np.argsort(edges) + 1
         # The extra entry belongs to state -1, in which no piece can continue.
         self.piece_scores = np.array([*(scores.get(prefix, -np.inf) for prefix in prefixes), -np.inf])
+        self.prefixes, self.by_prefix = prefixes, dict(zip(prefixes, self.piece_scores.tolist()))
         self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
 
     @classmethod
@@ -76,20 +83,38 @@ class UnigramModel:
 
     def count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of pieces in the most probable segmentation of each pre-token; none may be empty."""
-        characters = np.frombuffer(texts.concatenated(pre_tokens)[0].tobytes().decode().encode("utf-32-le"), "<i4")
+        text = texts.concatenated(pre_tokens)[0].tobytes().decode()
+        characters = np.frombuffer(text.encode("utf-32-le"), "<i4")
         bounds = bounds_of(pc.utf8_length(pre_tokens.cast(pa.large_string())).to_numpy())
         counts, unfinished = np.zeros(len(pre_tokens), np.int64), np.arange(len(pre_tokens))
         node, position = np.zeros(len(pre_tokens), np.int64), bounds[:-1]
         pieces = OpenPieces(np.arange(2), np.zeros(1, np.int64), np.zeros(1), np.zeros(1, np.int64))
-        while len(unfinished):
+        for depth in count():
+            if len(unfinished) <= FEW_CHAINS * (depth >= CHAIN_DEPTH):
+                break
             level = pc.dictionary_encode(pa.array(node << CHARACTER_BITS | characters[position]))
             node_counts, pieces = self._forward(level.dictionary.to_numpy(), pieces)
             node, position = level.indices.to_numpy().astype(np.int64), position + 1
             goes_on = position < bounds[unfinished + 1]
             counts[unfinished[~goes_on]] = node_counts[node[~goes_on]]
             unfinished, node, position = unfinished[goes_on], node[goes_on], position[goes_on]
+        for number, own, start in zip(unfinished, node, position):
+            counts[number] = self._follow_chain(text[start : bounds[number + 1]], pieces, own)
         return counts
 
+    def _follow_chain(self, rest: str, pieces: OpenPieces, node: int) -> int:
+        """``_forward`` along the unbranched path below ``node``, without array operations for every character."""
+        states, scores, counts = (column[slice(*pieces.bounds[node : node + 2])].tolist() for column in pieces[1:])
+        begun = list(zip(map(self.prefixes.__getitem__, states), scores, counts))
+        for character in rest:
+            _, score, n_tokens = begun[-1]
+            begun = [(prefix + character, *before) for prefix, *before in begun if prefix + character in self.by_prefix]
+            ways = [(before + self.by_prefix[prefix], n_before + 1) for prefix, before, n_before in begun]
+            if self.by_prefix.get(character, -np.inf) == -np.inf:
+                ways.append((score + self.unknown_score, n_tokens + len(character.encode())))
+            begun.append(("", *max(ways, key=itemgetter(0))))
+        return begun[-1][2]
+
     def _forward(self, edges: np.ndarray, above: OpenPieces) -> tuple[np.ndarray, OpenPieces]:
         """One step of the recurrence for all nodes of a level: their counts, and the pieces that stay open."""
         parent, character = edges >> CHARACTER_BITS, edges & (1 << CHARACTER_BITS) - 1
@@ -143,10 +168,9 @@ def token_count(text: Column | str, model: UnigramModel) -> Column:
     """
 
     @F.arrow_udf("bigint")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(
-                np.concatenate([model.count_texts(batch[rows]) for rows in texts.text_slices(batch, TRIE_BYTES)])
-            )
+            counts = [model.count_texts(batch[rows]) for rows in texts.text_slices(batch, TRIE_BYTES)]
+            yield pa.array(np.concatenate(counts))
 
-    return count(text_bytes(F.make_valid_utf8(text)))
+    return count_tokens(text_bytes(F.make_valid_utf8(text)))

@@ -49,6 +49,12 @@ def test_shared_prefixes_give_the_counts_of_separate_runs(texts):
     assert counts(scores_and_model()[2], texts) == list(map(viterbi_count, texts))
 
 
+def test_long_pre_tokens_that_branch_late():
+    stem = prose(random.Random(16), 60).replace(" ", "\U00010348")
+    texts = [stem[:size] + "ing" for size in range(50, 200)]
+    assert counts(scores_and_model()[2], texts) == list(map(viterbi_count, texts))
+
+
 def test_counts_equal_those_of_the_library_in_unigram_mode():
     # These bytes override the model type in the file's trainer settings with "unigram".
     library = sentencepiece.SentencePieceProcessor(
