@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from nearkin import limits
 from nearkin.functions.overlap import JACCARD
-from nearkin.operators.joins import lookup, lookup_both, matching_rows, unseen_rows
-from nearkin.operators.pairs import PAIR, symmetric
+from nearkin.operators.joins import lookup, lookup_both, unseen_rows
+from nearkin.operators.pairs import PAIR
 from nearkin.operators.ratings import KEY, distinct_keys, is_valid, latest_ratings
 from nearkin.operators.set_join import similar_sets
 from nearkin.operators.sets import MOST_IN_COMMON, Sets, bitmap
@@ -58,16 +58,10 @@ class SimilarProducts:
         """
         arrived = materialize(distinct_keys(batch).toDF("member", "id"))
         self.histories.append(unseen_rows(arrived, self.histories.read(keys_of=arrived), arrived.columns), batch_no)
-        cells, stored = self.histories.read_batch(batch_no), self.pairs.read()
-        concurrently(lambda: self.audiences.append(cells, batch_no), lambda: self._update_index(cells, batch_no))
-        if self.pairs.exists():
-            affected = self._affected_items(cells, stored)
-            cells = materialize(self.audiences.read(keys_of=affected))
-            for end in ITEM_PAIR:
-                stored = matching_rows(stored, affected.toDF(end), [end])
-
-        fresh = similar_sets(Sets(cells), JACCARD, self.threshold)
-        fresh = fresh.select("id_a", "id_b", "n_common", "similarity").toDF(*self.pairs.columns)
+        new_cells = self.histories.read_batch(batch_no)
+        concurrently(lambda: self.audiences.append(new_cells, batch_no), lambda: self._reindex(new_cells, batch_no))
+        stored, fresh = self._revised(new_cells) if self.pairs.exists() else (self.pairs.read(), self._join(new_cells))
+
         before = stored.toDF(*ITEM_PAIR, "old_common", "old_similarity")
         old, new = F.col("old_similarity"), F.col("similarity")
         differs = ~old.eqNullSafe(new) | (F.col("old_common") != F.col("n_common"))
@@ -78,7 +72,7 @@ class SimilarProducts:
         visible = changes.where(~old.eqNullSafe(new))
         return visible.select(*ITEM_PAIR, kind.alias("change_kind"), old, new.alias("new_similarity"))
 
-    def _update_index(self, new_cells: DataFrame, batch_no: int) -> None:
+    def _reindex(self, new_cells: DataFrame, batch_no: int) -> None:
         gains = new_cells.groupBy("id").agg(F.count("*").alias("size"), bitmap())
         both = gains.join(self.index.read(keys_of=new_cells).toDF("id", "old_size", "old_bitmap"), "id", "left")
         merged = F.coalesce(F.zip_with("bitmap", "old_bitmap", lambda new, old: new.bitwiseOR(old)), "bitmap")
@@ -86,12 +80,34 @@ class SimilarProducts:
             both.select("id", F.expr("size + coalesce(old_size, 0) AS size"), merged.alias("bitmap")), batch_no
         )
 
-    def _affected_items(self, new_cells: DataFrame, stored: DataFrame) -> DataFrame:
-        """Items that hold both ends of every pair that can change.
+    def _join(self, cells: DataFrame) -> DataFrame:
+        found = similar_sets(Sets(cells), JACCARD, self.threshold)
+        return found.select(*PAIR, "n_common", "similarity").toDF(*self.pairs.columns)
+
+    def _revised(self, new_cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored pairs that may have changed, and the pairs that take their place.
 
-        A stored pair can change only if one of its audiences grew. A pair can enter only by gaining a
-        common user, who then has a new cell, and only if the index leaves room for it. A user with too
-        many items to pair up brings in all of them.
+        Only the ``_rising_items`` are joined again. Any other pair can at most be diluted by the growth of
+        an audience, and the sizes in the index settle that.
+        """
+        rising, stored = self._rising_items(new_cells), self.pairs.read()
+        flags = rising.selectExpr("id", "true AS rises").union(new_cells.selectExpr("id", "false"))
+        flags = flags.groupBy("id").agg(F.bool_or("rises").alias("rises"))
+        flagged = lookup_both(stored.toDF(*PAIR, "n_common", "similarity"), flags, "left")
+        touched = materialize(flagged.where("rises_a IS NOT NULL OR rises_b IS NOT NULL"))
+
+        diluted = touched.where("(rises_a AND rises_b) IS NOT TRUE")
+        sizes = self.index.read(keys_of=diluted.select(F.explode(F.array(*PAIR)).alias("id"))).drop("bitmap")
+        diluted = lookup_both(diluted, sizes).where(JACCARD.reaches(self.threshold))
+        rejoined = self._join(materialize(self.audiences.read(keys_of=rising)))
+        fresh = rejoined.union(diluted.select(*PAIR, "n_common", JACCARD.value()))
+        return touched.select(*PAIR, "n_common", "similarity"), fresh
+
+    def _rising_items(self, new_cells: DataFrame) -> DataFrame:
+        """Items that hold both ends of every similar pair that has gained a common user.
+
+        That user has a new cell, and the index must leave room for the pair. A user with too many items
+        to pair up brings in all of them.
         """
         histories = materialize(self.histories.read(keys_of=new_cells))
         busy = histories.groupBy("member").count().where(F.col("count") > limits.HUB_DEGREE.of(histories))
@@ -101,8 +117,5 @@ class SimilarProducts:
         ).where("id_a != id_b")
         entering = lookup_both(gaining.select(*PAIR), materialize(self.index.read(keys_of=histories)))
         entering = entering.where(JACCARD.reaches(self.threshold, MOST_IN_COMMON)).select(*PAIR)
-        changing = matching_rows(
-            symmetric(stored.select(*ITEM_PAIR).toDF(*PAIR)), new_cells.selectExpr("id AS id_a"), ["id_a"]
-        )
-        ends = entering.union(changing).select(F.explode(F.array(*PAIR)).alias("id"))
+        ends = entering.select(F.explode(F.array(*PAIR)).alias("id"))
         return materialize(ends.union(lookup(histories, busy, "member", "left_semi").select("id")).distinct())
