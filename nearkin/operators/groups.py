@@ -27,7 +27,8 @@ class GroupSizes:
 
     @cached_property
     def largest(self) -> int:
-        return self.table.agg(F.max("size")).first()[0] or 0
+        (size,) = self.table.select("size").orderBy(F.desc("size")).first() or (0,)
+        return size
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the ``size`` of its group to each row."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from nearkin import limits
+from nearkin.operators.sampling import is_drawn
 from nearkin.workspace import materialize, spread
 
 # Rows that the size estimate sees of a key that just fills one tile.
@@ -58,15 +59,20 @@ def unseen_rows(batch: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
 
 
 def oversized_keys(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int, condition: str
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int, condition: str, draw_by: Sequence[str] = ()
 ) -> DataFrame | None:
     """The keys that meet ``condition`` on ``_left_fill`` and ``_right_fill``, or None if there are none.
 
     A fill is a side's number of rows in units of ``tile_rows``. It is estimated from a sample: it
-    steers how work is split and has no bearing on any result.
+    steers how work is split and has no bearing on any result. ``draw_by`` may name a column of each side
+    that is unique within a key. Rows are then drawn by its hash, a filter that Spark moves below joins.
     """
     rate = min(SIGHTINGS_PER_TILE / tile_rows, 1.0)
-    sightings = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false")).sample(rate, seed=0)
+    sides = [left, right]
+    if draw_by:
+        sides = [side.where(is_drawn(rate, 0, name)) for side, name in zip(sides, draw_by, strict=True)]
+    sightings = sides[0].selectExpr(*on, "true AS _left").union(sides[1].selectExpr(*on, "false"))
+    sightings = sightings if draw_by else sightings.sample(rate, seed=0)
     fills = sightings.groupBy(*on).agg(
         F.expr(f"greatest(count_if(_left), 1) / {rate * tile_rows}d AS _left_fill"),
         F.expr(f"greatest(count_if(NOT _left), 1) / {rate * tile_rows}d AS _right_fill"),
@@ -75,9 +81,9 @@ def oversized_keys(
     return None if oversized.isEmpty() else materialize(oversized)
 
 
-def crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame | None:
+def crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str], draw_by: Sequence[str] = ()) -> DataFrame | None:
     """The ``oversized_keys`` whose join would give more rows than one tile."""
-    return oversized_keys(left, right, on, limits.JOIN_TILE_ROWS.of(left), "_left_fill * _right_fill > 1")
+    return oversized_keys(left, right, on, limits.JOIN_TILE_ROWS.of(left), "_left_fill * _right_fill > 1", draw_by)
 
 
 def split_keys(
