@@ -1,31 +1,35 @@
-"""Byte-pair encoding of one word in linear time, without carrying out any merge.
+"""Byte-pair encoding of words in linear time, without carrying out any merge.
 
 A sequence of tokens is the encoding of its text exactly if every two neighbours are *compatible*:
 encoding those two alone gives them back. So the encoder takes the longest token that matches, falls back
 to shorter ones until one is compatible with its predecessor, and steps back if none is. A position
 that has failed is never tried again.
+
+Many words take each step together, as array operations. The last few, the longest, finish one by one.
 """
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import lru_cache, partial
+from itertools import chain
 from math import inf
 
 import ahocorasick
+import numpy as np
 
-# The last symbol of a word is moved to another part of Unicode if the vocabulary marks word ends.
-WORD_END_SHIFT = 0x1000
-
-MEMO_ENTRIES = 600_000
+from nearkin.functions.arrays import bounds_of
+from nearkin.llm.texts import GOLDEN, run_starts
 
+# A symbol is a byte, raised by WORD_END if it ends a word and the vocabulary marks that. No token holds the SEPARATOR.
+WORD_END = 256
+SEPARATOR = 512
 
-def remember(memo: dict, key: Hashable, value) -> None:
-    """Add an entry to a memo, which starts afresh when it is full."""
-    if len(memo) >= MEMO_ENTRIES:
-        memo.clear()
-    memo[key] = value
+NO_TOKEN = -1
 
+# The table of compatible pairs is filled as pairs turn up, by hash; in full it would have billions of entries.
+PAIR_TABLE_BITS = 20
 
-def mark_word_end(word: str) -> str:
-    return word[:-1] + chr(ord(word[-1]) + WORD_END_SHIFT)
+# For fewer words than this, array operations cost more than they save.
+FEW_WORDS = 16
 
 
 def stay_apart(merged: dict, parts: list, left: int, right: int, horizon: float = inf) -> bool:
@@ -45,17 +49,14 @@ def stay_apart(merged: dict, parts: list, left: int, right: int, horizon: float
     return False
 
 
-def merge_tables(vocabulary: dict[str, int], merges: Sequence[Sequence[str]], word_end: str) -> dict:
-    """The tables of a ``BacktrackingEncoder``, as plain data.
+def merge_tables(symbols: Mapping[str, int], merges: Sequence[Sequence[str]], vocabulary: Mapping[str, int]) -> dict:
+    """The tables of a ``BacktrackingEncoder``, as plain data. ``symbols`` has the tokens that need no merge.
 
     Tokens are numbered in the order in which they come about: single symbols, then merges by rank.
     Tokens that no text encodes to are left out.
     """
-    symbols = {name: name for name in vocabulary if len(name) == 1}
-    if word_end:
-        symbols |= {name + word_end: mark_word_end(name) for name in symbols}
     number = {name: place for place, name in enumerate(symbols)}
-    spellings, parts, merged, premature = list(symbols.values()), [None] * len(symbols), {}, []
+    spellings, parts, merged, premature = list(map(chr, symbols.values())), [None] * len(symbols), {}, []
     for left, right in merges:
         pair = number.get(left), number.get(right)
         if None in pair:
@@ -74,53 +75,112 @@ def merge_tables(vocabulary: dict[str, int], merges: Sequence[Sequence[str]], wo
     automaton.make_automaton()
     spelled = {spelling: token for token, spelling in enumerate(spellings)}
     prefixes = ((spelling[:size] for size in range(len(spelling) - 1, 0, -1)) for spelling in spellings)
+    shorter = [next((spelled[prefix] for prefix in own if prefix in spelled), NO_TOKEN) for own in prefixes]
     return {
         "automaton": automaton,
-        "ids": [vocabulary[name] for name in number],
-        "sizes": list(map(len, spellings)),
-        "shorter": [next((spelled[prefix] for prefix in own if prefix in spelled), None) for own in prefixes],
+        "ids": np.array([vocabulary[name] for name in number], "<u4"),
+        "sizes": np.array(list(map(len, spellings))),
+        "shorter": np.array(shorter),
         "parts": parts,
         "merged": merged,
-        "marks_word_ends": bool(word_end),
+        "word_end": WORD_END * (max(symbols.values()) >= WORD_END),
     }
 
 
-class CompatiblePairs(dict):
-    """The table of compatible pairs, filled as pairs turn up; in full it would have billions of entries."""
+class PairTable:
+    """Which pairs of tokens are compatible: ``stay_apart`` for arrays of pairs, with its answers kept."""
 
     def __init__(self, merged: dict, parts: list):
-        self.merged, self.parts = merged, parts
-
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        compatible = stay_apart(self.merged, self.parts, *pair)
-        remember(self, pair, compatible)
-        return compatible
+        self.first_merge = len(parts) - len(merged)
+        self.left_parts, self.right_parts = np.array([pair or (NO_TOKEN, NO_TOKEN) for pair in parts]).T
+        pairs = self.left_parts << 31 | self.right_parts
+        self.pairs, self.results = np.sort(pairs), np.argsort(pairs)
+        self.entries = np.full(1 << PAIR_TABLE_BITS, -1)
+        self.is_compatible = lru_cache(1 << 16)(partial(stay_apart, merged, parts))
+
+    def are_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 31 | right
+        slots = (pairs.view(np.uint64) * GOLDEN >> np.uint64(64 - PAIR_TABLE_BITS)).view(np.int64)
+        entries = self.entries[slots]
+        new = np.flatnonzero(entries >> 1 != pairs)
+        self.entries[slots[new]] = entries[new] = pairs[new] << 1 | self._stay_apart(left[new], right[new])
+        return entries & 1 == 1
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        apart, pending, horizon = np.ones(len(left), bool), np.arange(len(left)), len(self.pairs)
+        while len(pending):
+            pairs = left << 31 | right
+            place = np.searchsorted(self.pairs[:-1], pairs)
+            crossed = (self.pairs[place] == pairs) & (self.results[place] < horizon)
+            apart[pending[crossed]] = False
+            goes_on = np.flatnonzero(~crossed & (np.maximum(left, right) >= self.first_merge))
+            pending, left, right = pending[goes_on], left[goes_on], right[goes_on]
+            horizon, later = np.maximum(left, right + 1), left > right
+            left, right = np.where(later, self.right_parts[left], left), np.where(later, right, self.left_parts[right])
+        return apart
 
 
 class BacktrackingEncoder:
     def __init__(self, tables: dict):
-        self.automaton, self.marks_word_ends = tables["automaton"], tables["marks_word_ends"]
+        self.automaton, self.word_end = tables["automaton"], tables["word_end"]
         self.ids, self.sizes, self.shorter = tables["ids"], tables["sizes"], tables["shorter"]
-        self.compatible = CompatiblePairs(tables["merged"], tables["parts"])
-
-    def encode(self, word: str) -> list[int]:
-        """The vocabulary ids of a word that is not empty."""
-        backwards = (mark_word_end(word) if self.marks_word_ends else word)[::-1]
-        # Positions count the symbols that are left. At each, the automaton reports the longest token first.
-        longest = dict(reversed(list(self.automaton.iter(backwards))))
-        sizes, shorter, compatible = self.sizes, self.shorter, self.compatible
-        tokens, dead_ends, left = [], set(), len(word)
-        token = longest[left - 1]
-        while True:
-            rest = left - sizes[token]
-            if rest not in dead_ends and (not tokens or compatible[tokens[-1], token]):
-                tokens.append(token)
-                if not rest:
-                    return [self.ids[token] for token in tokens]
-                left, token = rest, longest[rest - 1]
-            elif shorter[token] is not None:
-                token = shorter[token]
+        self.pairs = PairTable(tables["merged"], tables["parts"])
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vocabulary ids of the words between ``bounds``, none empty, and the words' bounds among them."""
+        symbols = data.astype("<u2")
+        symbols[bounds[1:] - 1] += self.word_end
+        starts = bounds + np.arange(len(bounds))
+        search = _Search(self, self._longest_matches(np.insert(symbols, bounds[1:], SEPARATOR)))
+        for position, token in zip(*search.walk_together(starts[:-1]), strict=True):
+            search.walk_alone(int(position), int(token))
+        taken = search.leaving != NO_TOKEN
+        return self.ids[search.leaving[taken]], bounds_of(taken)[starts]
+
+    def _longest_matches(self, symbols: np.ndarray) -> np.ndarray:
+        """The longest token that starts at each position. The automaton reports it ahead of the shorter ones."""
+        matches = self.automaton.iter(symbols[::-1].tobytes().decode("utf-16-le"))
+        places, tokens = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        longest, first = np.full(len(symbols), NO_TOKEN), run_starts(places)
+        longest[-1 - places[first]] = tokens[first]
+        return longest
+
+
+class _Search:
+    """For each position, the tokens ``arriving`` and ``leaving`` on the current path and whether it is a dead end."""
+
+    def __init__(self, encoder: BacktrackingEncoder, longest: np.ndarray):
+        self.sizes, self.shorter, self.pairs, self.longest = encoder.sizes, encoder.shorter, encoder.pairs, longest
+        self.arriving, self.leaving = np.full((2, len(longest)), NO_TOKEN)
+        self.dead_end = np.zeros(len(longest), bool)
+
+    def walk_together(self, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Step all words until few are left. Returns where those stand and the tokens that they try next."""
+        token = self.longest[position]
+        while len(position) >= FEW_WORDS:
+            end, before = position + self.sizes[token], self.arriving[position]
+            fits = ~self.dead_end[end]
+            paired = np.flatnonzero(fits & (before != NO_TOKEN))
+            fits[paired] = self.pairs.are_compatible(before[paired], token[paired])
+            self.arriving[end[fits]] = token[fits]
+            self.leaving[position] = np.where(fits, token, NO_TOKEN)
+            token = np.where(fits, self.longest[end], self.shorter[token])
+            stuck = np.flatnonzero(~fits & (token == NO_TOKEN))
+            position = np.where(fits, end, position)
+            self.dead_end[position[stuck]] = True
+            token[stuck] = before[stuck]
+            position[stuck] -= self.sizes[before[stuck]]
+            position, token = position[token != NO_TOKEN], token[token != NO_TOKEN]
+        return position, token
+
+    def walk_alone(self, position: int, token: int) -> None:
+        while token != NO_TOKEN:
+            end, before = position + self.sizes.item(token), self.arriving.item(position)
+            if not self.dead_end[end] and (before == NO_TOKEN or self.pairs.is_compatible(before, token)):
+                self.leaving[position] = self.arriving[end] = token
+                position, token = end, self.longest.item(end)
+            elif self.shorter[token] != NO_TOKEN:
+                token = self.shorter.item(token)
             else:
-                dead_ends.add(left)
-                token = tokens.pop()
-                left += sizes[token]
+                self.dead_end[position], self.leaving[position] = True, NO_TOKEN
+                position, token = position - self.sizes.item(before), before

@@ -1,40 +1,50 @@
 """Encode texts to BPE token ids and back, with the same results as the ``tokenizers`` library.
 
-Only the normaliser and the pre-tokeniser of that library are used, once for each distinct stretch of
-text. The merges come from ``backtracking``, and decoding copies bytes out of an offset table. Both
-directions work row by row, without a shuffle; the tables are broadcast and as large as the vocabulary.
+A batch of texts is cut at white space. Each distinct stretch is split into words once, and each distinct
+word is encoded once, by ``backtracking``. The library lends only its normaliser and pre-tokeniser, for
+stretches outside the Latin script, where Unicode versions differ. Decoding copies bytes out of an offset
+table. Nothing is shuffled; the tables are broadcast and as large as the vocabulary.
 
 Token ids are stored as in a training shard: a binary value of little-endian unsigned 32-bit integers.
 """
 
 import json
 import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from nearkin.functions.arrays import bounds_of, list_bounds
 from nearkin.llm import texts
-from nearkin.llm.backtracking import BacktrackingEncoder, merge_tables, remember
+from nearkin.llm.backtracking import WORD_END, BacktrackingEncoder, merge_tables
 from nearkin.llm.corpus import text_bytes
 
 ID_BYTES = 4
 
-# Stretches longer than this rarely recur and are not remembered.
-MEMO_KEY_BYTES = 64
+# Text whose stretches and words are reduced to the distinct ones together.
+SHARING_BYTES = 1 << 25
 
-# Places before a space at which no word of a byte-level pre-tokeniser continues.
-BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
-
-# The split pattern of vocabularies that drop white space.
+# The two supported front ends: the standard byte-level split, and a split that drops white space after this normaliser.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_NORMALISERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
+
+# Below the combining marks, text is composed already, and cases and classes are the same in all Unicode versions.
+BEYOND_LATIN = r"[^\x00-\u02ff]"
+
+# Among words, a special token is its name behind this prefix, with which no word can start.
+SPECIAL_PREFIX = "0 "
 
 # Byte-level vocabularies show these bytes as themselves, and the others in turn as the characters from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -44,7 +54,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
-    """For each row of (``doc_id``, ``text``): ``doc_id``, ``n_tokens``, ``token_ids`` and, if asked, the ``decoded`` ids.
+    """For each row of (``doc_id``, ``text``): ``doc_id``, ``n_tokens``, ``token_ids`` and, if asked, ``decoded``.
 
     No special token is added, but one that is spelled out in a text gets its id. Nothing is truncated
     or padded. A null text is empty and has no tokens. Rows are independent, so null or repeated ids pass
@@ -74,74 +84,123 @@ def load_tables(tokenizer_path: str) -> dict:
     decoder = config["decoder"] and config["decoder"]["type"]
     if model["type"] != "BPE" or any(map(model.get, options)) or decoder not in (None, "ByteLevel"):
         raise ValueError(f"Only byte-level BPE without any of {options} is supported.")
-    if any(token[flag] for token in added for flag in flags):
-        raise ValueError(f"Added tokens with any of {flags} are not supported.")
+    if any(any(map(token.get, flags)) or re.search(r"\s", token["content"]) for token in added):
+        raise ValueError(f"Added tokens with white space or any of {flags} are not supported.")
 
     special = {token["content"]: token["id"] for token in added}
     if decoder:
-        surfaces = {token: name.translate(HIDDEN_BYTES).encode("latin-1") for name, token in model["vocab"].items()}
+        surfaces = {token: _as_bytes(name) for name, token in model["vocab"].items()}
         surfaces |= {token: name.encode() for name, token in special.items()}
     else:
         surfaces = {token: f" {name}".encode() for name, token in (model["vocab"] | special).items()}
+    names = {name: ord(name.translate(HIDDEN_BYTES)) for name in map(chr, [*VISIBLE_BYTES, *HIDDEN_BYTES])}
+    if suffix := model["end_of_word_suffix"]:
+        names |= {name + suffix: byte + WORD_END for name, byte in names.items()}
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     return {
-        "merges": merge_tables(model["vocab"], merges, model["end_of_word_suffix"] or ""),
+        "merges": merge_tables(names, merges, model["vocab"]),
         "front_end": json.dumps(config | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}),
         "drops_spaces": _drops_spaces(config),
-        "special": {name.encode(): token for name, token in special.items()},
+        "special": special,
         "surfaces": [surfaces.get(token, b"") for token in range(max(surfaces) + 2)],
         "separator_bytes": 0 if decoder else 1,
     }
 
 
 def _drops_spaces(config: dict) -> bool:
-    """Tell the two supported pre-tokenisers apart. For them it is known where a text may be cut beforehand."""
-    first = (config["pre_tokenizer"].get("pretokenizers") or [config["pre_tokenizer"]])[0]
-    if first.get("pattern") == {"Regex": WORD_PATTERN}:
+    """Tell the two supported front ends apart."""
+    first, *_ = config["pre_tokenizer"].get("pretokenizers") or [config["pre_tokenizer"]]
+    normaliser = config["normalizer"]
+    if first.get("pattern") == {"Regex": WORD_PATTERN} and (normaliser or {}).get("normalizers") == WORD_NORMALISERS:
         return True
-    if first["type"] == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"] and not config["normalizer"]:
+    if first["type"] == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"] and not normaliser:
         return False
-    raise ValueError("This pre-tokeniser is not supported.")
+    raise ValueError("This normaliser and pre-tokeniser are not supported.")
 
 
-class StretchIds(dict):
-    """The packed ids of stretches of text, remembered for the short ones."""
+class FrontEnd:
+    """From texts to stretches that can be encoded apart, and from a stretch to its words."""
 
     def __init__(self, tables: dict):
-        front_end = Tokenizer.from_str(tables["front_end"])
-        self.normalise = front_end.normalizer.normalize_str if front_end.normalizer is not None else str
-        self.split = front_end.pre_tokenizer.pre_tokenize_str
-        self.merges = BacktrackingEncoder(tables["merges"])
-
-    def __missing__(self, stretch: bytes) -> bytes:
-        ids = []
-        for word, _ in self.split(self.normalise(stretch.decode(errors="replace"))):
-            ids += self.merges.encode(word)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(stretch) <= MEMO_KEY_BYTES:
-            remember(self, stretch, packed)
-        return packed
+        self.library, self.drops_spaces = Tokenizer.from_str(tables["front_end"]), tables["drops_spaces"]
+        self.split = regex.compile(WORD_PATTERN if self.drops_spaces else BYTE_LEVEL_PATTERN).findall
+        special = "|".join(map(re.escape, sorted(tables["special"], key=len, reverse=True))) or "(?!)"
+        self.around_special = re.compile(f"({special})").split
+        self.is_unusual = re.compile(f"{BEYOND_LATIN}|{special}").search
+
+    def stretches(self, contents: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut before white space that no word reaches across, and the texts' bounds among the stretches."""
+        data, bounds = texts.concatenated(contents)
+        begins = np.append((data == ord(" ")) | (data == ord("\n")), True)
+        if not self.drops_spaces:
+            begins[1:] &= (data > ord(" ")) & (data < 0x80)
+        begins[bounds] = True
+        cuts = np.flatnonzero(begins)
+        return texts.between_bounds(data, cuts), np.searchsorted(cuts, bounds)
+
+    def words(self, stretch: bytes) -> list[str]:
+        text = stretch.decode(errors="replace")
+        if not self.is_unusual(text):
+            return self.split(text.lower() if self.drops_spaces else text)
+        words = []
+        for place, part in enumerate(self.around_special(text)):
+            if place % 2:
+                words.append(SPECIAL_PREFIX + part)
+                continue
+            normal = self.library.normalizer.normalize_str(part) if self.drops_spaces else part
+            words += [_as_bytes(name).decode() for name, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+        return words
 
 
 class Encoder:
     def __init__(self, tables: dict):
-        self.stretch_ids = StretchIds(tables)
-        self.stretches = bytes.split if tables["drops_spaces"] else BEFORE_SPACE.split
-        self.special = {name: struct.pack("<I", token) for name, token in tables["special"].items()}
-        names = b"|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
-        self.around_special = re.compile(b"(%b)" % (names or b"(?!)"))
+        self.front_end, self.merges = FrontEnd(tables), BacktrackingEncoder(tables["merges"])
+        self.special_words = pa.array([SPECIAL_PREFIX + name for name in tables["special"]], pa.string())
+        packed = [token.to_bytes(ID_BYTES, "little") for token in tables["special"].values()]
+        self.special_ids = pa.array(packed, pa.large_binary())
+
+    def encode(self, contents: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+        """The packed ids of one or more UTF-8 texts, a slice of them at a time."""
+        slices = list(texts.text_slices(contents))
+        groups = [self.front_end.stretches(contents[rows]) for rows in slices]
+        return zip(slices, _through_distinct(groups, self._encode_stretches), strict=True)
+
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
+        groups = []
+        for rows in texts.text_slices(stretches):
+            words = pa.array(map(self.front_end.words, stretches[rows].to_pylist()), pa.list_(pa.string()))
+            groups.append((words.flatten(), list_bounds(words)))
+        return _joined(_through_distinct(groups, self._encode_words))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoded = (self.merges.encode(*texts.concatenated(words[rows])) for rows in texts.text_slices(words))
+        ordinary = _joined(texts.between_bounds(ids.view(np.uint8), ID_BYTES * bounds) for ids, bounds in encoded)
+        return pc.coalesce(self.special_ids.take(pc.index_in(words, self.special_words)), ordinary)
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(
-            self.special.get(part) or b"".join(map(self.stretch_ids.__getitem__, self.stretches(part)))
-            for part in self.around_special.split(text)
-        )
+
+def _through_distinct(groups: list[tuple[pa.Array, np.ndarray]], encode_parts: Callable) -> Iterator[pa.Array]:
+    """For each group of parts, the ids of the wholes between its bounds. A part is encoded once for all groups."""
+    # Arrow numbers all chunks against one dictionary, and leaves the empty ones out.
+    chunks = pc.dictionary_encode(pa.chunked_array([parts for parts, _ in groups])).chunks
+    encoded, numbered = encode_parts(chunks[-1].dictionary) if chunks else None, iter(chunks)
+    for parts, bounds in groups:
+        data, part_bounds = texts.concatenated(encoded.take(next(numbered).indices) if len(parts) else parts)
+        yield texts.between_bounds(data, part_bounds[bounds])
+
+
+def _joined(arrays: Iterator[pa.Array]) -> pa.Array:
+    return pa.chunked_array(list(arrays), pa.large_binary()).combine_chunks()
+
+
+def _as_bytes(name: str) -> bytes:
+    return name.translate(HIDDEN_BYTES).encode("latin-1")
 
 
 class Decoder:
+    """All tokens' bytes lie in one buffer, found by a table of offsets. The last entry is empty, for unknown ids."""
+
     def __init__(self, tables: dict):
-        """All tokens' bytes lie in one buffer, found by a table of offsets. The last entry is empty, for unknown ids."""
-        offsets = texts.bounds_of(np.array(list(map(len, tables["surfaces"]))))
+        offsets = bounds_of(np.array(list(map(len, tables["surfaces"]))))
         self.table = texts.between_bounds(np.frombuffer(b"".join(tables["surfaces"]), np.uint8), offsets)
         self.separator_bytes = tables["separator_bytes"]
 
@@ -158,11 +217,10 @@ def _shipped(frame: DataFrame, tokenizer_path: str) -> Broadcast:
 
 def _encode_batches(tables: Broadcast, with_decoded: bool, batches: Batches) -> Batches:
     encoder, decoder = Encoder(tables.value), Decoder(tables.value)
-    for batch in batches:
-        for rows in texts.text_slices(batch["bytes"]):
-            token_ids = pa.array(map(encoder.encode, batch["bytes"][rows].to_pylist()), pa.binary())
-            n_tokens = np.diff(texts.concatenated(token_ids)[1]) // ID_BYTES
-            columns = {"doc_id": batch["doc_id"][rows], "n_tokens": n_tokens, "token_ids": token_ids}
+    for batch in (whole[rows] for whole in batches for rows in texts.text_slices(whole["bytes"], SHARING_BYTES)):
+        for rows, token_ids in encoder.encode(batch["bytes"]):
+            n_tokens = pc.binary_length(token_ids).to_numpy() // ID_BYTES
+            columns = {"doc_id": batch["doc_id"][rows], "n_tokens": n_tokens, "token_ids": token_ids.cast(pa.binary())}
             yield pa.record_batch(columns | ({"decoded": decoder.decode(token_ids)} if with_decoded else {}))
 
 
@@ -170,4 +228,4 @@ def _decode_batches(tables: Broadcast, batches: Batches) -> Batches:
     decoder = Decoder(tables.value)
     for batch in batches:
         for rows in texts.text_slices(batch["token_ids"]):
-            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "decoded": decoder.decode(batch["token_ids"][rows])})
+            yield batch[rows].select(["doc_id"]).append_column("decoded", decoder.decode(batch["token_ids"][rows]))

@@ -3,6 +3,7 @@ import struct
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
@@ -15,7 +16,9 @@ from tests.compare import rows_of
 from tests.llm.prose import ODD_ROWS, documents, prose
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TRICKY = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>", "'s", "'LL", " ", "  ", "\n", "\x1c", "\xa0", "\u0301"]
+TRICKY = [
+    "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>", "'s", "'LL", " ", "  ", "\n", "\x1c", "\xa0", "\u0301"
+]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=6) | st.text("abeinrstΣ!1", max_size=30)).map("".join)
 
 
@@ -33,23 +36,39 @@ def packed(ids):
 @settings(deadline=None, max_examples=300)
 @given(text=TEXTS)
 @example(text="a" * 20_001 + " " + "!" * 3001 + " " + "ha" * 999)
+@example(text=" ".join(f"a{char}{char} 1{char}!{char}" for char in map(chr, range(0x400))))
 def test_ids_and_decoded_text_equal_the_library(name, text):
     library, encoder, decoder = codecs(name)
     ids = library.encode(text, add_special_tokens=False).ids
-    assert encoder.encode(text.encode()) == packed(ids)
+    [(_, found)] = encoder.encode(pa.array([text.encode()]))
+    assert found.to_pylist() == [packed(ids)]
     assert decoder.decode(pa.array([packed(ids)]))[0].as_py() == library.decode(ids, skip_special_tokens=False)
 
 
-def test_encoder_steps_back_from_the_longest_match():
-    vocabulary = {name: number for number, name in enumerate(["a", "b", "c", "bc", "ab"])}
-    encoder = backtracking.BacktrackingEncoder(backtracking.merge_tables(vocabulary, [("b", "c"), ("a", "b")], ""))
-    assert encoder.encode("abcab") == [vocabulary[name] for name in ("a", "bc", "ab")]
+def test_slices_without_any_word_keep_the_others_in_place():
+    library, encoder, _ = codecs(FILES[0])
+    contents = ["\t" * 300_000, "\r" * 300_000, "one " * 70_000, "\x0b" * 600_000, "two", "\x0c" * 300_000, ""]
+    found = [ids for _, part in encoder.encode(pa.array(map(str.encode, contents))) for ids in part.to_pylist()]
+    assert found == [packed(library.encode(text, add_special_tokens=False).ids) for text in contents]
+
+
+def toy_tables(*merges):
+    names = ["a", "b", "c", *map("".join, merges)]
+    return backtracking.merge_tables(
+        {name: ord(name) for name in "abc"}, merges, {name: at for at, name in enumerate(names)}
+    )
+
+
+@pytest.mark.parametrize("n_words", [1, 100])
+def test_encoder_steps_back_from_the_longest_match(n_words):
+    encoder = backtracking.BacktrackingEncoder(toy_tables(("b", "c"), ("a", "b")))
+    ids, bounds = encoder.encode(np.frombuffer(b"abcab" * n_words, np.uint8), 5 * np.arange(n_words + 1))
+    assert (ids.tolist(), bounds[1]) == ([0, 3, 4] * n_words, 3)
 
 
 def test_merges_out_of_order_are_refused():
-    vocabulary = {name: number for number, name in enumerate(["a", "b", "ab", "abb"])}
     with pytest.raises(ValueError, match="ranked ahead"):
-        backtracking.merge_tables(vocabulary, [("ab", "b"), ("a", "b")], "")
+        toy_tables(("ab", "b"), ("a", "b"))
 
 
 def test_unknown_ids_are_skipped():
