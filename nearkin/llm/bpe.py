@@ -215,6 +215,7 @@ def _shipped(frame: DataFrame, tokenizer_path: str) -> Broadcast:
     return frame.sparkSession.sparkContext.broadcast(load_tables(tokenizer_path))
 
 
+@texts.frees_memory
 def _encode_batches(tables: Broadcast, with_decoded: bool, batches: Batches) -> Batches:
     encoder, decoder = Encoder(tables.value), Decoder(tables.value)
     for batch in (whole[rows] for whole in batches for rows in texts.text_slices(whole["bytes"], SHARING_BYTES)):

@@ -100,6 +100,7 @@ def _scan(items: DataFrame, window: int) -> Column:
     shipped = items.sparkSession.sparkContext.broadcast(automaton)
 
     @F.arrow_udf(HITS_TYPE)
+    @texts.frees_memory
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for contents, hits in batches:
             slices = texts.text_slices(contents)

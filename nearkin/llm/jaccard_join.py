@@ -179,6 +179,7 @@ def _each_set(members: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return [members[start:end] for start, end in pairwise(bounds.tolist())]
 
 
+@texts.frees_memory
 def _sketch(threshold: Threshold, width: int, batches: Batches) -> Batches:
     for batch in batches:
         for rows in texts.text_slices(batch["bytes"]):
@@ -191,6 +192,7 @@ def _sketch(threshold: Threshold, width: int, batches: Batches) -> Batches:
             yield pa.record_batch({name: batch[name][rows] for name in ("doc_id", *IDENTITY)} | sketches)
 
 
+@texts.frees_memory
 def _list_keys(batches: Batches) -> Batches:
     """One row per key of a node. Repeats within a batch get different salts, which spreads a frequent key."""
     for batch in batches:

@@ -86,6 +86,7 @@ def quality_score(text: Column | str, model: AdditiveModel) -> Column:
     """The probability that a whole text is of good quality. It depends on the text alone; null scores as empty."""
 
     @F.arrow_udf("double")
+    @texts.frees_memory
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(model.probability(text_features(batch))) for batch in batches)
 

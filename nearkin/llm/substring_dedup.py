@@ -197,6 +197,7 @@ def _listed_ranges(lists: pa.ListArray, bases: np.ndarray) -> tuple[np.ndarray,
     return texts.merge_ranges(ranges.field("start").to_numpy() + shift, ranges.field("end").to_numpy() + shift)
 
 
+@texts.frees_memory
 def _list_cores(cutter: Cutter, batches: Batches) -> Batches:
     """One row for each distinct core of a batch, so that a frequent core does not pile up in one task.
 
@@ -236,6 +237,7 @@ def _cut_again(cutter: Cutter, batches: Batches) -> Batches:
             yield _earliest_of_each_kind(pieces.drop_columns("end"))
 
 
+@texts.frees_memory
 def _cut_suspects(cutter: Cutter, batches: Batches) -> Batches:
     """Cut the suspect passages of whole documents into pieces. Long passages go in overlapping sections."""
     for batch in batches:
@@ -261,6 +263,7 @@ def _shards(batches: Batches, shard_bytes: int) -> Batches:
         yield pending
 
 
+@texts.frees_memory
 def _clear_first_occurrences(length: int, shard_bytes: int, batches: Batches) -> Batches:
     """The ranges of windows that are the earliest of their class."""
     for shard in map(_earliest_of_each_kind, _shards(batches, shard_bytes)):

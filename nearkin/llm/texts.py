@@ -1,7 +1,8 @@
 """Array kernels on batches of texts: slices of bounded size, byte ranges, words and their hashes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,18 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def frees_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Hand a task's spare memory back when it ends. Python workers outlive their tasks, and idle ones would keep it."""
+
+    @wraps(task)
+    def run(*arguments):
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open ranges, as sorted ranges that neither overlap nor touch."""
     starts, ends = np.sort(starts), np.sort(ends)
