@@ -39,6 +39,9 @@ SIMILARITY = 0.8
 TILE_SHINGLES = 250_000
 MIN_WEIGHT = 125
 
+# A frequent key is spread over this many groups. It is prime because node ids step by powers of two.
+N_SALTS = 65_521
+
 SKETCH_SCHEMA = f"doc_id bigint, {IDENTITY_SCHEMA}, n_shingles bigint, fingerprint binary, keys array<bigint>"
 LINK_SCHEMA = "id_a bigint, id_b bigint"
 
@@ -86,7 +89,9 @@ def _grouped(docs: DataFrame, threshold: Threshold, width: int, tile_shingles: i
     copies = lookup(sketches, nodes.selectExpr("fingerprint", "id AS node"), "fingerprint").where("id != node")
     copies = store(copies.select("id"))
     doubtful, distinct = split_by_keys(sketches.select("id", "keys"), copies, ["id"])
-    stars = _pivot_pairs(distinct.union(doubtful.join(copies, "id", "left_anti")), threshold)
+    # A key's salt depends on the other rows of its batch, so a retried task must see the same batches.
+    cleared = doubtful.join(copies, "id", "left_anti").sortWithinPartitions("id")
+    stars = _pivot_pairs(distinct.union(cleared), threshold)
 
     paired = sketches.join(stars.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct(), "id")
     paired = store(paired.select("id", "n_shingles", *IDENTITY))
@@ -194,13 +199,18 @@ def _sketch(threshold: Threshold, width: int, batches: Batches) -> Batches:
 
 @texts.frees_memory
 def _list_keys(batches: Batches) -> Batches:
-    """One row per key of a node. Repeats within a batch get different salts, which spreads a frequent key."""
+    """One row per key of a node. All but a key's lowest node in a batch are salted, which spreads a frequent key.
+
+    The salt comes from the id. One that followed the order of ties could differ on another processor, and a
+    retried task would then send rows to partitions that have already been read.
+    """
     for batch in batches:
         keys = batch["keys"].flatten().to_numpy()
         order = np.argsort(keys)
         keys, ids = keys[order], np.repeat(batch["id"].to_numpy(), np.diff(list_bounds(batch["keys"])))[order]
-        leads, places = texts.run_starts(keys), np.arange(len(keys), dtype=np.int32)
-        salt = places - np.maximum.accumulate(places * leads)
+        leads = texts.run_starts(keys)
+        lowest = np.minimum.reduceat(ids, np.flatnonzero(leads))[np.cumsum(leads) - 1]
+        salt = np.where(ids == lowest, 0, 1 + ids % N_SALTS).astype(np.int32)
         yield pa.record_batch({"key": keys, "salt": salt, "repeated": ~(leads & np.roll(leads, -1)), "id": ids})
 
 

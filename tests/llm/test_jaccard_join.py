@@ -3,11 +3,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nearkin.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from nearkin.llm.jaccard_join import _list_keys, drop_near_duplicates, near_duplicate_groups
 from nearkin.llm.parity_sketch import N_BANDS, Threshold, block_keys, folded_sketches, hamming_distances
 from tests.compare import rows_of
 from tests.llm.prose import ODD_ROWS, documents, edited, prose, words
@@ -32,6 +33,19 @@ def test_sets_right_at_the_threshold_share_more_keys_than_they_discard(n_common,
     assert hamming_distances(sketches[0], sketches[1:])[0] <= n_differing
 
 
+def test_a_frequent_key_is_salted_alike_in_any_row_order():
+    def listed(ids):
+        keys = pa.array([[7, 1000 + node] for node in ids], pa.list_(pa.int64()))
+        [batch] = _list_keys([pa.record_batch({"id": pa.array(ids, pa.int64()), "keys": keys})])
+        return sorted(zip(*batch.to_pydict().values()))
+
+    rows = listed(range(300))
+    assert rows == listed(random.Random(1).sample(range(300), 300))
+    assert len({salt for key, salt, repeated, _ in rows if key == 7 and repeated}) == 300
+    assert {key for key, salt, _, _ in rows if salt == 0} == {key for key, *_ in rows}
+    assert listed([]) == []
+
+
 def brute_force(rows, percent, width):
     sets = []
     for _, text in rows:
