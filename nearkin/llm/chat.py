@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nearkin.llm.chat_grammar import Turn, parse, render, unescape
+from nearkin.llm.corpus import store
+from nearkin.llm.sparse_join import split_by_keys
 
 # A conversation is dealt to tasks in sections of this many turn numbers.
 SECTION_TURNS = 1024
@@ -60,13 +62,7 @@ def format_conversations(
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
-    rows = turns.select(
-        F.col("conv_id").cast("bigint"),
-        F.floor(number / section_turns).alias("section"),
-        number.alias("turn"),
-        *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in Turn._fields],
-    )
+    rows = _in_sections(turns, section_turns)
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns).drop("turn")
     return ordered.mapInArrow(partial(_format, frozenset(loss_roles), part_chars), from_arrow_schema(PARTS))
 
@@ -78,8 +74,38 @@ def read_back(formatted: DataFrame) -> DataFrame:
     and ``loss_chars`` cover the unescaped text under the mask. A digest cannot be split, so the parts of
     one conversation stream through one task, which holds one batch of them at a time.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return ordered.select("conv_id", "formatted", "loss_spans").mapInArrow(_digest, from_arrow_schema(DIGESTS))
+    return _digested(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part"))
+
+
+def round_trip(turns: DataFrame, section_turns: int = SECTION_TURNS, **settings) -> DataFrame:
+    """The ``read_back`` of ``format_conversations`` under the given ``settings``, with less to shuffle.
+
+    A conversation of one section is read back in the task that formats it. Only the few longer ones,
+    which are known from their ids and turn numbers, are brought together by a second shuffle.
+    """
+    formatted = partial(format_conversations, section_turns=section_turns, **settings)
+    rows = _in_sections(turns, section_turns)
+    extents = rows.groupBy("conv_id").agg((F.min("section") < F.max("section")).alias("is_long"))
+    long_ids = store(extents.where("is_long").select("conv_id"))
+    if long_ids.isEmpty():
+        return _digested(formatted(rows))
+    maybe_long, short = split_by_keys(rows, long_ids, ["conv_id"])
+    return _digested(formatted(short)).union(read_back(formatted(maybe_long)))
+
+
+def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
+    return turns.select(
+        F.col("conv_id").cast("bigint"),
+        F.floor(number / section_turns).alias("section"),
+        number.alias("turn"),
+        *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in Turn._fields],
+    )
+
+
+def _digested(parts: DataFrame) -> DataFrame:
+    """The digests of conversations whose ``parts`` already follow each other in one partition."""
+    return parts.select("conv_id", "formatted", "loss_spans").mapInArrow(_digest, from_arrow_schema(DIGESTS))
 
 
 def _tuples(batches: Batches) -> Iterator[tuple]:

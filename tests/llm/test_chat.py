@@ -1,12 +1,13 @@
 """All conversations here are made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nearkin.llm.chat import format_conversations, read_back
+from nearkin.llm.chat import format_conversations, read_back, round_trip
 from nearkin.llm.chat_grammar import START, ChatSyntaxError, Turn, parse, render, unescape
 from tests.compare import frame, rows_of
 from tests.llm.prose import with_clashing_columns
@@ -58,11 +59,11 @@ def test_digests_of_odd_and_long_conversations(spark, limits):
         ],
         2: [(0, None, "no role"), (1, "assistant", None), (2, "assistant", "🙂" * 400_000), (None, "user", "no number")],
         3: [(0, "assistant", "a"), (0, "assistant", "a"), (0, "assistant", "b"), (0, "two\nlines", "")],
-        None: [(0, "system", "no id")],
+        4: [(number, "assistant", "one late section, in parts. " * 9) for number in range(5000, 5010)],
+        None: [(0, "system", "no id"), (70, "assistant", "still none")],
     }
-    formatted = format_conversations(
-        turns(spark, [(key, *row) for key, rows in conversations.items() for row in rows]), **limits
-    )
+    table = turns(spark, [(key, *row) for key, rows in conversations.items() for row in rows])
+    formatted = format_conversations(table, **limits)
     expected = set()
     for conv_id, rows in conversations.items():
         source = [Turn(role or "", text or "") for _, role, text in rows]
@@ -71,9 +72,17 @@ def test_digests_of_odd_and_long_conversations(spark, limits):
         )
         digests = [sha256(text.encode()).hexdigest() for text in (whole, loss)]
         expected.add((conv_id, len(source), digests[0], len(loss), digests[1], len(render(source)[0])))
-    assert set(rows_of(read_back(formatted))) == expected
+    for digested in (read_back(formatted), round_trip(table, **limits)):
+        assert Counter(rows_of(digested)) == Counter(expected)
     assert formatted.where("conv_id = 1").count() > 1
 
 
+def test_short_conversations_are_shuffled_once(spark, capsys):
+    table = spark.range(40).selectExpr("id div 4 AS conv_id", "id % 4 AS turn", "'user' AS role", "'hi' AS text")
+    round_trip(table).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert read_back(format_conversations(turns(spark, []))).isEmpty()
+    assert round_trip(turns(spark, [])).isEmpty()
