@@ -164,6 +164,8 @@ def test_signature_blocks_find_most_cosine_pairs_and_no_others(request, session,
     found = scores_of(audiences.signature_cosine_join(request.getfixturevalue(session), data_dir))
     assert found.items() <= exact.items()
     assert len(found) >= 0.95 * len(exact)
+    close = {pair for pair, cosine in exact.items() if cosine >= 0.9}
+    assert close and len(close & found.keys()) >= 0.95 * len(close)
 
 
 @pytest.mark.parametrize(("session", "n_bits"), [("spark", 12), ("tight_spark", 12), ("spark", 130)])
