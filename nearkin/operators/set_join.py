@@ -14,7 +14,7 @@ from nearkin import limits
 from nearkin.functions.overlap import JACCARD, SetMeasure
 from nearkin.operators.components import connected_groups
 from nearkin.operators.joins import lookup, lookup_both, suffixed, tiled_join, tiled_self_join
-from nearkin.operators.pairs import PAIR, expand_unordered, symmetric
+from nearkin.operators.pairs import PAIR, expand_unordered, swap_where, symmetric
 from nearkin.operators.ranking import top_k
 from nearkin.operators.sets import FINGERPRINT, MOST_IN_COMMON, SIZED_PAIR, Sets, fingerprint
 from nearkin.workspace import materialize
@@ -81,18 +81,39 @@ def _prefix_join(sets: Sets, measure: SetMeasure, threshold: float, min_common:
 
 
 def similar_pair_counts(sets: Sets, measure: SetMeasure, threshold: float) -> DataFrame:
-    """The pairs of ``similar_sets`` as counts: rows of ``n_common``, ``size_a``, ``size_b`` and their ``n_pairs``.
+    """The pairs of ``similar_sets`` as counts: the ``n_pairs`` of each ``n_common`` and ``size_a <= size_b``.
 
-    Equal sets are compared once and counted by weight.
+    Pairs with one common member are never listed, since a single member may make most small sets
+    similar. They are the meetings of such sets, less the meetings of the pairs that share more.
     """
+    listed = swap_where(_weighted_pairs(sets, measure, threshold, 2), "size_a > size_b")
+    tallies = listed.selectExpr("size_a", "size_b", "stack(2, n_common, n_pairs, 1L, -n_common * n_pairs)")
+    tallies = _meeting_counts(sets, measure, threshold).union(tallies).where(measure.reaches(threshold))
+    return tallies.groupBy("n_common", "size_a", "size_b").agg(F.sum("n_pairs").alias("n_pairs")).where("n_pairs > 0")
+
+
+def _weighted_pairs(sets: Sets, measure: SetMeasure, threshold: float, min_common: int) -> DataFrame:
+    """The overlaps of similar sets, each standing for ``n_pairs``. Equal sets are compared once."""
     if not sets.has_many_copies:
-        return _prefix_join(sets, measure, threshold, 1).drop(*PAIR).withColumn("n_pairs", F.lit(1))
-    counts = sets.copy_counts()
-    between = lookup_both(_prefix_join(sets.leaders(), measure, threshold, 1), counts.drop("size"))
+        return _prefix_join(sets, measure, threshold, min_common).drop(*PAIR).withColumn("n_pairs", F.expr("1L"))
+    counts = sets.copy_counts().where(F.col("size") >= min_common)
+    between = lookup_both(_prefix_join(sets.leaders(), measure, threshold, min_common), counts.drop("size"))
     between = between.select("n_common", "size_a", "size_b", F.expr("n_copies_a * n_copies_b AS n_pairs"))
     return between.union(counts.select("size", "size", "size", F.expr("n_copies * (n_copies - 1) div 2")))
 
 
+def _meeting_counts(sets: Sets, measure: SetMeasure, threshold: float) -> DataFrame:
+    """Per member and two sizes, the ``n_pairs`` of its sets that are small enough to be similar through it alone.
+
+    The threshold bounds those sizes, and with them the rows that a member has in the join.
+    """
+    small = sets.sizes.table.where(measure.reaches(threshold, "1", "size", "1"))
+    counts = lookup(sets.members.select("id", "member"), small, "id").groupBy("member", "size").count()
+    met = suffixed(counts, "_a", "member").join(suffixed(counts, "_b", "member"), "member").where("size_a <= size_b")
+    n_pairs = "if(size_a = size_b, count_a * (count_a - 1) div 2, count_a * count_b) AS n_pairs"
+    return met.selectExpr("size_a", "size_b", "1L AS n_common", n_pairs)
+
+
 def verify_pairs(sets: Sets, candidates: DataFrame, measure: SetMeasure, threshold: float) -> DataFrame:
     """The ``OVERLAP`` columns of those ``candidates`` that truly reach ``threshold``, each pair once."""
     counted = sets.count_shared(candidates, worthwhile=measure.reaches(threshold, MOST_IN_COMMON))

@@ -19,7 +19,7 @@ from nearkin.operators.components import connected_groups
 from nearkin.operators.joins import crowded_keys, lookup, split_keys, tiled_join
 from nearkin.operators.pairs import PAIR, canonical, symmetric
 from nearkin.operators.ranking import group_index, row_index, top_k
-from nearkin.operators.set_join import most_similar_sets, similar_sets
+from nearkin.operators.set_join import most_similar_sets, similar_pair_counts, similar_sets
 from nearkin.operators.sets import Sets
 from nearkin.operators.tiles import grid_tiling
 from tests.compare import frame, rows_of
@@ -109,6 +109,30 @@ def test_prefix_join_misses_no_pair_at_any_threshold(word_sets, measure, thresho
     assert sorted(rows_of(similar_sets(sets, measure, float(threshold), min_common), *PAIR)) == expected
 
 
+@pytest.mark.parametrize(
+    "session, measure, threshold", [("spark", BINARY_COSINE, Fraction(3, 10)), ("tight_spark", JACCARD, Fraction(1, 5))]
+)
+def test_pair_counts_equal_those_of_the_listed_pairs(request, session, measure, threshold):
+    rng = Random(8)
+    families = [set(rng.sample(range(25), rng.choice([1, 1, 2, 3, 5, 12]))) for _ in range(80)]
+    families += families[:30]
+    expected = Counter()
+    for smaller, larger in itertools.combinations(sorted(families, key=len), 2):
+        c, a, b = len(smaller & larger), len(smaller), len(larger)
+        if c >= threshold * (a + b - c) if measure is JACCARD else c * c >= threshold**2 * a * b:
+            expected[c, a, b] += 1
+    cells = [(owner, member) for owner, members in enumerate(families) for member in members]
+    sets = Sets.of(frame(request.getfixturevalue(session), "id bigint, member bigint", cells), "id", "member")
+    found = rows_of(similar_pair_counts(sets, measure, float(threshold)))
+    assert sorted(found) == sorted((*overlap, n_pairs) for overlap, n_pairs in expected.items())
+
+
+def test_pairs_that_one_member_makes_similar_are_counted_without_being_listed(spark):
+    n_sets = 200_000
+    sets = Sets.of(spark.range(n_sets).selectExpr("id", "explode(array(-1, id)) AS member"), "id", "member")
+    assert rows_of(similar_pair_counts(sets, BINARY_COSINE, 0.3)) == [(1, 2, 2, math.comb(n_sets, 2))]
+
+
 def test_a_member_of_every_set_does_not_make_the_joins_quadratic(spark):
     """Pairing the sets of the shared member would take five billion rows."""
     own_and_shared = "explode(array(-1, id div 2, 1000000 + id div 2)) AS member"
