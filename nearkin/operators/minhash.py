@@ -55,9 +55,8 @@ class HashFamily:
 
 def signatures(sets: Sets, family: HashFamily) -> DataFrame:
     """``id``, ``size`` and ``signature`` of every set. Members that are no integers are hashed to integers first."""
-    member = F.col("member") if isinstance(
-        sets.members.schema["member"].dataType, IntegralType
-    ) else F.xxhash64("member")
+    is_integer = isinstance(sets.members.schema["member"].dataType, IntegralType)
+    member = F.col("member") if is_integer else F.xxhash64("member")
     folded = sets.sizes.fold(sets.members, member, limits.GROUP_ROWS.of(sets.members), family.minima, F.min)
     return folded.withColumnRenamed("result", "signature")
 

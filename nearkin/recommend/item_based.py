@@ -215,9 +215,8 @@ class ItemModel:
         """Make this the current model in ``folder``."""
         with new_version(self.index.sparkSession, folder) as path:
             self.ratings.raters.members.write.parquet(f"{path}/raters")
-            self.ratings.own.withMetadata(
-                "rating", {"k": self.ratings.k, "gate": self.gate}
-            ).write.parquet(f"{path}/own")
+            settings = {"k": self.ratings.k, "gate": self.gate}
+            self.ratings.own.withMetadata("rating", settings).write.parquet(f"{path}/own")
             self.index.write.parquet(f"{path}/index")
 
     @classmethod
