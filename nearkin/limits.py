@@ -35,3 +35,6 @@ HUB_DEGREE = Limit("spark.nearkin.hubDegree", 500)
 
 # Equal sets up to which each is compared on its own instead of through one representative.
 COPIES = Limit("spark.nearkin.copies", 100)
+
+# Numbers in all the factors of one side of a model up to which they are broadcast instead of joined.
+BROADCAST_NUMBERS = Limit("spark.nearkin.broadcastNumbers", 1_000_000)

@@ -16,6 +16,7 @@ TIGHT_LIMITS = {
     limits.VECTOR_TILE_ROWS: 60,
     limits.HUB_DEGREE: 10,
     limits.COPIES: 1,
+    limits.BROADCAST_NUMBERS: 0,
 }
 
 
