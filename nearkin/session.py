@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Fixed costs. The jobs have many stages, and a stream repeats them with every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,6 +12,9 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+# A scratch table is read only by the run that has just written it, so it needs no marker file.
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -75,7 +78,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.option(SUCCESS_MARKER, False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
