@@ -91,13 +91,17 @@ def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class InvertedIndex:
-    """One posting list per term, sorted by row, with the list's lowest and highest weight."""
+    """One posting list per term, sorted by row, with the list's lowest and highest weight.
+
+    In a *full* list, which holds every row, a row's number is also its offset, so nothing has to be searched.
+    """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray):
         self.n_rows = len(bounds) - 1
         order = np.argsort(terms, kind="stable")
         self.terms, starts, lengths = np.unique(terms[order], return_index=True, return_counts=True)
         self.bounds = np.append(starts, len(terms))
+        self.is_full = lengths == self.n_rows
         self.rows, self.weights = np.repeat(np.arange(self.n_rows), np.diff(bounds))[order], weights[order]
         self.keys = np.repeat(np.arange(len(starts)) * self.n_rows, lengths) + self.rows
         self.lowest, self.highest = np.minimum.reduceat(self.weights, starts), np.maximum.reduceat(self.weights, starts)
@@ -117,7 +121,8 @@ class InvertedIndex:
         partial, threshold, n_essential = np.zeros(self.n_rows, factors.dtype), -inf, 0
         while n_essential < len(lists) and ceilings[n_essential] >= threshold:
             postings = slice(*self.bounds[lists[n_essential] : lists[n_essential] + 2])
-            partial[self.rows[postings]] += self.weights[postings] * factors[[n_essential]]
+            holders = slice(None) if self.is_full[lists[n_essential]] else self.rows[postings]
+            partial[holders] += self.weights[postings] * factors[[n_essential]]
             self.postings_read += postings.stop - postings.start
             n_essential += 1
             if n_essential.bit_count() == 1 and len(eligible) >= k:
@@ -127,7 +132,7 @@ class InvertedIndex:
 
         rows, scores = eligible, partial[eligible]
         for place in range(n_essential, len(lists) + 1):
-            competitive = scores >= threshold - ceilings[place]
+            competitive = np.flatnonzero(scores >= threshold - ceilings[place])
             rows = rows[competitive]
             scores = scores[competitive] + self._probe(lists[place : place + 1], factors[place : place + 1], rows)
         scores = scores.clip(-LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
@@ -147,10 +152,12 @@ class InvertedIndex:
         return lists[ascending[::-1]], factors[ascending[::-1]], ceilings[::-1]
 
     def _probe(self, lists: np.ndarray, factors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """What the given lists add to the scores of the given rows, by binary search."""
+        """What the given lists add to the scores of the given rows, by offset or by binary search."""
+        self.postings_read += len(lists) * len(rows)
+        if self.is_full[lists].all():
+            return factors @ self.weights[self.bounds[lists, None] + rows]
         wanted = lists[:, None] * self.n_rows + rows
         place = np.searchsorted(self.keys[:-1], wanted)
-        self.postings_read += wanted.size
         return factors @ (self.weights[place] * (self.keys[place] == wanted))
 
 

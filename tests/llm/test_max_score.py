@@ -62,6 +62,18 @@ def test_a_common_weak_term_is_probed_and_not_traversed():
     assert index.postings_read < 50
 
 
+def test_full_and_partial_lists_mix_in_one_query():
+    rng = np.random.default_rng(5)
+    present = rng.random((300, 12)) < np.tile([1, 0.99, 0.3], 4)
+    matrix = rng.integers(-9, 10, present.shape) * present
+    index = InvertedIndex(np.nonzero(present)[1], matrix[present], np.cumsum([0, *present.sum(axis=1)]))
+    assert 0 < index.is_full.sum() < 12
+    for query in rng.integers(-9, 10, (100, 12)) ** 3:
+        best, scores = index.best(np.arange(12), query, 5, np.arange(len(matrix)))
+        assert best.tolist() == np.argsort(-(matrix @ query), kind="stable")[:5].tolist()
+        assert scores.tolist() == (matrix[best] @ query).tolist()
+
+
 def test_empty_and_short_tables(spark):
     one, none = embeddings(spark, [(1, [0.5])]), embeddings(spark, [])
     assert search(one, none, 3).isEmpty() and search(none, one, 3).isEmpty()
