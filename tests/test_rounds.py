@@ -2,6 +2,7 @@
 
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 
@@ -9,7 +10,7 @@ from nearkin import limits
 from nearkin.evaluation.hashing import block_recall
 from nearkin.functions import bits
 from nearkin.functions.vectors import unit_rows
-from nearkin.workspace import SHUFFLE_CLEANUP, materialize
+from nearkin.workspace import SHUFFLE_CLEANUP, materialize, only_result
 from tests.compare import frame, rows_of
 
 
@@ -37,3 +38,16 @@ def test_block_recall_counts_every_pair_once_over_several_rounds(spark):
     n_true = np.triu(unit_rows(matrix) @ unit_rows(matrix).T >= 0.5, 1).sum()
     assert rows_of(report) == [(2, 90 * 89 // 2, n_true, n_true, 1.0)]
     assert len({Path(name).parent for name in report.inputFiles()}) == 1 + 3
+
+
+def test_only_the_result_of_a_step_stays_on_disk(spark):
+    files = []
+
+    def step():
+        interim = materialize(spark.range(10))
+        files.extend(Path(urlparse(name).path) for name in interim.inputFiles())
+        assert files and all(path.exists() for path in files)
+        return interim.where("id < 2")
+
+    assert sorted(rows_of(only_result(spark, step))) == [(0,), (1,)]
+    assert not any(path.exists() for path in files)
