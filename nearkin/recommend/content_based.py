@@ -95,5 +95,7 @@ def with_room_for_rated(users: DataFrame, rated: DataFrame, k: int) -> DataFrame
 
 
 def best_unrated(matches: DataFrame, rated: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` best ``matches`` outside the distinct ``rated`` keys."""
-    return top_k(matches.join(rated.select(*KEY).toDF(*PAIR), PAIR, "left_anti"), "id_a", best_first(), k)
+    """Each user's ``k`` best ``matches`` outside the ``rated`` keys, in a single shuffle."""
+    rows = matches.select(*PAIR, "similarity").union(rated.select(*KEY, F.lit(None))).repartition("id_a")
+    pairs = rows.groupBy(*PAIR).agg(F.max("similarity").alias("similarity"), F.expr("any(similarity IS NULL) AS rated"))
+    return top_k(pairs.where("NOT rated").drop("rated"), "id_a", best_first(), k)
