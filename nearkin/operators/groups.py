@@ -34,15 +34,20 @@ class GroupSizes:
         """Add the ``size`` of its group to each row."""
         return lookup(rows, self.table, self.key)
 
+    def _split(self, rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of groups up to ``limit``, partitioned by key, and those of larger groups if any, with ``size``."""
+        hot = None
+        if self.largest > limit:
+            large = materialize(self.table.where(F.col("size") > limit))
+            rows, hot = lookup(rows, large, self.key, "left_anti"), lookup(rows, large, self.key)
+        return spread(rows, self.key).join(self.table, self.key), hot
+
     def positions(self, rows: DataFrame, order: Ordering) -> DataFrame:
         """Add each row's group ``size`` and its ``position`` from 0 within the group."""
-        limit = limits.GROUP_ROWS.of(rows)
-        sized = self.attach(rows)
+        whole, hot = self._split(rows, limits.GROUP_ROWS.of(rows))
         position = F.row_number().over(Window.partitionBy(self.key).orderBy(*order)).cast("bigint") - 1
-        ordinary = spread(sized.where(F.col("size") <= limit), self.key).withColumn("position", position)
-        if self.largest <= limit:
-            return ordinary
-        return ordinary.unionByName(group_index(sized.where(F.col("size") > limit), self.key, order, "position"))
+        ordinary = whole.withColumn("position", position)
+        return ordinary if hot is None else ordinary.unionByName(group_index(hot, self.key, order, "position"))
 
     def fold(
         self,
@@ -60,17 +65,16 @@ class GroupSizes:
         several lists whose arrays are merged entry by entry with the aggregate ``combine``. ``finish``
         turns the array into the result; ``shortcut`` may do both steps for a group that fits one list.
         """
-        sized = self.attach(rows)
+        whole, hot = self._split(rows, limit)
         values = F.collect_list(value).alias("_values")
         listed = F.col("_values")
         direct = shortcut(listed) if shortcut else finish(summarise(listed))
-        whole = spread(sized.where(F.col("size") <= limit), self.key).groupBy(self.key, "size").agg(values)
-        ordinary = whole.select(self.key, "size", direct.alias("result"))
-        if self.largest <= limit:
+        ordinary = whole.groupBy(self.key, "size").agg(values).select(self.key, "size", direct.alias("result"))
+        if hot is None:
             return ordinary
 
         salt = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("size") / limit))
-        salted = spread(sized.where(F.col("size") > limit).withColumn("_salt", salt), self.key, "_salt")
+        salted = spread(hot.withColumn("_salt", salt), self.key, "_salt")
         merged = (
             salted.groupBy(self.key, "size", "_salt")
             .agg(values)

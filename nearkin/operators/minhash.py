@@ -21,6 +21,10 @@ from nearkin.workspace import materialize, spread
 
 PRIME = 2**31 - 1
 
+# A compact signature: its hash k is that of ``holders[slots[k]]``, a member modulo PRIME.
+# The slots are listed by their lowest bytes first, then by the next, which are mostly 0 and compress away.
+CODED_SIGNATURE = "struct<holders: array<int>, slots: binary>"
+
 # Sets whose fingerprints of one band are sorted together.
 SHARD_SETS = 500_000
 
@@ -55,15 +59,90 @@ class HashFamily:
 
         return min_hashes(members)
 
+    @property
+    def _slot_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self)).newbyteorder("<")
+
+    def _tagged_minima(self, lists: pa.Array) -> np.ndarray:
+        """Per list and hash function, the lowest hash in the upper half of a word and its holder in the lower."""
+        residues = lists.flatten().to_numpy().astype(np.int64) % PRIME
+        starts = list_bounds(lists)[:-1]
+        minima = [
+            np.minimum.reduceat((multiplier * residues + offset) % PRIME << 32 | residues, starts)
+            for multiplier, offset in zip(self.multipliers, self.offsets, strict=True)
+        ]
+        return np.stack(minima, axis=1)
+
+    def tagged_minima(self, members: Column) -> Column:
+        """Like ``minima``, with each hash times 2^32 plus the residue of the member that has it."""
+
+        @F.arrow_udf("array<bigint>")
+        def tag_hashes(lists: pa.Array) -> pa.Array:
+            return to_lists(self._tagged_minima(lists))
+
+        return tag_hashes(members)
+
+    def coded_minima(self, members: Column) -> Column:
+        """The ``minima`` as a ``CODED_SIGNATURE``."""
+
+        @F.arrow_udf(CODED_SIGNATURE)
+        def code_hashes(lists: pa.Array) -> pa.Array:
+            owned = np.arange(len(lists))[:, None] << 32 | self._tagged_minima(lists) & PRIME
+            ordered = np.sort(owned).ravel()
+            distinct = ordered[run_bounds(ordered)[:-1]]
+            bounds = run_bounds(distinct >> 32).astype(np.int32)
+            slots = (np.searchsorted(distinct, owned) - bounds[:-1, None]).astype(self._slot_type)
+            coded = pa.array([row.T.tobytes() for row in slots[:, :, None].view(np.uint8)], pa.binary())
+            holders = pa.ListArray.from_arrays(bounds, (distinct & PRIME).astype(np.int32))
+            return pa.StructArray.from_arrays([holders, coded], ["holders", "slots"])
+
+        return code_hashes.asNondeterministic()(members)
+
+    def decoded(self, signature: Column) -> Column:
+        """The hashes of a ``CODED_SIGNATURE``."""
+
+        @F.arrow_udf("array<bigint>")
+        def decode_hashes(holders: pa.Array, slots: pa.Array) -> pa.Array:
+            planes = np.frombuffer(b"".join(slots.to_pylist()), np.uint8).reshape(len(slots), -1, len(self))
+            places = np.ascontiguousarray(planes.mT).view(self._slot_type)[:, :, 0]
+            residues = holders.flatten().to_numpy().astype(np.int64)[list_bounds(holders)[:-1, None] + places]
+            return to_lists((self.multipliers * residues + self.offsets) % PRIME)
+
+        return decode_hashes(signature["holders"], signature["slots"])
+
+
+def _integer_member(sets: Sets) -> Column:
+    is_integer = isinstance(sets.members.schema["member"].dataType, IntegralType)
+    return F.col("member").cast("bigint") if is_integer else F.xxhash64("member")
+
 
 def signatures(sets: Sets, family: HashFamily) -> DataFrame:
     """``id``, ``size`` and ``signature`` of every set. Members that are no integers are hashed to integers first."""
-    is_integer = isinstance(sets.members.schema["member"].dataType, IntegralType)
-    member = F.col("member") if is_integer else F.xxhash64("member")
-    folded = sets.sizes.fold(sets.members, member, limits.GROUP_ROWS.of(sets.members), family.minima, F.min)
+    limit = limits.GROUP_ROWS.of(sets.members)
+    folded = sets.sizes.fold(sets.members, _integer_member(sets), limit, family.minima, F.min)
     return folded.withColumnRenamed("result", "signature")
 
 
+def changed_signatures(gains: Sets, stored: DataFrame, family: HashFamily) -> DataFrame:
+    """``id`` and coded ``signature`` of the sets whose new members ``gains`` lower or begin the ``stored`` one.
+
+    The holders of a signature stand for all earlier members, so only they are shuffled, never the hashes.
+    """
+    arrived = gains.sizes.fold(
+        gains.members,
+        _integer_member(gains),
+        limits.GROUP_ROWS.of(gains.members),
+        summarise=family.tagged_minima,
+        combine=F.min,
+        finish=lambda tagged: F.transform(tagged, lambda word: word.bitwiseAND(PRIME)),
+        shortcut=lambda members: members,
+    )
+    both = arrived.join(stored.select("id", "signature.holders"), "id", "left")
+    members = F.coalesce(F.concat("result", F.col("holders").cast("array<bigint>")), "result")
+    signed = both.withColumn("signature", family.coded_minima(members))
+    return signed.where(~F.col("signature.holders").eqNullSafe(F.col("holders"))).select("id", "signature")
+
+
 def _check_bands(n_hashes: int, band_rows: int) -> None:
     if n_hashes % band_rows:
         raise ValueError(f"{n_hashes} hashes cannot be cut into bands of {band_rows}.")

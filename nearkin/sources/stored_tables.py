@@ -107,12 +107,11 @@ class KeyedTable(_StoredTable):
         self._add(changes, next_number(self.spark, self.folder) if batch_no is None else batch_no)
 
     def _combine(self, layers: list[DataFrame]) -> DataFrame:
-        """The newest row of each key. The oldest layer, mostly by far the largest, is only filtered."""
-        oldest, *later = layers
-        if not later:
-            return oldest
-        newest = super()._combine(later)
-        if len(later) > 1:
-            values = F.struct(*[name for name in newest.columns if name not in self.keys])
-            newest = newest.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("row")).select(*self.keys, "row.*")
-        return oldest.join(newest, self.keys, "left_anti").unionByName(newest)
+        """The newest row of each key. Layers are only filtered, by the keys of later ones."""
+        *earlier, newest = layers
+        if not earlier:
+            return newest
+        rows = super()._combine(earlier).alias("row")
+        latest = super()._combine(layers[1:]).groupBy(*self.keys).agg(F.max("_batch").alias("_batch")).alias("latest")
+        same_key = [F.col(f"row.{key}") == F.col(f"latest.{key}") for key in self.keys]
+        return rows.join(latest, [*same_key, F.expr("row._batch < latest._batch")], "left_anti").unionByName(newest)

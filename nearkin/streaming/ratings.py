@@ -86,25 +86,24 @@ class RatingMeans(StreamJob):
 
 
 class MinHashSignatures(StreamJob):
-    """Keeps every item's MinHash signature. A batch is sketched on its own and can only lower stored hashes."""
+    """Keeps every item's MinHash signature, stored in coded form. A batch can only lower stored hashes."""
 
     def __init__(self, spark: SparkSession, folder: str, family: minhash.HashFamily):
         super().__init__(spark, folder)
         self.family = family
-        self.table = KeyedTable(spark, f"{folder}/signatures", "item_id bigint, signature array<bigint>", ["item_id"])
+        schema = f"item_id bigint, signature {minhash.CODED_SIGNATURE}"
+        self.table = KeyedTable(spark, f"{folder}/signatures", schema, ["item_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*KEY)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = minhash.signatures(audiences(batch), self.family).select("id", "signature").toDF("item_id", "arrived")
-        both = arrived.join(self.table.read(keys_of=batch).toDF("item_id", "stored"), "item_id", "left")
-        lowest = F.coalesce(F.zip_with("arrived", "stored", lambda new, old: F.least(new, old)), "arrived")
-        changed = both.withColumn("signature", lowest).where(~F.col("signature").eqNullSafe(F.col("stored")))
-        self.table.merge(changed, batch_no)
+        stored = self.table.read(keys_of=batch).toDF("id", "signature")
+        changed = minhash.changed_signatures(audiences(batch), stored, self.family)
+        self.table.merge(changed.toDF(*self.table.columns), batch_no)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().withColumn("signature", self.family.decoded(F.col("signature")))
 
 
 class SimilarProductFeed(StreamJob):
