@@ -19,6 +19,9 @@ from nearkin.workspace import concurrently, materialize
 
 ITEM_PAIR = ["item_a", "item_b"]
 
+# A batch with this share of all cells touches most items, and sorting out the others would cost more than it saves.
+REBUILD_SHARE = 0.1
+
 
 class LatestRatings:
     """One current rating per user and item, in ``table``; invalid rows go to ``rejected``."""
@@ -60,7 +63,11 @@ class SimilarProducts:
         self.histories.append(unseen_rows(arrived, self.histories.read(keys_of=arrived), arrived.columns), batch_no)
         new_cells = self.histories.read_batch(batch_no)
         concurrently(lambda: self.audiences.append(new_cells, batch_no), lambda: self._reindex(new_cells, batch_no))
-        stored, fresh = self._revised(new_cells) if self.pairs.exists() else (self.pairs.read(), self._join(new_cells))
+        cells = self.audiences.read()
+        if self.pairs.exists() and new_cells.count() <= REBUILD_SHARE * cells.count():
+            stored, fresh = self._revised(new_cells)
+        else:
+            stored, fresh = self.pairs.read(), self._join(cells)
 
         before = stored.toDF(*ITEM_PAIR, "old_common", "old_similarity")
         old, new = F.col("old_similarity"), F.col("similarity")
