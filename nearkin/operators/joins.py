@@ -13,6 +13,9 @@ from nearkin.workspace import materialize, spread
 # Rows that the size estimate sees of a key that just fills one tile.
 SIGHTINGS_PER_TILE = 50
 
+# Words of 64 bits in the filter of ``plausible_rows``, however many keys it stands for.
+FILTER_WORDS = 2**19
+
 STRIPES = ["_left_stripe", "_right_stripe"]
 
 
@@ -53,6 +56,20 @@ def matching_rows(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> Data
     return lookup(table, batch.select(*on).distinct(), on, "left_semi").select(*table.columns)
 
 
+def plausible_rows(table: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose key is in ``keys``, and by chance some others, to thin it out ahead of a join.
+
+    The table is only scanned, against a broadcast bit filter of bounded size.
+    """
+
+    def placed(side: DataFrame) -> DataFrame:
+        place = f"pmod(shiftright(_key_hash, 6), {FILTER_WORDS}) AS _word", "shiftleft(1L, int(_key_hash & 63)) AS _bit"
+        return _with_key_hash(side, as_names(on)).selectExpr("*", *place)
+
+    words = placed(keys).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return placed(table).join(F.broadcast(words), "_word").where("(_bits & _bit) <> 0").select(*table.columns)
+
+
 def unseen_rows(batch: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is not in ``table``. A plain anti-join would shuffle the whole table."""
     return lookup(batch, matching_rows(table.select(*on), batch, on), on, "left_anti")

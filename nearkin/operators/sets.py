@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearkin import limits
 from nearkin.operators.groups import GroupSizes
-from nearkin.operators.joins import lookup, lookup_both, suffixed
+from nearkin.operators.joins import lookup, lookup_both, plausible_rows, suffixed
 from nearkin.operators.pairs import PAIR, canonical, copy_leaders, has_many_copies, only_leaders, swap_where
 from nearkin.workspace import materialize, materialize_all, spread
 
@@ -85,9 +85,13 @@ class Sets:
         """
         distinct = spread(canonical(pairs.select(*PAIR)), *PAIR).distinct()
         described = lookup_both(distinct, self.summaries.select("id", "size", "bitmap")).where(worthwhile)
-        small_first = swap_where(described, "size_a > size_b").drop("bitmap_a")
+        small_first = materialize(swap_where(described, "size_a > size_b").drop("bitmap_a"))
         plausible = self._walk(small_first).where(f"(bitmap_b[{_WORD}] & {_BIT}) <> 0").drop("bitmap_b")
-        return lookup(plausible, suffixed(self.members, "_b", "member"), ["id_b", "member"])
+        return lookup(plausible, self._members_at(small_first, "_b"), ["id_b", "member"])
+
+    def _members_at(self, pairs: DataFrame, end: str) -> DataFrame:
+        """The members under the suffix ``end``, without most sets that are not at that end of any pair."""
+        return plausible_rows(suffixed(self.members, end, "member"), pairs, "id" + end)
 
     def _walk(self, pairs: DataFrame) -> DataFrame:
         """Each pair with every member of its set ``id_a``.
@@ -97,7 +101,7 @@ class Sets:
         """
         n_stripes = F.ceil(F.col("size_a") / limits.HUB_DEGREE.of(pairs))
         large = suffixed(self.sizes.table, "_a").where(n_stripes > 1)
-        members = lookup(suffixed(self.members, "_a", "member"), large, "id_a", "left")
+        members = lookup(self._members_at(pairs, "_a"), large, "id_a", "left")
         members = members.withColumn("stripe", F.coalesce(F.pmod(F.xxhash64("member"), n_stripes), F.lit(0)))
         visits = pairs.withColumn("stripe", F.explode(F.sequence(F.lit(0), n_stripes - 1)))
         return lookup(visits, members.drop("size_a"), ["id_a", "stripe"]).drop("stripe")

@@ -18,7 +18,7 @@ from nearkin import limits
 from nearkin.functions.numeric import NOISE, denoised, ratio_or_zero, rounded
 from nearkin.functions.overlap import JACCARD
 from nearkin.operators.groups import GroupSizes
-from nearkin.operators.joins import lookup, tiled_join, tiled_self_join
+from nearkin.operators.joins import lookup, plausible_rows, tiled_join, tiled_self_join
 from nearkin.operators.pairs import PAIR, symmetric
 from nearkin.operators.ranking import top_k
 from nearkin.operators.ratings import KEY, TRIPLE, distinct_keys, has_key
@@ -170,22 +170,26 @@ class CoRatings:
         raters' other items, of which the user has rated some.
         """
         limit = limits.HUB_DEGREE.of(keys)
+        own = plausible_rows(self.own, keys, "user_id")
         if self.activity.largest <= limit:
-            return lookup(spread(keys, *KEY), self.own, "user_id")
+            return lookup(spread(keys, *KEY), own, "user_id")
 
-        reach = self.activity.attach(self.rated).groupBy("item_id").agg(F.sum("size").alias("reach"))
-        routed = materialize(lookup(self.activity.attach(keys), reach, "item_id"))
-        is_far = F.expr(f"size > {limit} AND reach < size")
+        busy = materialize(self.activity.table.where(F.col("size") > limit))
+        of_busy = materialize(lookup(keys, busy, "user_id"))
+        rated = plausible_rows(self.rated, of_busy, "item_id")
+        reach = self.activity.attach(rated).groupBy("item_id").agg(F.sum("size").alias("reach"))
+        far_keys = materialize(lookup(of_busy, reach, "item_id").where("reach < size").select(*KEY))
 
         def from_user() -> DataFrame:
-            return tiled_join(routed.where(~is_far).select(*KEY), self.own, "user_id")
+            known = self.raters.summaries.where("mean_rating IS NOT NULL").selectExpr("id AS item_id")
+            near_keys = lookup(keys.join(far_keys, KEY, "left_anti"), known, "item_id")
+            return tiled_join(materialize(near_keys.select(*KEY)), own, "user_id")
 
         def from_item() -> DataFrame:
-            co_raters = tiled_join(routed.where(is_far).select(*KEY), self.rated.toDF("rater", "item_id"), "item_id")
-            reached = tiled_join(
-                materialize(co_raters), self.own.selectExpr("user_id AS rater", "neighbour_item"), "rater"
-            )
-            return lookup(reached.drop("rater").distinct(), self.own, OWN_CELL)
+            co_raters = materialize(tiled_join(far_keys, rated.toDF("rater", "item_id"), "item_id"))
+            theirs = plausible_rows(self.own.selectExpr("user_id AS rater", "neighbour_item"), co_raters, "rater")
+            reached = tiled_join(co_raters, theirs, "rater").drop("rater").distinct()
+            return lookup(reached, plausible_rows(self.own, far_keys, "user_id"), OWN_CELL)
 
         near, far = concurrently(from_user, from_item)
         return materialize(near.unionByName(far))
@@ -298,14 +302,18 @@ class ItemModel:
     def _weighted(self, keys: DataFrame) -> DataFrame:
         """Each of the stored ``keys`` with its user's own ratings whose weight to its item is not 0."""
         weights = self._weights(keys.selectExpr("item_id AS id"))
-        return lookup(tiled_join(keys, weights, "item_id"), self.ratings.own, OWN_CELL)
+        own = plausible_rows(self.ratings.own, keys, "user_id")
+        return lookup(tiled_join(keys, weights, "item_id"), own, OWN_CELL)
 
     def _count_zeros(self, keys: DataFrame, weighted: DataFrame) -> DataFrame:
         """``n_zeros`` of the ``keys``: their user's own ratings of co-rated items, less the ``weighted`` ones."""
         ratings = self.ratings
+        rated = plausible_rows(ratings.rated, keys, KEY).withColumn("is_rated", F.lit(True))
+        own = plausible_rows(ratings.own.toDF(*TRIPLE), keys, KEY)
+        keys = materialize(keys.join(rated, KEY, "left"))
         # A user who has rated the requested item is a common rater of it and of all their other items.
-        through_self = ratings.activity.attach(keys.join(ratings.rated, KEY)).selectExpr(*KEY, "size AS n")
-        of_the_item = keys.join(ratings.own.toDF(*TRIPLE), KEY).selectExpr(*KEY, "-1")
-        through_others = ratings.own_items(keys.join(ratings.rated, KEY, "left_anti")).selectExpr(*KEY, "1")
+        through_self = ratings.activity.attach(keys.where("is_rated")).selectExpr(*KEY, "size AS n")
+        of_the_item = keys.join(own, KEY).selectExpr(*KEY, "-1")
+        through_others = ratings.own_items(keys.where("is_rated IS NULL").select(*KEY)).selectExpr(*KEY, "1")
         counts = through_self.union(of_the_item).union(through_others).union(weighted.selectExpr(*KEY, "-1"))
         return counts.groupBy(*KEY).agg(F.sum("n").alias("n_zeros"))
