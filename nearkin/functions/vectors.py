@@ -77,11 +77,14 @@ class VectorMeasure:
     ``prepare`` is applied once to each side of a tile beforehand. The optional ``screen`` speeds up
     threshold joins: it maps both prepared sides and the threshold to two single-precision matrices
     and a floor that the dot product of their rows reaches for every pair that could pass.
+    The optional ``cone`` speeds them up further: it maps the lengths of prepared rows and the threshold
+    to the least cosine that each row has with a match, and the most by which their lengths can differ.
     """
 
     score: Callable[[np.ndarray, np.ndarray], np.ndarray]
     prepare: Callable[[np.ndarray], np.ndarray] = as_doubles
     screen: Screen | None = None
+    cone: Callable[[np.ndarray, float], tuple[np.ndarray, float]] | None = None
 
 
 def _dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -118,7 +121,11 @@ def _screen_closeness(left: np.ndarray, right: np.ndarray, threshold: float):
     return lifted_left.astype(np.float32), lifted_right.astype(np.float32), -(radius**2) - NOISE**2
 
 
-COSINE = VectorMeasure(_dot_products, unit_rows, _screen_cosine)
+def _cosine_cone(lengths: np.ndarray, threshold: float) -> tuple[np.ndarray, float]:
+    return np.full(len(lengths), max(threshold - NOISE, -1)), math.inf
+
+
+COSINE = VectorMeasure(_dot_products, unit_rows, _screen_cosine, _cosine_cone)
 DOT_PRODUCT = VectorMeasure(_dot_products)
 
 # 1 / (1 + Euclidean distance).

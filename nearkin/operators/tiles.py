@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from nearkin import limits
 from nearkin.functions.arrays import to_matrix
+from nearkin.functions.cones import cone_candidates
 from nearkin.functions.numeric import NOISE
 from nearkin.functions.vectors import VectorMeasure
 from nearkin.operators.joins import for_each, oversized_keys, split_keys, stripe
@@ -30,6 +31,9 @@ LEFT, RIGHT, BOTH = 1, 2, 3
 SLAB_CELLS = 2**21
 MIN_SLAB_ROWS = 128
 
+# Rows on each side from which the screen by cones repays its preparation.
+MIN_CONE_ROWS = 2_000
+
 # Beyond this many tasks, a task works through several tiles in turn.
 MAX_TASKS = 100_000
 
@@ -82,25 +86,22 @@ class Tile:
     def slabs(self, measure: VectorMeasure, threshold: float) -> Iterator[Slab]:
         """The score matrix, a few rows at a time. Columns in which no score reaches ``threshold`` may be left out."""
         left, right = map(measure.prepare, self.column("vec"))
-        screening = measure.screen is not None and len(left) > MIN_SLAB_ROWS
-        if screening:
-            rough_left, rough_right, floor = measure.screen(left, right, threshold)
-        height = MIN_SLAB_ROWS if screening else max(SLAB_CELLS // len(right), MIN_SLAB_ROWS)
-        for start in range(0, len(left), height):
-            rows = np.arange(start, min(start + height, len(left)))
-            if not screening:
-                yield Slab(rows, np.arange(len(right)), measure.score(left[rows], right))
-                continue
-            peaks = (rough_left[rows] @ rough_right.T).max(axis=0)
-            columns = np.flatnonzero(peaks.astype(np.float64) >= floor)
-            # Screening costs half as much as scoring, so it stops once it lets most columns through.
-            screening = 2 * len(columns) < len(right)
-            if len(columns):
-                yield Slab(rows, columns, measure.score(left[rows], right[columns]))
+        return _slabs(left, right, np.arange(len(left)), measure, threshold)
+
+    def _slabs_in_any_order(self, measure: VectorMeasure, threshold: float) -> Iterator[Slab]:
+        """Like ``slabs``, beginning with the rows that the measure's cones can screen."""
+        left, right = map(measure.prepare, self.column("vec"))
+        is_open = np.ones(len(left), bool)
+        if measure.cone and min(len(left), len(right)) >= MIN_CONE_ROWS:
+            for rows, columns in cone_candidates(left, right, lambda lengths: measure.cone(lengths, threshold)):
+                is_open[rows] = False
+                if len(columns):
+                    yield Slab(rows, columns, measure.score(left[rows], right[columns]))
+        yield from _slabs(left, right, np.flatnonzero(is_open), measure, threshold)
 
     def matches(self, measure: VectorMeasure, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Left positions, right positions and scores of the pairs that reach ``threshold``, each pair once."""
-        for slab in self.slabs(measure, threshold):
+        for slab in self._slabs_in_any_order(measure, threshold):
             rows, columns, scores = slab.cells(slab.scores >= lowest_passing(threshold))
             once = self.left_ids[rows] < self.right_ids[columns] if self.diagonal else slice(None)
             yield rows[once], columns[once], scores[once]
@@ -109,6 +110,27 @@ class Tile:
 Kernel = Callable[[Tile], Iterable[Sequence[np.ndarray]]]
 
 
+def _slabs(
+    left: np.ndarray, right: np.ndarray, positions: np.ndarray, measure: VectorMeasure, threshold: float
+) -> Iterator[Slab]:
+    """The slabs of the prepared ``left`` rows at ``positions``."""
+    screening = measure.screen is not None and len(positions) > MIN_SLAB_ROWS
+    if screening:
+        rough_left, rough_right, floor = measure.screen(left[positions], right, threshold)
+    height = MIN_SLAB_ROWS if screening else max(SLAB_CELLS // len(right), MIN_SLAB_ROWS)
+    for start in range(0, len(positions), height):
+        rows = positions[start : start + height]
+        if not screening:
+            yield Slab(rows, np.arange(len(right)), measure.score(left[rows], right))
+            continue
+        peaks = (rough_left[start : start + height] @ rough_right.T).max(axis=0)
+        columns = np.flatnonzero(peaks.astype(np.float64) >= floor)
+        # Screening costs half as much as scoring, so it stops once it lets most columns through.
+        screening = 2 * len(columns) < len(right)
+        if len(columns):
+            yield Slab(rows, columns, measure.score(left[rows], right[columns]))
+
+
 def lowest_passing(threshold: float) -> float:
     """The lowest score that rounds to ``threshold``."""
     return threshold - NOISE / 2
