@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nearkin.functions.arrays import list_bounds, to_lists, to_matrix
+from nearkin.functions.cones import SLACK
 from nearkin.functions.numeric import NOISE
 
 # More than single precision can err by, per dimension, in the dot product of two unit vectors.
@@ -125,8 +126,16 @@ def _cosine_cone(lengths: np.ndarray, threshold: float) -> tuple[np.ndarray, flo
     return np.full(len(lengths), max(threshold - NOISE, -1)), math.inf
 
 
+def _closeness_cone(lengths: np.ndarray, threshold: float) -> tuple[np.ndarray, float]:
+    """The cone that touches the ball of matches around a row. A ball that holds the origin leaves every direction."""
+    radius = max(1 / (threshold - NOISE) - 1, NOISE) * (1 + SLACK) if threshold > NOISE else math.inf
+    cosines, apart = np.full(len(lengths), -1.0), lengths > radius
+    cosines[apart] = np.sqrt(1 - (radius / lengths[apart]) ** 2)
+    return cosines, radius
+
+
 COSINE = VectorMeasure(_dot_products, unit_rows, _screen_cosine, _cosine_cone)
 DOT_PRODUCT = VectorMeasure(_dot_products)
 
 # 1 / (1 + Euclidean distance).
-CLOSENESS = VectorMeasure(_closeness, screen=_screen_closeness)
+CLOSENESS = VectorMeasure(_closeness, screen=_screen_closeness, cone=_closeness_cone)
