@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ class Experiment:
         full, heldout = (parsed.rows.where(F.col("file_kind") == kind).select(*TRIPLE) for kind in ("full", "heldout"))
         return cls(full, heldout, without_keys(full, heldout), parsed.rejected)
 
+    @cached_property
+    def trainer(self) -> FactorTrainer:
+        """The distinct training triples, stored once for the factor model and for its baseline."""
+        return FactorTrainer(self.training)
+
     def predict(self, method: str) -> DataFrame:
         """The stored predictions of one of the ``METHODS`` for the held-out keys that it covers."""
         if method not in METHODS:
@@ -43,7 +48,7 @@ class Experiment:
         """The error report. The factor model is scored, as it is trained, on distinct triples, and against the mean."""
         if method != "als_cf":
             return error_report(self.heldout, predictions)
-        overall_mean = self.training.distinct().agg(F.avg("rating")).scalar()
+        overall_mean = self.trainer.triples.agg(F.avg("rating")).scalar()
         return error_report(self.heldout.distinct(), predictions, overall_mean)
 
     def compare(self, methods: list[str]) -> DataFrame:
@@ -70,7 +75,7 @@ def _item_based_pooled(experiment: Experiment) -> DataFrame:
 
 
 def _factor_based(experiment: Experiment) -> DataFrame:
-    scores = materialize(FactorTrainer(experiment.training).fit().score(distinct_keys(experiment.heldout)))
+    scores = materialize(experiment.trainer.fit().score(distinct_keys(experiment.heldout)))
     return rescaled(scores).select(*KEY, F.col("rescaled").alias("prediction"))
 
 
