@@ -3,6 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
+# Vectors that stay in the cache of one core from one step of a calculation to the next.
+PIECE_ROWS = 256
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View one or more lists of equal length as the rows of a matrix."""
@@ -17,6 +20,11 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def pieces(count: int, size: int = PIECE_ROWS) -> list[slice]:
+    """Cut ``count`` positions into runs of ``size``; the last may be shorter."""
+    return [slice(start, min(start + size, count)) for start in range(0, count, size)]
+
+
 def list_bounds(lists: pa.Array) -> np.ndarray:
     """Where each list starts in ``lists.flatten()``, followed by where the last one ends."""
     offsets = lists.offsets.to_numpy()

@@ -9,12 +9,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
+from nearkin.functions.arrays import pieces
 from nearkin.functions.numeric import MANTISSA_BITS
 
-# Left rows that share their candidates (a multiple of every number of fields), and such slabs in one product.
+# Left rows that share their candidates (a multiple of every number of fields), and such slabs in one sweep.
 SLAB_ROWS = 120
-PRODUCT_SLABS = 24
-PRODUCT_COLUMNS = 512
+SWEEP_SLABS = 24
+
+# A product and its factors fit in the cache of one core. It is asked for in panels so narrow that BLAS can
+# multiply them where they lie, without first copying the factors and clearing the result.
+PRODUCT_SLABS = 8
+PRODUCT_PANELS = 5
+PANEL_COLUMNS = 32
+CACHE_LINE_BYTES = 64
 
 # Standard deviations by which a cone, widened for rounding, must stay clear of chance cosines to be of use.
 CLEARANCE = 3.7
@@ -48,11 +55,13 @@ def cone_candidates(left: np.ndarray, right: np.ndarray, cone: Cone) -> Iterator
     left_order = np.lexsort((-left_lengths, -cosines))[: np.count_nonzero(cosines > 0)]
     right_order = np.argsort(right_lengths)
     codes, sizes, errors = _rounded(right, right_lengths, scale)
-    others, right_errors, right_size = np.ones((len(right), right.shape[1] + 2)), errors[right_order], sizes.max()
-    others[:, :-2], right_lengths = codes[right_order], right_lengths[right_order]
+    right_lengths, right_errors, right_size = right_lengths[right_order], errors[right_order], sizes.max()
+    others = np.ones((right.shape[1] + 2, len(right)), np.float32)
+    for piece in pieces(len(right)):
+        others[:-2, piece] = codes[right_order[piece]].T
 
-    for start in range(0, len(left_order), SLAB_ROWS * PRODUCT_SLABS):
-        rows = left_order[start : start + SLAB_ROWS * PRODUCT_SLABS]
+    for start in range(0, len(left_order), SLAB_ROWS * SWEEP_SLABS):
+        rows = left_order[start : start + SLAB_ROWS * SWEEP_SLABS]
         padded = np.pad(rows, (0, -len(rows) % SLAB_ROWS), "edge")
         lengths = left_lengths[padded]
         first = np.searchsorted(right_lengths, lengths.min() * (1 - SLACK) - reach)
@@ -65,11 +74,11 @@ def cone_candidates(left: np.ndarray, right: np.ndarray, cone: Cone) -> Iterator
         floors = np.minimum(np.floor(scale**2 * (cosines[padded] - SLACK) - scale * errors), flag - peak)
         if peak + allowances.max() - floors.min() >= flag:
             return
-        others[:, -2] = allowances
+        others[-2] = allowances
         weights = np.column_stack([codes, np.ones(len(padded)), flag - floors])
         weights = 2.0**shifts @ weights.reshape(-1, n_fields, weights.shape[1])
         weights[:, -1] += 2.0**MANTISSA_BITS
-        passing = _flagged_columns(weights, others[first:last], len(padded) // SLAB_ROWS, (flag << shifts).sum())
+        passing = _flagged_columns(weights, others[:, first:last], len(padded) // SLAB_ROWS, (flag << shifts).sum())
         if np.count_nonzero(passing) > MAX_PASSING * len(passing) * len(right):
             return
         for slab, columns in enumerate(passing):
@@ -95,17 +104,45 @@ def _field_count(cosine: float, dimension: int) -> int:
 
 def _rounded(matrix: np.ndarray, lengths: np.ndarray, scale: float) -> tuple[np.ndarray, ...]:
     """The rows stretched to length ``scale`` and rounded, with the lengths of these codes and of their errors."""
-    errors = matrix * (scale / np.where(lengths > 0, lengths, 1))[:, None]
-    codes = np.rint(errors)
-    errors -= codes
-    return codes.astype(np.int16), *[np.sqrt(np.einsum("ij,ij->i", rows, rows)) for rows in (codes, errors)]
+    factors = scale / np.where(lengths > 0, lengths, 1)
+    codes, squares = np.empty(matrix.shape, np.int16), np.empty((2, len(matrix)))
+    for piece in pieces(len(matrix)):
+        errors = matrix[piece] * factors[piece, None]
+        codes[piece] = whole = np.rint(errors)
+        errors -= whole
+        squares[:, piece] = [np.einsum("ij,ij->i", rows, rows) for rows in (whole, errors)]
+    return codes, *np.sqrt(squares)
 
 
 def _flagged_columns(weights: np.ndarray, others: np.ndarray, n_slabs: int, flags: int) -> np.ndarray:
-    """For each slab of the ``weights`` and each of the ``others``, whether any product has one of the ``flags``."""
-    passing = np.empty((n_slabs, len(others)), bool)
-    for start in range(0, len(others), PRODUCT_COLUMNS):
-        words = (weights @ others[start : start + PRODUCT_COLUMNS].T).view(np.int64)
-        united = np.bitwise_or.reduce(words.reshape(n_slabs, -1, words.shape[1]), axis=1)
-        passing[:, start : start + PRODUCT_COLUMNS] = united & flags != 0
+    """For each slab of the ``weights`` and each column of ``others``, whether any product has one of the ``flags``."""
+    height, width = len(weights) // n_slabs, PRODUCT_PANELS * PANEL_COLUMNS
+    columns, product = _aligned_zeros(len(others), width), _aligned_zeros(PRODUCT_SLABS * height, width)
+    united, passing = np.empty((n_slabs, width), np.int64), np.empty((n_slabs, others.shape[1]), bool)
+    panels, steps = _panels(columns), []
+    for slabs in pieces(n_slabs, PRODUCT_SLABS):
+        # The rows of the slabs take turns, so that their words are united in long runs.
+        rows = weights.reshape(n_slabs, height, -1)[slabs].swapaxes(0, 1).reshape(-1, len(others))
+        words = product[: len(rows)]
+        steps.append((rows, _panels(words), words.view(np.int64).reshape(height, -1), united[slabs].reshape(-1)))
+
+    for piece in pieces(others.shape[1], width):
+        filled = piece.stop - piece.start
+        columns[:, :filled] = others[:, piece]
+        for rows, word_panels, words, slab_words in steps:
+            np.matmul(rows, panels, out=word_panels)
+            np.bitwise_or.reduce(words, axis=0, out=slab_words)
+        passing[:, piece] = united[:, :filled] & flags
     return passing
+
+
+def _panels(matrix: np.ndarray) -> np.ndarray:
+    """View the columns of ``matrix`` as a stack of narrow matrices."""
+    return matrix.reshape(len(matrix), -1, PANEL_COLUMNS).swapaxes(0, 1)
+
+
+def _aligned_zeros(height: int, width: int) -> np.ndarray:
+    """A matrix of doubles that starts on a cache line."""
+    room = np.zeros(height * width + CACHE_LINE_BYTES)
+    start = -room.ctypes.data % CACHE_LINE_BYTES // room.itemsize
+    return room[start : start + height * width].reshape(height, width)

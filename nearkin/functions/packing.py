@@ -1,4 +1,4 @@
-"""Numpy arrays as compact binary values, for rows that carry whole columns through a shuffle."""
+"""Numpy arrays and Arrow rows as compact binary values, for rows that carry whole columns through a shuffle."""
 
 import io
 from collections.abc import Iterator
@@ -21,6 +21,17 @@ def unpack(packed: pa.Scalar) -> Iterator[np.ndarray]:
         yield np.load(buffer)
 
 
+def pack_rows(rows: pa.RecordBatch) -> bytes:
+    buffer = io.BytesIO()
+    with pa.ipc.new_stream(buffer, rows.schema) as writer:
+        writer.write_batch(rows)
+    return buffer.getvalue()
+
+
+def unpack_rows(packed: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_buffer()).read_all()
+
+
 def narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 

@@ -36,9 +36,11 @@ def as_doubles(matrix: np.ndarray) -> np.ndarray:
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale rows to length 1; zero rows stay zero. Dividing by the peak first avoids overflow."""
     matrix = as_doubles(matrix)
-    peak = np.abs(matrix).max(axis=1, keepdims=True)
-    scaled = matrix / np.where(peak == 0, 1, peak)
-    return scaled / np.sqrt(np.maximum(np.einsum("ij,ij->i", scaled, scaled), 1))[:, None]
+    scaled = np.abs(matrix)
+    peak = scaled.max(axis=1, keepdims=True)
+    np.divide(matrix, np.where(peak == 0, 1, peak), out=scaled)
+    scaled /= np.sqrt(np.maximum(np.einsum("ij,ij->i", scaled, scaled), 1))[:, None]
+    return scaled
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

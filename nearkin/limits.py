@@ -30,6 +30,9 @@ JOIN_TILE_ROWS = Limit("spark.nearkin.joinTileRows", 2_000)
 # Vectors per side of one tile of a matrix product.
 VECTOR_TILE_ROWS = Limit("spark.nearkin.vectorTileRows", 50_000)
 
+# Rows in all the tiles of a comparison up to which each tile is sent a copy of its own.
+COPIED_ROWS = Limit("spark.nearkin.copiedRows", 1_000_000)
+
 # Items of one user (or sets of one member) up to which they may be paired with each other.
 HUB_DEGREE = Limit("spark.nearkin.hubDegree", 500)
 

@@ -5,6 +5,7 @@ task, never the pairs that were compared. Rows have an ``id``, a ``vec`` and wha
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,11 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nearkin import limits
-from nearkin.functions.arrays import to_matrix
+from nearkin.functions.arrays import pieces, to_matrix
 from nearkin.functions.cones import cone_candidates
 from nearkin.functions.numeric import NOISE
+from nearkin.functions.packing import pack_rows, unpack_rows
 from nearkin.functions.vectors import VectorMeasure
-from nearkin.operators.joins import for_each, oversized_keys, split_keys, stripe
+from nearkin.operators.joins import for_each, oversized_keys, split_keys, stripe, suffixed
 from nearkin.workspace import concurrently, in_rounds, spread
 
 # The side of its tile that a row is on, as bits.
@@ -43,6 +45,9 @@ TILES_PER_CORE = 8
 # Copies of a row up to which the tasks that read it also make them.
 FEW_STRIPES = 16
 
+# Rows of a shared stripe that travel as one value.
+BUNDLE_ROWS = 500
+
 IdRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -110,6 +115,14 @@ class Tile:
 Kernel = Callable[[Tile], Iterable[Sequence[np.ndarray]]]
 
 
+def _report(rows: pa.Table, kernel: Kernel, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """What ``kernel`` yields for the ``rows`` of one tile; nothing if a side is empty."""
+    tile = Tile(rows)
+    if len(tile.left_ids) and len(tile.right_ids):
+        for columns in kernel(tile):
+            yield pa.record_batch(list(columns), schema=schema)
+
+
 def _slabs(
     left: np.ndarray, right: np.ndarray, positions: np.ndarray, measure: VectorMeasure, threshold: float
 ) -> Iterator[Slab]:
@@ -154,10 +167,7 @@ class Tiling:
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = Tile(pa.Table.from_batches(list(batches)))
-            if len(tile.left_ids) and len(tile.right_ids):
-                for columns in kernel(tile):
-                    yield pa.record_batch(list(columns), schema=arrow_schema)
+            yield from _report(pa.Table.from_batches(list(batches)), kernel, arrow_schema)
 
         return self.rows.groupBy(*self.tile).applyInArrow(compare_tile, schema)
 
@@ -170,6 +180,30 @@ class Tiling:
         return in_rounds(self.rows, self.n_rows * row_bytes, share)
 
 
+class SharedTiling(Tiling):
+    """Tiles that read the same stored stripes. Each of the ``rows`` is a ``_bundle`` of rows with their ``_side``."""
+
+    def run(self, kernel: Kernel, schema: str) -> DataFrame:
+        arrow_schema, names = to_arrow_schema(StructType.fromDDL(schema)), self.tile
+
+        def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tiles = defaultdict(list)
+            for batch in batches:
+                keys = zip(*[batch[name].to_pylist() for name in names])
+                for key, side, bundle in zip(keys, batch["_side"], batch["_bundle"]):
+                    rows = unpack_rows(bundle)
+                    tiles[key].append(rows.append_column("_side", pa.repeat(side, len(rows))))
+            for parts in tiles.values():
+                yield from _report(pa.concat_tables(parts, promote_options="permissive"), kernel, arrow_schema)
+
+        # Every partition holds whole tiles already; grouping by tile would shuffle them all.
+        return self.rows.mapInArrow(compare_tiles, schema)
+
+    def run_in_rounds(self, kernel: Kernel, schema: str, row_bytes: int) -> DataFrame:
+        """One round is enough, since no tile goes to disk."""
+        return self.run(kernel, schema)
+
+
 def grid_tiling(left: DataFrame, right: DataFrame, rows_per_vector: int = 1, left_cost: float = 1) -> Tiling:
     """Every left row meets every right row once. Both inputs are counted first.
 
@@ -185,15 +219,22 @@ def grid_tiling(left: DataFrame, right: DataFrame, rows_per_vector: int = 1, lef
         breadth = min(side * math.sqrt(left_cost), rows_per_vector * limits.VECTOR_TILE_ROWS.of(left))
         width = max(math.ceil(n_right / breadth), 1)
         height = max(round(n_pairs / side**2 / width), math.ceil(n_left / breadth), 1)
+    n_rows = n_left * width + n_right * height
+    if n_rows > limits.COPIED_ROWS.of(left):
+        return _share(_stripe_pairs(_stripes(left, height), _stripes(right, width)))
     lefts = _copied(left, width).withColumn("_tile", stripe(height, "id") * width + F.col("_other"))
     rights = _copied(right, height).withColumn("_tile", F.expr(f"_other * {width}L") + stripe(width, "id"))
-    return _deal(_two_sides(lefts, rights), height * width, n_left * width + n_right * height)
+    return _deal(_two_sides(lefts, rights), height * width, n_rows)
 
 
 def triangle_tiling(vectors: DataFrame) -> Tiling:
     """Every two rows meet once, in either order. The input is counted first."""
     count = vectors.count()
     stripes = max(math.ceil(count / _tile_side(vectors, count * count // 2)), 1)
+    if count * stripes > limits.COPIED_ROWS.of(vectors):
+        stored = _stripes(vectors, stripes)
+        half = _stripe_pairs(stored, stored).where(f"if(_stripe_a = _stripe_b, _side = {LEFT}, _stripe_a < _stripe_b)")
+        return _share(half.withColumn("_side", F.expr(f"if(_stripe_a = _stripe_b, {BOTH}, _side)")))
     own, other = stripe(stripes, "id"), F.col("_other")
     low, high = F.least(own, other), F.greatest(own, other)
     placed = _copied(vectors, stripes).withColumns(
@@ -229,6 +270,40 @@ def _copied(rows: DataFrame, n_stripes: int) -> DataFrame:
     return for_each(spread(rows, "id") if n_stripes > FEW_STRIPES else rows, "_other", n_stripes)
 
 
+def _stripes(rows: DataFrame, n_stripes: int) -> DataFrame:
+    """One partition per ``_stripe``: its rows, many to a ``_bundle``, and one ``_heading`` without any."""
+
+    def bundle_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(len(batch), BUNDLE_ROWS):
+                bundle = pack_rows(batch[piece].drop_columns("_stripe"))
+                yield pa.record_batch({"_stripe": batch["_stripe"][:1], "_bundle": [bundle]})
+
+    dealt = rows.withColumn("_stripe", stripe(n_stripes, "id").cast("int")).repartitionById(n_stripes, "_stripe")
+    bundles = dealt.groupBy("_stripe").applyInArrow(bundle_stripe, "_stripe int, _bundle binary")
+    headings = rows.sparkSession.range(n_stripes, numPartitions=1).selectExpr("int(id)", "binary(null)", "true")
+    # Headings have a flag of their own because a join condition copies every bundle that it looks at.
+    return bundles.withColumn("_heading", F.lit(False)).union(headings).repartitionById(n_stripes, "_stripe")
+
+
+def _stripe_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each ``_bundle``, with its ``_side``, once per heading of the other side.
+
+    The hint gives each pair of partitions a task that fetches both, so a stripe is written once and read many times.
+    """
+    left, right = suffixed(left, "_a"), suffixed(right, "_b").hint("shuffle_replicate_nl")
+    return left.join(right, F.col("_heading_a") != F.col("_heading_b")).selectExpr(
+        "_stripe_a",
+        "_stripe_b",
+        f"if(_heading_b, {LEFT}, {RIGHT}) AS _side",
+        "coalesce(_bundle_a, _bundle_b) AS _bundle",
+    )
+
+
+def _share(pairs: DataFrame) -> Tiling:
+    return SharedTiling(pairs, ["_stripe_a", "_stripe_b"])
+
+
 def _two_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     lefts, rights = left.withColumn("_side", F.lit(LEFT)), right.withColumn("_side", F.lit(RIGHT))
     return lefts.unionByName(rights, allowMissingColumns=True)
